@@ -1,0 +1,42 @@
+"""MERGE for tables whose format has none."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+INSERTED = "inserted"
+UPDATED = "updated"
+KEPT = "kept"
+
+
+def merge(
+    target: DataFrame,
+    source: DataFrame,
+    key: Sequence[str],
+    *,
+    update_if: Column | None = None,
+    insert: bool = True,
+) -> DataFrame:
+    """The rows of ``target`` after ``source`` is merged into them by a key that is not null.
+
+    A matched row takes every column that ``source`` has, nulls included, provided that ``update_if`` holds. That
+    condition sees the two sides as the structs ``old`` and ``new``. Unmatched source rows are added if ``insert``
+    is set. Several source rows for one key are an error, as in SQL.
+
+    The result has the target's columns, then ``action`` (inserted, updated or kept), ``old`` and ``new``.
+    """
+    stored = [name for name in target.columns if name not in key]
+    given = [name for name in source.columns if name not in key]
+    ambiguous = F.raise_error(F.concat(F.lit("Several source rows for the key "), F.to_json(F.struct(*key))))
+    only_row = F.when(F.count("*") > 1, ambiguous).otherwise(F.first(F.struct(*given)))
+    pairs = target.select(*key, F.struct(*stored).alias("old")).join(
+        source.groupBy(*key).agg(only_row.alias("new")), list(key), "full" if insert else "left"
+    )
+
+    updates = F.isnotnull("new") if update_if is None else F.isnotnull("new") & update_if
+    action = F.when(F.isnull("old"), INSERTED).when(updates, UPDATED).otherwise(KEPT)
+    values = {name: f"old.`{name}`" for name in stored}
+    values.update({name: f"IF(action = '{KEPT}', old.`{name}`, new.`{name}`) AS `{name}`" for name in given})
+    columns = [values.get(name, f"`{name}`") for name in target.columns]
+    return pairs.withColumn("action", action).selectExpr(*columns, "action", "old", "new")

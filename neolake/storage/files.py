@@ -1,0 +1,69 @@
+"""The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
+
+import posixpath
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """The file system that holds ``location``."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
+        return self._system.exists(self._path(path))
+
+    def make_folder(self, path: str) -> None:
+        """Make a folder and its parents, unless they exist."""
+        self._system.mkdirs(self._path(path))
+
+    def rename(self, path: str, new_path: str) -> None:
+        """Give a file or folder a name that is not taken."""
+        if not self._system.rename(self._path(path), self._path(new_path)):
+            raise OSError(f"Could not rename {path} to {new_path}")
+
+    def last_match(self, pattern: str) -> str | None:
+        """The path that sorts last among those that match a glob."""
+        found = self._system.globStatus(self._path(pattern))
+        return found[len(found) - 1].getPath().toString() if found else None
+
+    def names(self, pattern: str) -> list[str]:
+        """The names of the files and folders that match a glob."""
+        return [status.getPath().getName() for status in self._system.globStatus(self._path(pattern)) or ()]
+
+    def read_text(self, path: str) -> str:
+        """The content of a small file."""
+        stream = self._system.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def claim(self, path: str, text: str) -> bool:
+        """Create a small file, and its folder, in one step; false if someone else got there first.
+
+        The folder is filled under a hidden name and renamed. Unlike a file, a folder with content is never
+        replaced by a rename, so of several writers exactly one finds its own mark in it afterwards.
+        """
+        folder, name = posixpath.split(path)
+        mark = uuid4().hex
+        draft = f"{posixpath.dirname(folder)}/.draft-{mark}"
+        stream = self._system.create(self._path(f"{draft}/{name}"))
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.make_folder(f"{draft}/{mark}")
+        self._system.rename(self._path(draft), self._path(folder))
+        return self.exists(f"{folder}/{mark}")
+
+    def temporary_folder(self, parent: str) -> str:
+        """Make a folder with a new name under ``parent``; it is removed when the application ends."""
+        folder = self._path(f"{parent}/neolake-{uuid4().hex}")
+        self._system.mkdirs(folder)
+        self._system.deleteOnExit(folder)
+        return folder.toString()
