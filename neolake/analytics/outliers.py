@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from neolake.functions import clean_text, is_positive
 from neolake.operators import lookup
-from neolake.session import materialize
+from neolake.storage.scratch import materialize, materialize_counting
 
 
 def clip_speeds(daily: DataFrame, deviations: float = 3.0, max_rounds: int = 20) -> DataFrame:
@@ -34,14 +34,14 @@ def clip_speeds(daily: DataFrame, deviations: float = 3.0, max_rounds: int = 20)
             F.avg(x).alias("mean"),
             F.stddev_pop(x).alias("deviation"),
         )
-        has_outliers = (F.col("deviation") > 0) & (is_outlier("min_kept_kph") | is_outlier("max_kept_kph"))
-        summary = materialize(summary.withColumn("goes_on", has_outliers & (n_rounds < max_rounds)))
+        varies = F.log10("min_kept_kph") < F.log10("max_kept_kph")
+        goes_on = varies & (is_outlier("min_kept_kph") | is_outlier("max_kept_kph")) & (n_rounds < max_rounds)
+        summary, n_unsettled = materialize_counting(summary.withColumn("goes_on", goes_on), "goes_on")
         settled.append(summary.where("NOT goes_on"))
-        unsettled = summary.where("goes_on")
-        if unsettled.isEmpty():
+        if not n_unsettled:
             break
         still_in = F.expr("velocity_kph BETWEEN min_kept_kph AND max_kept_kph") & ~is_outlier("velocity_kph")
-        remaining = lookup(speeds, unsettled, ["orbiting_body"], "inner").where(still_in)
+        remaining = lookup(speeds, summary.where("goes_on"), ["orbiting_body"], "inner").where(still_in)
 
     return reduce(DataFrame.union, settled).selectExpr(
         "orbiting_body",

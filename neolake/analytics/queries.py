@@ -1,13 +1,16 @@
-"""Reports, sketches and models of a snapshot folder."""
+"""Reports, sketches and models of a snapshot."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from neolake.analytics import approaches, models, sketches
 from neolake.analytics.identity import identity_groups
 from neolake.analytics.outliers import clip_speeds
+from neolake.conventions import Days
 from neolake.operators.bloom import build_filter
 from neolake.schemas import DAILY
-from neolake.snapshot import AS_OF, HISTORY, Snapshot, scratch_lake
+from neolake.snapshot import AS_OF, Sandbox, Snapshot
 
 
 def closest_approaches_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,9 +23,9 @@ def size_hazard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return approaches.cube_by_size_and_hazard(Snapshot(spark, data_dir).daily)
 
 
-def rolling_approach_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_approach_trend(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """For every calendar day, the different objects of the last 1, 7 and 30 days."""
-    return approaches.rolling_objects(Snapshot(spark, data_dir).daily, HISTORY)
+    return approaches.rolling_objects(Snapshot(spark, data_dir).daily, Days.through(as_of))
 
 
 def object_return_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,16 +38,16 @@ def record_close_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
     return approaches.record_passes(Snapshot(spark, data_dir).daily)
 
 
-def upcoming_hazard_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
+def upcoming_hazard_watchlist(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Hazardous objects with a predicted Earth approach."""
     snapshot = Snapshot(spark, data_dir)
-    return approaches.hazard_watchlist(snapshot.catalog_pages, snapshot.daily, AS_OF)
+    return approaches.hazard_watchlist(snapshot.catalog_pages, snapshot.daily, as_of)
 
 
 def approx_distinct_objects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct objects per month, per year and overall, estimated from stored monthly sketches."""
     monthly = sketches.monthly_object_sketches(Snapshot(spark, data_dir).daily)
-    return sketches.distinct_objects(scratch_lake(spark).table(sketches.OBJECT_SKETCHES).replace(monthly))
+    return sketches.distinct_objects(Sandbox(spark).table(sketches.OBJECT_SKETCHES).replace(monthly))
 
 
 def approx_approach_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +63,7 @@ def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_new_key_screen(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed keys, screened against a stored Bloom filter of the staged ones."""
     snapshot = Snapshot(spark, data_dir)
-    stored = scratch_lake(spark).table(sketches.KEY_FILTER).replace(build_filter(snapshot.daily, DAILY.key))
+    stored = Sandbox(spark).table(sketches.KEY_FILTER).replace(build_filter(snapshot.daily, DAILY.key))
     return sketches.screen_keys(snapshot.feed_documents, stored)
 
 
@@ -90,6 +93,6 @@ def object_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.cluster_objects(Snapshot(spark, data_dir).daily)
 
 
-def daily_volume_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_volume_model(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """How many objects each day should bring, to spot days that were loaded only in part."""
-    return models.expected_volumes(Snapshot(spark, data_dir).daily, HISTORY)
+    return models.expected_volumes(Snapshot(spark, data_dir).daily, Days.through(as_of))

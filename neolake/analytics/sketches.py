@@ -17,6 +17,8 @@ KEY_FILTER = "tech.daily_key_filter"
 
 QUANTILES = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
+_MERGERS = 512
+
 
 def monthly_object_sketches(daily: DataFrame, log2_buckets: int = 14) -> DataFrame:
     """For each month, its rows and a HyperLogLog sketch of its ids: by default 16 KB at most, with 0.8% error."""
@@ -33,24 +35,38 @@ def distinct_objects(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approach_quantiles(daily: DataFrame, rank_error: float = 0.001) -> DataFrame:
+def approach_quantiles(daily: DataFrame, rank_error: float = 0.002) -> DataFrame:
     """The 5th, 50th and 95th percentile of miss distance and speed, for each year and hazard flag."""
     groups = {"year": F.year("approach_day"), "hazard": hazard_label("is_potentially_hazardous")}
-    values = dated(daily).withColumns(groups).unpivot(list(groups), ["miss_distance_km", "velocity_kph"], "measure", "x")
-    estimates = F.percentile_approx("x", list(QUANTILES.values()), math.ceil(1 / rank_error))
-    spread = values.where(is_positive("x")).groupBy(*groups, "measure")
-    return spread.agg(F.count("*").alias("n_values"), *[estimates[i].alias(name) for i, name in enumerate(QUANTILES)])
+    estimates = F.percentile_approx("value", list(QUANTILES.values()), math.ceil(1 / rank_error))
+    return (
+        dated(daily)
+        .withColumns(groups)
+        .unpivot(list(groups), ["miss_distance_km", "velocity_kph"], "measure", "value")
+        .where(is_positive("value"))
+        .groupBy(*groups, "measure")
+        .agg(F.count("*").alias("n_values"), *[estimates[place].alias(name) for place, name in enumerate(QUANTILES)])
+    )
 
 
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float = 0.004) -> DataFrame:
     """The values of text columns that stand in at least about ``share`` of all rows, in one pass.
 
     Each task keeps a frequent-items sketch per column, sized so that a count is off by less than a tenth of the share.
+    The sketches are merged in two steps, so that no task gets one from every input split.
     """
     most, tracked = math.ceil(2 / share), math.ceil(40 / share)
-    sketches = [F.expr(f"approx_top_k(`{name}`, {most}, {tracked}) AS `{name}`") for name in columns]
+    accumulated = [F.expr(f"approx_top_k_accumulate(`{name}`, {tracked}) AS `{name}`") for name in columns]
+    estimated = [
+        F.expr(f"approx_top_k_estimate(approx_top_k_combine(`{name}`, {tracked}), {most}) AS `{name}`")
+        for name in columns
+    ]
     return (
-        rows.agg(F.count("*").alias("_n_rows"), *sketches)
+        rows.withColumn("_merger", F.spark_partition_id() % _MERGERS)
+        .groupBy("_merger")
+        .agg(F.count("*").alias("_n_rows"), *accumulated)
+        .groupBy(F.lit(True))
+        .agg(F.sum("_n_rows").alias("_n_rows"), *estimated)
         .unpivot("_n_rows", list(columns), "column_name", "items")
         .select("*", F.inline("items"))
         .where(F.isnotnull("item") & (F.col("count") >= F.col("_n_rows") * share))

@@ -16,6 +16,10 @@ REFRESH_PARAM = "s_full_refresh_date_ts"
 FULL = "FULL"
 DELTA = "DELTA"
 
+# Modes that only the ledger shows. Such runs take whatever has landed, so they leave the high-water mark alone.
+STREAM = "STREAM"
+BACKFILL = "BACKFILL"
+
 # Vocabulary of the run ledger.
 DAILY_LOAD = "DAILY_LOAD"
 CATALOG_LOAD = "CATALOG_LOAD"
@@ -39,7 +43,17 @@ class Days:
         """The whole history of the feed up to ``last``."""
         return cls(FIRST_DAY, last)
 
+    @classmethod
+    def parse(cls, first: str, last: str) -> "Days":
+        """The range between two days given as ``YYYY-MM-DD``."""
+        return cls(date.fromisoformat(first), date.fromisoformat(last))
+
     @property
     def count(self) -> int:
         """The number of days in the range."""
         return max((self.last - self.first).days + 1, 0)
+
+    @property
+    def months(self) -> tuple[str, str]:
+        """The ``YYYY-MM`` of the first and of the last day."""
+        return self.first.isoformat()[:7], self.last.isoformat()[:7]

@@ -26,6 +26,10 @@ class MalformedInput(LoadRefused):
         self.first_fetch_id = first_fetch_id
 
 
+class RequestsFailed(ConnectionError):
+    """The service has not answered all requests of a run. The answers that did come have been landed."""
+
+
 class RowCountMismatch(RuntimeError):
     """A copy or rewrite does not have the rows that it should; it has not been published."""
 

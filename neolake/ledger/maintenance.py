@@ -10,7 +10,8 @@ from neolake.functions import short_message, timestamp
 from neolake.ledger.reports import rows_per_run
 from neolake.operators import first_per_key, lookup, merge, table_order
 from neolake.schemas import CATALOG, DAILY, LEDGER, RUN_REPORT
-from neolake.storage.lake import Lake, current_runs
+from neolake.storage.lake import Lake
+from neolake.storage.store import current_runs
 
 AMBIGUOUS_REPORTS = "tech.ambiguous_reports"
 RUN_REPORTS = "tech.run_reports"
@@ -29,30 +30,37 @@ def merge_reports(lake: Lake, reports: DataFrame) -> DataFrame:
     ``tech.ambiguous_reports`` and change nothing; those of unknown runs add nothing.
     """
     report = F.struct(*RUN_REPORT)
-    verdicts = reports.groupBy("run_id").agg(
-        F.min(report).alias("report"), (F.min(report) != F.max(report)).alias("ambiguous")
+    closings = (
+        reports.groupBy("run_id")
+        .agg(F.min(report).alias("report"), (F.min(report) != F.max(report)).alias("ambiguous"))
+        .select("run_id", *[f"report.{name}" for name in CLOSING_COLUMNS], "ambiguous")
+        .withColumn("run_message", short_message("run_message"))
     )
-    contradicting = lookup(reports, verdicts.where("ambiguous"), ["run_id"], "left_semi")
-    lake.add_missing(AMBIGUOUS_REPORTS, contradicting.select(*RUN_REPORT).distinct(), list(RUN_REPORT))
+    outcome = F.expr("CASE new.ambiguous WHEN true THEN 'ambiguous' WHEN false THEN 'updated' ELSE 'untouched' END")
 
-    closings = verdicts.where("NOT ambiguous").select("report.*").select("run_id", *CLOSING_COLUMNS)
-    closings = closings.withColumn("run_message", short_message("run_message"))
-    runs = lake.table(LEDGER.name).rewrite(lambda log: merge(current_runs(log), closings, LEDGER.key, insert=False))
+    def apply(log: DataFrame) -> DataFrame:
+        merged = merge(current_runs(log), closings, LEDGER.key, update_if=~F.col("new.ambiguous"), insert=False)
+        return merged.withColumn("outcome", outcome)
 
-    outcome = F.expr("CASE ambiguous WHEN true THEN 'ambiguous' WHEN false THEN 'updated' ELSE 'untouched' END")
-    return runs.join(verdicts, "run_id", "left").select(*runs.columns, outcome.alias("outcome"))
+    runs = lake.table(LEDGER.name).rewrite(apply, remarks=["outcome"])
+    contradicting = lookup(reports.select(*RUN_REPORT), runs.where("outcome = 'ambiguous'"), LEDGER.key, "left_semi")
+    lake.add_missing(AMBIGUOUS_REPORTS, contradicting.distinct(), list(RUN_REPORT))
+    return runs
 
 
-def publish_run_state(lake: Lake, reports: DataFrame) -> DataFrame:
-    """Add reports to their log and publish ``tech.run_state``: the record of each run that ended last.
+def receive_reports(lake: Lake, reports: DataFrame) -> None:
+    """Keep closing reports in ``tech.run_reports`` as they come, repeats included."""
+    lake.table(RUN_REPORTS).append(reports.select(*RUN_REPORT))
+
+
+def publish_run_state(lake: Lake) -> DataFrame:
+    """Publish ``tech.run_state``: of each run's ledger row and received reports, the record that ended last.
 
     Unlike the ledger it also shows runs whose opening row was lost, marked as ``inserted``. On equal ends a report
     beats the ledger. ``n_records`` counts the run's ledger row and every report received for it.
     """
-    report_log = lake.table(RUN_REPORTS)
-    report_log.append(reports.select(*RUN_REPORT))
-    records = lake.runs().select(*RUN_REPORT, F.lit(False).alias("reported"))
-    records = records.unionByName(report_log.read().withColumn("reported", F.lit(True)))
+    logged = lake.runs().select(*RUN_REPORT, F.lit(False).alias("reported"))
+    records = logged.unionByName(lake.table(RUN_REPORTS).read().withColumn("reported", F.lit(True)))
 
     order = [F.desc_nulls_last("run_end_ts"), F.desc("reported"), *table_order(RUN_REPORT)]
     current = first_per_key(records, LEDGER.key, order).select(*RUN_REPORT)
@@ -61,25 +69,22 @@ def publish_run_state(lake: Lake, reports: DataFrame) -> DataFrame:
     return lake.table(RUN_STATE).replace(state)
 
 
-def stale_runs(runs: DataFrame, now: datetime, patience: timedelta = timedelta(hours=24)) -> DataFrame:
-    """The runs that have been IN PROGRESS for longer than ``patience``."""
-    return runs.where((F.col("run_status") == IN_PROGRESS) & (F.col("run_start_ts") < timestamp(now - patience)))
-
-
 def close_stale_runs(lake: Lake, now: datetime, patience: timedelta = timedelta(hours=24)) -> DataFrame:
-    """Mark the runs that a crash left open as FAILED, with the rows that they really wrote; return the ledger."""
+    """Mark as FAILED the runs that a crash has left open for longer than ``patience``, with the rows they wrote.
+
+    Returns the ledger, in which these runs are flagged as ``closed``.
+    """
     written = rows_per_run(lake.read(DAILY), lake.read(CATALOG))
+    is_stale = (F.col("run_status") == IN_PROGRESS) & (F.col("run_start_ts") < timestamp(now - patience))
+    closing = {
+        "run_status": F.lit(FAILED),
+        "run_message": F.lit(ABANDONED_MESSAGE),
+        "records_inserted": F.zeroifnull("stored_rows"),
+        "run_end_ts": timestamp(now),
+    }
+    updates = {name: F.when(F.col("closed"), value).otherwise(F.col(name)) for name, value in closing.items()}
 
     def close(log: DataFrame) -> DataFrame:
-        runs = current_runs(log)
-        closings = stale_runs(runs, now, patience).join(written, "run_id", "left")
-        closings = closings.select(
-            "run_id",
-            F.lit(FAILED).alias("run_status"),
-            F.lit(ABANDONED_MESSAGE).alias("run_message"),
-            F.zeroifnull("stored_rows").alias("records_inserted"),
-            timestamp(now).alias("run_end_ts"),
-        )
-        return merge(runs, closings, LEDGER.key, insert=False)
-
-    return lake.table(LEDGER.name).rewrite(close)
+        return current_runs(log).join(written, "run_id", "left").withColumn("closed", is_stale).withColumns(updates)
+
+    return lake.table(LEDGER.name).rewrite(close, remarks=["closed"])

@@ -1,32 +1,34 @@
-"""Ledger upkeep and reports, run on a snapshot folder."""
+"""Ledger upkeep and reports, run on a snapshot."""
+
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from neolake.conventions import Days
 from neolake.ledger import maintenance, reports
 from neolake.ledger.runs import as_reported
-from neolake.operators import mark_stored
-from neolake.schemas import LEDGER
-from neolake.snapshot import AS_OF_TIME, HISTORY, Snapshot
+from neolake.schemas import CATALOG, DAILY, LEDGER
+from neolake.snapshot import AS_OF, AS_OF_TIME, Snapshot
 
 
 def ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after the closing reports are merged into it, with what happened to each run."""
     snapshot = Snapshot(spark, data_dir)
-    return as_reported(maintenance.merge_reports(snapshot.lake(), snapshot.reports), "outcome")
+    return as_reported(maintenance.merge_reports(snapshot.sandbox(LEDGER), snapshot.reports), "outcome")
 
 
 def ledger_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest state of every run that the ledger or a report knows."""
     snapshot = Snapshot(spark, data_dir)
-    return as_reported(maintenance.publish_run_state(snapshot.lake(), snapshot.reports), "n_records", "inserted")
+    lake = snapshot.sandbox(LEDGER)
+    maintenance.receive_reports(lake, snapshot.reports)
+    return as_reported(maintenance.publish_run_state(lake), "n_records", "inserted")
 
 
-def stale_run_closure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger after the runs left open for more than a day are ``closed``."""
-    lake = Snapshot(spark, data_dir).lake()
-    stale = maintenance.stale_runs(lake.runs(), AS_OF_TIME)
-    runs = maintenance.close_stale_runs(lake, AS_OF_TIME)
-    return as_reported(mark_stored(runs, stale, LEDGER.key, "closed"), "closed")
+def stale_run_closure(spark: SparkSession, data_dir: str, now: datetime = AS_OF_TIME) -> DataFrame:
+    """The ledger after the runs left open for more than a day are closed."""
+    lake = Snapshot(spark, data_dir).sandbox(LEDGER, DAILY, CATALOG)
+    return as_reported(maintenance.close_stale_runs(lake, now), "closed")
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,12 +58,12 @@ def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.group_failure_causes(snapshot.runs, snapshot.reports)
 
 
-def midnight_skipped_days(spark: SparkSession, data_dir: str) -> DataFrame:
+def midnight_skipped_days(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Days that DELTA runs passed over because the run before crossed midnight."""
     snapshot = Snapshot(spark, data_dir)
-    return reports.find_skipped_days(snapshot.runs, snapshot.daily, HISTORY)
+    return reports.find_skipped_days(snapshot.runs, snapshot.daily, Days.through(as_of))
 
 
-def load_freshness_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_freshness_history(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """For every day of the schedule, whether each load ran and how far behind it was."""
-    return reports.freshness_by_day(Snapshot(spark, data_dir).runs, HISTORY)
+    return reports.freshness_by_day(Snapshot(spark, data_dir).runs, Days.through(as_of))

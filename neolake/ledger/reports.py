@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from neolake.conventions import DAILY_LOAD, FAILED, SCHEDULE_ZONE, SUCCESS, Days
-from neolake.functions import date_text_within, is_true, short_message, valid_day
+from neolake.functions import date_text_within, short_message, valid_day, within
 from neolake.ledger.runs import successes
 from neolake.operators import with_preceding
 
@@ -104,23 +104,27 @@ def group_failure_causes(runs: DataFrame, reports: DataFrame) -> DataFrame:
 def find_skipped_days(runs: DataFrame, daily: DataFrame, days: Days) -> DataFrame:
     """The days that a successful daily run lost by ending on a later date than it started.
 
-    A run asks for the days up to its start, but a mark taken from its end time lies beyond them. Runs that record
-    ``covered_to`` leave no such hole, and are not listed. A day is ``covered`` if another run started on it.
+    A run asks for the days up to its start, but a mark taken from its end time lies beyond them. Runs logged with a
+    mode record the day that they covered, leave no such hole, and are not listed. A day is ``covered`` if another run
+    started on it.
     """
     spans = successes(runs, DAILY_LOAD).withColumn("start_day", F.to_date("run_start_ts"))
     first = F.greatest(F.date_add("start_day", 1), F.lit(days.first))
     last = F.least(F.to_date("run_end_ts"), F.lit(days.last))
-    skipped = spans.where(F.isnull("covered_to") & (first <= last)).select(
-        "run_id", F.explode(F.sequence(first, last)).alias("skipped_day")
+    started = spans.selectExpr("start_day AS skipped_day", "true AS covered").distinct()
+    staged = (
+        daily.where(date_text_within("date", days))
+        .groupBy("date")
+        .agg(valid_day("date").alias("skipped_day"), F.count("*").alias("staged_rows"))
+        .dropna()
     )
-    started = spans.select(F.col("start_day").alias("skipped_day"), F.lit(True).alias("covered")).distinct()
-    staged = daily.where(date_text_within("date", days)).groupBy("date").count()
-    staged = staged.select(valid_day("date").alias("skipped_day"), "count").dropna()
-    # Both broadcasts have one row per calendar day.
+    # Both broadcasts have at most one row for each day of the range.
     return (
-        skipped.join(F.broadcast(started), "skipped_day", "left")
+        spans.where(F.isnull("run_mode") & (first <= last))
+        .select("run_id", F.explode(F.sequence(first, last)).alias("skipped_day"))
+        .join(F.broadcast(started.where(within("skipped_day", days))), "skipped_day", "left")
         .join(F.broadcast(staged), "skipped_day", "left")
-        .select("run_id", "skipped_day", is_true("covered").alias("covered"), F.zeroifnull("count").alias("staged_rows"))
+        .selectExpr("run_id", "skipped_day", "covered IS TRUE AS covered", "zeroifnull(staged_rows) AS staged_rows")
     )
 
 
@@ -146,6 +150,6 @@ def freshness_by_day(runs: DataFrame, days: Days, zone: str = SCHEDULE_ZONE) ->
     so_far = Window.partitionBy("run_name").orderBy("local_day")
     return (
         per_day.withColumn("last_success_ts", F.max("last_success_ts").over(so_far))
-        .where(F.col("local_day").between(days.first, days.last))
+        .where(within("local_day", days))
         .withColumn("days_behind", F.datediff("local_day", local_day("last_success_ts")))
     )

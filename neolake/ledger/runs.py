@@ -25,7 +25,7 @@ def utc_now() -> datetime:
 
 @dataclass
 class Run:
-    """A row of the ledger. ``covered_to`` is the last day that a daily run asked for."""
+    """A row of the ledger. ``covered_to`` is the day up to which a daily run leaves no day unasked for."""
 
     run_name: str
     run_id: str = field(default_factory=lambda: str(uuid4()))
@@ -51,9 +51,9 @@ class Run:
         return rows.where(F.col("run_id") == self.run_id)
 
 
-def open_run(store: Store, name: str) -> Run:
+def open_run(store: Store, name: str, mode: str | None = None) -> Run:
     """Log a new run as IN PROGRESS."""
-    run = Run(name)
+    run = Run(name, run_mode=mode)
     store.open_run(asdict(run))
     log.info("%s %s started", name, run.run_id)
     return run
@@ -67,9 +67,11 @@ def close_run(store: Store, run: Run, status: str, message: str, params: Mapping
 
 
 @contextmanager
-def logged_run(store: Store, name: str, message: str, then_set: Mapping[str, str] | None = None) -> Iterator[Run]:
+def logged_run(
+    store: Store, name: str, message: str, mode: str | None = None, then_set: Mapping[str, str] | None = None
+) -> Iterator[Run]:
     """Log a block as a run. Success stores ``message`` and the parameters ``then_set``; an error is raised on."""
-    run = open_run(store, name)
+    run = open_run(store, name, mode)
     try:
         yield run
         close_run(store, run, SUCCESS, message, then_set)

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 
 from neolake.conventions import Days
 from neolake.errors import MalformedInput
+from neolake.frames import cached
 from neolake.functions import date_text_within
 from neolake.ledger.runs import Run
-from neolake.operators import new_rows, unseen_first_copies
+from neolake.operators import key_bytes, narrow_to, new_rows, unseen_first_copies
 from neolake.schemas import CATALOG, CATALOG_QUARANTINE, DAILY, FEED_QUARANTINE, TableSpec
-from neolake.session import cached
 from neolake.sources.catalog import PAGE_ORDER, catalog_entries
-from neolake.sources.documents import FETCH_ORDER, rejected, sound
+from neolake.sources.documents import FETCH_ORDER, rejected
 from neolake.sources.feed import feed_entries
 from neolake.storage.store import Store
 
@@ -33,41 +33,69 @@ FEED_ROUTE = Route(feed_entries, FETCH_ORDER, DAILY, FEED_QUARANTINE)
 CATALOG_ROUTE = Route(catalog_entries, PAGE_ORDER, CATALOG, CATALOG_QUARANTINE)
 
 
+@dataclass(frozen=True)
+class Tally:
+    """What a load knows before it writes: its faults, and the size and dates of the keys that it wants to load."""
+
+    bad_documents: int
+    bad_entries: int
+    first_bad_fetch_id: int | None
+    key_bytes: int
+    first_date: str | None = None
+    last_date: str | None = None
+
+    @property
+    def days(self) -> Days | None:
+        """The days that the keys span, if they have days."""
+        return Days.parse(self.first_date, self.last_date) if self.first_date else None
+
+
 def ingest(
     store: Store, run: Run, route: Route, documents: DataFrame, days: Days | None = None, strict: bool = False
 ) -> None:
     """Append the sound entries (of ``days``) whose key is not staged, and count them in ``run``.
 
     Of each key the first document counts, with all its copies. What cannot be loaded goes to quarantine, or, if
-    ``strict``, stops the load before anything is written. All documents are handled in one job, not window by
-    window, and are parsed once. Doing it again appends nothing.
+    ``strict``, stops the load before anything is written. Doing it again appends nothing.
+
+    All documents are handled together, not window by window, and are parsed once. Staging is read only for the days
+    that the entries have. If their keys are few, these are broadcast and staging is not shuffled at all.
     """
-    entries = route.entries(documents)
+    key = route.staging.key
+    parsed = route.entries(documents)
     needed = {*route.precedence, *route.staging.columns, *route.quarantine.columns}
-    with cached(entries.select([name for name in entries.columns if name in needed])) as entries:
-        if strict:
-            refuse_faults(entries)
-        else:
+    is_wanted = F.isnull("reason") & date_text_within("date", days) if days else F.isnull("reason")
+    entries = parsed.select(*[name for name in parsed.columns if name in needed], is_wanted.alias("wanted"))
+
+    with cached(entries):
+        tally = _tally(entries, route.staging)
+        if tally.first_bad_fetch_id is not None:
+            if strict:
+                raise MalformedInput(tally.bad_documents, tally.bad_entries, tally.first_bad_fetch_id)
             quarantine(store, route.quarantine, entries)
-        wanted = sound(entries).where(date_text_within("date", days)) if days else sound(entries)
 
         def new_entries(staged: DataFrame) -> DataFrame:
-            return run.stamp(unseen_first_copies(wanted, staged, route.staging.key, route.precedence))
+            wanted = entries.where("wanted")
+            rivals = narrow_to(staged, wanted, key, tally.key_bytes)
+            return run.stamp(unseen_first_copies(wanted, rivals, key, route.precedence))
 
-        run.records_inserted += store.extend(route.staging, new_entries, days)
+        if tally.key_bytes:
+            run.records_inserted += store.extend(route.staging, new_entries, tally.days)
 
 
 def quarantine(store: Store, spec: TableSpec, entries: DataFrame) -> None:
     """Record each rejected document and entry once. ``fetch_id`` and the place lead back to the raw answer."""
-    store.extend(spec, lambda known: new_rows(rejected(entries), known, spec.key))
-
-
-def refuse_faults(entries: DataFrame) -> None:
-    """Raise :class:`MalformedInput` if any document or entry is rejected."""
-    bad_documents, bad_entries, first_fetch_id = (
-        rejected(entries)
-        .agg(F.count_if(F.isnull("entry_no")), F.count("entry_no"), F.min_by("fetch_id", F.struct(*FETCH_ORDER)))
-        .first()
-    )
-    if first_fetch_id is not None:
-        raise MalformedInput(bad_documents, bad_entries, first_fetch_id)
+    # Rejects are sparse; without rebalancing every input split would leave a tiny file.
+    store.extend(spec, lambda known: new_rows(rejected(entries), known, spec.key).hint("rebalance", "fetch_id"))
+
+
+def _tally(entries: DataFrame, staging: TableSpec) -> Tally:
+    measures = [
+        F.expr("count_if(reason IS NOT NULL AND entry_no IS NULL)"),
+        F.expr("count_if(reason IS NOT NULL AND entry_no IS NOT NULL)"),
+        F.expr("min_by(fetch_id, (fetched_ts, fetch_id)) FILTER (WHERE reason IS NOT NULL)"),
+        key_bytes(staging.key, where="wanted"),
+    ]
+    if "date" in staging.key:
+        measures += [F.expr("min(date) FILTER (WHERE wanted)"), F.expr("max(date) FILTER (WHERE wanted)")]
+    return Tally(*entries.agg(*measures).first())

@@ -1,5 +1,6 @@
-"""The loads, run on a snapshot folder. Every result is read back from the tables that the load has written."""
+"""The loads, run on a snapshot. Every result is read back from the tables that the load has written."""
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from datetime import date
@@ -10,29 +11,30 @@ from pyspark.sql import functions as F
 
 from neolake.conventions import DAILY_LOAD, DELTA, FULL, Days
 from neolake.errors import LoadRefused, MalformedInput, NoHighWaterMark
+from neolake.frames import no_rows
 from neolake.functions import valid_day
 from neolake.ledger.params import execution_mode, refresh_start
 from neolake.ledger.runs import Run, open_run
 from neolake.loads.ingest import CATALOG_ROUTE, FEED_ROUTE, Route, quarantine
-from neolake.loads.jobs import append_daily, load_catalog, load_daily, refresh_daily, run_loads
-from neolake.operators import new_rows
-from neolake.schemas import CATALOG, DAILY, DAILY_SOURCE, LEDGER, PARAMS
-from neolake.session import materialize
-from neolake.snapshot import AS_OF, Snapshot, scratch_lake
+from neolake.loads.inputs import Landed
+from neolake.loads.jobs import append_daily, backfill_daily, load_catalog, load_daily, refresh_daily, run_loads
+from neolake.schemas import CATALOG, CATALOG_PAGE, DAILY, DAILY_SOURCE, LEDGER, PARAMS
+from neolake.snapshot import AS_OF, Sandbox, Snapshot
 from neolake.storage.lake import Lake
-from neolake.storage.trial_database import trial_database
+from neolake.storage.scratch import materialize
+from neolake.storage.trials import trial_database, trial_metastore
 
 
 def scheduled_run(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Both loads in the stored mode: how each ended, the rows staged afterwards and the mode for the next run."""
     snapshot = Snapshot(spark, data_dir)
-    lake = snapshot.lake()
+    lake = snapshot.sandbox(DAILY, CATALOG, LEDGER, PARAMS)
     mode_after = None
     with suppress(LoadRefused):
-        run_loads(lake, snapshot.feed_documents, snapshot.catalog_pages, as_of)
+        run_loads(lake, Landed(snapshot.feed_documents, snapshot.catalog_pages), as_of)
         mode_after = execution_mode(lake.read(PARAMS))
     is_daily = F.col("run_name") == DAILY_LOAD
-    return _runs_since(snapshot, lake).select(
+    return lake.own(lake.runs()).select(
         "run_name",
         "run_status",
         "records_inserted",
@@ -41,150 +43,168 @@ def scheduled_run(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
     )
 
 
-def daily_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_full_load(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The rows that a FULL load adds to daily staging."""
     snapshot = Snapshot(spark, data_dir)
-    lake = snapshot.lake()
-    return load_daily(lake, snapshot.feed_documents, AS_OF, FULL).own(lake.read(DAILY))
+    lake = snapshot.sandbox(DAILY)
+    load_daily(lake, Landed(snapshot.feed_documents), as_of, FULL)
+    return lake.own(lake.read(DAILY))
 
 
-def daily_delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_delta_load(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The rows that a DELTA load adds to daily staging; none if it fails for want of a high-water mark."""
     snapshot = Snapshot(spark, data_dir)
-    lake = snapshot.lake()
-    try:
-        return load_daily(lake, snapshot.feed_documents, AS_OF, DELTA).own(lake.read(DAILY))
-    except NoHighWaterMark:
-        return lake.read(DAILY).where(F.lit(False))
+    lake = snapshot.sandbox(DAILY, LEDGER)
+    with suppress(NoHighWaterMark):
+        load_daily(lake, Landed(snapshot.feed_documents), as_of, DELTA)
+    return lake.own(lake.read(DAILY))
 
 
-def daily_refresh_from_date(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_refresh_from_date(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The staged rows of each day before and after a reload from the day that the operator has set."""
     snapshot = Snapshot(spark, data_dir)
-    lake = snapshot.lake()
-    added = F.col("run_id") == refresh_daily(lake, snapshot.feed_documents, AS_OF).run_id
-    staged = lake.read(DAILY, Days(refresh_start(lake.read(PARAMS)), AS_OF)).where(valid_day("date").isNotNull())
+    lake = snapshot.sandbox(DAILY, PARAMS)
+    added = F.col("run_id") == refresh_daily(lake, Landed(snapshot.feed_documents), as_of).run_id
+    staged = lake.read(DAILY, Days(refresh_start(lake.read(PARAMS)), as_of)).where(valid_day("date").isNotNull())
     return staged.groupBy("date").agg(
         F.count_if(~added).alias("rows_before"), F.count_if(added).alias("rows_added"), F.count("*").alias("rows_after")
     )
 
 
+def late_entry_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a backfill adds to daily staging, for days that DELTA runs have already passed."""
+    snapshot = Snapshot(spark, data_dir)
+    lake = snapshot.sandbox(DAILY, LEDGER)
+    backfill_daily(lake, Landed(snapshot.feed_documents))
+    return lake.own(lake.read(DAILY)).select(*DAILY_SOURCE, "run_name")
+
+
 def catalog_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a load of all pages adds to catalogue staging."""
-    return _catalog_rows_added(Snapshot(spark, data_dir), FULL)
+    snapshot = Snapshot(spark, data_dir)
+    lake = snapshot.sandbox(CATALOG)
+    load_catalog(lake, Landed(pages=snapshot.catalog_pages), FULL)
+    return lake.own(lake.read(CATALOG))
 
 
 def catalog_delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that a load from the resume page on adds to catalogue staging."""
-    return _catalog_rows_added(Snapshot(spark, data_dir), DELTA)
+    snapshot = Snapshot(spark, data_dir)
+    lake = snapshot.sandbox(CATALOG, LEDGER)
+    load_catalog(lake, Landed(pages=snapshot.catalog_pages), DELTA)
+    return lake.own(lake.read(CATALOG))
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of the feed: every document and entry that cannot be loaded, and why."""
-    snapshot = Snapshot(spark, data_dir)
-    return _quarantined(snapshot.lake(), FEED_ROUTE, snapshot.feed_documents)
+    return _quarantined(FEED_ROUTE, Snapshot(spark, data_dir).feed_documents)
 
 
 def catalog_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quarantine table of the catalogue: every page and entry that cannot be loaded, and why."""
-    snapshot = Snapshot(spark, data_dir)
-    return _quarantined(snapshot.lake(), CATALOG_ROUTE, snapshot.catalog_pages)
+    return _quarantined(CATALOG_ROUTE, Snapshot(spark, data_dir).catalog_pages)
 
 
-def first_run_bootstrap(spark: SparkSession, data_dir: str, first_as_of: date = date(2024, 12, 31)) -> DataFrame:
-    """Two scheduled runs on a new lake. The first is FULL; the second finds the mode DELTA and goes on from it."""
+def first_run_bootstrap(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, first_as_of: date = date(2024, 12, 31)
+) -> DataFrame:
+    """Two scheduled runs on new schemas. The first is FULL; the second finds the mode DELTA and goes on from it."""
     snapshot = Snapshot(spark, data_dir)
-    lake = scratch_lake(spark)
-    numbers = {}
-    for run_no, as_of in enumerate((first_as_of, AS_OF), start=1):
-        lake.set_up()
-        for run in run_loads(lake, snapshot.feed_documents, snapshot.catalog_pages, as_of):
-            numbers[run.run_id] = run_no
-    spans = lake.read(DAILY).groupBy("run_id").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
-    return (
-        lake.runs()
-        .join(spans, "run_id", "left")
-        .withColumn("run_no", _by_run(numbers))
-        .select("run_no", "run_name", "run_mode", "run_status", "records_inserted", "first_date", "last_date")
-    )
+    source = Landed(snapshot.feed_documents, snapshot.catalog_pages)
+    with trial_metastore(spark) as store:
+        pairs = []
+        for day in (first_as_of, as_of):
+            store.set_up()
+            pairs.append(run_loads(store, source, day))
+        daily_runs, catalog_runs = zip(*pairs)
+        dates = [F.min("date").alias("first_date"), F.max("date").alias("last_date")]
+        return materialize(
+            store.runs()
+            .join(store.read(DAILY).groupBy("run_id").agg(*dates), "run_id", "left")
+            .withColumn("run_no", F.greatest(_place_among(daily_runs), _place_among(catalog_runs)))
+            .select("run_no", "run_name", "run_mode", "run_status", "records_inserted", "first_date", "last_date")
+        )
 
 
-def strict_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the daily load of a strict FULL run ends, and the faults that stopped it."""
+def strict_daily_load(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """How the daily load of a strict FULL run ends, and the faults that stopped it before the catalogue's turn."""
     snapshot = Snapshot(spark, data_dir)
-    lake = snapshot.lake()
-    faults = MalformedInput(0, 0, None)
+    lake = snapshot.sandbox(DAILY)
+    bad_documents, bad_entries, first_fetch_id = 0, 0, None
     try:
-        load_daily(lake, snapshot.feed_documents, AS_OF, FULL, strict=True)
-    except MalformedInput as error:
-        faults = error
-    return _runs_since(snapshot, lake).select(
+        run_loads(lake, Landed(snapshot.feed_documents, no_rows(spark, CATALOG_PAGE)), as_of, FULL, strict=True)
+    except MalformedInput as faults:
+        bad_documents, bad_entries, first_fetch_id = faults.bad_documents, faults.bad_entries, faults.first_fetch_id
+    daily_run = lake.own(lake.runs()).where(F.col("run_name") == DAILY_LOAD)
+    return daily_run.select(
         "run_status",
         "run_message",
         "records_inserted",
         _row_count(lake.read(DAILY)).alias("staged_rows"),
-        F.lit(faults.bad_documents).cast("bigint").alias("bad_documents"),
-        F.lit(faults.bad_entries).cast("bigint").alias("bad_entries"),
-        F.lit(faults.first_fetch_id).cast("bigint").alias("first_bad_fetch_id"),
+        F.lit(bad_documents).cast("bigint").alias("bad_documents"),
+        F.lit(bad_entries).cast("bigint").alias("bad_entries"),
+        F.lit(first_fetch_id).cast("bigint").alias("first_bad_fetch_id"),
     )
 
 
-def daily_load_restart(spark: SparkSession, data_dir: str, stop_after: date = date(2020, 12, 27)) -> DataFrame:
+def daily_load_restart(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, stop_after: date = date(2020, 12, 27)
+) -> DataFrame:
     """The rows of a FULL load that stops after some days, with its ledger row still open, and of its restart."""
     snapshot = Snapshot(spark, data_dir)
-    lake = snapshot.lake()
-    stopped = open_run(lake, DAILY_LOAD)
-    append_daily(lake, stopped, snapshot.feed_documents, Days.through(stop_after))
-    restarted = load_daily(Lake(spark, lake.root), snapshot.feed_documents, AS_OF, FULL)
+    lake, source = snapshot.sandbox(DAILY), Landed(snapshot.feed_documents)
+    stopped = open_run(lake, DAILY_LOAD, FULL)
+    append_daily(lake, stopped, source, Days.through(stop_after))
+    restarted = load_daily(Lake(spark, lake.root), source, as_of, FULL)
 
-    attempts = {stopped.run_id: 1, restarted.run_id: 2}
-    statuses = lake.runs().where(F.col("run_id").isin(*attempts)).select("run_id", "run_status")
-    rows = lake.read(DAILY).join(F.broadcast(statuses), "run_id")
-    return rows.select(*DAILY_SOURCE, _by_run(attempts).alias("attempt"), "run_status")
+    # The ledger started empty, so the broadcast has the two attempts.
+    statuses = F.broadcast(lake.runs().select("run_id", "run_status"))
+    rows = lake.read(DAILY).where(F.col("run_id").isin(stopped.run_id, restarted.run_id)).join(statuses, "run_id")
+    return rows.select(*DAILY_SOURCE, _place_among([stopped, restarted]).alias("attempt"), "run_status")
 
 
-def concurrent_run_guard(spark: SparkSession, data_dir: str) -> DataFrame:
+def concurrent_run_guard(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Two FULL daily loads started at the same moment, the one that inserted more first.
 
     Both choose the same rows, but only one can publish them. The other sees that staging has changed, chooses again
     and finds nothing left. So both succeed, each claims what it stored, and no key is shared with another run.
     """
     snapshot = Snapshot(spark, data_dir)
-    lake = snapshot.lake()
+    lake, source = snapshot.sandbox(DAILY, LEDGER), Landed(snapshot.feed_documents)
 
-    @inheritable_thread_target(spark)
     def load() -> Run:
-        return load_daily(Lake(spark, lake.root), snapshot.feed_documents, AS_OF, FULL)
+        return load_daily(Lake(spark, lake.root), source, as_of, FULL)
 
     with ThreadPoolExecutor(max_workers=2) as pool:
-        started = [pool.submit(load), pool.submit(load)]
+        started = [pool.submit(inheritable_thread_target(spark)(load)) for _ in range(2)]
     runs = sorted((future.result() for future in started), key=lambda run: -run.records_inserted)
-    places = {run.run_id: place for place, run in enumerate(runs, start=1)}
 
-    place = F.zeroifnull(_by_run(places))
-    rows_by_run = [F.count_if(place == number) for number in (0, *places.values())]
-    keys = lake.read(DAILY).groupBy(*DAILY.key).agg(F.count("*").alias("all_rows"), F.array(rows_by_run).alias("rows"))
+    run_no = _place_among(runs)
+    rows_by_run = F.array(*[F.count_if(run_no == number) for number in range(len(runs) + 1)])
     stored = (
-        keys.select("all_rows", F.posexplode("rows").alias("run_no", "own_rows"))
+        lake.read(DAILY)
+        .groupBy(*DAILY.key)
+        .agg(F.count("*").alias("all_rows"), rows_by_run.alias("rows"))
+        .select("all_rows", F.posexplode("rows").alias("run_no", "own_rows"))
         .groupBy("run_no")
         .agg(
             F.sum("own_rows").alias("stored_rows"),
             F.expr("count_if(own_rows > 0 AND own_rows < all_rows) AS keys_shared"),
         )
     )
-    ledger = lake.runs().where(F.col("run_id").isin(*places)).withColumn("run_no", _by_run(places))
+    ledger = lake.runs().withColumn("run_no", run_no).where("run_no > 0")
     report = ledger.join(stored, "run_no", "left").fillna(0)
     return report.select("run_no", "run_name", "run_status", "records_inserted", "stored_rows", "keys_shared")
 
 
-def database_load_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def database_load_run(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The rows that a scheduled run adds to a relational database that starts with copies of both staging tables."""
     snapshot = Snapshot(spark, data_dir)
     shown = ["run_name", "id", "name", "est_diameter_max"]
     with trial_database(spark) as database:
         database.append(DAILY, snapshot.daily)
         database.append(CATALOG, snapshot.catalog)
-        daily_run, catalog_run = run_loads(database, snapshot.feed_documents, snapshot.catalog_pages, AS_OF)
+        daily_run, catalog_run = run_loads(database, Landed(snapshot.feed_documents, snapshot.catalog_pages), as_of)
         daily = daily_run.own(database.read(DAILY)).select(*shown, "date", "miss_distance_km")
         catalog = catalog_run.own(database.read(CATALOG)).select(*shown, "n_close_approaches")
         return materialize(daily.unionByName(catalog, allowMissingColumns=True))
@@ -194,27 +214,20 @@ def database_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily staging after a trip into a relational database and, in parallel slices, out to a lake table."""
     with trial_database(spark) as database:
         database.append(DAILY, Snapshot(spark, data_dir).daily)
-        return database.export(DAILY, scratch_lake(spark).table(DAILY.name))
-
+        return database.export(DAILY, Sandbox(spark).table(DAILY.name))
 
-def _catalog_rows_added(snapshot: Snapshot, mode: str) -> DataFrame:
-    lake = snapshot.lake()
-    return load_catalog(lake, snapshot.catalog_pages, mode).own(lake.read(CATALOG))
 
-
-def _quarantined(lake: Lake, route: Route, documents: DataFrame) -> DataFrame:
+def _quarantined(route: Route, documents: DataFrame) -> DataFrame:
+    lake = Sandbox(documents.sparkSession)
+    lake.table(route.quarantine.name).create(route.quarantine.columns)
     quarantine(lake, route.quarantine, route.entries(documents))
     return lake.read(route.quarantine)
 
 
-def _runs_since(snapshot: Snapshot, lake: Lake) -> DataFrame:
-    return new_rows(lake.runs(), snapshot.runs, LEDGER.key)
-
-
 def _row_count(rows: DataFrame) -> Column:
     return rows.agg(F.count("*")).scalar()
 
 
-def _by_run(values: dict[str, int]) -> Column:
-    """The value given for a row's ``run_id``, else null."""
-    return F.try_element_at(F.create_map(*[F.lit(part) for pair in values.items() for part in pair]), "run_id")
+def _place_among(runs: Sequence[Run]) -> Column:
+    """The place of a row's ``run_id`` among the runs, from 1, or 0 if it is another's."""
+    return F.array_position(F.lit([run.run_id for run in runs]), F.col("run_id")).cast("int")

@@ -1,20 +1,34 @@
 """DataFrame operators that the jobs are built from. Each stays parallel when one key holds much of the data."""
 
-from neolake.operators.joins import as_of_join, lookup, mark_stored, new_rows, unseen_first_copies
-from neolake.operators.merge import merge
+from neolake.operators.joins import (
+    WHOLE_KEY,
+    as_of_join,
+    key_bytes,
+    lookup,
+    mark_stored,
+    narrow_to,
+    new_rows,
+    unseen_first_copies,
+    whole_key,
+)
+from neolake.operators.merging import merge
 from neolake.operators.pick import first_per_key, leading_rows, newest_per_key, table_order
 from neolake.operators.running import with_preceding
 
 __all__ = [
+    "WHOLE_KEY",
     "as_of_join",
     "first_per_key",
+    "key_bytes",
     "leading_rows",
     "lookup",
     "mark_stored",
     "merge",
+    "narrow_to",
     "new_rows",
     "newest_per_key",
     "table_order",
     "unseen_first_copies",
+    "whole_key",
     "with_preceding",
 ]

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from neolake.operators.joins import lookup
-from neolake.session import materialize
+from neolake.storage.scratch import materialize, materialize_counting
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -17,8 +17,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high != low")
     edges = materialize(edges.distinct())
     while True:
-        edges = materialize(_small_star(_large_star(edges.select("high", "low"))))
-        if edges.where("moved").isEmpty():
+        edges, n_moved = materialize_counting(_small_star(_large_star(edges.select("high", "low"))), "moved")
+        if not n_moved:
             return edges.selectExpr("high AS node", "low AS root")
 
 

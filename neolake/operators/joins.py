@@ -1,17 +1,28 @@
 """Joins against stored keys. Unless stated otherwise a null key equals a null key, so it is loaded only once.
 
-Both sides grow with the data, so none is given a broadcast hint: Spark broadcasts one only if it finds it small.
+Both sides grow with the data, so one is broadcast only after its size has been found to be small.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from neolake.frames import fits_broadcast
 from neolake.functions import is_true
 from neolake.operators.pick import Order, leading_rows
 from neolake.operators.running import with_preceding
 
+WHOLE_KEY = "_key"
+
+
+def whole_key(key: Sequence[str]) -> Column:
+    """The key as one struct, whose null fields compare as equal.
+
+    A ranking or grouping by it can be joined on it without another shuffle, which a null-safe comparison would need.
+    """
+    return F.struct(*key).alias(WHOLE_KEY)
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join rows, in which a key may be hot, to a table that has one row per key.
@@ -20,7 +31,7 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     null-safe comparison sees to that even when ``table`` has just been grouped by the same key.
     """
     theirs = {name: f"_their_{name}" for name in key}
-    same_key = [F.equal_null(name, other) for name, other in theirs.items()]
+    same_key = F.expr(" AND ".join(f"`{name}` <=> `{other}`" for name, other in theirs.items()))
     return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
@@ -40,16 +51,33 @@ def new_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str], null_safe:
     return lookup(rows, keys if null_safe else keys.dropna(), key, "left_anti")
 
 
+def key_bytes(key: Sequence[str], where: str = "true") -> Column:
+    """An aggregate: at most how many bytes the rows' text keys take in a broadcast."""
+    per_row = " + ".join(["16", *[f"16 + zeroifnull(bigint(octet_length(`{name}`)))" for name in key]])
+    return F.expr(f"zeroifnull(sum({per_row}) FILTER (WHERE {where}))")
+
+
+def narrow_to(stored: DataFrame, rows: DataFrame, key: Sequence[str], n_bytes: int | None = None) -> DataFrame:
+    """Before a small batch meets a large table: drop, without a shuffle, the stored rows that it cannot match.
+
+    The batch's keys are measured, unless their :func:`key_bytes` are given, and broadcast only if they are within the
+    session's limit. Otherwise ``stored`` comes back whole, and the join that follows shuffles it.
+    """
+    if n_bytes is None:
+        n_bytes = rows.agg(key_bytes(key)).first()[0]
+    if not fits_broadcast(rows.sparkSession, n_bytes):
+        return stored
+    return lookup(stored, F.broadcast(rows.select(*key)), key, "left_semi")
+
+
 def unseen_first_copies(rows: DataFrame, stored: DataFrame, key: Sequence[str], precedence: Order) -> DataFrame:
     """The rule of every load: of each key that ``stored`` lacks, the rows that tie for first in ``precedence``.
 
     It equals loading one document at a time in that order and checking each against the table so far. Ranking comes
-    first and thins out hot keys on the map side. One struct, whose null fields compare as equal, is the key of the
-    ranking, the distinct and the join, so each side is shuffled only once.
+    first and thins out hot keys on the map side, and each side is shuffled only once.
     """
-    whole_key = F.struct(*key).alias("_key")
-    first = leading_rows(rows.select("*", whole_key), ["_key"], precedence)
-    return first.join(stored.select(whole_key).distinct(), "_key", "left_anti").drop("_key")
+    first = leading_rows(rows.select("*", whole_key(key)), [WHOLE_KEY], precedence)
+    return first.join(stored.select(whole_key(key)).distinct(), WHOLE_KEY, "left_anti").drop(WHOLE_KEY)
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, key: Sequence[str], time: str, name: str) -> DataFrame:

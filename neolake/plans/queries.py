@@ -1,26 +1,27 @@
-"""Plans and dry runs, made for a snapshot folder."""
+"""Plans and dry runs, made for a snapshot."""
 
 from contextlib import suppress
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from neolake.conventions import DELTA, FULL
+from neolake.conventions import DELTA, FULL, Days
 from neolake.errors import NoHighWaterMark
 from neolake.plans.dry_run import outcomes_by_page, outcomes_by_window
-from neolake.plans.pages import pages_to_load, resume_page
+from neolake.plans.pages import pages_to_load, pages_to_repeat, resume_page
 from neolake.plans.windows import days_to_load, request_windows, requests_to_repeat
-from neolake.snapshot import AS_OF, HISTORY, Snapshot
+from neolake.snapshot import AS_OF, Snapshot
 
 
-def load_window_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_window_plan(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The windows that a FULL run and a DELTA run would request; DELTA has none without a high-water mark."""
     runs = Snapshot(spark, data_dir).runs
     plans = []
     for mode in (FULL, DELTA):
         with suppress(NoHighWaterMark):
-            windows = request_windows(spark, days_to_load(runs, mode, AS_OF), mode)
+            windows = request_windows(spark, days_to_load(runs, mode, as_of), mode)
             plans.append(windows.select(F.lit(mode).alias("run_mode"), "*"))
     return reduce(DataFrame.unionByName, plans)
 
@@ -36,10 +37,15 @@ def feed_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests_to_repeat(Snapshot(spark, data_dir).feed_documents)
 
 
-def window_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalogue pages to request because they never came or their latest answer is unusable."""
+    return pages_to_repeat(Snapshot(spark, data_dir).catalog_pages)
+
+
+def window_load_metrics(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """What a FULL daily load would read, reject, skip and insert in each window."""
     snapshot = Snapshot(spark, data_dir)
-    return outcomes_by_window(snapshot.feed_documents, snapshot.daily, HISTORY)
+    return outcomes_by_window(snapshot.feed_documents, snapshot.daily, Days.through(as_of))
 
 
 def page_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,18 +10,19 @@ from neolake.errors import NoHighWaterMark
 from neolake.functions import calendar
 from neolake.ledger.runs import successes
 from neolake.operators import lookup
-from neolake.session import materialize
 from neolake.sources.documents import FETCH_ORDER
 from neolake.sources.feed import parse_feed
+from neolake.storage.scratch import materialize
 
 
 def high_water_mark(runs: DataFrame) -> date | None:
     """The last day that a successful daily run has covered, if there is one.
 
-    A run that did not record ``covered_to`` is taken to have covered the date on which it ended.
+    A run logged without a mode, as in an older ledger, is taken to have covered the date on which it ended.
     """
-    covered = F.coalesce("covered_to", F.to_date("run_end_ts"))
-    return successes(runs, DAILY_LOAD).agg(F.max(covered)).first()[0]
+    last_day = F.expr("string(max(IF(run_mode IS NULL, date(run_end_ts), covered_to)))")
+    mark = successes(runs, DAILY_LOAD).agg(last_day).first()[0]
+    return date.fromisoformat(mark) if mark else None
 
 
 def days_to_load(runs: DataFrame, mode: str, as_of: date) -> Days:

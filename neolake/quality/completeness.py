@@ -1,5 +1,6 @@
 """Is everything staged that the service has told us?"""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -7,11 +8,11 @@ from pyspark.sql import functions as F
 
 from neolake.conventions import Days
 from neolake.functions import calendar, date_text_within, is_true, over_calendar, valid_day
-from neolake.operators import mark_stored, new_rows
-from neolake.schemas import DAILY
-from neolake.sources.catalog import current_entries
+from neolake.operators import WHOLE_KEY, mark_stored, whole_key
+from neolake.schemas import CATALOG, DAILY
+from neolake.sources.catalog import current_entries, flatten_catalog
 from neolake.sources.documents import FETCH_ORDER, sound
-from neolake.sources.feed import asking_for, flatten_feed, parse_feed
+from neolake.sources.feed import asking_for, feed_entries, flatten_feed, parse_feed
 
 
 def late_entries(documents: DataFrame, staged: DataFrame, mark: date | None) -> DataFrame:
@@ -21,14 +22,57 @@ def late_entries(documents: DataFrame, staged: DataFrame, mark: date | None) ->
     """
     behind_mark = F.col("date") <= F.lit(mark and mark.isoformat())
     entries = flatten_feed(documents.where(F.col("start_date") <= F.lit(mark))).where(behind_mark)
-    keys = entries.groupBy(*DAILY.key, "day").agg(
-        F.min(F.struct(*FETCH_ORDER)).alias("first"),
+    first_fetch = F.min(F.struct(*FETCH_ORDER))
+    keys = entries.groupBy(whole_key(DAILY.key)).agg(
+        first_fetch["fetch_id"].alias("fetch_id"),
+        F.datediff(first_fetch["fetched_ts"], F.min("day")).alias("days_late"),
         F.count_distinct("fetch_id").alias("n_documents"),
         F.bool_or(is_true("is_potentially_hazardous")).alias("any_hazardous"),
     )
-    return new_rows(keys, staged.where(behind_mark), DAILY.key).selectExpr(
-        *DAILY.key, "first.fetch_id", "datediff(first.fetched_ts, day) AS days_late", "n_documents", "any_hazardous"
+    return _unstaged(keys, staged.where(behind_mark), DAILY.key)
+
+
+def passed_over_objects(pages: DataFrame, staged: DataFrame, resume_page: int) -> DataFrame:
+    """The listed objects that are not staged and stand only on pages before ``resume_page``.
+
+    DELTA runs go by the number of staged rows, not by which they are, so no DELTA run will load these.
+    """
+    objects = (
+        flatten_catalog(pages)
+        .groupBy(whole_key(CATALOG.key))
+        .agg(
+            F.min("page_no").alias("first_page"),
+            F.max("page_no").alias("last_page"),
+            F.count("*").alias("n_entries"),
+            F.bool_or(is_true("is_potentially_hazardous")).alias("any_hazardous"),
+        )
+        .where(F.col("last_page") < resume_page)
     )
+    return _unstaged(objects, staged, CATALOG.key)
+
+
+def fate_of_rejects(documents: DataFrame, staged: DataFrame) -> DataFrame:
+    """Each key with rejected feed entries, the reason for the latest of them, and whether the rejection matters.
+
+    Its ``fate`` is ``staged`` if staging has the key anyway, ``loadable`` if some sound entry of it has landed, and
+    else ``lost``: only the service can then supply it.
+    """
+    is_rejected = F.isnotnull("reason")
+    latest_reject = F.max(F.when(is_rejected, F.struct(*FETCH_ORDER, "entry_no", "reason")))
+    keys = (
+        feed_entries(documents)
+        .where("entry_no IS NOT NULL")
+        .groupBy(*DAILY.key)
+        .agg(
+            F.count_if(is_rejected).alias("n_rejected"),
+            F.count_if(~is_rejected).alias("n_sound"),
+            latest_reject["fetch_id"].alias("last_fetch_id"),
+            latest_reject["reason"].alias("last_reason"),
+        )
+        .where("n_rejected > 0")
+    )
+    fate = F.when(F.col("stored"), "staged").when(F.col("n_sound") > 0, "loadable").otherwise("lost")
+    return mark_stored(keys, staged, DAILY.key).withColumn("fate", fate).drop("stored")
 
 
 def unstaged_stretches(staged: DataFrame, documents: DataFrame, days: Days) -> DataFrame:
@@ -100,3 +144,9 @@ def reconcile_approaches(pages: DataFrame, staged: DataFrame, days: Days) -> Dat
         .where("catalogued")
         .drop("catalogued")
     )
+
+
+def _unstaged(groups: DataFrame, staged: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The groups, one for each whole key, that staging lacks; the key comes back as its columns."""
+    missing = groups.join(staged.select(whole_key(key)).distinct(), WHOLE_KEY, "left_anti")
+    return missing.select(f"{WHOLE_KEY}.*", *groups.columns[1:])

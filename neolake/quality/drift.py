@@ -1,20 +1,18 @@
 """How the service's answers change over time, in their fields and in their values."""
 
 import json
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from neolake.operators import first_per_key, with_preceding
-from neolake.schemas import DAILY
-from neolake.sources.catalog import parse_catalog
+from neolake.schemas import CATALOG, DAILY
+from neolake.sources.catalog import flatten_catalog, parse_catalog
 from neolake.sources.documents import FETCH_ORDER
 from neolake.sources.feed import flatten_feed, parse_feed
 
-REVISABLE = ("velocity_kph", "miss_distance_km", "is_potentially_hazardous")
-
 # In compact JSON: all field names, punctuation and nulls up to the next other value, and then that value.
 _STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _UP_TO_A_VALUE = rf"\G((?:[\[\]{{}},]|null|{_STRING}:)*+)(?:{_STRING}|[^\]}},]++)"
@@ -69,14 +67,25 @@ def _field_paths(shape: str) -> Column:
     return paths(shape)
 
 
-def revisions(documents: DataFrame) -> DataFrame:
-    """Each answer that gives an approach another speed, distance or hazard flag than the answer before it."""
-    entries = flatten_feed(documents).where("id IS NOT NULL")
-    versions = first_per_key(entries, [*DAILY.key, "fetch_id"], ["entry_no"])
-    versions = versions.select(*DAILY.key, *FETCH_ORDER, *REVISABLE)
-    paired = with_preceding(versions, DAILY.key, FETCH_ORDER, maxima={"previous": F.struct(*FETCH_ORDER, *REVISABLE)})
-    unchanged = " AND ".join(f"{name} <=> previous.{name}" for name in REVISABLE)
-    shown = ("fetch_id", *REVISABLE)
+def approach_revisions(documents: DataFrame) -> DataFrame:
+    """Each feed answer that gives an approach another speed, distance or hazard flag than the answer before it."""
+    values = ("velocity_kph", "miss_distance_km", "is_potentially_hazardous")
+    return _revisions(flatten_feed(documents), DAILY.key, values)
+
+
+def object_revisions(pages: DataFrame) -> DataFrame:
+    """Each catalogue answer that gives an object another magnitude, size or hazard flag than the answer before it."""
+    values = ("absolute_magnitude_h", "est_diameter_min", "est_diameter_max", "is_potentially_hazardous")
+    return _revisions(flatten_catalog(pages), CATALOG.key, values)
+
+
+def _revisions(entries: DataFrame, key: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """A key has one version for each answer, its first entry there. One key's versions may not fit in a task."""
+    versions = first_per_key(entries.where("id IS NOT NULL"), [*key, "fetch_id"], ["entry_no"])
+    previous = {"previous": F.struct(*FETCH_ORDER, *values)}
+    paired = with_preceding(versions.select(*key, *FETCH_ORDER, *values), key, FETCH_ORDER, maxima=previous)
+    unchanged = " AND ".join(f"{name} <=> previous.{name}" for name in values)
+    shown = ("fetch_id", *values)
     return paired.where(f"previous IS NOT NULL AND NOT ({unchanged})").selectExpr(
-        *DAILY.key, *shown, *[f"previous.{name} AS previous_{name}" for name in shown]
+        *key, *shown, *[f"previous.{name} AS previous_{name}" for name in shown]
     )

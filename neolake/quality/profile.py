@@ -1,4 +1,4 @@
-"""What staging holds: its columns, its broken rules and its growth."""
+"""What staging holds: its columns and its growth."""
 
 from collections.abc import Mapping
 from functools import reduce
@@ -6,11 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from neolake.functions import finite, is_positive, is_true, over_calendar, valid_day
-from neolake.operators import lookup, mark_stored
-from neolake.schemas import DAILY, LEDGER
-
-RULE_FINDINGS = "tech.rule_findings"
+from neolake.frames import one_row
+from neolake.functions import finite, over_calendar, valid_day
+from neolake.schemas import DAILY
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -44,30 +42,11 @@ def _cells(table_name: str, rows: DataFrame) -> DataFrame:
         number = f"`{name}`" if kind in ("double", "bigint", "int") else "NULL"
         cells.append(f"'{name}', string({text}), double({number})")
     stack = f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, text, number)"
-    blank = rows.sparkSession.range(0, 1, numPartitions=1).selectExpr(*[f"NULL AS `{name}`" for name in rows.columns])
+    blank = one_row(rows.sparkSession, dict(rows.dtypes), {})
     counted = rows.selectExpr(stack, "1L AS n").union(blank.selectExpr(stack, "0L AS n"))
     return counted.withColumn("table_name", F.lit(table_name))
 
 
-def broken_rules(staged: DataFrame, runs: DataFrame) -> DataFrame:
-    """One finding for each row of daily staging and each rule that it breaks."""
-    repeated = staged.groupBy(*DAILY.key).agg((F.count("*") > 1).alias("repeated")).where("repeated")
-    rows = mark_stored(lookup(staged, repeated, DAILY.key), runs, LEDGER.key, "logged")
-    diameters = is_positive("est_diameter_min") & is_positive("est_diameter_max")
-    must_hold = {
-        "blank_id": F.expr("trim(id) != ''"),
-        "bad_day": valid_day("date").isNotNull(),
-        "date_mismatch": F.expr("close_approach_date = date"),
-        "bad_diameter": diameters & F.expr("est_diameter_min <= est_diameter_max"),
-        "bad_speed": is_positive("velocity_kph"),
-        "bad_distance": is_positive("miss_distance_km"),
-        "repeated_key": F.isnull("repeated"),
-        "unknown_run": F.col("logged"),
-    }
-    broken = F.array(*[F.when(~is_true(holds), rule) for rule, holds in must_hold.items()])
-    return rows.select(*DAILY.key, "run_id", F.explode(broken).alias("rule")).where("rule IS NOT NULL")
-
-
 def growth_by_month(staged: DataFrame) -> DataFrame:
     """What daily staging held after each month of loading, and how many days after the approach its rows came.
 

@@ -1,11 +1,15 @@
-"""Audits and profiles of a snapshot folder."""
+"""Audits and profiles of a snapshot."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from neolake.conventions import Days
+from neolake.plans.pages import resume_page
 from neolake.plans.windows import high_water_mark
-from neolake.quality import completeness, drift, profile
+from neolake.quality import completeness, drift, profile, rules
 from neolake.schemas import CATALOG_SOURCE, DAILY_SOURCE
-from neolake.snapshot import HISTORY, Snapshot, scratch_lake
+from neolake.snapshot import AS_OF, Sandbox, Snapshot
 
 
 def late_entry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,10 +18,23 @@ def late_entry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.late_entries(snapshot.feed_documents, snapshot.daily, high_water_mark(snapshot.runs))
 
 
-def coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def catalog_resume_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed objects behind the resume page that were never staged."""
+    snapshot = Snapshot(spark, data_dir)
+    first_page = resume_page(snapshot.runs, snapshot.catalog)
+    return completeness.passed_over_objects(snapshot.catalog_pages, snapshot.catalog, first_page)
+
+
+def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each key with rejected feed entries, and whether it is staged anyway, can still be loaded or is lost."""
+    snapshot = Snapshot(spark, data_dir)
+    return completeness.fate_of_rejects(snapshot.feed_documents, snapshot.daily)
+
+
+def coverage_gaps(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Stretches of days without staged rows, and how much of each can be filled from landed documents."""
     snapshot = Snapshot(spark, data_dir)
-    return completeness.unstaged_stretches(snapshot.daily, snapshot.feed_documents, HISTORY)
+    return completeness.unstaged_stretches(snapshot.daily, snapshot.feed_documents, Days.through(as_of))
 
 
 def null_key_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,10 +43,10 @@ def null_key_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return completeness.compare_null_key_rules(snapshot.feed_documents, snapshot.daily)
 
 
-def feed_catalog_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_catalog_reconciliation(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each object's staged approach days against those that the catalogue lists for it."""
     snapshot = Snapshot(spark, data_dir)
-    return completeness.reconcile_approaches(snapshot.catalog_pages, snapshot.daily, HISTORY)
+    return completeness.reconcile_approaches(snapshot.catalog_pages, snapshot.daily, Days.through(as_of))
 
 
 def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,8 +59,13 @@ def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def staging_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings table: every rule that a row of daily staging breaks."""
     snapshot = Snapshot(spark, data_dir)
-    findings = profile.broken_rules(snapshot.daily, snapshot.runs)
-    return scratch_lake(spark).table(profile.RULE_FINDINGS).replace(findings)
+    return Sandbox(spark).table(rules.RULE_FINDINGS).replace(rules.broken_rules(snapshot.daily, snapshot.runs))
+
+
+def repeated_key_origins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each key that daily staging holds more than once, and how its copies got there."""
+    snapshot = Snapshot(spark, data_dir)
+    return rules.explain_repeats(snapshot.daily, snapshot.runs)
 
 
 def staging_growth_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,4 +81,9 @@ def source_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the service revised speed, distance or hazard flag of an approach from one answer to the next."""
-    return drift.revisions(Snapshot(spark, data_dir).feed_documents)
+    return drift.approach_revisions(Snapshot(spark, data_dir).feed_documents)
+
+
+def catalog_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the service revised magnitude, size or hazard flag of an object from one answer to the next."""
+    return drift.object_revisions(Snapshot(spark, data_dir).catalog_pages)

@@ -31,6 +31,7 @@ CATALOG_SOURCE = {
     "n_close_approaches": "bigint",
 }
 LINEAGE = {"run_id": "string", "run_name": "string", "run_created_d": "timestamp_ntz"}
+RUN_START = {"run_id": "string", "run_name": "string", "run_start_ts": "timestamp_ntz"}
 RUN_REPORT = {
     "run_id": "string",
     "run_name": "string",
@@ -47,6 +48,12 @@ def ddl(columns: Columns) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 
+def renamed(table: str, names: Mapping[str, str]) -> str:
+    """What ``schema.table`` is called where ``names`` gives other names to some tables or to whole schemas."""
+    schema, _, name = table.partition(".")
+    return names.get(table, f"{names.get(schema, schema)}.{name}")
+
+
 @dataclass(frozen=True)
 class TableSpec:
     """A table that the loads maintain.
@@ -61,6 +68,11 @@ class TableSpec:
     required: tuple[str, ...]
     by_month: bool = False
 
+    @property
+    def short_name(self) -> str:
+        """The name without its schema."""
+        return self.name.partition(".")[2]
+
 
 DAILY = TableSpec(
     "stg.neo_daily", {**DAILY_SOURCE, **LINEAGE}, key=("id", "date"), required=("date", *LINEAGE), by_month=True

@@ -1,76 +1,30 @@
-"""The Spark session, and the ways in which jobs hold on to intermediate results."""
+"""The Spark session."""
 
-import tempfile
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Mapping
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import SparkConf
+from pyspark.sql import SparkSession
 
-from neolake.schemas import Columns
-from neolake.storage.files import Files
-
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 SESSION_DEFAULTS = {
+    "spark.app.name": "neolake",
+    "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Split a hot join key even where that costs a later step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Streams keep a row per object, which outgrows the executors' heaps.
+    "spark.sql.streaming.stateStore.providerClass": _STATE_STORE,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Recording the Python line of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the settings that the jobs are tuned for; master and sizes are left to ``spark-submit``."""
-    return SparkSession.builder.appName("neolake").config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
-
+    """A session with the settings that the jobs are tuned for; master and sizes are left to ``spark-submit``.
 
-def shared_folder(spark: SparkSession) -> str:
-    """The session's folder under ``spark.checkpoint.dir``, which every executor can reach.
-
-    Only a single-machine session may go without the setting; it gets a temporary folder.
+    The jobs give the same results in any other session.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get(CHECKPOINT_SETTING, None)
-        if folder is None and not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="neolake-"))
-    return context.getCheckpointDir()
-
-
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder in the shared folder; it lasts as long as the application."""
-    parent = shared_folder(spark)
-    return Files(spark, parent).temporary_folder(parent)
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into a table in the shared folder, where losing an executor cannot change them.
-
-    That cuts their lineage, and unlike an RDD checkpoint it gives later joins their true size.
-    """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep the rows on the executors while several actions read them; lost blocks are computed again."""
-    rows.persist(StorageLevel.MEMORY_AND_DISK_DESER)
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
-def one_row(spark: SparkSession, columns: Columns, values: Mapping[str, object]) -> DataFrame:
-    """A single row of typed literals, with null for missing values. It needs no Python worker."""
-    casts = ", ".join(f"CAST(:{name} AS {kind}) AS `{name}`" for name, kind in columns.items())
-    texts = {name: None if values.get(name) is None else str(values[name]) for name in columns}
-    return spark.sql(f"SELECT {casts}", args=texts)
+    conf = SparkConf().setAll(list({**SESSION_DEFAULTS, **(settings or {})}.items()))
+    return SparkSession.builder.config(conf=conf).getOrCreate()

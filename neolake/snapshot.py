@@ -1,79 +1,118 @@
-"""A snapshot: the landed answers and the staging and control tables, as Parquet in one folder.
+"""A snapshot: the landed answers and the staging and control tables as they stand, for reading only.
 
-The ``queries`` module of each package runs its jobs on a snapshot. Jobs that write do so in a scratch lake that
-starts as the snapshot, so any job can be tried on real data without changing it.
+The ``queries`` module of each package runs its jobs on a snapshot. Jobs that write do so in a sandbox whose tables
+start on the snapshot's files, so any job can be tried on real data without copying or changing it.
 """
 
-from dataclasses import dataclass
-from datetime import datetime
+from datetime import date, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-
-from neolake.conventions import Days
-from neolake.schemas import CATALOG, CATALOG_PAGE, DAILY, FEED_DOCUMENT, LEDGER, PARAMS, RUN_REPORT, Columns, ddl
-from neolake.session import scratch_folder
+from pyspark.sql import functions as F
+
+from neolake.frames import spread
+from neolake.schemas import (
+    CATALOG,
+    CATALOG_PAGE,
+    DAILY,
+    FEED_DOCUMENT,
+    LEDGER,
+    LOAD_TABLES,
+    PARAMS,
+    RUN_REPORT,
+    Columns,
+    TableSpec,
+    ddl,
+)
+from neolake.sources.landing import LandingZone
 from neolake.storage.lake import Lake
+from neolake.storage.scratch import scratch_folder
+from neolake.storage.store import LedgerRow
 
-# The scheduled run, in UTC, as of which snapshots are queried. The jobs themselves take their day as an argument.
+# The scheduled run, in UTC, as of which queries are answered unless they are given another day or time.
+AS_OF = date(2025, 6, 24)
 AS_OF_TIME = datetime(2025, 6, 24, 19)
-AS_OF = AS_OF_TIME.date()
-HISTORY = Days.through(AS_OF)
 
-_STORED_TABLES = {"neo_daily": DAILY, "neo_catalog": CATALOG, "run_ledger": LEDGER, "load_params": PARAMS}
+
+class Sandbox(Lake):
+    """A new lake under the cluster's shared folder. It remembers the runs that are started in it."""
+
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, scratch_folder(spark))
+        self.run_ids: list[str] = []
+
+    def open_run(self, row: LedgerRow) -> None:
+        super().open_run(row)
+        self.run_ids.append(row["run_id"])
+
+    def own(self, rows: DataFrame) -> DataFrame:
+        """The rows of a staging table or of the ledger that stem from runs in this sandbox."""
+        return rows.where(F.col("run_id").isin(self.run_ids))
 
 
-@dataclass(frozen=True)
 class Snapshot:
-    """The tables ``<folder>/<name>.parquet``, each a file or a folder of files."""
+    """The tables in ``folder``: the root of a lake, or an export with a file or folder ``<table>.parquet`` for each."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self._lake = Lake(spark, folder)
+        self._landed = LandingZone(spark, self._lake.root)
+        self.is_lake = self._lake.table(PARAMS.name).exists()
 
-    @property
+    @cached_property
     def feed_documents(self) -> DataFrame:
         """One landed answer for each request for a range of days."""
-        return self._read("feed_documents", FEED_DOCUMENT)
+        if self.is_lake:
+            return self._landed.documents()
+        return spread(self._exported("feed_documents", FEED_DOCUMENT), "fetch_id")
 
-    @property
+    @cached_property
     def catalog_pages(self) -> DataFrame:
         """One landed answer for each request for a catalogue page."""
-        return self._read("catalog_pages", CATALOG_PAGE)
+        if self.is_lake:
+            return self._landed.pages()
+        return spread(self._exported("catalog_pages", CATALOG_PAGE), "fetch_id")
+
+    @cached_property
+    def reports(self) -> DataFrame:
+        """Closing reports of runs, to be merged into the ledger."""
+        return self._landed.reports.read() if self.is_lake else self._exported("run_updates", RUN_REPORT)
 
-    @property
+    @cached_property
     def daily(self) -> DataFrame:
         """Daily staging."""
-        return self._read("neo_daily", DAILY.columns)
+        return self._stored(DAILY)
 
-    @property
+    @cached_property
     def catalog(self) -> DataFrame:
         """Catalogue staging."""
-        return self._read("neo_catalog", CATALOG.columns)
+        return self._stored(CATALOG)
 
-    @property
+    @cached_property
     def runs(self) -> DataFrame:
         """The ledger, with one row per run; columns that an older ledger lacks are null."""
-        return self._read("run_ledger", LEDGER.columns)
-
-    @property
-    def reports(self) -> DataFrame:
-        """Closing reports of runs, to be merged into the ledger."""
-        return self._read("run_updates", RUN_REPORT)
-
-    def lake(self) -> Lake:
-        """A scratch lake whose staging and control tables start as the snapshot's, without copying them."""
-        lake = scratch_lake(self.spark)
-        for name, spec in _STORED_TABLES.items():
-            lake.table(spec.name).adopt(spec.columns, self._path(name))
-        lake.set_up()
-        return lake
-
-    def _read(self, name: str, columns: Columns) -> DataFrame:
-        return self.spark.read.schema(ddl(columns)).parquet(self._path(name))
-
-    def _path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
-
-
-def scratch_lake(spark: SparkSession) -> Lake:
-    """A lake without tables, in a new folder under the cluster's shared folder."""
-    return Lake(spark, scratch_folder(spark))
+        return self._lake.runs() if self.is_lake else self._stored(LEDGER)
+
+    def sandbox(self, *filled: TableSpec) -> Sandbox:
+        """A sandbox in which the ``filled`` tables start as the snapshot's, and the loads' other tables empty."""
+        sandbox = Sandbox(self.spark)
+        for spec in LOAD_TABLES:
+            table = sandbox.table(spec.name)
+            if spec not in filled:
+                table.create(spec.columns, spec.by_month)
+            elif self.is_lake:
+                original = self._lake.table(spec.name)
+                version = original.version()
+                table.create(version.columns, version.by_month, [original.locate(name) for name in version.folders])
+            else:
+                table.create(spec.columns, parquet=[self._export_path(spec.short_name)])
+        return sandbox
+
+    def _stored(self, spec: TableSpec) -> DataFrame:
+        return self._lake.read(spec) if self.is_lake else self._exported(spec.short_name, spec.columns)
+
+    def _exported(self, name: str, columns: Columns) -> DataFrame:
+        return self.spark.read.schema(ddl(columns)).parquet(self._export_path(name))
+
+    def _export_path(self, name: str) -> str:
+        return f"{self._lake.root}/{name}.parquet"

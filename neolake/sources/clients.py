@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from neolake.conventions import PAGE_SIZE
 from neolake.schemas import CATALOG_PAGE, FEED_DOCUMENT, ddl
-from neolake.session import materialize
 from neolake.sources.catalog import parse_catalog
 from neolake.sources.documents import FETCH_ORDER, OK, sound
 from neolake.sources.http import Endpoint
+from neolake.storage.scratch import materialize
 
 URL_VARIABLE = "NEOLAKE_SERVICE_URL"
 KEY_VARIABLE = "NEOLAKE_SERVICE_KEY"
@@ -96,9 +96,9 @@ class HttpClient(Client):
 class RecordedClient(Client):
     """Answers from tables of recorded answers instead of the network, for backfills and trials."""
 
-    def __init__(self, feed_documents: DataFrame, catalog_pages: DataFrame):
-        self._documents = feed_documents
-        self._pages = catalog_pages
+    def __init__(self, documents: DataFrame | None = None, pages: DataFrame | None = None):
+        self._documents = documents
+        self._pages = pages
 
     def feed(self, windows: DataFrame) -> DataFrame:
         """Every recorded document that starts in one of the windows."""

@@ -1,10 +1,10 @@
 """Extract jobs: request windows and pages in parallel and land the answers unparsed.
 
-Failed requests land too, with their status. That is their record: the loads quarantine them, and the refetch plan
-and the health stream are made from them. An answer that has landed before is not landed again.
+A failed request is recorded beside the bodies, as a row with its status. The loads quarantine it, and the refetch
+plans and the health stream are made from such rows. An answer that has landed before is not landed again.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from neolake.sources.catalog import parse_catalog
@@ -13,27 +13,29 @@ from neolake.sources.documents import FETCH_ORDER, OK, sound
 from neolake.sources.landing import Landing
 
 
-def extract_feed(client: Client, windows: DataFrame, landing: Landing) -> None:
-    """Request the feed once for each window and land the answers."""
-    _land_new(client.feed(windows), landing, ["fetch_id"])
+def extract_feed(client: Client, windows: DataFrame, landing: Landing) -> DataFrame:
+    """Request the feed once for each row (``window_start``, ``window_end``); land the answers and return them."""
+    return _land_new(client.feed(windows), landing, ["fetch_id"])
 
 
-def extract_catalog(client: Client, landing: Landing, first_page: int = 0, max_pages: int | None = None) -> DataFrame:
-    """Request the pages from ``first_page`` to the last one, or ``max_pages`` of them, and land the answers.
+def extract_catalog(client: Client, pages: DataFrame, landing: Landing) -> DataFrame:
+    """Request each ``page_no`` once; land the answers and return them. A failed page does not stop the others."""
+    return _land_new(client.catalog(pages), landing, ["fetch_id", "page_no"])
 
-    Returns the page numbers that were requested.
-    """
+
+def pages_to_request(
+    spark: SparkSession, client: Client, first_page: int = 0, max_pages: int | None = None
+) -> DataFrame:
+    """The page numbers from ``first_page`` to the last one that the service announces, or ``max_pages`` of them."""
     end = client.page_count()
     if max_pages is not None:
         end = min(end, first_page + max_pages)
-    pages = landing.spark.range(first_page, max(end, first_page)).toDF("page_no")
-    _land_new(client.catalog(pages), landing, ["fetch_id", "page_no"])
-    return pages
+    return spark.range(first_page, max(end, first_page)).toDF("page_no")
 
 
 def landed_by_window(windows: DataFrame, documents: DataFrame) -> DataFrame:
     """For each window, how many bodies have landed for requests that start in it, their size, and the failures."""
-    arrived = _has_body()
+    arrived = F.expr(f"http_status <=> {OK} AND body IS NOT NULL")
     per_day = documents.groupBy("start_date").agg(
         F.count_if(arrived).alias("n_landed"),
         F.sum(F.when(arrived, F.octet_length("body"))).alias("landed_bytes"),
@@ -53,9 +55,6 @@ def landed_by_page(requested: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def _land_new(answers: DataFrame, landing: Landing, identity: list[str]) -> None:
+def _land_new(answers: DataFrame, landing: Landing, identity: list[str]) -> DataFrame:
     landing.deliver(answers.join(landing.read().select(*identity), identity, "left_anti"))
-
-
-def _has_body() -> Column:
-    return F.expr(f"http_status <=> {OK} AND body IS NOT NULL")
+    return answers

@@ -24,6 +24,12 @@ def asking_for(documents: DataFrame, days: Days) -> DataFrame:
     return documents.where((F.col("end_date") >= days.first) & (F.col("start_date") <= days.last))
 
 
+def days_asked_for(documents: DataFrame) -> Days | None:
+    """The days that the documents' requests span, if there are any documents. No body is read."""
+    first, last = documents.selectExpr("string(min(start_date))", "string(max(end_date))").first()
+    return Days.parse(first, last) if first else None
+
+
 def parse_feed(documents: DataFrame, entry_type: str = FEED_ENTRY) -> DataFrame:
     """Add the parsed ``document`` and the ``reason`` why it is unreadable, if it is."""
     fields = f"near_earth_objects map<string, array<{entry_type}>>"

@@ -6,8 +6,8 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from neolake.schemas import Columns, ddl
-from neolake.session import one_row
+from neolake.frames import no_rows, spread
+from neolake.schemas import CATALOG_PAGE, FEED_DOCUMENT, RUN_REPORT, RUN_START, Columns, ddl
 from neolake.sources.documents import OK
 from neolake.storage.files import Files
 
@@ -27,7 +27,7 @@ class Landing:
     def read(self) -> DataFrame:
         """Everything that has landed so far."""
         if not Files(self.spark, self.folder).exists(self.folder):
-            return one_row(self.spark, self.columns, {}).limit(0)
+            return no_rows(self.spark, self.columns)
         return self.spark.read.load(self.folder, self.format, ddl(self.columns), mode="FAILFAST", **_OPTIONS)
 
     def stream(self, files_per_batch: int | None = None) -> DataFrame:
@@ -46,6 +46,28 @@ class Landing:
         Files(self.spark, self.folder).rename(unfinished, f"{self.folder}/{delivery}")
 
 
+class LandingZone:
+    """The folders under ``<root>/landing``.
+
+    ``feed`` and ``catalog`` hold the service's answers, and ``starts`` and ``reports`` what runs elsewhere announce.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.feed = Landing(spark, f"{root}/landing/feed", FEED_DOCUMENT)
+        self.catalog = Landing(spark, f"{root}/landing/catalog", CATALOG_PAGE)
+        self.starts = Landing(spark, f"{root}/landing/starts", RUN_START)
+        self.reports = Landing(spark, f"{root}/landing/reports", RUN_REPORT)
+
+    def documents(self) -> DataFrame:
+        """All feed documents, ready to be parsed in parallel."""
+        return spread(self.feed.read(), "fetch_id")
+
+    def pages(self) -> DataFrame:
+        """All catalogue pages, ready to be parsed in parallel."""
+        return spread(self.catalog.read(), "fetch_id")
+
+
 def read_feed_files(spark: SparkSession, folder: str) -> DataFrame:
     """Feed documents from plain files that hold one body each, named ``<first day>_<last day>*.json``."""
     requested = r"^(\d{4}-\d\d-\d\d)_(\d{4}-\d\d-\d\d)"

@@ -1,17 +1,19 @@
 """Extracting, flattening and validating, run on a snapshot folder."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from neolake.conventions import FULL
+from neolake.conventions import FULL, Days
 from neolake.plans.windows import request_windows
-from neolake.schemas import CATALOG_PAGE, CATALOG_SOURCE, DAILY_SOURCE, FEED_DOCUMENT
-from neolake.session import scratch_folder
-from neolake.snapshot import HISTORY, Snapshot
+from neolake.schemas import CATALOG_SOURCE, DAILY_SOURCE
+from neolake.snapshot import AS_OF, Snapshot
 from neolake.sources.catalog import flatten_catalog
 from neolake.sources.clients import RecordedClient
-from neolake.sources.extract import extract_catalog, extract_feed, landed_by_page, landed_by_window
+from neolake.sources.extract import extract_catalog, extract_feed, landed_by_page, landed_by_window, pages_to_request
 from neolake.sources.feed import flatten_feed
-from neolake.sources.landing import Landing
+from neolake.sources.landing import LandingZone
+from neolake.storage.scratch import scratch_folder
 
 
 def feed_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,21 +27,19 @@ def catalog_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
     return entries.select("fetch_id", "entry_no", "page_no", "total_pages", *CATALOG_SOURCE)
 
 
-def feed_window_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def feed_window_extract(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Request every window of a FULL run from the recorded service, and report what landed for each."""
-    windows = request_windows(spark, HISTORY, FULL)
-    landing = Landing(spark, scratch_folder(spark), FEED_DOCUMENT)
-    extract_feed(_recorded_service(spark, data_dir), windows, landing)
+    client = RecordedClient(documents=Snapshot(spark, data_dir).feed_documents)
+    landing = LandingZone(spark, scratch_folder(spark)).feed
+    windows = request_windows(spark, Days.through(as_of), FULL)
+    extract_feed(client, windows, landing)
     return landed_by_window(windows, landing.read())
 
 
 def catalog_page_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Request every catalogue page from the recorded service, and report which of them landed."""
-    landing = Landing(spark, scratch_folder(spark), CATALOG_PAGE)
-    requested = extract_catalog(_recorded_service(spark, data_dir), landing)
+    client = RecordedClient(pages=Snapshot(spark, data_dir).catalog_pages)
+    landing = LandingZone(spark, scratch_folder(spark)).catalog
+    requested = pages_to_request(spark, client)
+    extract_catalog(client, requested, landing)
     return landed_by_page(requested, landing.read())
-
-
-def _recorded_service(spark: SparkSession, data_dir: str) -> RecordedClient:
-    snapshot = Snapshot(spark, data_dir)
-    return RecordedClient(snapshot.feed_documents, snapshot.catalog_pages)

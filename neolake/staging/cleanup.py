@@ -4,20 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from neolake.conventions import FAILED
-from neolake.errors import RowCountMismatch
 from neolake.functions import month_of
-from neolake.operators import mark_stored, new_rows, newest_per_key
-from neolake.schemas import CATALOG, DAILY, TableSpec
+from neolake.operators import WHOLE_KEY, lookup, mark_stored, newest_per_key, whole_key
+from neolake.schemas import CATALOG, DAILY, LEDGER, TableSpec
 from neolake.storage.lake import Lake
+from neolake.storage.scratch import materialize, materialize_counting
 
 
 def deduplicate(lake: Lake, spec: TableSpec = DAILY) -> DataFrame:
     """Keep only the newest row of each key, and return these rows with ``n_copies``, the rows that the key had."""
-    table = lake.table(spec.name)
-    key = F.struct(*spec.key).alias("_key")
-    repeated = table.read().groupBy(key).agg(F.count("*").alias("n_copies")).where("n_copies > 1")
-    kept = table.rewrite(lambda staged: newest_per_key(staged, spec.key))
-    return kept.select("*", key).join(repeated, "_key", "left").drop("_key").fillna({"n_copies": 1})
+
+    def one_per_key(staged: DataFrame) -> DataFrame:
+        # A count over the ranking's window would bring all copies of a hot key into one task.
+        keyed = staged.select("*", whole_key(spec.key))
+        repeated = keyed.groupBy(WHOLE_KEY).agg(F.count("*").alias("n_copies")).where("n_copies > 1")
+        return newest_per_key(keyed, [WHOLE_KEY]).join(repeated, WHOLE_KEY, "left").fillna({"n_copies": 1})
+
+    return lake.table(spec.name).rewrite(one_per_key, remarks=["n_copies"])
 
 
 def roll_back_failed_runs(lake: Lake) -> DataFrame:
@@ -25,24 +28,23 @@ def roll_back_failed_runs(lake: Lake) -> DataFrame:
 
     ``keys_lost`` are the keys that no remaining row has; the next FULL run loads them again.
     """
-    failed = lake.runs().where(F.col("run_status") == FAILED)
+    # With their true size known, few failed runs are broadcast and the staged rows need no shuffle.
+    failed = materialize(lake.runs().where(F.col("run_status") == FAILED).select(*LEDGER.key))
     return _roll_back(lake, DAILY, failed).unionByName(_roll_back(lake, CATALOG, failed))
 
 
 def _roll_back(lake: Lake, spec: TableSpec, failed: DataFrame) -> DataFrame:
-    def removed_from(staged: DataFrame) -> DataFrame:
-        return mark_stored(staged, failed, ["run_id"], "failed").where("failed")
-
-    def check_balance(before: DataFrame, after: DataFrame) -> None:
-        _expect_equal_counts(spec, before, after.select().union(removed_from(before).select()))
-
     table = lake.table(spec.name)
-    removed = removed_from(table.read()).groupBy("run_id", *spec.key).agg(F.count("*").alias("n_rows"))
-    remaining = table.rewrite(lambda staged: new_rows(staged, failed, ["run_id"]), audit=check_balance)
+    lineage = table.read().select("run_id", *spec.key)
+    removed, n_removed = materialize_counting(lookup(lineage, failed, LEDGER.key, "left_semi"))
+    remaining = table.rewrite(
+        lambda staged: lookup(staged, failed, LEDGER.key, "left_anti"),
+        expected_rows=lambda staged: staged.count() - n_removed,
+    )
     return (
-        mark_stored(removed, remaining, spec.key, "remains")
-        .groupBy(F.lit(spec.name.partition(".")[2]).alias("table_name"), "run_id")
-        .agg(F.sum("n_rows").alias("rows_removed"), F.count_if(~F.col("remains")).alias("keys_lost"))
+        mark_stored(removed.groupBy("run_id", *spec.key).count(), remaining, spec.key, "remains")
+        .groupBy(F.lit(spec.short_name).alias("table_name"), "run_id")
+        .agg(F.sum("count").alias("rows_removed"), F.count_if(~F.col("remains")).alias("keys_lost"))
     )
 
 
@@ -51,19 +53,12 @@ def compact_by_month(lake: Lake) -> DataFrame:
 
     The table stays partitioned by month from then on, so a DELTA load opens only the months that it loads.
     """
-    compacted = lake.table(DAILY.name).rewrite(
-        lambda staged: staged, by_month=True, audit=lambda before, after: _expect_equal_counts(DAILY, before, after)
-    )
-    return compacted.groupBy(month_of("date").alias("month")).agg(
+    table = lake.table(DAILY.name)
+    compacted = table.rewrite(lambda staged: staged, by_month=True, expected_rows=lambda staged: staged.count())
+    placed = compacted.select(*DAILY.key, "run_id", month_of("date").alias("month"), F.input_file_name().alias("file"))
+    return placed.groupBy("month").agg(
         F.count("*").alias("n_rows"),
         F.count_distinct(F.struct(*DAILY.key)).alias("n_keys"),
         F.count_distinct("run_id").alias("n_runs"),
-        F.count_distinct("_metadata.file_name").alias("n_files"),
+        F.count_distinct("file").alias("n_files"),
     )
-
-
-def _expect_equal_counts(spec: TableSpec, before: DataFrame, after: DataFrame) -> None:
-    sides = before.select(F.lit(True).alias("old")).union(after.select(F.lit(False)))
-    expected, found = sides.selectExpr("count_if(old)", "count_if(NOT old)").first()
-    if found != expected:
-        raise RowCountMismatch(f"{spec.name} has {expected} rows, but its rewrite accounts for {found}")

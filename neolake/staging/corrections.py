@@ -1,40 +1,46 @@
-"""Jobs that carry the service's revisions into staging. Each run is logged, and so is what it did to each key."""
+"""Jobs that carry the service's revisions into staging. Each is logged as a run, and stamps the rows that it writes."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from neolake.frames import cached
 from neolake.functions import finite_numbers
 from neolake.ledger.runs import logged_run
-from neolake.operators import first_per_key, lookup, merge, newest_per_key
-from neolake.operators.merge import INSERTED, UPDATED
+from neolake.operators import WHOLE_KEY, first_per_key, lookup, merge, narrow_to, newest_per_key, whole_key
+from neolake.operators.merging import INSERTED, KEPT, UPDATED
 from neolake.schemas import CATALOG, CATALOG_SOURCE, DAILY, DAILY_SOURCE
-from neolake.session import cached
 from neolake.sources.catalog import current_entries
 from neolake.sources.documents import latest_entry_first
-from neolake.sources.feed import flatten_feed
+from neolake.sources.feed import days_asked_for, flatten_feed
 from neolake.storage.lake import Lake
+from neolake.storage.scratch import materialize
 
 DAILY_CORRECTION = "DAILY_CORRECTION"
 CATALOG_SYNC = "CATALOG_SYNC"
 
-DAILY_CHANGES = "tech.daily_changes"
-CATALOG_CHANGES = "tech.catalog_changes"
 
+def latest_entries(documents: DataFrame) -> DataFrame:
+    """The service's last word on each key: its first sound entry in the latest document that has one."""
+    return first_per_key(flatten_feed(documents), DAILY.key, latest_entry_first()).select(*DAILY_SOURCE)
 
-def daily_corrections(documents: DataFrame, staged: DataFrame) -> DataFrame:
-    """The service's last word on each key that staging lacks or holds otherwise in any of its rows.
+
+def daily_corrections(latest: DataFrame, staged: DataFrame) -> DataFrame:
+    """Those of the :func:`latest_entries` that staging lacks, or holds otherwise in any of the key's rows.
 
     A key's stored rows are reduced to their count and their least and greatest values before they meet the source.
     They all equal the source row exactly if those two do.
     """
-    key = F.struct(*DAILY.key).alias("_key")
+    key = whole_key(DAILY.key)
     values = F.struct(*[name for name in DAILY_SOURCE if name not in DAILY.key])
-    latest = first_per_key(flatten_feed(documents).select("*", key), ["_key"], latest_entry_first())
-    stored = finite_numbers(staged).groupBy(key)
-    stored = stored.agg(F.count("*").alias("n_rows"), F.min(values).alias("least"), F.max(values).alias("greatest"))
+    stored = (
+        finite_numbers(staged)
+        .groupBy(key)
+        .agg(F.count("*").alias("n_rows"), F.min(values).alias("least"), F.max(values).alias("greatest"))
+    )
     return (
-        latest.join(stored, "_key", "left")
-        .where(~(values.eqNullSafe(F.col("least")) & values.eqNullSafe(F.col("greatest"))))
+        latest.select("*", key)
+        .join(stored, WHOLE_KEY, "left")
+        .where(~(F.equal_null(values, "least") & F.equal_null(values, "greatest")))
         .select(
             *DAILY_SOURCE,
             F.when(F.isnull("n_rows"), INSERTED).otherwise(UPDATED).alias("action"),
@@ -46,18 +52,23 @@ def daily_corrections(documents: DataFrame, staged: DataFrame) -> DataFrame:
 def correct_daily(lake: Lake, documents: DataFrame) -> DataFrame:
     """Upsert the latest feed values into daily staging; one row replaces all stored rows of a changed key.
 
-    Returns the rows written, with their ``action`` and ``rows_replaced``.
+    Only the months that the documents span are rewritten. Returns the rows written, with their ``action`` and
+    ``rows_replaced``.
     """
-    staging, change_log = lake.table(DAILY.name).pinned(), lake.table(DAILY_CHANGES)
+    table = lake.table(DAILY.name)
     with (
         logged_run(lake, DAILY_CORRECTION, "Daily staging corrected") as run,
-        cached(run.stamp(daily_corrections(documents, staging.read()))) as changes,
+        cached(latest_entries(documents)) as latest,
     ):
-        new = changes.select(*DAILY.columns)
-        staged = staging.rewrite(lambda stored: lookup(stored, new.select(*DAILY.key), DAILY.key, "anti").union(new))
-        logged = change_log.append(changes.select("run_id", *DAILY.key, "action", "rows_replaced"))
-        run.records_inserted = logged.count()
-    return lookup(run.own(staged), logged.drop("run_id"), DAILY.key, "inner")
+
+        def correct(staged: DataFrame) -> DataFrame:
+            changes = materialize(daily_corrections(latest, narrow_to(staged, latest, DAILY.key)))
+            untouched = lookup(staged, changes.select(*DAILY.key), DAILY.key, "left_anti")
+            return untouched.unionByName(run.stamp(changes), allowMissingColumns=True)
+
+        written = run.own(table.rewrite(correct, days=days_asked_for(documents), remarks=["action", "rows_replaced"]))
+        run.records_inserted = written.count()
+    return written
 
 
 def sync_catalog(lake: Lake, pages: DataFrame) -> DataFrame:
@@ -68,18 +79,18 @@ def sync_catalog(lake: Lake, pages: DataFrame) -> DataFrame:
     """
     compared = [name for name in CATALOG_SOURCE if name not in CATALOG.key]
     differing = F.concat_ws(",", *[F.expr(f"IF(old.{name} <=> new.{name}, NULL, '{name}')") for name in compared])
-    action = F.expr("CASE WHEN new IS NULL THEN 'unlisted' WHEN action = 'kept' THEN 'unchanged' ELSE action END")
-    changed_columns = F.when(F.col("action") == UPDATED, differing).otherwise("")
-
-    staging, change_log = lake.table(CATALOG.name).pinned(), lake.table(CATALOG_CHANGES)
+    action = F.col("action")
+    remarks = {
+        "action": F.when(F.isnull("new"), "unlisted").when(action == KEPT, "unchanged").otherwise(action),
+        "changed_columns": F.when(action == UPDATED, differing).otherwise(""),
+    }
     with logged_run(lake, CATALOG_SYNC, "Catalogue staging synchronised") as run:
-        stored = newest_per_key(staging.read().where("id IS NOT NULL"), CATALOG.key)
-        source = run.stamp(current_entries(pages).select(*CATALOG_SOURCE))
-        merged = merge(stored, source, CATALOG.key, update_if=differing != "")
-        merged = merged.select(*CATALOG.columns, action.alias("action"), changed_columns.alias("changed_columns"))
-        with cached(merged):
-            staged = staging.rewrite(lambda _: merged)
-            changes = run.stamp(merged.where("action != 'unchanged'"))
-            logged = change_log.append(changes.select("run_id", "id", "action", "changed_columns"))
-        run.records_inserted = run.own(staged).count()
-    return staged.join(logged.drop("run_id"), "id", "left").fillna({"action": "unchanged", "changed_columns": ""})
+        source = run.stamp(finite_numbers(current_entries(pages).select(*CATALOG_SOURCE)))
+
+        def sync(staged: DataFrame) -> DataFrame:
+            stored = newest_per_key(staged.where("id IS NOT NULL"), CATALOG.key)
+            return merge(stored, source, CATALOG.key, update_if=differing != "").withColumns(remarks)
+
+        synced = lake.table(CATALOG.name).rewrite(sync, remarks=list(remarks))
+        run.records_inserted = run.own(synced).count()
+    return synced

@@ -1,8 +1,8 @@
-"""Staging upkeep, run on a snapshot folder."""
+"""Staging upkeep, run on a snapshot."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from neolake.schemas import LINEAGE
+from neolake.schemas import CATALOG, DAILY, LEDGER, LINEAGE
 from neolake.snapshot import Snapshot
 from neolake.staging.cleanup import compact_by_month, deduplicate, roll_back_failed_runs
 from neolake.staging.corrections import correct_daily, sync_catalog
@@ -10,26 +10,26 @@ from neolake.staging.corrections import correct_daily, sync_catalog
 
 def staging_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily staging rewritten with one row per key, and how many copies each key had."""
-    return deduplicate(Snapshot(spark, data_dir).lake())
+    return deduplicate(Snapshot(spark, data_dir).sandbox(DAILY))
 
 
 def daily_correction_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of daily staging that the latest feed values insert or replace."""
     snapshot = Snapshot(spark, data_dir)
-    return correct_daily(snapshot.lake(), snapshot.feed_documents).drop(*LINEAGE)
+    return correct_daily(snapshot.sandbox(DAILY), snapshot.feed_documents).drop(*LINEAGE)
 
 
 def catalog_sync_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Catalogue staging brought in line with the latest pages, with what is new, changed or no longer listed."""
     snapshot = Snapshot(spark, data_dir)
-    return sync_catalog(snapshot.lake(), snapshot.catalog_pages).drop(*LINEAGE)
+    return sync_catalog(snapshot.sandbox(CATALOG), snapshot.catalog_pages).drop(*LINEAGE)
 
 
 def failed_run_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows and keys that each failed run loses when its writes are undone."""
-    return roll_back_failed_runs(Snapshot(spark, data_dir).lake())
+    return roll_back_failed_runs(Snapshot(spark, data_dir).sandbox(LEDGER, DAILY, CATALOG))
 
 
 def staging_file_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows, keys, runs and files of each month after daily staging is compacted."""
-    return compact_by_month(Snapshot(spark, data_dir).lake())
+    return compact_by_month(Snapshot(spark, data_dir).sandbox(DAILY))

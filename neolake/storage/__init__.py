@@ -1 +1 @@
-"""Where the jobs keep their tables: Parquet folders in a lake, or a relational database."""
+"""Where the jobs keep their tables: Parquet folders in a lake, tables in a metastore, or a relational database."""

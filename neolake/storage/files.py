@@ -1,6 +1,7 @@
 """The few file operations that Spark's readers and writers do not offer, on any Hadoop file system."""
 
 import posixpath
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,10 @@ class Files:
         if not self._system.rename(self._path(path), self._path(new_path)):
             raise OSError(f"Could not rename {path} to {new_path}")
 
+    def absolute(self, path: str) -> str:
+        """The path with its scheme and from its root."""
+        return self._system.makeQualified(self._path(path)).toString()
+
     def last_match(self, pattern: str) -> str | None:
         """The path that sorts last among those that match a glob."""
         found = self._system.globStatus(self._path(pattern))
@@ -37,33 +42,25 @@ class Files:
 
     def read_text(self, path: str) -> str:
         """The content of a small file."""
-        stream = self._system.open(self._path(path))
-        try:
+        with closing(self._system.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def claim(self, path: str, text: str) -> bool:
-        """Create a small file, and its folder, in one step; false if someone else got there first.
+        """Create a small file, and its folder, in one step; false if someone else has put other text there first.
 
         The folder is filled under a hidden name and renamed. Unlike a file, a folder with content is never
-        replaced by a rename, so of several writers exactly one finds its own mark in it afterwards.
+        replaced by a rename, so the first of several writers wins.
         """
         folder, name = posixpath.split(path)
-        mark = uuid4().hex
-        draft = f"{posixpath.dirname(folder)}/.draft-{mark}"
-        stream = self._system.create(self._path(f"{draft}/{name}"))
-        try:
+        draft = f"{posixpath.dirname(folder)}/.draft-{uuid4().hex}"
+        with closing(self._system.create(self._path(f"{draft}/{name}"))) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
-        self.make_folder(f"{draft}/{mark}")
         self._system.rename(self._path(draft), self._path(folder))
-        return self.exists(f"{folder}/{mark}")
+        return self.read_text(path) == text
 
     def temporary_folder(self, parent: str) -> str:
-        """Make a folder with a new name under ``parent``; it is removed when the application ends."""
-        folder = self._path(f"{parent}/neolake-{uuid4().hex}")
+        """Make a folder with a new name under ``parent``; that folder is removed when the application ends."""
+        folder = self._system.makeQualified(self._path(f"{parent}/neolake-{uuid4().hex}"))
         self._system.mkdirs(folder)
         self._system.deleteOnExit(folder)
         return folder.toString()

@@ -1,35 +1,29 @@
 """A lake: the schemas ``tech``, ``stg`` and ``dwh`` as folders of Parquet tables under one root."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from neolake.conventions import FULL, MODE_PARAM, Days
-from neolake.operators import first_per_key, new_rows, table_order
+from neolake.frames import no_rows
+from neolake.operators import new_rows
 from neolake.schemas import LEDGER, LOAD_TABLES, PARAMS, TableSpec
-from neolake.session import one_row
-from neolake.storage.store import LedgerRow, Store
-from neolake.storage.table import ROWS_PER_FILE, Change, Table
+from neolake.storage.files import Files
+from neolake.storage.store import Change, FileStore, current_runs, with_param
+from neolake.storage.table import Table
+from neolake.storage.writing import ROWS_PER_FILE
 
+SCHEMAS = ("tech", "stg", "dwh")
 
-def current_runs(records: DataFrame) -> DataFrame:
-    """Reduce state records to the one of each run that ended last; an open record gives way to any closed one."""
-    ties = table_order(["run_status", "run_message", "records_inserted", "covered_to"])
-    return first_per_key(records, LEDGER.key, [F.desc_nulls_last("run_end_ts"), *ties])
 
-
-class Lake(Store):
-    """The tables under ``root``.
-
-    The ledger is a log with one record for each change of state. Runs only ever append to it, so runs that overlap
-    cannot undo each other's updates.
-    """
+class Lake(FileStore):
+    """The tables under ``root``. Each write is all or nothing, and runs that overlap never insert a key twice."""
 
     def __init__(self, spark: SparkSession, root: str, rows_per_file: int = ROWS_PER_FILE):
         self.spark = spark
-        self.root = root.rstrip("/")
         self.rows_per_file = rows_per_file
+        self._files = Files(spark, root)
+        self.root = self._files.absolute(root)
 
     def path(self, name: str) -> str:
         """The folder of a schema or table."""
@@ -39,28 +33,24 @@ class Lake(Store):
         """The table of a name such as ``dwh.dim_object``, whether or not it exists yet."""
         return Table(self.spark, self.path(name), self.rows_per_file)
 
+    def table_names(self) -> list[str]:
+        """The tables that exist."""
+        names = [f"{schema}.{name}" for schema in SCHEMAS for name in self._files.names(f"{self.path(schema)}/*")]
+        return [name for name in names if self.table(name).exists()]
+
     def add_missing(self, name: str, rows: DataFrame, key: Sequence[str]) -> int:
         """Append the rows whose key the table lacks, creating it if need be; count them."""
         table = self.table(name)
         table.create(dict(rows.dtypes))
         return table.extend(lambda stored: new_rows(rows, stored, key))
 
-    def register(self, name: str, prefix: str = "") -> str:
-        """Show a table's current version in Spark's catalog, for SQL users; return the name that it has there.
-
-        It becomes a view in a schema named like its own, after ``prefix``, which is created if it is missing.
-        """
-        schema = name.partition(".")[0]
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {prefix}{schema} LOCATION '{self.path(schema)}'")
-        self.spark.sql(f"CREATE OR REPLACE VIEW {prefix}{name} AS {self.table(name).as_sql()}")
-        return prefix + name
-
     def set_up(self) -> None:
-        params = self.table(PARAMS.name)
-        if not params.exists():
-            params.replace(self._param_row(MODE_PARAM, FULL))
         for spec in LOAD_TABLES:
             self.table(spec.name).create(spec.columns, spec.by_month)
+        params = self.table(PARAMS.name)
+        if not params.version().folders:
+            first_mode = with_param(no_rows(self.spark, PARAMS.columns), MODE_PARAM, FULL)
+            params.extend(lambda stored: new_rows(first_mode, stored, PARAMS.key))
 
     def read(self, spec: TableSpec, days: Days | None = None) -> DataFrame:
         return self.table(spec.name).read(days)
@@ -68,24 +58,8 @@ class Lake(Store):
     def extend(self, spec: TableSpec, choose: Change, days: Days | None = None) -> int:
         return self.table(spec.name).extend(choose, days)
 
-    def runs(self) -> DataFrame:
-        return current_runs(self.read(LEDGER))
-
-    def open_run(self, row: LedgerRow) -> None:
-        self._log(row)
-
-    def close_run(self, row: LedgerRow, params: Mapping[str, str]) -> None:
-        # The ledger comes first: a stop in between leaves the mode FULL, and repeating a FULL run is harmless.
-        self._log(row)
-        for name, value in params.items():
-            self.set_param(name, value)
+    def log(self, records: DataFrame) -> None:
+        self.table(LEDGER.name).append(records, fold=current_runs)
 
     def set_param(self, name: str, value: str) -> None:
-        others = ~F.equal_null("param_name", F.lit(name))
-        self.table(PARAMS.name).rewrite(lambda params: params.where(others).unionByName(self._param_row(name, value)))
-
-    def _log(self, row: LedgerRow) -> None:
-        self.table(LEDGER.name).append(one_row(self.spark, LEDGER.columns, row))
-
-    def _param_row(self, name: str, value: str) -> DataFrame:
-        return one_row(self.spark, PARAMS.columns, {"param_name": name, "param_value": value})
+        self.table(PARAMS.name).rewrite(lambda params: with_param(params, name, value))

@@ -1,0 +1,45 @@
+"""Intermediate results, kept in the folder that the cluster shares so that they outlive any executor."""
+
+import tempfile
+from pathlib import Path
+
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
+
+from neolake.storage.files import Files
+
+CHECKPOINT_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that ``spark.checkpoint.dir`` names. Only a single-machine session may go without the setting."""
+    folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
+    return Path(tempfile.gettempdir()).as_uri()
+
+
+def scratch_folder(spark: SparkSession) -> str:
+    """Make a new folder in the shared folder; it lasts as long as the application."""
+    parent = shared_folder(spark)
+    return Files(spark, parent).temporary_folder(parent)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into a table in the shared folder, where losing an executor cannot change them.
+
+    That cuts their lineage, and unlike an RDD checkpoint it gives later joins their true size.
+    """
+    spark = rows.sparkSession
+    path = f"{scratch_folder(spark)}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+    """Materialize the rows and, in the same pass, count those that meet an SQL condition."""
+    observed = Observation()
+    written = materialize(rows.observe(observed, F.expr(f"count_if({condition}) AS n")))
+    return written, observed.get["n"]

@@ -1,28 +1,31 @@
 """What the loads need from the place that holds their tables."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from neolake.conventions import Days
-from neolake.schemas import TableSpec
-from neolake.storage.table import Change
+from neolake.frames import one_row
+from neolake.operators import first_per_key, table_order
+from neolake.schemas import LEDGER, PARAMS, TableSpec
 
+Change = Callable[[DataFrame], DataFrame]
 LedgerRow = Mapping[str, object]
 
 
 class Store(Protocol):
-    """Staging, quarantine, ledger and parameter tables, in a lake or in a relational database."""
+    """Staging, quarantine, ledger and parameter tables: in a lake, in a metastore or in a relational database."""
 
     def set_up(self) -> None:
         """Create whatever is missing, with the mode FULL, and leave the rest as it is."""
 
     def read(self, spec: TableSpec, days: Days | None = None) -> DataFrame:
-        """The rows of a table; with ``days``, only those whose ``date`` lies in the range."""
+        """The rows of a table, or those whose ``date`` is one of ``days``."""
 
     def extend(self, spec: TableSpec, choose: Change, days: Days | None = None) -> int:
-        """Append, all or none, the rows that ``choose`` picks in view of the stored rows; count them."""
+        """Append the rows that ``choose`` picks in view of the stored rows (of ``days``), and count them."""
 
     def runs(self) -> DataFrame:
         """The ledger, with one row per run."""
@@ -35,3 +38,41 @@ class Store(Protocol):
 
     def set_param(self, name: str, value: str) -> None:
         """Set one parameter and keep the others."""
+
+
+class FileStore(Store):
+    """A store that cannot update rows in place.
+
+    Its ledger is a log with one record for each change of state. Runs only ever append to it, so runs that overlap
+    cannot undo each other's updates.
+    """
+
+    spark: SparkSession
+
+    def runs(self) -> DataFrame:
+        return current_runs(self.read(LEDGER))
+
+    def open_run(self, row: LedgerRow) -> None:
+        self.log(one_row(self.spark, LEDGER.columns, row))
+
+    def close_run(self, row: LedgerRow, params: Mapping[str, str]) -> None:
+        # The ledger comes first: a stop in between leaves the mode FULL, and repeating a FULL run is harmless.
+        self.log(one_row(self.spark, LEDGER.columns, row))
+        for name, value in params.items():
+            self.set_param(name, value)
+
+    def log(self, records: DataFrame) -> None:
+        """Append state records to the ledger."""
+        self.extend(LEDGER, lambda _: records)
+
+
+def current_runs(records: DataFrame) -> DataFrame:
+    """Reduce state records to the one of each run that ended last; an open record gives way to any closed one."""
+    ties = table_order(["run_status", "run_message", "records_inserted", "run_mode", "covered_to"])
+    return first_per_key(records, LEDGER.key, [F.desc_nulls_last("run_end_ts"), *ties])
+
+
+def with_param(params: DataFrame, name: str, value: str) -> DataFrame:
+    """The parameter table with one row for ``name`` in place of however many it had."""
+    row = one_row(params.sparkSession, PARAMS.columns, {"param_name": name, "param_value": value})
+    return params.where(~F.equal_null("param_name", F.lit(name))).unionByName(row)

@@ -1,4 +1,4 @@
-"""Parquet tables that change in one step: write to a new folder, then publish it.
+"""Parquet tables that change in one step: write to a new folder, check it, then publish it.
 
 Plain Parquet has no transactions. So Spark never writes into files that someone may be reading: each write goes to a
 folder of its own, and a small numbered file then names the folders that make up the table. A job that stops before
@@ -7,186 +7,175 @@ Nothing is deleted, so a DataFrame keeps showing the version that it was read fr
 """
 
 import json
-from collections.abc import Callable, Iterator
-from copy import copy
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from neolake.conventions import Days
-from neolake.errors import ConcurrentWriteError
-from neolake.functions import date_text_within, month_of
+from neolake.errors import ConcurrentWriteError, RowCountMismatch
+from neolake.frames import conform, no_rows
+from neolake.functions import date_text_within
 from neolake.schemas import Columns, ddl
-from neolake.session import one_row
 from neolake.storage.files import Files
+from neolake.storage.store import Change
+from neolake.storage.writing import ROWS_PER_FILE, counting_writer
 
-ROWS_PER_FILE = 5_000_000
+FOLDERS_PER_FOLD = 32
 _ATTEMPTS = 20
-_OWN_FOLDER = "write="
-
-Change = Callable[[DataFrame], DataFrame]
+_OWN_FOLDER = "write-"
 
 
 @dataclass(frozen=True)
 class Version:
-    """What a table consists of at one time."""
+    """What a table consists of at one time. If it is ``by_month``, each folder holds rows of one month."""
 
     number: int
     columns: Columns
     folders: list[str]
     by_month: bool = False
 
+    def folders_of(self, days: Days | None) -> list[str]:
+        """The folders that may hold rows of these days."""
+        if days is None or not self.by_month:
+            return self.folders
+        first, last = days.months
+        return [folder for folder in self.folders if first <= folder.rpartition("month=")[2] <= last]
+
 
 class Table:
-    """A table stored under ``path``."""
+    """A table stored under ``path``. A change that another job gets in ahead of is made again on the new rows."""
 
     def __init__(self, spark: SparkSession, path: str, rows_per_file: int = ROWS_PER_FILE):
         self.spark = spark
         self.path = path
         self.rows_per_file = rows_per_file
         self._files = Files(spark, path)
-        self._pinned: Version | None = None
-
-    def pinned(self) -> "Table":
-        """The table held at its current version, for a job that reads first and writes once later.
-
-        If another job changes the table in between, that write raises :class:`ConcurrentWriteError`.
-        """
-        table = copy(self)
-        table._pinned = self.version()
-        return table
 
     def exists(self) -> bool:
         """Whether the table has been created."""
         return self._version_file() is not None
 
-    def create(self, columns: Columns, by_month: bool = False) -> None:
-        """Create the table empty, unless it exists."""
+    def create(self, columns: Columns, by_month: bool = False, parquet: Sequence[str] = ()) -> None:
+        """Create the table unless it exists, empty or on existing ``parquet`` data, which is not copied or changed."""
         if not self.exists():
-            self._publish_after(Version(0, columns, [], by_month))
-
-    def adopt(self, columns: Columns, parquet: str) -> None:
-        """Create the table from existing Parquet data, unless it exists. The data is neither copied nor changed."""
-        if not self.exists():
-            self._publish_after(Version(0, columns, [parquet]))
+            self._publish(Version(0, columns, [], by_month), list(parquet))
 
     def version(self) -> Version:
         """The current version."""
-        if self._pinned:
-            return self._pinned
         path = self._version_file()
         if path is None:
             raise FileNotFoundError(f"There is no table at {self.path}")
         return Version(**json.loads(self._files.read_text(path)))
 
+    def locate(self, folder: str) -> str:
+        """The full path of one of a version's folders."""
+        return f"{self.path}/{folder}" if folder.startswith(_OWN_FOLDER) else folder
+
     def read(self, days: Days | None = None) -> DataFrame:
-        """The current rows; with ``days``, those whose ``date`` lies in the range, skipping other months."""
-        return self._rows(self.version(), days)
+        """The current rows, or those whose ``date`` is one of ``days``."""
+        return self._rows_of(self.version(), days)
 
-    def append(self, rows: DataFrame) -> DataFrame:
-        """Add rows, matching columns by name, and read them back. A missing table is created."""
+    def append(self, rows: DataFrame, fold: Change | None = None) -> DataFrame:
+        """Add rows, matching columns by name, and read them back. A missing table is created.
+
+        This is also how a table is upserted that is read through ``fold``, which picks the valid row of each key. An
+        upsert then costs what it brings, not what the table holds; now and then superseded rows are folded away.
+        """
         self.create(dict(rows.dtypes))
         for base in self._attempts():
-            written = self._write(rows, base)
-            if self._publish_after(replace(base, folders=base.folders + written.folders)):
-                return self._rows(written)
+            folders, _ = self._write(rows, base.columns, base.by_month)
+            if not folders or self._publish(base, base.folders + folders):
+                if fold and len(base.folders) >= FOLDERS_PER_FOLD:
+                    self.rewrite(fold)
+                return self._scan(folders, base.columns)
 
     def extend(self, choose: Change, days: Days | None = None) -> int:
-        """Add the rows that ``choose`` picks in view of the stored rows (of ``days``), and count them.
-
-        If another job changes the table meanwhile, the choice is made again. An empty choice publishes nothing.
-        """
+        """Add the rows that ``choose`` picks in view of the stored rows (of ``days``), and count them."""
         for base in self._attempts():
-            written = self._write(choose(self._rows(base, days)), base)
-            count = self._rows(written).count()
-            if count == 0 or self._publish_after(replace(base, folders=base.folders + written.folders)):
+            folders, count = self._write(choose(self._rows_of(base, days)), base.columns, base.by_month)
+            if not folders or self._publish(base, base.folders + folders):
                 return count
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Make these rows, with their columns, the table's content, and read them back."""
+    def replace(self, rows: DataFrame, expected_rows: int | None = None, by_month: bool = False) -> DataFrame:
+        """Make these rows, with their columns, the table's content, and read them back. A missing table is created."""
         columns = dict(rows.dtypes)
-        if not self.exists():
-            written = self._write(rows, Version(0, columns, []))
-            if self._publish_after(written):
-                return self._rows(written)
-        return self.rewrite(lambda _: rows, columns=columns)
+        folders, _ = self._write(rows, columns, by_month)
+        written = self._checked(self._scan(folders, columns), expected_rows)
+        if not self.exists() and self._publish(Version(0, columns, [], by_month), folders):
+            return written
+        for base in self._attempts():
+            if self._publish(replace(base, columns=columns, by_month=by_month), folders):
+                return written
 
     def rewrite(
         self,
         change: Change,
         *,
-        audit: Callable[[DataFrame, DataFrame], None] | None = None,
-        columns: Columns | None = None,
+        days: Days | None = None,
+        remarks: Sequence[str] = (),
+        expected_rows: Callable[[DataFrame], int] | None = None,
         by_month: bool = False,
     ) -> DataFrame:
-        """Replace the rows with ``change(rows)``, and read them back.
-
-        ``audit`` sees the old and the written rows before these are published, and may raise to keep the old ones.
-        ``columns`` changes the table's columns, and ``by_month`` partitions it from now on. If another job changes
-        the table meanwhile, the change is made again.
+        """Replace the rows with ``change(rows)``, and read the new ones back.
+
+        Args:
+            days: The only days that change. A table kept by month then rewrites just the months that hold them.
+            remarks: Columns in which the change says what it did to each row. They are stored and read back with the
+                rows, but are no part of the table.
+            expected_rows: How many rows there must be afterwards, given those before; otherwise the old ones stay.
+            by_month: Keep the table by month from now on.
         """
         for base in self._attempts():
-            before = self._rows(base)
-            layout = replace(base, columns=columns or base.columns, by_month=by_month or base.by_month)
-            written = self._write(change(before), layout)
-            after = self._rows(written)
-            if audit:
-                audit(before, after)
-            if self._publish_after(written):
+            old = base.folders_of(days)
+            before = self._scan(old, base.columns)
+            rows = change(before)
+            columns = {**base.columns, **{name: kind for name, kind in rows.dtypes if name in remarks}}
+            layout = replace(base, by_month=base.by_month or by_month)
+            folders, _ = self._write(rows, columns, layout.by_month)
+            after = self._checked(self._scan(folders, columns), expected_rows(before) if expected_rows else None)
+            if self._publish(layout, sorted(set(base.folders) - set(old)) + folders):
                 return after
 
     def unused_folders(self) -> list[str]:
-        """Folders that the current version does not use: old versions, and writes not (or not yet) published."""
-        unused = set(self._files.names(f"{self.path}/{_OWN_FOLDER}*")) - set(self.version().folders)
-        return [self._locate(folder) for folder in sorted(unused)]
-
-    def as_sql(self) -> str:
-        """A query for the current rows that needs nothing but Spark SQL."""
-        version = self.version()
-        columns = ", ".join(f"`{name}`" for name in version.columns)
-        nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in version.columns.items())
-        parts = [f"SELECT {columns} FROM parquet.`{self._locate(folder)}`" for folder in version.folders]
-        return " UNION ALL ".join([f"SELECT {nulls} WHERE false", *parts])
+        """Writes that the current version does not use: old versions, and writes not (or not yet) published."""
+        used = {folder.partition("/")[0] for folder in self.version().folders}
+        return [self.locate(name) for name in self._files.names(f"{self.path}/{_OWN_FOLDER}*") if name not in used]
 
     def _attempts(self) -> Iterator[Version]:
-        for _ in range(1 if self._pinned else _ATTEMPTS):
+        for _ in range(_ATTEMPTS):
             yield self.version()
-        raise ConcurrentWriteError(f"Another job has changed {self.path}; this one has published nothing")
-
-    def _rows(self, version: Version, days: Days | None = None) -> DataFrame:
-        if not version.folders:
-            return one_row(self.spark, version.columns, {}).limit(0)
-        reader = self.spark.read.schema(ddl(version.columns))
-        if version.by_month:
-            reader = reader.schema(ddl({**version.columns, "month": "string"})).option("basePath", self.path)
-        rows = reader.parquet(*map(self._locate, version.folders))
-        if days and version.by_month:
-            rows = rows.where(F.col("month").between(days.first.isoformat()[:7], days.last.isoformat()[:7]))
-        if days:
-            rows = rows.where(date_text_within("date", days))
-        return rows.select(*version.columns)
-
-    def _write(self, rows: DataFrame, layout: Version) -> Version:
-        folder = f"{_OWN_FOLDER}{layout.number + 1}-{uuid4().hex}"
-        rows = rows.selectExpr(*[f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in layout.columns.items()])
-        writer = rows.write
-        if layout.by_month:
-            # Rebalancing gathers small months and splits crowded ones; sorted days let readers skip row groups.
-            gathered = rows.withColumn("month", month_of("date")).hint("rebalance", "month")
-            writer = gathered.sortWithinPartitions("month", "date").write.partitionBy("month")
-        writer.option("maxRecordsPerFile", self.rows_per_file).parquet(self._locate(folder))
-        return replace(layout, folders=[folder])
-
-    def _publish_after(self, version: Version) -> bool:
-        following = replace(version, number=version.number + 1)
+        raise ConcurrentWriteError(f"Other jobs keep changing {self.path}; this one has published nothing")
+
+    def _rows_of(self, version: Version, days: Days | None) -> DataFrame:
+        rows = self._scan(version.folders_of(days), version.columns)
+        return rows.where(date_text_within("date", days)) if days else rows
+
+    def _scan(self, folders: Sequence[str], columns: Columns) -> DataFrame:
+        if not folders:
+            return no_rows(self.spark, columns)
+        return self.spark.read.schema(ddl(columns)).parquet(*map(self.locate, folders))
+
+    def _write(self, rows: DataFrame, columns: Columns, by_month: bool) -> tuple[list[str], int]:
+        folder = _OWN_FOLDER + uuid4().hex
+        writer, written = counting_writer(conform(rows, columns), by_month, self.rows_per_file)
+        writer.parquet(self.locate(folder))
+        count = written.get["rows"]
+        if by_month:
+            return [f"{folder}/{month}" for month in self._files.names(f"{self.locate(folder)}/month=*")], count
+        return [folder] if count else [], count
+
+    def _checked(self, written: DataFrame, expected: int | None) -> DataFrame:
+        if expected is not None and (found := written.count()) != expected:
+            raise RowCountMismatch(f"{self.path} should get {expected} rows, but {found} were written")
+        return written
+
+    def _publish(self, base: Version, folders: list[str]) -> bool:
+        following = replace(base, number=base.number + 1, folders=folders)
         path = f"{self.path}/_versions/{following.number:012d}/version.json"
         return self._files.claim(path, json.dumps(asdict(following)))
 
     def _version_file(self) -> str | None:
         folder = self._files.last_match(f"{self.path}/_versions/[0-9]*")
         return folder and f"{folder}/version.json"
-
-    def _locate(self, folder: str) -> str:
-        return f"{self.path}/{folder}" if folder.startswith(_OWN_FOLDER) else folder

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from neolake.conventions import DAILY_LOAD, DAILY_MESSAGE, FIRST_DAY, Days
+from neolake.conventions import DAILY_LOAD, DAILY_MESSAGE, STREAM
 from neolake.ledger.runs import logged_run
 from neolake.loads.ingest import FEED_ROUTE, ingest
 from neolake.operators import first_per_key
@@ -18,9 +18,8 @@ from neolake.sources.catalog import PAGE_ORDER, flatten_catalog
 from neolake.sources.documents import FETCH_ORDER, latest_entry_first
 from neolake.sources.feed import flatten_feed
 from neolake.storage.lake import Lake
-from neolake.streaming.sinks import checkpointed, for_each_batch, upsert
+from neolake.streaming.sinks import checkpointed, for_each_batch
 
-STREAM = "STREAM"
 LIVE_CATALOG = "stg.live_catalog"
 DISTINCT_ENTRIES = "stg.distinct_entries"
 
@@ -32,12 +31,8 @@ def load_as_landed(documents: DataFrame, lake: Lake) -> DataStreamWriter:
     """
 
     def load(batch: DataFrame) -> None:
-        first, last = batch.agg(F.min("start_date"), F.max("end_date")).first()
-        if first is None:
-            return
-        with logged_run(lake, DAILY_LOAD, DAILY_MESSAGE) as run:
-            run.run_mode, run.covered_to = STREAM, FIRST_DAY - timedelta(days=1)
-            ingest(lake, run, FEED_ROUTE, batch, Days(first, last))
+        with logged_run(lake, DAILY_LOAD, DAILY_MESSAGE, STREAM) as run:
+            ingest(lake, run, FEED_ROUTE, batch)
 
     return for_each_batch(documents, lake, DAILY.name, load)
 
@@ -47,7 +42,7 @@ def follow_catalog(pages: DataFrame, lake: Lake) -> DataStreamWriter:
     entries = flatten_catalog(pages).where("id IS NOT NULL").select(*CATALOG_SOURCE, *PAGE_ORDER, "entry_no")
     table = lake.table(LIVE_CATALOG)
     table.create(dict(entries.dtypes))
-    return for_each_batch(entries, lake, LIVE_CATALOG, lambda batch: upsert(table, _latest(batch), _latest))
+    return for_each_batch(entries, lake, LIVE_CATALOG, lambda batch: table.append(_latest(batch), fold=_latest))
 
 
 def live_catalog(lake: Lake) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from neolake.functions import is_earth, is_true, positive
-from neolake.operators import first_per_key, lookup, unseen_first_copies
+from neolake.operators import key_bytes, lookup, narrow_to, unseen_first_copies
 from neolake.schemas import CATALOG, DAILY
 from neolake.sources.catalog import parse_catalog
 from neolake.sources.documents import FETCH_ORDER, OK
@@ -42,14 +42,19 @@ def follow_daily_facts(documents: DataFrame, lake: Lake) -> DataStreamWriter:
     Streams have no exact distinct count. So the stream aggregates by object and day, and the days that a batch has
     touched are summed up anew from those rows.
     """
+    sightings = reduce_by_object_and_day(flatten_feed(documents))
+
+    def facts_of(objects: DataFrame) -> DataFrame:
+        return sum_up_days(objects).withColumnRenamed("n_rows", "n_entries")
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         touched = SIGHTINGS.update(lake, changed, batch_id).select("date").distinct()
-        # The broadcast has one row per calendar day.
-        days = sum_up_days(SIGHTINGS.read(lake).join(F.broadcast(touched), "date", "left_semi"))
-        DAILY_FACTS.update(lake, days.withColumnRenamed("n_rows", "n_entries"), batch_id)
+        # The broadcast has one row per calendar day, and drops the other days' rows before they are shuffled.
+        objects = SIGHTINGS.read(lake).join(F.broadcast(touched), "date", "left_semi")
+        DAILY_FACTS.update(lake, facts_of(objects), batch_id)
 
-    sightings = reduce_by_object_and_day(flatten_feed(documents))
+    SIGHTINGS.create(lake, sightings)
+    DAILY_FACTS.create(lake, facts_of(sightings))
     return checkpointed(sightings, lake, DAILY_FACTS.name).outputMode("update").foreachBatch(publish)
 
 
@@ -57,13 +62,14 @@ def track_objects(documents: DataFrame, lake: Lake) -> DataStreamWriter:
     """Keep ``OBJECTS`` up to date: each object's entries and days, latest description and closest pass."""
     description = F.struct("day", *FETCH_ORDER, -F.col("entry_no"), "name", "is_potentially_hazardous")
     close_pass = F.when(positive("miss_distance_km").isNotNull(), F.struct("miss_distance_km", "day"))
-    objects = flatten_feed(documents).where("id IS NOT NULL").groupBy("id")
-    objects = objects.agg(
+    entries = flatten_feed(documents).where("id IS NOT NULL")
+    state = entries.groupBy("id").agg(
         F.count("*").alias("n_entries"),
         F.min("day").alias("first_day"),
         F.max(description).alias("latest"),
         F.min(close_pass).alias("closest"),
-    ).selectExpr(
+    )
+    objects = state.selectExpr(
         "id",
         "n_entries",
         "first_day",
@@ -80,8 +86,12 @@ def watch_fetches(documents: DataFrame, pages: DataFrame, lake: Lake) -> DataStr
     """Keep ``FETCH_HEALTH`` up to date: how the requests to each endpoint ended on each day."""
 
     def answers(source: str, parsed: DataFrame) -> DataFrame:
-        return parsed.selectExpr(
-            f"'{source}' AS source", "date(fetched_ts) AS fetch_day", "http_status", "reason", "octet_length(body) AS size"
+        return parsed.select(
+            F.lit(source).alias("source"),
+            F.to_date("fetched_ts").alias("fetch_day"),
+            F.octet_length("body").alias("size"),
+            "http_status",
+            "reason",
         )
 
     both = answers("feed", parse_feed(documents)).union(answers("catalog", parse_catalog(pages)))
@@ -105,13 +115,25 @@ def raise_alerts(documents: DataFrame, lake: Lake, within_km: float = ALERT_DIST
     distance = F.col("miss_distance_km")
     close = F.isnotnull("id") & (distance > 0) & (distance <= within_km) & is_earth("orbiting_body")
     earliest = [*FETCH_ORDER, "entry_no"]
+    passes = flatten_feed(documents).where(close)
     alerts = lake.table(ALERTS)
     alerts.create(ALERT_COLUMNS)
 
     def alert(batch: DataFrame) -> None:
-        ratings = lake.read(CATALOG).groupBy("id").agg(F.bool_or(is_true("is_potentially_hazardous")).alias("rating"))
-        rated = lookup(batch, ratings, ["id"]).where("is_potentially_hazardous OR rating")
-        rated = rated.withColumns({"in_catalog": F.isnotnull("rating"), "catalog_hazardous": is_true("rating")})
-        alerts.extend(lambda raised: unseen_first_copies(rated, raised, DAILY.key, earliest))
-
-    return for_each_batch(flatten_feed(documents).where(close), lake, ALERTS, alert)
+        with cached(batch):
+            n_bytes = batch.agg(key_bytes(DAILY.key)).first()[0]
+            listed = narrow_to(lake.read(CATALOG), batch, CATALOG.key, n_bytes)
+            ratings = listed.groupBy("id").agg(F.bool_or(is_true("is_potentially_hazardous")).alias("rating"))
+            due = (
+                lookup(batch, ratings, CATALOG.key)
+                .where("is_potentially_hazardous OR rating")
+                .withColumns({"in_catalog": F.isnotnull("rating"), "catalog_hazardous": is_true("rating")})
+            )
+
+            def not_yet(raised: DataFrame) -> DataFrame:
+                return unseen_first_copies(due, narrow_to(raised, batch, DAILY.key, n_bytes), DAILY.key, earliest)
+
+            alerts.extend(not_yet)
+
+    needed = passes.select(*DAILY.key, *earliest, "miss_distance_km", "is_potentially_hazardous")
+    return for_each_batch(needed, lake, ALERTS, alert)

@@ -1,4 +1,4 @@
-"""The streaming jobs, fed from a snapshot folder with a stop and a restart halfway.
+"""The streaming jobs, fed from a snapshot with a stop and a restart halfway.
 
 Jobs that take records in any order get the newer half first, so that half of all records come late.
 """
@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from neolake.ledger.runs import as_reported
-from neolake.schemas import CATALOG_SOURCE, DAILY, DAILY_SOURCE
-from neolake.snapshot import Snapshot, scratch_lake
+from neolake.schemas import CATALOG, CATALOG_SOURCE, DAILY, DAILY_SOURCE, LEDGER
+from neolake.snapshot import Sandbox, Snapshot
 from neolake.streaming import loads, monitors, runs
 from neolake.streaming.replay import replay
 
@@ -19,22 +19,21 @@ from neolake.streaming.replay import replay
 def stream_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that daily staging gains when the feed is loaded as it lands."""
     snapshot = Snapshot(spark, data_dir)
-    lake = snapshot.lake()
+    lake = snapshot.sandbox(DAILY)
     replay(partial(loads.load_as_landed, lake=lake), [(snapshot.feed_documents, "fetched_ts")])
-    batches = lake.runs().join(snapshot.runs, "run_id", "left_anti")
-    return lake.read(DAILY).join(batches, "run_id", "left_semi").select(*DAILY_SOURCE, "run_name")
+    return lake.own(lake.read(DAILY)).select(*DAILY_SOURCE, "run_name")
 
 
 def stream_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest entry of each object, kept up to date as pages land."""
-    lake, pages = scratch_lake(spark), Snapshot(spark, data_dir).catalog_pages
+    lake, pages = Sandbox(spark), Snapshot(spark, data_dir).catalog_pages
     replay(partial(loads.follow_catalog, lake=lake), [(pages, "fetched_ts")], in_order=False)
     return loads.live_catalog(lake).select(*CATALOG_SOURCE, "fetch_id", "page_no")
 
 
 def stream_key_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each (id, date) of the feed stream once, with a horizon that spans the whole snapshot."""
-    lake, documents = scratch_lake(spark), Snapshot(spark, data_dir).feed_documents
+    lake, documents = Sandbox(spark), Snapshot(spark, data_dir).feed_documents
     span = documents.agg(F.max("fetched_ts") - F.min("fetched_ts")).first()[0] or timedelta()
     job = partial(loads.pass_keys_once, lake=lake, horizon=span + timedelta(days=1))
     replay(job, [(documents, "fetched_ts")], in_order=False)
@@ -43,14 +42,14 @@ def stream_key_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_fact_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily approach facts, maintained straight from the feed stream."""
-    lake, documents = scratch_lake(spark), Snapshot(spark, data_dir).feed_documents
+    lake, documents = Sandbox(spark), Snapshot(spark, data_dir).feed_documents
     replay(partial(monitors.follow_daily_facts, lake=lake), [(documents, "fetched_ts")], in_order=False)
     return monitors.DAILY_FACTS.read(lake)
 
 
 def stream_object_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live record of each object: its latest description and its closest pass so far."""
-    lake, documents = scratch_lake(spark), Snapshot(spark, data_dir).feed_documents
+    lake, documents = Sandbox(spark), Snapshot(spark, data_dir).feed_documents
     replay(partial(monitors.track_objects, lake=lake), [(documents, "fetched_ts")], in_order=False)
     return monitors.OBJECTS.read(lake)
 
@@ -58,14 +57,14 @@ def stream_object_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_hazard_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One alert for each close Earth pass of a hazardous object."""
     snapshot = Snapshot(spark, data_dir)
-    lake = snapshot.lake()
+    lake = snapshot.sandbox(CATALOG)
     replay(partial(monitors.raise_alerts, lake=lake), [(snapshot.feed_documents, "fetched_ts")], in_order=False)
     return lake.table(monitors.ALERTS).read()
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the requests to both endpoints ended on each day."""
-    lake, snapshot = scratch_lake(spark), Snapshot(spark, data_dir)
+    lake, snapshot = Sandbox(spark), Snapshot(spark, data_dir)
     archives = [(snapshot.feed_documents, "fetched_ts"), (snapshot.catalog_pages, "fetched_ts")]
     replay(partial(monitors.watch_fetches, lake=lake), archives, in_order=False)
     return monitors.FETCH_HEALTH.read(lake)
@@ -74,14 +73,14 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ledger after the closing reports have been applied as they arrived."""
     snapshot = Snapshot(spark, data_dir)
-    lake = snapshot.lake()
+    lake = snapshot.sandbox(LEDGER)
     replay(partial(runs.apply_reports, lake=lake), [(snapshot.reports, "run_end_ts")], in_order=False)
     return as_reported(lake.runs())
 
 
 def stream_run_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run with its first report within six hours, or flagged as timed out."""
-    lake, snapshot = scratch_lake(spark), Snapshot(spark, data_dir)
+    lake, snapshot = Sandbox(spark), Snapshot(spark, data_dir)
     archives = [(snapshot.runs, "run_start_ts"), (snapshot.reports, "run_end_ts")]
     replay(partial(runs.watch_timeouts, lake=lake), archives, in_order=False)
     return runs.run_outcomes(lake)

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from neolake.functions import timestamp
-from neolake.session import scratch_folder
 from neolake.sources.landing import Landing
+from neolake.storage.scratch import scratch_folder
 from neolake.streaming.sinks import catch_up
 
 

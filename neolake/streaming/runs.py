@@ -6,16 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from neolake.frames import cached
 from neolake.functions import short_message
 from neolake.ledger.maintenance import CLOSING_COLUMNS
-from neolake.operators import first_per_key, lookup, table_order
-from neolake.schemas import LEDGER
-from neolake.storage.lake import Lake, current_runs
-from neolake.streaming.sinks import for_each_batch, upsert
+from neolake.operators import first_per_key, lookup, narrow_to, table_order
+from neolake.schemas import LEDGER, RUN_START
+from neolake.storage.lake import Lake
+from neolake.storage.store import current_runs
+from neolake.streaming.sinks import for_each_batch
 
 RUN_EVENTS = "tech.run_events"
 RUN_OUTCOMES = "tech.run_outcomes"
-OUTCOME_COLUMNS = {"run_id": "string", "run_name": "string", "run_start_ts": "timestamp_ntz", "reported_ts": "timestamp_ntz"}
 
 
 def apply_reports(reports: DataFrame, lake: Lake) -> DataStreamWriter:
@@ -23,13 +24,14 @@ def apply_reports(reports: DataFrame, lake: Lake) -> DataStreamWriter:
 
     The ledger shows the record of a run that ended last, so a late or repeated report never undoes a newer state.
     """
+    closings = reports.select("run_id", *CLOSING_COLUMNS).withColumn("run_message", short_message("run_message"))
 
     def apply(batch: DataFrame) -> None:
-        closings = batch.select("run_id", *CLOSING_COLUMNS).withColumn("run_message", short_message("run_message"))
-        latest = first_per_key(closings, LEDGER.key, [F.desc("run_end_ts"), *table_order(CLOSING_COLUMNS)])
-        upsert(lake.table(LEDGER.name), latest.join(lake.runs().drop(*CLOSING_COLUMNS), "run_id"), current_runs)
+        with cached(first_per_key(batch, LEDGER.key, [F.desc("run_end_ts"), *table_order(CLOSING_COLUMNS)])) as latest:
+            known = current_runs(narrow_to(lake.read(LEDGER), latest, LEDGER.key))
+            lake.log(known.drop(*CLOSING_COLUMNS).join(latest, "run_id"))
 
-    return for_each_batch(reports, lake, LEDGER.name, apply)
+    return for_each_batch(closings, lake, LEDGER.name, apply)
 
 
 def watch_timeouts(
@@ -40,20 +42,18 @@ def watch_timeouts(
     Either event may come first and by any length of time, so they wait for each other in a table and not in join
     state. A start is listed at once, as timed out until a timely report arrives. Each batch pairs only its own runs.
     """
-    events = starts.select("run_id", "run_name", "run_start_ts").unionByName(
-        reports.select("run_id", "run_end_ts"), allowMissingColumns=True
-    )
+    events = starts.select(*RUN_START).unionByName(reports.select("run_id", "run_end_ts"), allowMissingColumns=True)
     event_log, outcomes = lake.table(RUN_EVENTS), lake.table(RUN_OUTCOMES)
-    outcomes.create(OUTCOME_COLUMNS)
+    outcomes.create({**RUN_START, "reported_ts": "timestamp_ntz"})
+    in_time = F.col("reported_ts").between(F.col("run_start_ts"), F.col("run_start_ts") + limit)
 
     def pair(batch: DataFrame) -> None:
-        touched = event_log.append(batch.distinct()).select("run_id").distinct()
-        known = lookup(event_log.read(), touched, LEDGER.key, "left_semi")
-        started = known.where("run_start_ts IS NOT NULL").drop("run_end_ts").distinct()
+        arrived = event_log.append(batch.distinct(), fold=lambda log: log.distinct())
+        known = lookup(event_log.read(), arrived.select("run_id").distinct(), LEDGER.key, "left_semi")
+        started = known.where("run_start_ts IS NOT NULL").select(*RUN_START).distinct()
         reported = known.where("run_end_ts IS NOT NULL").selectExpr("run_id", "run_end_ts AS reported_ts")
-        in_time = F.col("reported_ts").between(F.col("run_start_ts"), F.col("run_start_ts") + limit)
         timely = lookup(reported, started, LEDGER.key, "inner").where(in_time)
-        upsert(outcomes, _first_report(timely.unionByName(started, allowMissingColumns=True)), _first_report)
+        outcomes.append(_first_report(timely.unionByName(started, allowMissingColumns=True)), fold=_first_report)
 
     return for_each_batch(events, lake, RUN_OUTCOMES, pair)
 
@@ -64,4 +64,4 @@ def run_outcomes(lake: Lake) -> DataFrame:
 
 
 def _first_report(outcomes: DataFrame) -> DataFrame:
-    return outcomes.groupBy("run_id", "run_name", "run_start_ts").agg(F.min("reported_ts").alias("reported_ts"))
+    return outcomes.groupBy(*RUN_START).agg(F.min("reported_ts").alias("reported_ts"))

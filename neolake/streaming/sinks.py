@@ -10,9 +10,6 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from neolake.operators import first_per_key
 from neolake.storage.lake import Lake
-from neolake.storage.table import Change, Table
-
-BATCHES_PER_FOLD = 32
 
 
 def catch_up(job: DataStreamWriter) -> None:
@@ -30,33 +27,28 @@ def for_each_batch(stream: DataFrame, lake: Lake, name: str, handle: Callable[[D
     return checkpointed(stream, lake, name).foreachBatch(lambda batch, _: handle(batch))
 
 
-def upsert(table: Table, changes: DataFrame, current: Change) -> DataFrame:
-    """Upsert into a table that is read through ``current``, which picks the valid row of each key.
-
-    A batch only appends its changes, so it costs what it brings and not what the table holds. Now and then the
-    superseded rows are folded away. Returns the changes as written.
-    """
-    written = table.append(changes)
-    if len(table.version().folders) > BATCHES_PER_FOLD:
-        table.rewrite(current)
-    return written
-
-
 @dataclass(frozen=True)
 class AggregateTable:
-    """A table that mirrors a streaming aggregation, with one row per ``key``."""
+    """A table that mirrors a streaming aggregation, with one row per ``key``.
+
+    Rows carry the number of their batch and the latest counts, so a replayed batch writes the same rows again.
+    """
 
     name: str
     key: Sequence[str]
 
     def follow(self, aggregation: DataFrame, lake: Lake) -> DataStreamWriter:
         """After each batch, upsert the groups that it has changed."""
+        self.create(lake, aggregation)
         return checkpointed(aggregation, lake, self.name).outputMode("update").foreachBatch(partial(self.update, lake))
 
+    def create(self, lake: Lake, aggregation: DataFrame) -> None:
+        """Create the table, unless it exists, so that it can be read before the first batch."""
+        lake.table(self.name).create({**dict(aggregation.dtypes), "batch_id": "bigint"})
+
     def update(self, lake: Lake, changed: DataFrame, batch_id: int) -> DataFrame:
         """Upsert the groups that a batch has changed, and read them back."""
-        rows = changed.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        return upsert(lake.table(self.name), rows, self._current)
+        return lake.table(self.name).append(changed.withColumn("batch_id", F.lit(batch_id)), fold=self._current)
 
     def read(self, lake: Lake) -> DataFrame:
         """The current row of each key."""

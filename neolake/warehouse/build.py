@@ -1,53 +1,77 @@
 """Build the warehouse from the stored staging tables. A rebuild replaces what was there."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from neolake.functions import positive
-from neolake.operators import first_per_key, mark_stored
+from neolake.operators import mark_stored, merge
 from neolake.schemas import CATALOG, DAILY
 from neolake.storage.lake import Lake
+from neolake.warehouse import dimensions, facts
 from neolake.warehouse.cleaning import approaches, catalogued, dated
-from neolake.warehouse.dimensions import latest_records
 
 DIM_OBJECT = "dwh.dim_object"
 FACT_APPROACH = "dwh.fact_approach"
 FACT_DAILY_LOAD = "dwh.fact_daily_load"
 
 
+def build_warehouse(lake: Lake, pages: DataFrame, as_of: date) -> list[str]:
+    """Rebuild the star and all other dimensions and facts; return the names of the tables."""
+    build_star(lake)
+    daily = lake.read(DAILY)
+    tables = {
+        dimensions.DIM_LATEST: dimensions.latest_records(daily),
+        dimensions.DIM_DESCRIPTION: dimensions.latest_descriptions(daily),
+        dimensions.DIM_HISTORY: dimensions.description_history(daily),
+        facts.FACT_DAILY: facts.daily_facts(daily),
+        facts.FACT_LISTED: facts.listed_approaches(pages, as_of),
+    }
+    for name, rows in tables.items():
+        lake.table(name).replace(rows)
+    return [DIM_OBJECT, FACT_APPROACH, *tables]
+
+
 def build_star(lake: Lake) -> None:
     """Write ``dwh.fact_approach``, with one row per object and day, and ``dwh.dim_object``, which describes them.
 
-    An object is described by the catalogue if that has it, and else by its last approach. The dimension is
-    published first, so new facts never show without their object.
+    An object is described by the catalogue if that has it, and else by its last approach. Both tables are made from
+    the same version of staging, and the dimension is published first, so new facts never show without their object.
     """
     daily = lake.read(DAILY)
     shown = ["id", "name", "is_potentially_hazardous"]
-    from_catalog = catalogued(lake.read(CATALOG)).select(*shown, "absolute_magnitude_h", F.lit(True).alias("in_catalog"))
-    from_feed = latest_records(daily).select(*shown, F.lit(False).alias("in_catalog"))
-    descriptions = from_catalog.unionByName(from_feed, allowMissingColumns=True)
-    lake.table(DIM_OBJECT).replace(first_per_key(descriptions, ["id"], [F.desc("in_catalog")]))
+    from_feed = dimensions.latest_records(daily).selectExpr(
+        *shown, "double(NULL) AS absolute_magnitude_h", "false AS in_catalog"
+    )
+    from_catalog = catalogued(lake.read(CATALOG)).selectExpr(*shown, "absolute_magnitude_h", "true AS in_catalog")
+    lake.table(DIM_OBJECT).replace(merge(from_feed, from_catalog, ["id"]).select(*from_feed.columns))
 
-    facts = approaches(daily).select("id", "approach_day", "velocity_kph", "miss_distance_km", "orbiting_body")
-    lake.table(FACT_APPROACH).replace(facts)
+    passes = approaches(daily).select("id", "approach_day", "velocity_kph", "miss_distance_km", "orbiting_body")
+    lake.table(FACT_APPROACH).replace(passes)
 
 
 def build_load_facts(lake: Lake, run_id: str) -> DataFrame:
     """Write ``dwh.fact_daily_load``: per day what is staged, what the given run added and what is catalogued."""
-    objects = lake.read(DAILY).groupBy("date", "id")
-    objects = objects.agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(F.col("run_id") == run_id).alias("rows_added"),
-        F.bool_or("is_potentially_hazardous").alias("hazardous"),
-        F.min(positive("miss_distance_km")).alias("closest_miss_km"),
-    )
-    days = mark_stored(dated(objects), lake.read(CATALOG), CATALOG.key, "catalogued").groupBy("approach_day")
-    facts = days.agg(
-        F.expr("sum(n_rows) AS n_rows"),
-        F.expr("sum(rows_added) AS rows_added"),
-        F.expr("count(id) AS n_objects"),
-        F.expr("count(id) FILTER (WHERE hazardous) AS n_hazardous"),
-        F.expr("count(id) FILTER (WHERE catalogued) AS n_catalogued"),
-        F.expr("min(closest_miss_km) AS closest_miss_km"),
+    per_day = (
+        lake.read(DAILY)
+        .groupBy("date", "id")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(F.col("run_id") == run_id).alias("rows_added"),
+            F.bool_or("is_potentially_hazardous").alias("hazardous"),
+            F.min(positive("miss_distance_km")).alias("closest_miss_km"),
+        )
+        .transform(dated)
+        .transform(mark_stored, lake.read(CATALOG), CATALOG.key, "catalogued")
+        .groupBy("approach_day")
+        .agg(
+            F.expr("sum(n_rows) AS n_rows"),
+            F.expr("sum(rows_added) AS rows_added"),
+            F.expr("count(id) AS n_objects"),
+            F.expr("count(id) FILTER (WHERE hazardous) AS n_hazardous"),
+            F.expr("count(id) FILTER (WHERE catalogued) AS n_catalogued"),
+            F.expr("min(closest_miss_km) AS closest_miss_km"),
+        )
     )
-    return lake.table(FACT_DAILY_LOAD).replace(facts)
+    return lake.table(FACT_DAILY_LOAD).replace(per_day)

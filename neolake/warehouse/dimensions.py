@@ -31,16 +31,13 @@ def latest_descriptions(daily: DataFrame) -> DataFrame:
 def merge_descriptions(dimension: Table, documents: DataFrame) -> DataFrame:
     """Upsert landed entries into a stored table of :func:`latest_descriptions`; an older day never replaces a newer.
 
-    The table records in ``action`` whether its last merge inserted, updated or kept each row.
+    Returns the table's rows with their ``action``: inserted, updated or kept.
     """
     entries = flatten_feed(documents).where("id IS NOT NULL")
     latest = first_per_key(entries, ["id"], [F.desc("day"), *latest_entry_first()])
     candidates = finite_numbers(latest.select("id", F.col("day").alias("last_day"), *DESCRIPTION))
     not_older = F.expr("new.last_day >= old.last_day")
-    return dimension.rewrite(
-        lambda stored: merge(stored.drop("action"), candidates, ["id"], update_if=not_older),
-        columns={**dict(candidates.dtypes), "action": "string"},
-    )
+    return dimension.rewrite(lambda stored: merge(stored, candidates, ["id"], update_if=not_older), remarks=["action"])
 
 
 def description_history(daily: DataFrame) -> DataFrame:

@@ -45,17 +45,14 @@ def sum_up_days(objects: DataFrame) -> DataFrame:
 def refresh_daily_facts(facts: Table, daily: DataFrame, loaded_since: datetime) -> DataFrame:
     """Recompute, in a stored table of :func:`daily_facts`, the days that have got rows since ``loaded_since``.
 
-    Distinct counts cannot be added up, so a touched day is computed from all its rows. The table records in
-    ``action`` whether its last refresh inserted, updated or kept each day.
+    Distinct counts cannot be added up, so a touched day is computed from all its rows; the other days are taken over
+    as they are. Returns the table's rows with their ``action``: inserted, updated or kept.
     """
     arrived = daily.where(F.col("run_created_d") >= timestamp(loaded_since))
     touched = dated(arrived.select("date").distinct()).select("date")
     # The broadcast has one row per calendar day, and drops the other days' rows before they are shuffled.
     fresh = daily_facts(daily.join(F.broadcast(touched), "date", "left_semi"))
-    return facts.rewrite(
-        lambda stored: merge(stored.drop("action"), fresh, ["approach_day"]),
-        columns={**dict(fresh.dtypes), "action": "string"},
-    )
+    return facts.rewrite(lambda stored: merge(stored, fresh, ["approach_day"]), remarks=["action"])
 
 
 def listed_approaches(pages: DataFrame, as_of: date) -> DataFrame:

@@ -1,47 +1,48 @@
-"""Warehouse tables, built from a snapshot folder and read back."""
+"""Warehouse tables, built from a snapshot and read back."""
 
-from datetime import datetime
-from uuid import uuid4
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from neolake.conventions import FULL
 from neolake.functions import timestamp
-from neolake.loads import run_loads
+from neolake.loads import Landed, run_loads
 from neolake.operators import lookup
-from neolake.snapshot import AS_OF, Snapshot, scratch_lake
+from neolake.schemas import CATALOG, DAILY
+from neolake.snapshot import AS_OF, Sandbox, Snapshot
+from neolake.storage.trials import trial_metastore
 from neolake.warehouse import dimensions, facts
 from neolake.warehouse.build import DIM_OBJECT, FACT_APPROACH, build_load_facts, build_star
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every approach fact with its object, read through a new catalog schema that shows the two tables."""
-    lake = Snapshot(spark, data_dir).lake()
+    """Every approach fact with its object, read through a new warehouse schema that shows the two tables."""
+    lake = Snapshot(spark, data_dir).sandbox(DAILY, CATALOG)
     build_star(lake)
-    prefix = f"trial_{uuid4().hex[:12]}_"
-    fact, dimension = (spark.table(lake.register(name, prefix)) for name in (FACT_APPROACH, DIM_OBJECT))
-    return lookup(fact, dimension, ["id"], "inner")
+    with trial_metastore(spark) as metastore:
+        fact, dimension = (metastore.show(name, lake.table(name)) for name in (FACT_APPROACH, DIM_OBJECT))
+        return lookup(fact, dimension, ["id"], "inner")
 
 
-def landing_to_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+def landing_to_warehouse(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The whole daily chain: both FULL loads and, once they have succeeded, the facts of each day from staging."""
     snapshot = Snapshot(spark, data_dir)
-    lake = snapshot.lake()
-    daily_run, _ = run_loads(lake, snapshot.feed_documents, snapshot.catalog_pages, AS_OF, FULL)
+    lake = snapshot.sandbox(DAILY, CATALOG)
+    daily_run, _ = run_loads(lake, Landed(snapshot.feed_documents, snapshot.catalog_pages), as_of, FULL)
     return build_load_facts(lake, daily_run.run_id)
 
 
 def dim_object_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest staged record of each object."""
     rows = dimensions.latest_records(Snapshot(spark, data_dir).daily)
-    return scratch_lake(spark).table(dimensions.DIM_LATEST).replace(rows)
+    return Sandbox(spark).table(dimensions.DIM_LATEST).replace(rows)
 
 
 def dim_object_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The object dimension, built from staging and then brought up to date with the landed feed."""
     snapshot = Snapshot(spark, data_dir)
-    table = scratch_lake(spark).table(dimensions.DIM_DESCRIPTION)
+    table = Sandbox(spark).table(dimensions.DIM_DESCRIPTION)
     table.replace(dimensions.latest_descriptions(snapshot.daily))
     return dimensions.merge_descriptions(table, snapshot.feed_documents)
 
@@ -49,7 +50,7 @@ def dim_object_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 def dim_object_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The versions of each object's name, size and hazard flag, with the days on which they were valid."""
     rows = dimensions.description_history(Snapshot(spark, data_dir).daily)
-    return scratch_lake(spark).table(dimensions.DIM_HISTORY).replace(rows)
+    return Sandbox(spark).table(dimensions.DIM_HISTORY).replace(rows)
 
 
 def object_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,18 +67,18 @@ def approach_catalog_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fact_approach_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """Objects, hazardous objects, closest miss and top speed of each day."""
-    return scratch_lake(spark).table(facts.FACT_DAILY).replace(facts.daily_facts(Snapshot(spark, data_dir).daily))
+    return Sandbox(spark).table(facts.FACT_DAILY).replace(facts.daily_facts(Snapshot(spark, data_dir).daily))
 
 
 def fact_daily_refresh(spark: SparkSession, data_dir: str, last_built: datetime = datetime(2024, 1, 1)) -> DataFrame:
     """The daily facts as of ``last_built``, refreshed for the days that rows loaded since then have touched."""
     daily = Snapshot(spark, data_dir).daily
-    table = scratch_lake(spark).table(facts.FACT_DAILY)
+    table = Sandbox(spark).table(facts.FACT_DAILY)
     table.replace(facts.daily_facts(daily.where(F.col("run_created_d") < timestamp(last_built))))
     return facts.refresh_daily_facts(table, daily, last_built)
 
 
-def fact_catalog_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_catalog_approaches(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """The past and predicted approaches that the catalogue lists and its load only counts."""
-    rows = facts.listed_approaches(Snapshot(spark, data_dir).catalog_pages, AS_OF)
-    return scratch_lake(spark).table(facts.FACT_LISTED).replace(rows)
+    rows = facts.listed_approaches(Snapshot(spark, data_dir).catalog_pages, as_of)
+    return Sandbox(spark).table(facts.FACT_LISTED).replace(rows)
