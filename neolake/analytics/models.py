@@ -3,10 +3,10 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,17 +35,17 @@ def score_hazard(daily: DataFrame) -> DataFrame:
         *[value.alias(name) for name, value in inputs.items()],
     )
     # A missing input is a zero with a flag, whose weight then stands in for the value.
-    features = _vector([part for name in inputs for part in (F.zeroifnull(name), F.isnull(name).cast("double"))])
-    objects = materialize(objects).withColumn("features", features)
+    terms = [part for name in inputs for part in (F.zeroifnull(name), F.isnull(name).cast("double"))]
+    objects = materialize(objects)
 
-    training = objects.where("label IS NOT NULL AND NOT held_out").withColumn("label", F.col("label").cast("double"))
+    training = _examples(objects.where("label IS NOT NULL AND NOT held_out"), F.col("label").cast("double"), terms)
     base_rate = training.agg(F.avg("label")).first()[0]
     if base_rate in (None, 0.0, 1.0):
-        scored = objects.withColumn("score", F.lit(0.5 if base_rate is None else base_rate))
+        score = F.lit(0.5 if base_rate is None else base_rate)
     else:
         model = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4).fit(training)
-        scored = model.transform(objects).withColumn("score", vector_to_array("probability")[1])
-    return scored.select("id", "label", "held_out", "score")
+        score = 1 / (1 + F.exp(-_weighted_sum(model, terms)))
+    return objects.select("id", "label", "held_out", score.alias("score"))
 
 
 def impute_magnitudes(catalog: DataFrame) -> DataFrame:
@@ -90,13 +90,20 @@ def expected_volumes(daily: DataFrame, days: Days) -> DataFrame:
 
     years = F.datediff("approach_day", F.lit(days.first)) / DAYS_PER_YEAR
     terms = [years, F.sin(years * math.tau), F.cos(years * math.tau)]
-    training = volumes.where("n_objects > 0").select(F.log("n_objects").alias("label"), _vector(terms).alias("features"))
+    training = _examples(volumes.where("n_objects > 0"), F.log("n_objects"), terms)
     expected = F.lit(None).cast("double")
     if training.count() >= MIN_DAYS_TO_FIT:
-        model = LinearRegression(solver="normal").fit(training)
-        expected = F.exp(sum(term * weight for term, weight in zip(terms, model.coefficients.tolist())) + model.intercept)
+        expected = F.exp(_weighted_sum(LinearRegression(solver="normal").fit(training), terms))
     return volumes.withColumns({"expected_objects": expected, "looks_short": F.col("n_objects") < expected / 2})
 
 
+def _examples(rows: DataFrame, label: Column, terms: Sequence[Column]) -> DataFrame:
+    return rows.select(label.alias("label"), _vector(terms).alias("features"))
+
+
+def _weighted_sum(model: LinearRegressionModel | LogisticRegressionModel, terms: Sequence[Column]) -> Column:
+    return sum(term * weight for term, weight in zip(terms, model.coefficients.tolist())) + model.intercept
+
+
 def _vector(parts: Sequence[Column]) -> Column:
     return array_to_vector(F.array(*parts))
