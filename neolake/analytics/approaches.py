@@ -6,7 +6,7 @@ window, however often one object or body is reported.
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from neolake.conventions import Days
@@ -23,11 +23,11 @@ from neolake.functions import (
     within,
 )
 from neolake.operators import first_per_key, table_order
-from neolake.sources.catalog import current_entries
+from neolake.sources.catalog import flatten_catalog, latest_per_object
 from neolake.warehouse.cleaning import dated, sightings
 
-# Upper bounds of the size classes, as mean diameter in metres; anything larger is a giant.
-SIZE_CLASSES = {"small": 25, "medium": 140, "large": 1000}
+# The size classes, each with the mean diameter in metres at which it begins.
+SIZE_CLASSES = {"small": 0, "medium": 25, "large": 140, "giant": 1000}
 
 
 def closest_by_year(daily: DataFrame, places: int = 10) -> DataFrame:
@@ -44,27 +44,57 @@ def closest_by_year(daily: DataFrame, places: int = 10) -> DataFrame:
     return ranked.where(F.col("place") <= places)
 
 
-def cube_by_size_and_hazard(daily: DataFrame) -> DataFrame:
-    """Rows, distinct objects and mean speed by year, size class and hazard flag, with every subtotal as ``all``."""
+def size_class() -> Column:
+    """The size class of a row's mean diameter, or ``unknown`` unless both diameters are usable."""
     diameter = (positive("est_diameter_min") + positive("est_diameter_max")) / 2
-    size_class = F.when(diameter.isNull(), "unknown")
-    for name, bound in SIZE_CLASSES.items():
-        size_class = size_class.when(diameter < bound, name)
+    reached = [F.when(diameter >= start, name) for name, start in SIZE_CLASSES.items()]
+    return F.coalesce(*reversed(reached), F.lit("unknown"))
+
+
+def cube_by_size_and_hazard(daily: DataFrame) -> DataFrame:
+    """Rows, distinct objects and mean speed by year, size class and hazard flag, with every subtotal as ``all``.
+
+    A distinct count under ``cube`` would shuffle every id eight times. Instead each pair of size and hazard is one of
+    15 bits, objects with the same bits are counted together, and a subtotal takes those that share a bit with it.
+    """
     dimensions = {
         "year": F.substring("date", 1, 4),
-        "size_class": size_class.otherwise("giant"),
+        "size_class": size_class(),
         "hazard": hazard_label("is_potentially_hazardous"),
     }
-    speed = positive("velocity_kph")
-    # Reducing per object first means that only these rows are multiplied by the eight groupings.
-    objects = dated(daily).withColumns(dimensions).groupBy(*dimensions, "id")
-    objects = objects.agg(F.count("*").alias("n"), F.sum(speed).alias("speeds"), F.count(speed).alias("n_speeds"))
-    cube = objects.cube(*dimensions).agg(
-        F.sum("n").alias("n_rows"),
-        F.count_distinct("id").alias("n_objects"),
-        F.try_divide(F.sum("speeds"), F.sum("n_speeds")).alias("avg_velocity_kph"),
+    size_no = F.array_position(F.lit(list(SIZE_CLASSES)), F.col("size_class"))
+    hazard_no = F.array_position(F.lit(["yes", "no"]), F.col("hazard"))
+    bit = F.call_function("shiftleft", F.lit(1), (size_no * 3 + hazard_no).cast("int"))
+    rows = dated(daily).withColumns(dimensions).withColumns({"bits": bit, "speed": positive("velocity_kph")})
+
+    totals = (
+        rows.groupBy(*dimensions, "bits")
+        .agg(F.count("*").alias("n_rows"), F.sum("speed").alias("speeds"), F.count("speed").alias("n_speeds"))
+        .cube(*dimensions)
+        .agg(
+            F.bit_or("bits").alias("covered"),
+            F.sum("n_rows").alias("n_rows"),
+            F.try_divide(F.sum("speeds"), F.sum("n_speeds")).alias("avg_velocity_kph"),
+        )
+        .fillna("all")
+    )
+    alike = (
+        rows.where("id IS NOT NULL")
+        .groupingSets([["id", "year"], ["id"]], "id", "year")
+        .agg(F.bit_or("bits").alias("bits"))
+        .groupBy("year", "bits")
+        .agg(F.count("*").alias("n_alike"))
+        .fillna("all")
+    )
+    return (
+        totals.join(alike, "year", "left")
+        .groupBy(*dimensions)
+        .agg(
+            F.first("n_rows").alias("n_rows"),
+            F.expr("sum(IF(bits & covered != 0, n_alike, 0)) AS n_objects"),
+            F.first("avg_velocity_kph").alias("avg_velocity_kph"),
+        )
     )
-    return cube.fillna("all", subset=list(dimensions))
 
 
 def rolling_objects(daily: DataFrame, days: Days) -> DataFrame:
@@ -141,8 +171,9 @@ def hazard_watchlist(pages: DataFrame, daily: DataFrame, as_of: date) -> DataFra
     """The hazardous objects that are predicted to pass Earth after ``as_of``, with their closest recorded pass."""
     to_earth = F.filter("approaches", lambda approach: is_earth(approach.orbiting_body))
     days = F.transform(to_earth, lambda approach: valid_day(approach.close_approach_date))
-    hazardous = current_entries(pages).where("is_potentially_hazardous")
-    coming = hazardous.withColumn("future", F.array_distinct(F.filter(days, lambda day: day > as_of))).select(
+    future = F.when(F.col("is_potentially_hazardous"), F.array_distinct(F.filter(days, lambda day: day > as_of)))
+    entries = flatten_catalog(pages, read_approaches=True).withColumn("future", future)
+    coming = latest_per_object(entries).select(
         "id",
         "name",
         "est_diameter_max",

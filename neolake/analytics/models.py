@@ -102,7 +102,8 @@ def _examples(rows: DataFrame, label: Column, terms: Sequence[Column]) -> DataFr
 
 
 def _weighted_sum(model: LinearRegressionModel | LogisticRegressionModel, terms: Sequence[Column]) -> Column:
-    return sum(term * weight for term, weight in zip(terms, model.coefficients.tolist())) + model.intercept
+    weights = model.coefficients.toArray().tolist()
+    return sum(term * weight for term, weight in zip(terms, weights)) + model.intercept
 
 
 def _vector(parts: Sequence[Column]) -> Column:

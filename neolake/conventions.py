@@ -1,5 +1,6 @@
 """Names and numbers that the service, the control tables and the jobs agree on."""
 
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
 
@@ -33,10 +34,14 @@ MESSAGE_LENGTH = 200
 
 @dataclass(frozen=True)
 class Days:
-    """An inclusive range of calendar days; it is empty if ``first`` lies after ``last``."""
+    """An inclusive range of calendar days; it is empty if ``first`` lies after ``last``.
+
+    ``only_months``, as ``YYYY-MM``, says that nothing in the range's other months matters, so tables may skip them.
+    """
 
     first: date
     last: date
+    only_months: frozenset[str] | None = None
 
     @classmethod
     def through(cls, last: date) -> "Days":
@@ -44,9 +49,11 @@ class Days:
         return cls(FIRST_DAY, last)
 
     @classmethod
-    def parse(cls, first: str, last: str) -> "Days":
-        """The range between two days given as ``YYYY-MM-DD``."""
-        return cls(date.fromisoformat(first), date.fromisoformat(last))
+    def covering(cls, days: Collection[str]) -> "Days":
+        """The least range, and the fewest months, that hold the days given as ``YYYY-MM-DD``."""
+        if not days:
+            return cls(date.max, date.min)
+        return cls(date.fromisoformat(min(days)), date.fromisoformat(max(days)), frozenset(day[:7] for day in days))
 
     @property
     def count(self) -> int:
@@ -54,6 +61,7 @@ class Days:
         return max((self.last - self.first).days + 1, 0)
 
     @property
-    def months(self) -> tuple[str, str]:
-        """The ``YYYY-MM`` of the first and of the last day."""
-        return self.first.isoformat()[:7], self.last.isoformat()[:7]
+    def months(self) -> frozenset[str]:
+        """The ``YYYY-MM`` of the months that matter."""
+        first, last = (12 * day.year + day.month - 1 for day in (self.first, self.last))
+        return self.only_months or frozenset(f"{n // 12:04}-{n % 12 + 1:02}" for n in range(first, last + 1))

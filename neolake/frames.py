@@ -21,8 +21,13 @@ def one_row(spark: SparkSession, columns: Columns, values: Mapping[str, object])
 
 def no_rows(spark: SparkSession, columns: Columns) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty, so joins with it disappear."""
+    return spark.sql(select_nothing(columns))
+
+
+def select_nothing(columns: Columns) -> str:
+    """A statement that gives these columns and no rows."""
     nulls = ", ".join(f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in columns.items())
-    return spark.sql(f"SELECT {nulls} LIMIT 0")
+    return f"SELECT {nulls} LIMIT 0"
 
 
 def conform(rows: DataFrame, columns: Columns) -> DataFrame:

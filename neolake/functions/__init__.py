@@ -1,6 +1,15 @@
 """Column expressions that the jobs share. All are built-in functions, so they run in generated JVM code."""
 
-from neolake.functions.days import calendar, date_text_within, month_of, over_calendar, timestamp, valid_day, within
+from neolake.functions.days import (
+    calendar,
+    date_text_within,
+    loaded_since,
+    month_of,
+    over_calendar,
+    timestamp,
+    valid_day,
+    within,
+)
 from neolake.functions.values import (
     clean_text,
     finite,
@@ -26,6 +35,7 @@ __all__ = [
     "is_number_text",
     "is_positive",
     "is_true",
+    "loaded_since",
     "month_of",
     "over_calendar",
     "parse_number",

@@ -37,6 +37,11 @@ def timestamp(moment: datetime) -> Column:
     return F.lit(moment.isoformat()).cast("timestamp_ntz")
 
 
+def loaded_since(moment: datetime) -> Column:
+    """Whether a staged row stems from a run that started at that UTC time or later."""
+    return F.col("run_created_d") >= timestamp(moment)
+
+
 def calendar(spark: SparkSession, days: Days, name: str = "day", step: int = 1) -> DataFrame:
     """One row for every ``step``-th day of the range."""
     offsets = spark.range(0, days.count, step, numPartitions=1)

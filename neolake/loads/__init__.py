@@ -1,6 +1,6 @@
 """The incremental loads from landed JSON into staging, and the scheduled run that chains them."""
 
-from neolake.loads.inputs import Landed, Service
+from neolake.loads.inputs import Landed, Service, Source
 from neolake.loads.jobs import backfill_daily, load_catalog, load_daily, refresh_daily, run_loads
 
-__all__ = ["Landed", "Service", "backfill_daily", "load_catalog", "load_daily", "refresh_daily", "run_loads"]
+__all__ = ["Landed", "Service", "Source", "backfill_daily", "load_catalog", "load_daily", "refresh_daily", "run_loads"]

@@ -1,6 +1,6 @@
 """The step that both loads share: set the faults aside and append the new keys."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -41,13 +41,12 @@ class Tally:
     bad_entries: int
     first_bad_fetch_id: int | None
     key_bytes: int
-    first_date: str | None = None
-    last_date: str | None = None
+    dates: Sequence[str] = ()
 
     @property
     def days(self) -> Days | None:
         """The days that the keys span, if they have days."""
-        return Days.parse(self.first_date, self.last_date) if self.first_date else None
+        return Days.covering(self.dates) if self.dates else None
 
 
 def ingest(
@@ -97,5 +96,6 @@ def _tally(entries: DataFrame, staging: TableSpec) -> Tally:
         key_bytes(staging.key, where="wanted"),
     ]
     if "date" in staging.key:
-        measures += [F.expr("min(date) FILTER (WHERE wanted)"), F.expr("max(date) FILTER (WHERE wanted)")]
+        # Wanted entries have valid days, so the calendar bounds this set.
+        measures.append(F.expr("collect_set(date) FILTER (WHERE wanted)"))
     return Tally(*entries.agg(*measures).first())

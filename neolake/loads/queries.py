@@ -202,8 +202,8 @@ def database_load_run(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
     snapshot = Snapshot(spark, data_dir)
     shown = ["run_name", "id", "name", "est_diameter_max"]
     with trial_database(spark) as database:
-        database.append(DAILY, snapshot.daily)
-        database.append(CATALOG, snapshot.catalog)
+        database.fill(DAILY, snapshot.daily)
+        database.fill(CATALOG, snapshot.catalog)
         daily_run, catalog_run = run_loads(database, Landed(snapshot.feed_documents, snapshot.catalog_pages), as_of)
         daily = daily_run.own(database.read(DAILY)).select(*shown, "date", "miss_distance_km")
         catalog = catalog_run.own(database.read(CATALOG)).select(*shown, "n_close_approaches")
@@ -213,7 +213,7 @@ def database_load_run(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
 def database_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily staging after a trip into a relational database and, in parallel slices, out to a lake table."""
     with trial_database(spark) as database:
-        database.append(DAILY, Snapshot(spark, data_dir).daily)
+        database.fill(DAILY, Snapshot(spark, data_dir).daily)
         return database.export(DAILY, Sandbox(spark).table(DAILY.name))
 
 

@@ -9,6 +9,7 @@ from neolake.operators.joins import (
     narrow_to,
     new_rows,
     unseen_first_copies,
+    unseen_groups,
     whole_key,
 )
 from neolake.operators.merging import merge
@@ -29,6 +30,7 @@ __all__ = [
     "newest_per_key",
     "table_order",
     "unseen_first_copies",
+    "unseen_groups",
     "whole_key",
     "with_preceding",
 ]

@@ -13,15 +13,24 @@ from neolake.functions import is_true
 from neolake.operators.pick import Order, leading_rows
 from neolake.operators.running import with_preceding
 
-WHOLE_KEY = "_key"
+WHOLE_KEY = ["_hash", "_key"]
 
 
-def whole_key(key: Sequence[str]) -> Column:
-    """The key as one struct, whose null fields compare as equal.
+def whole_key(key: Sequence[str]) -> list[Column]:
+    """The columns ``WHOLE_KEY``: the key as a struct, whose null fields compare as equal, behind its hash.
 
-    A ranking or grouping by it can be joined on it without another shuffle, which a null-safe comparison would need.
+    A ranking or grouping by them can be joined on them without another shuffle, which a null-safe comparison would
+    need. The hash settles nearly all comparisons of a sort, which are slow for structs.
     """
-    return F.struct(*key).alias(WHOLE_KEY)
+    # Structs that differ in nullability would be cast for the join, and so shuffled again.
+    nullable = [f"IF(`{name}` IS NULL, NULL, `{name}`) AS `{name}`" for name in key]
+    return [F.xxhash64(*key).alias("_hash"), F.expr(f"struct({', '.join(nullable)}) AS _key")]
+
+
+def unseen_groups(groups: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Of rows just grouped or ranked by their :func:`whole_key`, those that ``stored`` lacks, key columns first."""
+    unseen = groups.join(stored.select(whole_key(key)).distinct(), WHOLE_KEY, "left_anti")
+    return unseen.select("_key.*", *[name for name in groups.columns if name not in (*WHOLE_KEY, *key)])
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -76,8 +85,7 @@ def unseen_first_copies(rows: DataFrame, stored: DataFrame, key: Sequence[str],
     It equals loading one document at a time in that order and checking each against the table so far. Ranking comes
     first and thins out hot keys on the map side, and each side is shuffled only once.
     """
-    first = leading_rows(rows.select("*", whole_key(key)), [WHOLE_KEY], precedence)
-    return first.join(stored.select(whole_key(key)).distinct(), WHOLE_KEY, "left_anti").drop(WHOLE_KEY)
+    return unseen_groups(leading_rows(rows.select("*", *whole_key(key)), WHOLE_KEY, precedence), stored, key)
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, key: Sequence[str], time: str, name: str) -> DataFrame:

@@ -11,7 +11,7 @@ from neolake.functions import calendar
 from neolake.ledger.runs import successes
 from neolake.operators import lookup
 from neolake.sources.documents import FETCH_ORDER
-from neolake.sources.feed import parse_feed
+from neolake.sources.feed import skim_feed
 from neolake.storage.scratch import materialize
 
 
@@ -54,7 +54,7 @@ def requests_to_repeat(documents: DataFrame) -> DataFrame:
     """The feed requests whose latest answer is unreadable, with how long they have been failing."""
     request = ["start_date", "end_date"]
     fetch = F.struct(*FETCH_ORDER, "http_status").alias("fetch")
-    answers = materialize(parse_feed(documents).select(*request, fetch, F.isnull("reason").alias("readable")))
+    answers = materialize(skim_feed(documents).select(*request, fetch, F.isnull("reason").alias("readable")))
     failing = (
         answers.groupBy(*request)
         .agg(

@@ -1,6 +1,5 @@
 """Is everything staged that the service has told us?"""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -8,11 +7,11 @@ from pyspark.sql import functions as F
 
 from neolake.conventions import Days
 from neolake.functions import calendar, date_text_within, is_true, over_calendar, valid_day
-from neolake.operators import WHOLE_KEY, mark_stored, whole_key
+from neolake.operators import mark_stored, unseen_groups, whole_key
 from neolake.schemas import CATALOG, DAILY
-from neolake.sources.catalog import current_entries, flatten_catalog
+from neolake.sources.catalog import flatten_catalog, latest_per_object
 from neolake.sources.documents import FETCH_ORDER, sound
-from neolake.sources.feed import asking_for, feed_entries, flatten_feed, parse_feed
+from neolake.sources.feed import asking_for, feed_entries, flatten_feed, skim_feed
 
 
 def late_entries(documents: DataFrame, staged: DataFrame, mark: date | None) -> DataFrame:
@@ -29,7 +28,7 @@ def late_entries(documents: DataFrame, staged: DataFrame, mark: date | None) ->
         F.count_distinct("fetch_id").alias("n_documents"),
         F.bool_or(is_true("is_potentially_hazardous")).alias("any_hazardous"),
     )
-    return _unstaged(keys, staged.where(behind_mark), DAILY.key)
+    return unseen_groups(keys, staged.where(behind_mark), DAILY.key)
 
 
 def passed_over_objects(pages: DataFrame, staged: DataFrame, resume_page: int) -> DataFrame:
@@ -48,7 +47,7 @@ def passed_over_objects(pages: DataFrame, staged: DataFrame, resume_page: int) -
         )
         .where(F.col("last_page") < resume_page)
     )
-    return _unstaged(objects, staged, CATALOG.key)
+    return unseen_groups(objects, staged, CATALOG.key)
 
 
 def fate_of_rejects(documents: DataFrame, staged: DataFrame) -> DataFrame:
@@ -81,7 +80,7 @@ def unstaged_stretches(staged: DataFrame, documents: DataFrame, days: Days) -> D
     staged_days = staged_days.select(valid_day("date").alias("day")).dropna()
     first, last = F.greatest("start_date", F.lit(days.first)), F.least("end_date", F.lit(days.last))
     landed_days = (
-        sound(parse_feed(asking_for(documents, days).where("start_date <= end_date")))
+        sound(skim_feed(asking_for(documents, days).where("start_date <= end_date")))
         .select(F.explode(F.sequence(first, last)).alias("day"), F.lit(True).alias("landed"))
         .distinct()
     )
@@ -127,7 +126,9 @@ def reconcile_approaches(pages: DataFrame, staged: DataFrame, days: Days) -> Dat
     The two sets of days are stacked and grouped rather than joined, so they are reduced before they are shuffled.
     """
     day = F.when(date_text_within("date", days), valid_day("date")).alias("day")
-    listed = current_entries(pages).select("id", F.explode_outer("approaches.close_approach_date").alias("date"))
+    dates = F.filter("approaches.close_approach_date", lambda text: date_text_within(text, days))
+    entries = flatten_catalog(pages, read_approaches=True).withColumn("dates", dates)
+    listed = latest_per_object(entries).select("id", F.explode_outer("dates").alias("date"))
     staged = staged.where(F.isnotnull("id") & date_text_within("date", days))
     sightings = listed.select("id", day, F.lit(True).alias("in_list")).union(staged.select("id", day, F.lit(False)))
     return (
@@ -144,9 +145,3 @@ def reconcile_approaches(pages: DataFrame, staged: DataFrame, days: Days) -> Dat
         .where("catalogued")
         .drop("catalogued")
     )
-
-
-def _unstaged(groups: DataFrame, staged: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The groups, one for each whole key, that staging lacks; the key comes back as its columns."""
-    missing = groups.join(staged.select(whole_key(key)).distinct(), WHOLE_KEY, "left_anti")
-    return missing.select(f"{WHOLE_KEY}.*", *groups.columns[1:])

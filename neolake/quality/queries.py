@@ -8,8 +8,8 @@ from neolake.conventions import Days
 from neolake.plans.pages import resume_page
 from neolake.plans.windows import high_water_mark
 from neolake.quality import completeness, drift, profile, rules
-from neolake.schemas import CATALOG_SOURCE, DAILY_SOURCE
-from neolake.snapshot import AS_OF, Sandbox, Snapshot
+from neolake.schemas import CATALOG_SOURCE, DAILY, DAILY_SOURCE, LEDGER
+from neolake.snapshot import AS_OF, Snapshot
 
 
 def late_entry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -58,8 +58,7 @@ def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def staging_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The findings table: every rule that a row of daily staging breaks."""
-    snapshot = Snapshot(spark, data_dir)
-    return Sandbox(spark).table(rules.RULE_FINDINGS).replace(rules.broken_rules(snapshot.daily, snapshot.runs))
+    return rules.check_staging(Snapshot(spark, data_dir).sandbox(DAILY, LEDGER))
 
 
 def repeated_key_origins(spark: SparkSession, data_dir: str) -> DataFrame:

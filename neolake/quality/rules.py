@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from neolake.functions import is_positive, is_true, valid_day
 from neolake.operators import lookup
 from neolake.schemas import DAILY, LEDGER
+from neolake.storage.lake import Lake
 from neolake.storage.scratch import materialize
 
 RULE_FINDINGS = "tech.rule_findings"
@@ -24,6 +25,11 @@ def row_rules() -> dict[str, Column]:
     }
 
 
+def check_staging(lake: Lake) -> DataFrame:
+    """Replace ``tech.rule_findings`` with the :func:`broken_rules` of daily staging, and read them back."""
+    return lake.table(RULE_FINDINGS).replace(broken_rules(lake.read(DAILY), lake.read(LEDGER)))
+
+
 def broken_rules(staged: DataFrame, runs: DataFrame) -> DataFrame:
     """One finding for each row and each rule that it breaks: a row rule, ``repeated_key`` or ``unknown_run``.
 

@@ -12,9 +12,15 @@ cells AS (
     FROM cells
 ), counted AS (
     SELECT *, count(usable) OVER (PARTITION BY table_name, column_name, usable) AS copies FROM typed
+), profiled AS (
+    SELECT 'neo_daily' AS table_name, column_name FROM (DESCRIBE neo_daily)
+    UNION ALL
+    SELECT 'neo_catalog', column_name FROM (DESCRIBE neo_catalog)
 )
-SELECT table_name, column_name, count(*) AS n_rows, count(*) - count(cell) AS n_null,
-       count(cell) - count(usable) AS n_not_finite, count(DISTINCT usable) AS n_distinct, max(copies) AS top_count,
+SELECT table_name, column_name, count(copies) AS n_rows, count(copies) - count(cell) AS n_null,
+       count(cell) - count(usable) AS n_not_finite, count(DISTINCT usable) AS n_distinct,
+       coalesce(max(copies), 0) AS top_count,
        min(number) FILTER (isfinite(number)) AS min_number, max(number) FILTER (isfinite(number)) AS max_number
-FROM counted
+FROM profiled LEFT JOIN counted USING (table_name, column_name)
+WHERE column_name NOT IN ('run_id', 'run_name', 'run_created_d')
 GROUP BY table_name, column_name

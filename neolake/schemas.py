@@ -59,14 +59,14 @@ class TableSpec:
     """A table that the loads maintain.
 
     ``key`` is what a load compares to tell new rows from stored ones; it is no constraint. ``required`` columns are
-    never null. A table that is ``by_month`` is partitioned by the month of its ``date`` column.
+    never null. ``monthly_by`` names the day column by whose month the table is partitioned.
     """
 
     name: str
     columns: Columns
     key: tuple[str, ...]
     required: tuple[str, ...]
-    by_month: bool = False
+    monthly_by: str | None = None
 
     @property
     def short_name(self) -> str:
@@ -75,7 +75,7 @@ class TableSpec:
 
 
 DAILY = TableSpec(
-    "stg.neo_daily", {**DAILY_SOURCE, **LINEAGE}, key=("id", "date"), required=("date", *LINEAGE), by_month=True
+    "stg.neo_daily", {**DAILY_SOURCE, **LINEAGE}, key=("id", "date"), required=("date", *LINEAGE), monthly_by="date"
 )
 CATALOG = TableSpec(
     "stg.neo_catalog", {**CATALOG_SOURCE, **LINEAGE}, key=("id",), required=("n_close_approaches", *LINEAGE)

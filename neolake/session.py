@@ -10,12 +10,16 @@ _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStore
 SESSION_DEFAULTS = {
     "spark.app.name": "neolake",
     "spark.ui.enabled": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.sql.session.timeZone": "UTC",
     # Split a hot join key even where that costs a later step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Streams keep a row per object, which outgrows the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": _STATE_STORE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A job's steps and a stream's batches share their generated code instead of compiling it again.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python line of every column expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -55,9 +55,9 @@ class Snapshot:
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self._lake = Lake(spark, folder)
-        self._landed = LandingZone(spark, self._lake.root)
-        self.is_lake = self._lake.table(PARAMS.name).exists()
+        self.lake = Lake(spark, folder)
+        self._landed = LandingZone(spark, self.lake.root)
+        self.is_lake = self.lake.table(PARAMS.name).exists()
 
     @cached_property
     def feed_documents(self) -> DataFrame:
@@ -88,10 +88,15 @@ class Snapshot:
         """Catalogue staging."""
         return self._stored(CATALOG)
 
+    @cached_property
+    def params(self) -> DataFrame:
+        """The parameter table."""
+        return self._stored(PARAMS)
+
     @cached_property
     def runs(self) -> DataFrame:
         """The ledger, with one row per run; columns that an older ledger lacks are null."""
-        return self._lake.runs() if self.is_lake else self._stored(LEDGER)
+        return self.lake.runs() if self.is_lake else self._stored(LEDGER)
 
     def sandbox(self, *filled: TableSpec) -> Sandbox:
         """A sandbox in which the ``filled`` tables start as the snapshot's, and the loads' other tables empty."""
@@ -99,20 +104,20 @@ class Snapshot:
         for spec in LOAD_TABLES:
             table = sandbox.table(spec.name)
             if spec not in filled:
-                table.create(spec.columns, spec.by_month)
+                table.create(spec.columns, spec.monthly_by)
             elif self.is_lake:
-                original = self._lake.table(spec.name)
+                original = self.lake.table(spec.name)
                 version = original.version()
-                table.create(version.columns, version.by_month, [original.locate(name) for name in version.folders])
+                table.create(version.columns, version.monthly_by, [original.locate(name) for name in version.folders])
             else:
                 table.create(spec.columns, parquet=[self._export_path(spec.short_name)])
         return sandbox
 
     def _stored(self, spec: TableSpec) -> DataFrame:
-        return self._lake.read(spec) if self.is_lake else self._exported(spec.short_name, spec.columns)
+        return self.lake.read(spec) if self.is_lake else self._exported(spec.short_name, spec.columns)
 
     def _exported(self, name: str, columns: Columns) -> DataFrame:
         return self.spark.read.schema(ddl(columns)).parquet(self._export_path(name))
 
     def _export_path(self, name: str) -> str:
-        return f"{self._lake.root}/{name}.parquet"
+        return f"{self.lake.root}/{name}.parquet"

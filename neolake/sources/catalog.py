@@ -5,32 +5,46 @@ from pyspark.sql import functions as F
 
 from neolake.operators import first_per_key
 from neolake.schemas import CATALOG_SOURCE
-from neolake.sources.documents import ENTRY_COLUMNS, ENTRY_FIELDS, FETCH_ORDER, latest_entry_first, parse_bodies, sound
+from neolake.sources.documents import (
+    ENTRY_COLUMNS,
+    ENTRY_FIELDS,
+    FETCH_ORDER,
+    SKIPPED,
+    latest_entry_first,
+    parse_bodies,
+    sound,
+)
 
-CATALOG_ENTRY = f"""struct<
-    {ENTRY_FIELDS},
-    absolute_magnitude_h double,
-    close_approach_data array<struct<close_approach_date string, orbiting_body string>>
->"""
+LISTED_APPROACH = "struct<close_approach_date string, orbiting_body string>"
 
 PAGE_ORDER = ("page_no", *FETCH_ORDER)
 
 
-def parse_catalog(pages: DataFrame, entry_type: str = CATALOG_ENTRY) -> DataFrame:
+def parse_catalog(pages: DataFrame, entry_type: str) -> DataFrame:
     """Add the parsed ``document``, its ``total_pages`` and the ``reason`` why it is unreadable, if it is."""
     fields = f"page struct<total_pages bigint>, near_earth_objects array<{entry_type}>"
     usable = F.expr("document.near_earth_objects IS NOT NULL AND document.page.total_pages IS NOT NULL")
     return parse_bodies(pages, fields, usable).withColumn("total_pages", F.col("document.page.total_pages"))
 
 
-def catalog_entries(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
+def skim_catalog(pages: DataFrame) -> DataFrame:
+    """:func:`parse_catalog` for jobs that do not look into the entries."""
+    return parse_catalog(pages, SKIPPED)
+
+
+def catalog_entries(pages: DataFrame, *, read_approaches: bool = False, keep_empty: bool = False) -> DataFrame:
     """One row for each entry and one for each unreadable page, in one pass; works on streams too.
 
     Besides the source columns a row has ``page_no``, ``fetched_ts``, ``fetch_id``, ``entry_no`` (its place in the
-    list), ``total_pages``, ``approaches`` and ``reason``: null if it is sound, else its first fault. With
-    ``keep_empty`` a readable page without entries gives a row too, with neither ``entry_no`` nor ``reason``.
+    list), ``total_pages`` and ``reason``: null if it is sound, else its first fault.
+
+    Args:
+        read_approaches: Add the list ``approaches``, which is most of a page and is otherwise only counted.
+        keep_empty: Let a readable page without entries give a row too, with neither ``entry_no`` nor ``reason``.
     """
-    entries = parse_catalog(pages).select(
+    approach_type = LISTED_APPROACH if read_approaches else SKIPPED
+    entry_type = f"struct<{ENTRY_FIELDS}, absolute_magnitude_h double, close_approach_data array<{approach_type}>>"
+    entries = parse_catalog(pages, entry_type).select(
         *PAGE_ORDER,
         "total_pages",
         "reason",
@@ -50,14 +64,15 @@ def catalog_entries(pages: DataFrame, keep_empty: bool = False) -> DataFrame:
         .when(F.expr("est_diameter_min IS NULL OR est_diameter_max IS NULL"), "no_diameter")
         .when(F.isnull("approaches"), "no_approach")
     )
-    return typed.select(*PAGE_ORDER, "entry_no", "total_pages", *CATALOG_SOURCE, "approaches", reason.alias("reason"))
+    lists = ["approaches"] if read_approaches else []
+    return typed.select(*PAGE_ORDER, "entry_no", "total_pages", *CATALOG_SOURCE, *lists, reason.alias("reason"))
 
 
-def flatten_catalog(pages: DataFrame) -> DataFrame:
+def flatten_catalog(pages: DataFrame, *, read_approaches: bool = False) -> DataFrame:
     """The sound entries of the readable pages, repeats included."""
-    return sound(catalog_entries(pages))
+    return sound(catalog_entries(pages, read_approaches=read_approaches))
 
 
-def current_entries(pages: DataFrame) -> DataFrame:
-    """What the catalogue last said about each object: its first sound entry in the latest page that has one."""
-    return first_per_key(flatten_catalog(pages).where("id IS NOT NULL"), ["id"], latest_entry_first())
+def latest_per_object(entries: DataFrame) -> DataFrame:
+    """What the catalogue last said about each object: its first entry in the latest page that has one."""
+    return first_per_key(entries.where("id IS NOT NULL"), ["id"], latest_entry_first())

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from neolake.conventions import PAGE_SIZE
 from neolake.schemas import CATALOG_PAGE, FEED_DOCUMENT, ddl
-from neolake.sources.catalog import parse_catalog
+from neolake.sources.catalog import skim_catalog
 from neolake.sources.documents import FETCH_ORDER, OK, sound
 from neolake.sources.http import Endpoint
 from neolake.storage.scratch import materialize
@@ -112,9 +112,9 @@ class RecordedClient(Client):
 
     def catalog(self, pages: DataFrame) -> DataFrame:
         """The latest readable record of each page; a page without one gets a 404 with a negative ``fetch_id``."""
-        chosen = pages.select("page_no").join(self._latest_readable, "page_no", "left")
+        chosen = self._latest_readable.join(pages, "page_no", "left_semi")
         found = self._pages.join(chosen.select("fetch_id"), "fetch_id", "left_semi")
-        missing = chosen.where("fetch_id IS NULL").selectExpr(
+        missing = pages.join(self._latest_readable, "page_no", "left_anti").selectExpr(
             "-1 - page_no AS fetch_id",
             "page_no",
             "convert_timezone('UTC', localtimestamp()) AS fetched_ts",
@@ -124,6 +124,6 @@ class RecordedClient(Client):
 
     @cached_property
     def _latest_readable(self) -> DataFrame:
-        readable = sound(parse_catalog(self._pages)).groupBy("page_no")
+        readable = sound(skim_catalog(self._pages)).groupBy("page_no")
         latest = F.max_by("fetch_id", F.struct(*FETCH_ORDER)).alias("fetch_id")
         return materialize(readable.agg(latest, F.max("total_pages").alias("total_pages")))

@@ -20,6 +20,9 @@ ENTRY_COLUMNS = (
     "entry.estimated_diameter.meters.estimated_diameter_max AS est_diameter_max",
 )
 
+# As the type of a list's elements, this counts them and checks their syntax at less than half the cost of reading them.
+SKIPPED = "struct<>"
+
 FETCH_ORDER = ("fetched_ts", "fetch_id")
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_broken"}

@@ -7,7 +7,7 @@ plans and the health stream are made from such rows. An answer that has landed b
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from neolake.sources.catalog import parse_catalog
+from neolake.sources.catalog import skim_catalog
 from neolake.sources.clients import Client
 from neolake.sources.documents import FETCH_ORDER, OK, sound
 from neolake.sources.landing import Landing
@@ -49,7 +49,7 @@ def landed_by_window(windows: DataFrame, documents: DataFrame) -> DataFrame:
 def landed_by_page(requested: DataFrame, pages: DataFrame) -> DataFrame:
     """For each requested page, whether a readable answer has landed, and the latest one's id and length."""
     n_entries = F.array_size("document.near_earth_objects").cast("bigint").alias("n_entries")
-    latest = sound(parse_catalog(pages)).groupBy("page_no").agg(F.max(F.struct(*FETCH_ORDER, n_entries)).alias("page"))
+    latest = sound(skim_catalog(pages)).groupBy("page_no").agg(F.max(F.struct(*FETCH_ORDER, n_entries)).alias("page"))
     return requested.join(latest, "page_no", "left").selectExpr(
         "page_no", "page IS NOT NULL AS landed", "page.fetch_id", "page.n_entries"
     )

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from neolake.conventions import Days
 from neolake.functions import is_number_text, parse_number, valid_day
 from neolake.schemas import DAILY_SOURCE
-from neolake.sources.documents import ENTRY_COLUMNS, ENTRY_FIELDS, FETCH_ORDER, parse_bodies, sound
+from neolake.sources.documents import ENTRY_COLUMNS, ENTRY_FIELDS, FETCH_ORDER, SKIPPED, parse_bodies, sound
 
 FEED_ENTRY = f"""struct<
     {ENTRY_FIELDS},
@@ -24,18 +24,17 @@ def asking_for(documents: DataFrame, days: Days) -> DataFrame:
     return documents.where((F.col("end_date") >= days.first) & (F.col("start_date") <= days.last))
 
 
-def days_asked_for(documents: DataFrame) -> Days | None:
-    """The days that the documents' requests span, if there are any documents. No body is read."""
-    first, last = documents.selectExpr("string(min(start_date))", "string(max(end_date))").first()
-    return Days.parse(first, last) if first else None
-
-
-def parse_feed(documents: DataFrame, entry_type: str = FEED_ENTRY) -> DataFrame:
+def parse_feed(documents: DataFrame, entry_type: str) -> DataFrame:
     """Add the parsed ``document`` and the ``reason`` why it is unreadable, if it is."""
     fields = f"near_earth_objects map<string, array<{entry_type}>>"
     return parse_bodies(documents, fields, F.isnotnull("document.near_earth_objects"))
 
 
+def skim_feed(documents: DataFrame) -> DataFrame:
+    """:func:`parse_feed` for jobs that do not look into the entries."""
+    return parse_feed(documents, SKIPPED)
+
+
 def feed_entries(documents: DataFrame) -> DataFrame:
     """One row for each entry and one for each unreadable document, in one pass; works on streams too.
 
@@ -43,7 +42,7 @@ def feed_entries(documents: DataFrame) -> DataFrame:
     ``day`` (``date`` if that is a valid day) and ``reason``: null if it is sound, else its first fault. Only an
     entry's first approach is read.
     """
-    lists = parse_feed(documents).select(
+    lists = parse_feed(documents, FEED_ENTRY).select(
         *FETCH_ORDER,
         "start_date",
         "end_date",

@@ -6,7 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from neolake.frames import no_rows, spread
+from neolake.frames import conform, no_rows, spread
 from neolake.schemas import CATALOG_PAGE, FEED_DOCUMENT, RUN_REPORT, RUN_START, Columns, ddl
 from neolake.sources.documents import OK
 from neolake.storage.files import Files
@@ -42,7 +42,7 @@ class Landing:
         """Land records. They are written under a name that readers skip, and appear all at once by a rename."""
         delivery = uuid4().hex
         unfinished = f"{self.folder}/_{delivery}"
-        records.select(*self.columns).write.save(unfinished, self.format, **_OPTIONS)
+        conform(records, self.columns).write.save(unfinished, self.format, **_OPTIONS)
         Files(self.spark, self.folder).rename(unfinished, f"{self.folder}/{delivery}")
 
 

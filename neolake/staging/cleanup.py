@@ -16,9 +16,9 @@ def deduplicate(lake: Lake, spec: TableSpec = DAILY) -> DataFrame:
 
     def one_per_key(staged: DataFrame) -> DataFrame:
         # A count over the ranking's window would bring all copies of a hot key into one task.
-        keyed = staged.select("*", whole_key(spec.key))
+        keyed = staged.select("*", *whole_key(spec.key))
         repeated = keyed.groupBy(WHOLE_KEY).agg(F.count("*").alias("n_copies")).where("n_copies > 1")
-        return newest_per_key(keyed, [WHOLE_KEY]).join(repeated, WHOLE_KEY, "left").fillna({"n_copies": 1})
+        return newest_per_key(keyed, WHOLE_KEY).join(repeated, WHOLE_KEY, "left").fillna({"n_copies": 1})
 
     return lake.table(spec.name).rewrite(one_per_key, remarks=["n_copies"])
 
@@ -54,7 +54,7 @@ def compact_by_month(lake: Lake) -> DataFrame:
     The table stays partitioned by month from then on, so a DELTA load opens only the months that it loads.
     """
     table = lake.table(DAILY.name)
-    compacted = table.rewrite(lambda staged: staged, by_month=True, expected_rows=lambda staged: staged.count())
+    compacted = table.rewrite(lambda rows: rows, monthly_by=DAILY.monthly_by, expected_rows=lambda rows: rows.count())
     placed = compacted.select(*DAILY.key, "run_id", month_of("date").alias("month"), F.input_file_name().alias("file"))
     return placed.groupBy("month").agg(
         F.count("*").alias("n_rows"),

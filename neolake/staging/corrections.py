@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from neolake.conventions import Days
 from neolake.frames import cached
 from neolake.functions import finite_numbers
 from neolake.ledger.runs import logged_run
-from neolake.operators import WHOLE_KEY, first_per_key, lookup, merge, narrow_to, newest_per_key, whole_key
+from neolake.operators import WHOLE_KEY, first_per_key, key_bytes, lookup, merge, narrow_to, newest_per_key, whole_key
 from neolake.operators.merging import INSERTED, KEPT, UPDATED
 from neolake.schemas import CATALOG, CATALOG_SOURCE, DAILY, DAILY_SOURCE
-from neolake.sources.catalog import current_entries
+from neolake.sources.catalog import flatten_catalog, latest_per_object
 from neolake.sources.documents import latest_entry_first
-from neolake.sources.feed import days_asked_for, flatten_feed
+from neolake.sources.feed import flatten_feed
 from neolake.storage.lake import Lake
 from neolake.storage.scratch import materialize
 
@@ -38,7 +39,7 @@ def daily_corrections(latest: DataFrame, staged: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_rows"), F.min(values).alias("least"), F.max(values).alias("greatest"))
     )
     return (
-        latest.select("*", key)
+        latest.select("*", *key)
         .join(stored, WHOLE_KEY, "left")
         .where(~(F.equal_null(values, "least") & F.equal_null(values, "greatest")))
         .select(
@@ -52,21 +53,22 @@ def daily_corrections(latest: DataFrame, staged: DataFrame) -> DataFrame:
 def correct_daily(lake: Lake, documents: DataFrame) -> DataFrame:
     """Upsert the latest feed values into daily staging; one row replaces all stored rows of a changed key.
 
-    Only the months that the documents span are rewritten. Returns the rows written, with their ``action`` and
-    ``rows_replaced``.
+    Only the months that the documents have entries for are rewritten. Returns the rows written, with their
+    ``action`` and ``rows_replaced``.
     """
     table = lake.table(DAILY.name)
     with (
         logged_run(lake, DAILY_CORRECTION, "Daily staging corrected") as run,
         cached(latest_entries(documents)) as latest,
     ):
+        n_bytes, dates = latest.agg(key_bytes(DAILY.key), F.collect_set("date")).first()
 
         def correct(staged: DataFrame) -> DataFrame:
-            changes = materialize(daily_corrections(latest, narrow_to(staged, latest, DAILY.key)))
+            changes = materialize(daily_corrections(latest, narrow_to(staged, latest, DAILY.key, n_bytes)))
             untouched = lookup(staged, changes.select(*DAILY.key), DAILY.key, "left_anti")
             return untouched.unionByName(run.stamp(changes), allowMissingColumns=True)
 
-        written = run.own(table.rewrite(correct, days=days_asked_for(documents), remarks=["action", "rows_replaced"]))
+        written = run.own(table.rewrite(correct, days=Days.covering(dates), remarks=["action", "rows_replaced"]))
         run.records_inserted = written.count()
     return written
 
@@ -85,7 +87,7 @@ def sync_catalog(lake: Lake, pages: DataFrame) -> DataFrame:
         "changed_columns": F.when(action == UPDATED, differing).otherwise(""),
     }
     with logged_run(lake, CATALOG_SYNC, "Catalogue staging synchronised") as run:
-        source = run.stamp(finite_numbers(current_entries(pages).select(*CATALOG_SOURCE)))
+        source = run.stamp(finite_numbers(latest_per_object(flatten_catalog(pages)).select(*CATALOG_SOURCE)))
 
         def sync(staged: DataFrame) -> DataFrame:
             stored = newest_per_key(staged.where("id IS NOT NULL"), CATALOG.key)

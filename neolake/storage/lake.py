@@ -9,7 +9,7 @@ from neolake.frames import no_rows
 from neolake.operators import new_rows
 from neolake.schemas import LEDGER, LOAD_TABLES, PARAMS, TableSpec
 from neolake.storage.files import Files
-from neolake.storage.store import Change, FileStore, current_runs, with_param
+from neolake.storage.store import Change, FileStore, current_runs, on_days, with_param
 from neolake.storage.table import Table
 from neolake.storage.writing import ROWS_PER_FILE
 
@@ -46,17 +46,17 @@ class Lake(FileStore):
 
     def set_up(self) -> None:
         for spec in LOAD_TABLES:
-            self.table(spec.name).create(spec.columns, spec.by_month)
+            self.table(spec.name).create(spec.columns, spec.monthly_by)
         params = self.table(PARAMS.name)
         if not params.version().folders:
             first_mode = with_param(no_rows(self.spark, PARAMS.columns), MODE_PARAM, FULL)
             params.extend(lambda stored: new_rows(first_mode, stored, PARAMS.key))
 
     def read(self, spec: TableSpec, days: Days | None = None) -> DataFrame:
-        return self.table(spec.name).read(days)
+        return on_days(self.table(spec.name).read(days), days)
 
     def extend(self, spec: TableSpec, choose: Change, days: Days | None = None) -> int:
-        return self.table(spec.name).extend(choose, days)
+        return self.table(spec.name).extend(lambda stored: choose(on_days(stored, days)), days)
 
     def log(self, records: DataFrame) -> None:
         self.table(LEDGER.name).append(records, fold=current_runs)

@@ -7,11 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from neolake.conventions import FULL, MODE_PARAM, Days
-from neolake.frames import conform, no_rows
-from neolake.functions import date_text_within
+from neolake.frames import conform, no_rows, select_nothing
 from neolake.schemas import LOAD_TABLES, PARAMS, Columns, TableSpec, ddl, renamed
 from neolake.storage.files import Files
-from neolake.storage.store import Change, FileStore, with_param
+from neolake.storage.store import Change, FileStore, on_days, with_param
 from neolake.storage.table import Table
 from neolake.storage.writing import counting_writer
 
@@ -29,54 +28,61 @@ class Metastore(FileStore):
 
     def set_up(self) -> None:
         for spec in LOAD_TABLES:
-            if spec is not PARAMS:
-                self._create(spec.name, spec.columns, self._folder(spec.name), spec.by_month)
-            elif not self.spark.catalog.tableExists(self._name(spec.name)):
-                params = with_param(no_rows(self.spark, spec.columns), MODE_PARAM, FULL)
-                self._create(spec.name, spec.columns, self._write_params(params))
+            if self.spark.catalog.tableExists(self._name(spec.name)):
+                continue
+            if spec is PARAMS:
+                folder = self._write_params(with_param(no_rows(self.spark, spec.columns), MODE_PARAM, FULL))
+            else:
+                folder = self._folder(spec.name)
+            self._create(spec.name, spec.columns, folder, spec.monthly_by)
 
     def read(self, spec: TableSpec, days: Days | None = None) -> DataFrame:
         # Spark caches a table's file listing, which another session's write would leave stale.
         self.spark.catalog.refreshTable(self._name(spec.name))
         rows = self.spark.table(self._name(spec.name))
         if days:
-            rows = rows.where(F.col("month").between(*days.months) & date_text_within("date", days))
-        return rows.select(*spec.columns)
+            rows = rows.where(F.col("month").isin(*days.months))
+        return on_days(rows, days).select(*spec.columns)
 
     def extend(self, spec: TableSpec, choose: Change, days: Days | None = None) -> int:
-        writer, written = counting_writer(conform(choose(self.read(spec, days)), spec.columns), spec.by_month)
+        writer, written = counting_writer(conform(choose(self.read(spec, days)), spec.columns), spec.monthly_by)
         writer.saveAsTable(self._name(spec.name), format="parquet", mode="append")
         return written.get["rows"]
 
     def set_param(self, name: str, value: str) -> None:
-        self._point(PARAMS.name, self._write_params(with_param(self.read(PARAMS), name, value)))
+        folder = self._write_params(with_param(self.read(PARAMS), name, value))
+        self.spark.sql(f"ALTER TABLE {self._name(PARAMS.name)} SET LOCATION {_quoted(folder)}")
 
     def show(self, name: str, table: Table) -> DataFrame:
-        """Let the catalog's table ``name`` show a lake table that has just been replaced, and read it from there.
+        """Let the catalog's view ``name`` show the current version of a lake table, and read it from there.
 
-        Schema and table are created if they are missing. Readers see the old rows or the new ones, never a mix.
+        The schema is created if it is missing. Readers see the old rows or the new ones, never a mix.
         """
         version = table.version()
-        if len(version.folders) > 1:
-            raise ValueError(f"{name} has been appended to, but a catalog table can show only one folder")
-        folder = table.locate(version.folders[0]) if version.folders else self._folder(f"{name}.empty")
-        self._create(name, version.columns, folder)
-        self._point(name, folder)
+        columns, folders = ", ".join(f"`{column}`" for column in version.columns), ",".join(version.folders)
+        rows = f"SELECT {columns} FROM parquet.`{table.path}/{{{folders}}}`"
+        self._create_schema_of(name)
+        self.spark.sql(
+            f"CREATE OR REPLACE VIEW {self._name(name)} AS {rows if folders else select_nothing(version.columns)}"
+        )
         return self.spark.table(self._name(name))
 
-    def _create(self, name: str, columns: Columns, folder: str, by_month: bool = False) -> None:
-        table = self._name(name)
-        schema = table.rpartition(".")[0]
-        layout = "PARTITIONED BY (month string)" if by_month else ""
-        Files(self.spark, folder).make_folder(folder)
-        # A schema's own folder holds no table, so dropping the schema deletes no rows.
-        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_quoted(f'{self.root}/_schemas/{schema}')}")
+    def _create(self, name: str, columns: Columns, folder: str, monthly_by: str | None = None) -> None:
+        files, table = Files(self.spark, folder), self._name(name)
+        layout = "PARTITIONED BY (month string)" if monthly_by else ""
+        files.make_folder(folder)
+        self._create_schema_of(name)
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {table} ({ddl(columns)}) USING parquet {layout} LOCATION {_quoted(folder)}"
         )
+        # Months that were written under an earlier catalog would otherwise stay hidden and be loaded again.
+        if files.last_match(f"{folder}/month=*"):
+            self.spark.catalog.recoverPartitions(table)
 
-    def _point(self, name: str, folder: str) -> None:
-        self.spark.sql(f"ALTER TABLE {self._name(name)} SET LOCATION {_quoted(folder)}")
+    def _create_schema_of(self, name: str) -> None:
+        schema = self._name(name).rpartition(".")[0]
+        # A schema's own folder holds no table, so dropping the schema deletes no rows.
+        self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_quoted(f'{self.root}/_schemas/{schema}')}")
 
     def _write_params(self, params: DataFrame) -> str:
         folder = f"{self._folder(PARAMS.name)}/{uuid4().hex}"

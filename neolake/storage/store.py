@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from neolake.conventions import Days
 from neolake.frames import one_row
+from neolake.functions import date_text_within
 from neolake.operators import first_per_key, table_order
 from neolake.schemas import LEDGER, PARAMS, TableSpec
 
@@ -66,6 +67,11 @@ class FileStore(Store):
         self.extend(LEDGER, lambda _: records)
 
 
+def on_days(rows: DataFrame, days: Days | None) -> DataFrame:
+    """The rows whose ``date`` is one of ``days``, or all of them if no days are given."""
+    return rows.where(date_text_within("date", days)) if days else rows
+
+
 def current_runs(records: DataFrame) -> DataFrame:
     """Reduce state records to the one of each run that ended last; an open record gives way to any closed one."""
     ties = table_order(["run_status", "run_message", "records_inserted", "run_mode", "covered_to"])

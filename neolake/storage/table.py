@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from neolake.conventions import Days
 from neolake.errors import ConcurrentWriteError, RowCountMismatch
 from neolake.frames import conform, no_rows
-from neolake.functions import date_text_within
 from neolake.schemas import Columns, ddl
 from neolake.storage.files import Files
 from neolake.storage.store import Change
@@ -29,19 +28,19 @@ _OWN_FOLDER = "write-"
 
 @dataclass(frozen=True)
 class Version:
-    """What a table consists of at one time. If it is ``by_month``, each folder holds rows of one month."""
+    """What a table consists of at one time. With a day column ``monthly_by``, each folder holds one month."""
 
     number: int
     columns: Columns
     folders: list[str]
-    by_month: bool = False
+    monthly_by: str | None = None
 
     def folders_of(self, days: Days | None) -> list[str]:
         """The folders that may hold rows of these days."""
-        if days is None or not self.by_month:
+        if days is None or not self.monthly_by:
             return self.folders
-        first, last = days.months
-        return [folder for folder in self.folders if first <= folder.rpartition("month=")[2] <= last]
+        months = days.months
+        return [folder for folder in self.folders if folder.rpartition("month=")[2] in months]
 
 
 class Table:
@@ -57,10 +56,10 @@ class Table:
         """Whether the table has been created."""
         return self._version_file() is not None
 
-    def create(self, columns: Columns, by_month: bool = False, parquet: Sequence[str] = ()) -> None:
+    def create(self, columns: Columns, monthly_by: str | None = None, parquet: Sequence[str] = ()) -> None:
         """Create the table unless it exists, empty or on existing ``parquet`` data, which is not copied or changed."""
         if not self.exists():
-            self._publish(Version(0, columns, [], by_month), list(parquet))
+            self._publish(Version(0, columns, [], monthly_by), list(parquet))
 
     def version(self) -> Version:
         """The current version."""
@@ -74,7 +73,7 @@ class Table:
         return f"{self.path}/{folder}" if folder.startswith(_OWN_FOLDER) else folder
 
     def read(self, days: Days | None = None) -> DataFrame:
-        """The current rows, or those whose ``date`` is one of ``days``."""
+        """The current rows, less those of months that hold none of ``days`` if the table is kept by month."""
         return self._rows_of(self.version(), days)
 
     def append(self, rows: DataFrame, fold: Change | None = None) -> DataFrame:
@@ -85,7 +84,7 @@ class Table:
         """
         self.create(dict(rows.dtypes))
         for base in self._attempts():
-            folders, _ = self._write(rows, base.columns, base.by_month)
+            folders, _ = self._write(rows, base.columns, base.monthly_by)
             if not folders or self._publish(base, base.folders + folders):
                 if fold and len(base.folders) >= FOLDERS_PER_FOLD:
                     self.rewrite(fold)
@@ -94,19 +93,19 @@ class Table:
     def extend(self, choose: Change, days: Days | None = None) -> int:
         """Add the rows that ``choose`` picks in view of the stored rows (of ``days``), and count them."""
         for base in self._attempts():
-            folders, count = self._write(choose(self._rows_of(base, days)), base.columns, base.by_month)
+            folders, count = self._write(choose(self._rows_of(base, days)), base.columns, base.monthly_by)
             if not folders or self._publish(base, base.folders + folders):
                 return count
 
-    def replace(self, rows: DataFrame, expected_rows: int | None = None, by_month: bool = False) -> DataFrame:
+    def replace(self, rows: DataFrame, expected_rows: int | None = None, monthly_by: str | None = None) -> DataFrame:
         """Make these rows, with their columns, the table's content, and read them back. A missing table is created."""
         columns = dict(rows.dtypes)
-        folders, _ = self._write(rows, columns, by_month)
+        folders, _ = self._write(rows, columns, monthly_by)
         written = self._checked(self._scan(folders, columns), expected_rows)
-        if not self.exists() and self._publish(Version(0, columns, [], by_month), folders):
+        if not self.exists() and self._publish(Version(0, columns, [], monthly_by), folders):
             return written
         for base in self._attempts():
-            if self._publish(replace(base, columns=columns, by_month=by_month), folders):
+            if self._publish(replace(base, columns=columns, monthly_by=monthly_by), folders):
                 return written
 
     def rewrite(
@@ -116,7 +115,7 @@ class Table:
         days: Days | None = None,
         remarks: Sequence[str] = (),
         expected_rows: Callable[[DataFrame], int] | None = None,
-        by_month: bool = False,
+        monthly_by: str | None = None,
     ) -> DataFrame:
         """Replace the rows with ``change(rows)``, and read the new ones back.
 
@@ -125,15 +124,15 @@ class Table:
             remarks: Columns in which the change says what it did to each row. They are stored and read back with the
                 rows, but are no part of the table.
             expected_rows: How many rows there must be afterwards, given those before; otherwise the old ones stay.
-            by_month: Keep the table by month from now on.
+            monthly_by: Keep the table by the month of this day column from now on.
         """
         for base in self._attempts():
             old = base.folders_of(days)
             before = self._scan(old, base.columns)
             rows = change(before)
             columns = {**base.columns, **{name: kind for name, kind in rows.dtypes if name in remarks}}
-            layout = replace(base, by_month=base.by_month or by_month)
-            folders, _ = self._write(rows, columns, layout.by_month)
+            layout = replace(base, monthly_by=base.monthly_by or monthly_by)
+            folders, _ = self._write(rows, columns, layout.monthly_by)
             after = self._checked(self._scan(folders, columns), expected_rows(before) if expected_rows else None)
             if self._publish(layout, sorted(set(base.folders) - set(old)) + folders):
                 return after
@@ -149,20 +148,19 @@ class Table:
         raise ConcurrentWriteError(f"Other jobs keep changing {self.path}; this one has published nothing")
 
     def _rows_of(self, version: Version, days: Days | None) -> DataFrame:
-        rows = self._scan(version.folders_of(days), version.columns)
-        return rows.where(date_text_within("date", days)) if days else rows
+        return self._scan(version.folders_of(days), version.columns)
 
     def _scan(self, folders: Sequence[str], columns: Columns) -> DataFrame:
         if not folders:
             return no_rows(self.spark, columns)
         return self.spark.read.schema(ddl(columns)).parquet(*map(self.locate, folders))
 
-    def _write(self, rows: DataFrame, columns: Columns, by_month: bool) -> tuple[list[str], int]:
+    def _write(self, rows: DataFrame, columns: Columns, monthly_by: str | None) -> tuple[list[str], int]:
         folder = _OWN_FOLDER + uuid4().hex
-        writer, written = counting_writer(conform(rows, columns), by_month, self.rows_per_file)
+        writer, written = counting_writer(conform(rows, columns), monthly_by, self.rows_per_file)
         writer.parquet(self.locate(folder))
         count = written.get["rows"]
-        if by_month:
+        if monthly_by:
             return [f"{folder}/{month}" for month in self._files.names(f"{self.locate(folder)}/month=*")], count
         return [folder] if count else [], count
 

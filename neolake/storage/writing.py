@@ -9,17 +9,17 @@ ROWS_PER_FILE = 5_000_000
 
 
 def counting_writer(
-    rows: DataFrame, by_month: bool = False, rows_per_file: int = ROWS_PER_FILE
+    rows: DataFrame, monthly_by: str | None = None, rows_per_file: int = ROWS_PER_FILE
 ) -> tuple[DataFrameWriter, Observation]:
     """A writer of files of bounded size, and an observation that has the ``rows`` written once it has run.
 
-    With ``by_month`` the files are partitioned by the month of ``date``. Rebalancing gathers small months and splits
-    crowded ones, and sorted days let readers skip row groups. The rows are counted by the tasks that write them, of
-    which Spark accepts one attempt each, so retries do not inflate the count.
+    The files are partitioned by the month of the day column ``monthly_by``. Rebalancing gathers small months and
+    splits crowded ones, and sorted days let readers skip row groups. The rows are counted by the tasks that write
+    them, of which Spark accepts one attempt each, so retries do not inflate the count.
     """
-    if by_month:
-        rows = rows.withColumn("month", month_of("date")).hint("rebalance", "month")
+    if monthly_by:
+        rows = rows.withColumn("month", month_of(F.col(monthly_by).cast("string"))).hint("rebalance", "month")
     written = Observation()
     rows = rows.observe(written, F.expr("count(*) AS rows"))
-    writer = rows.sortWithinPartitions("month", "date").write.partitionBy("month") if by_month else rows.write
+    writer = rows.sortWithinPartitions("month", monthly_by).write.partitionBy("month") if monthly_by else rows.write
     return writer.option("maxRecordsPerFile", rows_per_file), written

@@ -12,16 +12,15 @@ from pyspark.sql.streaming import DataStreamWriter
 from neolake.conventions import DAILY_LOAD, DAILY_MESSAGE, STREAM
 from neolake.ledger.runs import logged_run
 from neolake.loads.ingest import FEED_ROUTE, ingest
-from neolake.operators import first_per_key
-from neolake.schemas import CATALOG, CATALOG_SOURCE, DAILY, DAILY_SOURCE
-from neolake.sources.catalog import PAGE_ORDER, flatten_catalog
-from neolake.sources.documents import FETCH_ORDER, latest_entry_first
+from neolake.schemas import CATALOG_SOURCE, DAILY, DAILY_SOURCE, ddl
+from neolake.sources.catalog import PAGE_ORDER, flatten_catalog, latest_per_object
 from neolake.sources.feed import flatten_feed
 from neolake.storage.lake import Lake
 from neolake.streaming.sinks import checkpointed, for_each_batch
 
 LIVE_CATALOG = "stg.live_catalog"
 DISTINCT_ENTRIES = "stg.distinct_entries"
+DISTINCT_COLUMNS = {"fetched_ts": "timestamp_ntz", "fetch_id": "bigint", **DAILY_SOURCE}
 
 
 def load_as_landed(documents: DataFrame, lake: Lake) -> DataStreamWriter:
@@ -39,19 +38,19 @@ def load_as_landed(documents: DataFrame, lake: Lake) -> DataStreamWriter:
 
 def follow_catalog(pages: DataFrame, lake: Lake) -> DataStreamWriter:
     """Keep :func:`live_catalog` up to date. A row's fetch time decides, so a late page never undoes a newer one."""
-    entries = flatten_catalog(pages).where("id IS NOT NULL").select(*CATALOG_SOURCE, *PAGE_ORDER, "entry_no")
+    entries = flatten_catalog(pages).select(*CATALOG_SOURCE, *PAGE_ORDER, "entry_no")
     table = lake.table(LIVE_CATALOG)
     table.create(dict(entries.dtypes))
-    return for_each_batch(entries, lake, LIVE_CATALOG, lambda batch: table.append(_latest(batch), fold=_latest))
 
+    def upsert(batch: DataFrame) -> None:
+        table.append(latest_per_object(batch), fold=latest_per_object)
 
-def live_catalog(lake: Lake) -> DataFrame:
-    """The latest entry of each object, with the page that it came from."""
-    return _latest(lake.table(LIVE_CATALOG).read())
+    return for_each_batch(entries, lake, LIVE_CATALOG, upsert)
 
 
-def _latest(entries: DataFrame) -> DataFrame:
-    return first_per_key(entries, CATALOG.key, latest_entry_first())
+def live_catalog(lake: Lake) -> DataFrame:
+    """The latest entry of each object, with the page that it came from."""
+    return latest_per_object(lake.table(LIVE_CATALOG).read())
 
 
 def pass_keys_once(documents: DataFrame, lake: Lake, horizon: timedelta) -> DataStreamWriter:
@@ -59,7 +58,7 @@ def pass_keys_once(documents: DataFrame, lake: Lake, horizon: timedelta) -> Data
 
     The ``horizon``, in fetch time, bounds the state: keys are forgotten after it, and older documents are dropped.
     """
-    entries = flatten_feed(documents).select(*FETCH_ORDER, *DAILY_SOURCE)
+    entries = flatten_feed(documents).select(*DISTINCT_COLUMNS)
     distinct = (
         _thin_out(entries, DAILY.key, "fetched_ts")
         .withColumn("event_time", F.col("fetched_ts").cast("timestamp"))
@@ -73,7 +72,7 @@ def pass_keys_once(documents: DataFrame, lake: Lake, horizon: timedelta) -> Data
 
 def distinct_entries(lake: Lake) -> DataFrame:
     """The entries that :func:`pass_keys_once` has passed on."""
-    return lake.spark.read.parquet(lake.path(DISTINCT_ENTRIES))
+    return lake.spark.read.schema(ddl(DISTINCT_COLUMNS)).parquet(lake.path(DISTINCT_ENTRIES))
 
 
 def _thin_out(rows: DataFrame, key: Sequence[str], time: str) -> DataFrame:

@@ -3,7 +3,7 @@
 State is one small row per day, per object or per object and day, and is combined on the map side.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,15 +11,13 @@ from neolake.frames import cached
 from neolake.functions import is_earth, is_true, positive
 from neolake.operators import key_bytes, lookup, narrow_to, unseen_first_copies
 from neolake.schemas import CATALOG, DAILY
-from neolake.sources.catalog import parse_catalog
+from neolake.sources.catalog import skim_catalog
 from neolake.sources.documents import FETCH_ORDER, OK
-from neolake.sources.feed import flatten_feed, parse_feed
+from neolake.sources.feed import flatten_feed, skim_feed
 from neolake.storage.lake import Lake
 from neolake.streaming.sinks import AggregateTable, checkpointed, for_each_batch
-from neolake.warehouse.facts import reduce_by_object_and_day, sum_up_days
 
-SIGHTINGS = AggregateTable("dwh.live_sighting", DAILY.key)
-DAILY_FACTS = AggregateTable("dwh.live_approach_daily", ["approach_day"])
+DAILY_FACTS = "dwh.live_approach_daily"
 OBJECTS = AggregateTable("dwh.live_object", ["id"])
 FETCH_HEALTH = AggregateTable("tech.fetch_health", ["source", "fetch_day"])
 
@@ -38,25 +36,60 @@ THROTTLED = 429
 
 
 def follow_daily_facts(documents: DataFrame, lake: Lake) -> DataStreamWriter:
-    """Keep ``DAILY_FACTS`` up to date: each day's entries, exact distinct objects, closest miss and top speed.
+    """Keep :func:`live_daily_facts` up to date: each day's entries, exact distinct objects, closest miss and top speed.
 
-    Streams have no exact distinct count. So the stream aggregates by object and day, and the days that a batch has
-    touched are summed up anew from those rows.
+    Streams have no exact distinct count. So the state has, besides each day's totals, the batch times at which each
+    object was seen on that day, and a batch adds to the stored counts the objects that only it has seen.
     """
-    sightings = reduce_by_object_and_day(flatten_feed(documents))
 
-    def facts_of(objects: DataFrame) -> DataFrame:
-        return sum_up_days(objects).withColumnRenamed("n_rows", "n_entries")
+    def sole(batch_time: Column) -> Column:
+        return F.when(F.min(batch_time) == F.max(batch_time), F.min(batch_time))
+
+    entries = flatten_feed(documents).withColumn("batch_ts", F.current_timestamp())
+    state = entries.groupingSets([["day"], ["day", "id"]], "day", "id").agg(
+        F.count("*").alias("n_entries"),
+        sole(F.col("batch_ts")).alias("seen_ts"),
+        sole(F.when(F.col("is_potentially_hazardous"), F.col("batch_ts"))).alias("hazardous_ts"),
+        F.min(positive("miss_distance_km")).alias("closest_miss_km"),
+        F.max(positive("velocity_kph")).alias("max_velocity_kph"),
+    )
+    changes = state.selectExpr(
+        "day AS approach_day",
+        "n_entries",
+        "IF(id IS NOT NULL AND seen_ts = current_timestamp(), 1L, 0L) AS n_objects",
+        "IF(id IS NOT NULL AND hazardous_ts = current_timestamp(), 1L, 0L) AS n_hazardous",
+        "closest_miss_km",
+        "max_velocity_kph",
+    )
+    facts = lake.table(DAILY_FACTS)
+    facts.create({**dict(changes.dtypes), "batch_id": "bigint"})
 
     def publish(changed: DataFrame, batch_id: int) -> None:
-        touched = SIGHTINGS.update(lake, changed, batch_id).select("date").distinct()
-        # The broadcast has one row per calendar day, and drops the other days' rows before they are shuffled.
-        objects = SIGHTINGS.read(lake).join(F.broadcast(touched), "date", "left_semi")
-        DAILY_FACTS.update(lake, facts_of(objects), batch_id)
+        facts.rewrite(lambda stored: _add_batch(stored, changed, batch_id))
+
+    return checkpointed(changes, lake, DAILY_FACTS).outputMode("update").foreachBatch(publish)
 
-    SIGHTINGS.create(lake, sightings)
-    DAILY_FACTS.create(lake, facts_of(sightings))
-    return checkpointed(sightings, lake, DAILY_FACTS.name).outputMode("update").foreachBatch(publish)
+
+def live_daily_facts(lake: Lake) -> DataFrame:
+    """The facts of each day, as far as :func:`follow_daily_facts` has got."""
+    return lake.table(DAILY_FACTS).read().drop("batch_id")
+
+
+def _add_batch(facts: DataFrame, changed: DataFrame, batch_id: int) -> DataFrame:
+    """The facts, one row per calendar day, after a batch. A day that already has the batch does not take it again."""
+    fresh = changed.join(facts.where(F.col("batch_id") >= batch_id), "approach_day", "left_anti")
+    return (
+        facts.unionByName(fresh.withColumn("batch_id", F.lit(batch_id)))
+        .groupBy("approach_day")
+        .agg(
+            F.max("n_entries").alias("n_entries"),
+            F.sum("n_objects").alias("n_objects"),
+            F.sum("n_hazardous").alias("n_hazardous"),
+            F.min("closest_miss_km").alias("closest_miss_km"),
+            F.max("max_velocity_kph").alias("max_velocity_kph"),
+            F.max("batch_id").alias("batch_id"),
+        )
+    )
 
 
 def track_objects(documents: DataFrame, lake: Lake) -> DataStreamWriter:
@@ -95,7 +128,7 @@ def watch_fetches(documents: DataFrame, pages: DataFrame, lake: Lake) -> DataStr
             "reason",
         )
 
-    both = answers("feed", parse_feed(documents)).union(answers("catalog", parse_catalog(pages)))
+    both = answers("feed", skim_feed(documents)).union(answers("catalog", skim_catalog(pages)))
     health = both.groupBy(*FETCH_HEALTH.key).agg(
         F.expr("count(*) AS n_requests"),
         F.expr("count_if(reason IS NULL) AS n_readable"),

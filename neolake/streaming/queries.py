@@ -44,7 +44,7 @@ def stream_fact_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily approach facts, maintained straight from the feed stream."""
     lake, documents = Sandbox(spark), Snapshot(spark, data_dir).feed_documents
     replay(partial(monitors.follow_daily_facts, lake=lake), [(documents, "fetched_ts")], in_order=False)
-    return monitors.DAILY_FACTS.read(lake)
+    return monitors.live_daily_facts(lake)
 
 
 def stream_object_tracker(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from neolake.functions import timestamp
 from neolake.sources.landing import Landing
+from neolake.storage.files import Files
 from neolake.storage.scratch import scratch_folder
 from neolake.streaming.sinks import catch_up
 
+_HALVES = ("newer=false", "newer=true")
+
 
 def replay(
     job: Callable[..., DataStreamWriter], archives: Sequence[tuple[DataFrame, str]], in_order: bool = True
@@ -20,18 +22,22 @@ def replay(
     The older and the newer half land one after the other, or the other way round unless ``in_order``. The job is
     stopped in between and has to resume from its checkpoint.
     """
-    landings, deliveries = [], []
-    for rows, time in archives:
-        spark = rows.sparkSession
-        landings.append(Landing(spark, scratch_folder(spark), dict(rows.dtypes)))
-        deliveries.append(_halves(rows, time) if in_order else _halves(rows, time)[::-1])
-    for parts in zip(*deliveries):
-        for landing, part in zip(landings, parts):
-            landing.deliver(part)
+    landings = [_prepare(rows, time) for rows, time in archives]
+    for half in _HALVES if in_order else reversed(_HALVES):
+        for landing in landings:
+            _release(landing, half)
         catch_up(job(*[landing.stream() for landing in landings]))
 
 
-def _halves(rows: DataFrame, time: str) -> list[DataFrame]:
-    middle = rows.agg(F.percentile_approx(time, 0.5, 100)).first()[0]
-    older = F.col(time) <= timestamp(middle) if middle else F.lit(True)
-    return [rows.where(older), rows.where(~older)]
+def _prepare(rows: DataFrame, time: str) -> Landing:
+    """A new landing folder that holds both halves under a name that readers skip."""
+    landing = Landing(rows.sparkSession, scratch_folder(rows.sparkSession), dict(rows.dtypes))
+    middle = rows.agg(F.percentile_approx(time, 0.5, 100)).scalar()
+    rows.withColumn("newer", F.col(time) > middle).write.partitionBy("newer").parquet(f"{landing.folder}/_held")
+    return landing
+
+
+def _release(landing: Landing, half: str) -> None:
+    files, held = Files(landing.spark, landing.folder), f"{landing.folder}/_held/{half}"
+    if files.exists(held):
+        files.rename(held, f"{landing.folder}/{half}")

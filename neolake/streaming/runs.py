@@ -1,13 +1,13 @@
 """Streams of run events: closing reports for the ledger, and a watch for runs that do not report."""
 
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from neolake.frames import cached
-from neolake.functions import short_message
+from neolake.functions import short_message, timestamp
 from neolake.ledger.maintenance import CLOSING_COLUMNS
 from neolake.operators import first_per_key, lookup, narrow_to, table_order
 from neolake.schemas import LEDGER, RUN_START
@@ -18,6 +18,8 @@ from neolake.streaming.sinks import for_each_batch
 RUN_EVENTS = "tech.run_events"
 RUN_OUTCOMES = "tech.run_outcomes"
 
+REPORT_LIMIT = timedelta(hours=6)
+
 
 def apply_reports(reports: DataFrame, lake: Lake) -> DataStreamWriter:
     """Merge closing reports into the ledger as they arrive; those of unknown runs are ignored.
@@ -35,12 +37,12 @@ def apply_reports(reports: DataFrame, lake: Lake) -> DataStreamWriter:
 
 
 def watch_timeouts(
-    starts: DataFrame, reports: DataFrame, lake: Lake, limit: timedelta = timedelta(hours=6)
+    starts: DataFrame, reports: DataFrame, lake: Lake, limit: timedelta = REPORT_LIMIT
 ) -> DataStreamWriter:
     """Keep :func:`run_outcomes` up to date: for each started run, its first report within ``limit``, if any.
 
     Either event may come first and by any length of time, so they wait for each other in a table and not in join
-    state. A start is listed at once, as timed out until a timely report arrives. Each batch pairs only its own runs.
+    state, and a timely report that lands late still clears its run. Each batch pairs only its own runs.
     """
     events = starts.select(*RUN_START).unionByName(reports.select("run_id", "run_end_ts"), allowMissingColumns=True)
     event_log, outcomes = lake.table(RUN_EVENTS), lake.table(RUN_OUTCOMES)
@@ -58,9 +60,13 @@ def watch_timeouts(
     return for_each_batch(events, lake, RUN_OUTCOMES, pair)
 
 
-def run_outcomes(lake: Lake) -> DataFrame:
-    """Each started run with the time of its first timely report, or as ``timed_out``."""
-    return _first_report(lake.table(RUN_OUTCOMES).read()).withColumn("timed_out", F.isnull("reported_ts"))
+def run_outcomes(lake: Lake, now: datetime | None = None, limit: timedelta = REPORT_LIMIT) -> DataFrame:
+    """Each started run with the time of its first timely report, or as ``timed_out`` once ``now`` is past its limit.
+
+    Without ``now`` both streams are taken to have ended, so no report is still to come.
+    """
+    is_overdue = F.col("run_start_ts") < timestamp(now - limit) if now else F.lit(True)
+    return _first_report(lake.table(RUN_OUTCOMES).read()).withColumn("timed_out", F.isnull("reported_ts") & is_overdue)
 
 
 def _first_report(outcomes: DataFrame) -> DataFrame:

@@ -1,16 +1,17 @@
 """Build the warehouse from the stored staging tables. A rebuild replaces what was there."""
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from neolake.functions import positive
+from neolake.conventions import Days
+from neolake.functions import loaded_since, positive
 from neolake.operators import mark_stored, merge
 from neolake.schemas import CATALOG, DAILY
 from neolake.storage.lake import Lake
 from neolake.warehouse import dimensions, facts
-from neolake.warehouse.cleaning import approaches, catalogued, dated
+from neolake.warehouse.cleaning import approaches, catalogued, dated, sightings
 
 DIM_OBJECT = "dwh.dim_object"
 FACT_APPROACH = "dwh.fact_approach"
@@ -33,22 +34,51 @@ def build_warehouse(lake: Lake, pages: DataFrame, as_of: date) -> list[str]:
     return [DIM_OBJECT, FACT_APPROACH, *tables]
 
 
-def build_star(lake: Lake) -> None:
+def refresh_warehouse(lake: Lake, since: datetime) -> list[str]:
+    """Bring the star, the history and the daily facts up to date with newly staged rows; return their names."""
+    refresh_star(lake, since)
+    daily = lake.read(DAILY)
+    dimensions.refresh_history(lake.table(dimensions.DIM_HISTORY), daily, since)
+    facts.refresh_daily_facts(lake.table(facts.FACT_DAILY), daily, since)
+    return [DIM_OBJECT, FACT_APPROACH, dimensions.DIM_HISTORY, facts.FACT_DAILY]
+
+
+def build_star(lake: Lake, before: datetime | None = None) -> None:
     """Write ``dwh.fact_approach``, with one row per object and day, and ``dwh.dim_object``, which describes them.
 
-    An object is described by the catalogue if that has it, and else by its last approach. Both tables are made from
-    the same version of staging, and the dimension is published first, so new facts never show without their object.
+    Both are made from the same version of staging, or from its rows that were loaded ``before`` some time. The
+    dimension is published first, so new facts never show without their object. The facts are kept by month.
     """
-    daily = lake.read(DAILY)
+    known = ~loaded_since(before) if before else F.lit(True)
+    daily, catalog = lake.read(DAILY).where(known), lake.read(CATALOG).where(known)
+    lake.table(DIM_OBJECT).replace(_objects(daily, catalog))
+    lake.table(FACT_APPROACH).replace(_passes(daily), monthly_by="approach_day")
+
+
+def refresh_star(lake: Lake, since: datetime) -> None:
+    """Merge the rows staged from ``since`` on into the star, which then equals a rebuild.
+
+    Newer rows always win, so older staging is not needed, and only the months with new facts are rewritten. A time
+    that is too early does no harm. Rows that were deleted from staging leave the star only in a rebuild.
+    """
+    daily, catalog = lake.read(DAILY).where(loaded_since(since)), lake.read(CATALOG).where(loaded_since(since))
+    supersedes = F.expr("new.in_catalog OR NOT old.in_catalog AND new.described_on >= old.described_on")
+    lake.table(DIM_OBJECT).rewrite(lambda old: merge(old, _objects(daily, catalog), ["id"], update_if=supersedes))
+
+    days = Days.covering(sightings(daily).agg(F.collect_set("date")).first()[0])
+    lake.table(FACT_APPROACH).rewrite(lambda old: merge(old, _passes(daily), ["id", "approach_day"]), days=days)
+
+
+def _objects(daily: DataFrame, catalog: DataFrame) -> DataFrame:
+    """An object is described by the catalogue if that has it, and else by its last approach, ``described_on``."""
     shown = ["id", "name", "is_potentially_hazardous"]
-    from_feed = dimensions.latest_records(daily).selectExpr(
-        *shown, "double(NULL) AS absolute_magnitude_h", "false AS in_catalog"
-    )
-    from_catalog = catalogued(lake.read(CATALOG)).selectExpr(*shown, "absolute_magnitude_h", "true AS in_catalog")
-    lake.table(DIM_OBJECT).replace(merge(from_feed, from_catalog, ["id"]).select(*from_feed.columns))
+    listed = catalogued(catalog).selectExpr(*shown, "absolute_magnitude_h", "true AS in_catalog")
+    seen = dimensions.latest_records(daily).selectExpr(*shown, "false AS in_catalog", "date(date) AS described_on")
+    return listed.unionByName(seen.join(catalog.select("id").distinct(), "id", "left_anti"), allowMissingColumns=True)
+
 
-    passes = approaches(daily).select("id", "approach_day", "velocity_kph", "miss_distance_km", "orbiting_body")
-    lake.table(FACT_APPROACH).replace(passes)
+def _passes(daily: DataFrame) -> DataFrame:
+    return approaches(daily).select("id", "approach_day", "velocity_kph", "miss_distance_km", "orbiting_body")
 
 
 def build_load_facts(lake: Lake, run_id: str) -> DataFrame:

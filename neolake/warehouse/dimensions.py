@@ -1,13 +1,16 @@
 """The object dimension: as it is now, as it was, and as both sources see it."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from neolake.functions import finite_numbers, positive, valid_day
+from neolake.functions import finite_numbers, loaded_since, positive, valid_day
 from neolake.operators import as_of_join, first_per_key, merge, newest_per_key
 from neolake.schemas import DAILY_SOURCE
 from neolake.sources.documents import latest_entry_first
 from neolake.sources.feed import flatten_feed
+from neolake.storage.scratch import materialize
 from neolake.storage.table import Table
 from neolake.warehouse.cleaning import approaches, catalogued, sightings
 
@@ -65,6 +68,23 @@ def description_history(daily: DataFrame) -> DataFrame:
     )
 
 
+def refresh_history(history: Table, daily: DataFrame, since: datetime) -> DataFrame:
+    """Redo, in a stored table of :func:`description_history`, the objects that have got rows from ``since`` on.
+
+    A late row can split a version or join two, so such an object's versions are made anew from all its rows. Returns
+    the table's rows, those objects' flagged as ``refreshed``.
+    """
+    arrived = sightings(daily.where(loaded_since(since)))
+    # With their true size known, few objects are broadcast and the others' rows are never shuffled.
+    touched = materialize(arrived.select("id").distinct())
+    redone = description_history(daily.join(touched, "id", "left_semi")).withColumn("refreshed", F.lit(True))
+
+    def refresh(stored: DataFrame) -> DataFrame:
+        return stored.join(touched, "id", "left_anti").withColumn("refreshed", F.lit(False)).unionByName(redone)
+
+    return history.rewrite(refresh, remarks=["refreshed"])
+
+
 def object_profiles(daily: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row for each object in either table: where it occurs, what each says, and if their hazard flags clash."""
     seen = daily.where("id IS NOT NULL").groupBy("id")

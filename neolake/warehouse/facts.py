@@ -5,9 +5,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from neolake.functions import positive, timestamp
+from neolake.functions import loaded_since, positive
 from neolake.operators import merge
-from neolake.sources.catalog import current_entries
+from neolake.sources.catalog import flatten_catalog, latest_per_object
 from neolake.storage.table import Table
 from neolake.warehouse.cleaning import dated
 
@@ -16,22 +16,16 @@ FACT_LISTED = "dwh.fact_catalog_approach"
 
 
 def daily_facts(daily: DataFrame) -> DataFrame:
-    """For each day: its rows, distinct objects, distinct hazardous objects, closest miss and top speed."""
-    return sum_up_days(reduce_by_object_and_day(daily))
+    """For each day: its rows, distinct objects, distinct hazardous objects, closest miss and top speed.
 
-
-def reduce_by_object_and_day(daily: DataFrame) -> DataFrame:
-    """The first step to :func:`daily_facts`, which spreads a crowded day over all tasks; works on streams too."""
-    return daily.groupBy("date", "id").agg(
+    Grouping by object and day first spreads a crowded day over all tasks, and turns distinct counts into counts.
+    """
+    objects = daily.groupBy("date", "id").agg(
         F.count("*").alias("n_rows"),
         F.bool_or("is_potentially_hazardous").alias("hazardous"),
         F.min(positive("miss_distance_km")).alias("closest_miss_km"),
         F.max(positive("velocity_kph")).alias("max_velocity_kph"),
     )
-
-
-def sum_up_days(objects: DataFrame) -> DataFrame:
-    """The second step to :func:`daily_facts`."""
     days = objects.groupBy("date").agg(
         F.expr("sum(n_rows) AS n_rows"),
         F.expr("count(id) AS n_objects"),
@@ -42,13 +36,13 @@ def sum_up_days(objects: DataFrame) -> DataFrame:
     return dated(days).select("approach_day", *days.columns[1:])
 
 
-def refresh_daily_facts(facts: Table, daily: DataFrame, loaded_since: datetime) -> DataFrame:
-    """Recompute, in a stored table of :func:`daily_facts`, the days that have got rows since ``loaded_since``.
+def refresh_daily_facts(facts: Table, daily: DataFrame, since: datetime) -> DataFrame:
+    """Recompute, in a stored table of :func:`daily_facts`, the days that have got rows from ``since`` on.
 
     Distinct counts cannot be added up, so a touched day is computed from all its rows; the other days are taken over
     as they are. Returns the table's rows with their ``action``: inserted, updated or kept.
     """
-    arrived = daily.where(F.col("run_created_d") >= timestamp(loaded_since))
+    arrived = daily.where(loaded_since(since))
     touched = dated(arrived.select("date").distinct()).select("date")
     # The broadcast has one row per calendar day, and drops the other days' rows before they are shuffled.
     fresh = daily_facts(daily.join(F.broadcast(touched), "date", "left_semi"))
@@ -60,7 +54,8 @@ def listed_approaches(pages: DataFrame, as_of: date) -> DataFrame:
 
     All rows of an object stem from one entry, which bounds the window.
     """
-    listed = current_entries(pages).select("id", F.inline(F.array_distinct("approaches")))
+    entries = latest_per_object(flatten_catalog(pages, read_approaches=True))
+    listed = entries.select("id", F.inline(F.array_distinct("approaches")))
     days = dated(listed.withColumnRenamed("close_approach_date", "date"))
     previous = F.lag("approach_day").over(Window.partitionBy("id", "orbiting_body").orderBy("approach_day"))
     return days.select(

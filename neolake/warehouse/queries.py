@@ -3,17 +3,19 @@
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from neolake.conventions import FULL
-from neolake.functions import timestamp
+from neolake.functions import loaded_since
 from neolake.loads import Landed, run_loads
 from neolake.operators import lookup
 from neolake.schemas import CATALOG, DAILY
 from neolake.snapshot import AS_OF, Sandbox, Snapshot
 from neolake.storage.trials import trial_metastore
 from neolake.warehouse import dimensions, facts
-from neolake.warehouse.build import DIM_OBJECT, FACT_APPROACH, build_load_facts, build_star
+from neolake.warehouse.build import DIM_OBJECT, FACT_APPROACH, build_load_facts, build_star, refresh_star
+
+# The time from which the refreshes go on unless they are given another.
+LAST_BUILT = datetime(2024, 1, 1)
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,8 +23,15 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Snapshot(spark, data_dir).sandbox(DAILY, CATALOG)
     build_star(lake)
     with trial_metastore(spark) as metastore:
-        fact, dimension = (metastore.show(name, lake.table(name)) for name in (FACT_APPROACH, DIM_OBJECT))
-        return lookup(fact, dimension, ["id"], "inner")
+        return _described(*[metastore.show(name, lake.table(name)) for name in (FACT_APPROACH, DIM_OBJECT)])
+
+
+def warehouse_refresh(spark: SparkSession, data_dir: str, last_built: datetime = LAST_BUILT) -> DataFrame:
+    """Every approach fact with its object, after the rows staged since ``last_built`` are merged into the star."""
+    lake = Snapshot(spark, data_dir).sandbox(DAILY, CATALOG)
+    build_star(lake, before=last_built)
+    refresh_star(lake, since=last_built)
+    return _described(lake.table(FACT_APPROACH).read(), lake.table(DIM_OBJECT).read())
 
 
 def landing_to_warehouse(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -53,6 +62,14 @@ def dim_object_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return Sandbox(spark).table(dimensions.DIM_HISTORY).replace(rows)
 
 
+def dim_history_refresh(spark: SparkSession, data_dir: str, last_built: datetime = LAST_BUILT) -> DataFrame:
+    """The versions as of ``last_built``, made anew for the objects that rows loaded since then have touched."""
+    daily = Snapshot(spark, data_dir).daily
+    table = Sandbox(spark).table(dimensions.DIM_HISTORY)
+    table.replace(dimensions.description_history(daily.where(~loaded_since(last_built))))
+    return dimensions.refresh_history(table, daily, last_built)
+
+
 def object_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """One profile per object across both staging tables."""
     snapshot = Snapshot(spark, data_dir)
@@ -70,11 +87,11 @@ def fact_approach_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     return Sandbox(spark).table(facts.FACT_DAILY).replace(facts.daily_facts(Snapshot(spark, data_dir).daily))
 
 
-def fact_daily_refresh(spark: SparkSession, data_dir: str, last_built: datetime = datetime(2024, 1, 1)) -> DataFrame:
+def fact_daily_refresh(spark: SparkSession, data_dir: str, last_built: datetime = LAST_BUILT) -> DataFrame:
     """The daily facts as of ``last_built``, refreshed for the days that rows loaded since then have touched."""
     daily = Snapshot(spark, data_dir).daily
     table = Sandbox(spark).table(facts.FACT_DAILY)
-    table.replace(facts.daily_facts(daily.where(F.col("run_created_d") < timestamp(last_built))))
+    table.replace(facts.daily_facts(daily.where(~loaded_since(last_built))))
     return facts.refresh_daily_facts(table, daily, last_built)
 
 
@@ -82,3 +99,7 @@ def fact_catalog_approaches(spark: SparkSession, data_dir: str, as_of: date = AS
     """The past and predicted approaches that the catalogue lists and its load only counts."""
     rows = facts.listed_approaches(Snapshot(spark, data_dir).catalog_pages, as_of)
     return Sandbox(spark).table(facts.FACT_LISTED).replace(rows)
+
+
+def _described(passes: DataFrame, objects: DataFrame) -> DataFrame:
+    return lookup(passes, objects.drop("described_on"), ["id"], "inner")
