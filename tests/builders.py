@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from neolake.schemas import CATALOG, CATALOG_PAGE, DAILY, FEED_DOCUMENT, PARAMS, RUN_REPORT
+from neolake.schemas import CATALOG, CATALOG_PAGE, DAILY, FEED_DOCUMENT, PARAMS, RUN_REPORT, ddl
 
 SNAPSHOT_TABLES = {
     "feed_documents": FEED_DOCUMENT,
@@ -37,7 +37,7 @@ def to_arrow(columns, rows):
 
 def frame(spark, columns, rows):
     """A DataFrame of rows given as dicts; what a row lacks is null."""
-    return spark.createDataFrame(to_arrow(columns, rows))
+    return spark.createDataFrame(to_arrow(columns, rows), ddl(columns))
 
 
 def feed(spark, *documents):
@@ -110,3 +110,8 @@ def staged(object_id, day=DAY, **fields):
 def run(run_id, status="SUCCESS", start=NOON, end=NOON, name="DAILY_LOAD", **fields):
     times = {"run_start_ts": start, "run_end_ts": end}
     return {"run_id": run_id, "run_name": name, "run_status": status, "records_inserted": 0, **times, **fields}
+
+
+def stock(store, spark, spec, *rows):
+    """Add rows to one of a store's tables."""
+    store.extend(spec, lambda _: frame(spark, spec.columns, rows))

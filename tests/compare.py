@@ -1,6 +1,9 @@
 """Comparing results with DuckDB and with expected rows."""
 
+import io
 import math
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager, redirect_stdout
 
 import duckdb
 
@@ -37,6 +40,25 @@ def assert_same(found, expected):
     assert len(ours) == len(theirs)
 
 
+def plan_of(rows):
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+@contextmanager
+def side_by_side(request, work):
+    """Futures of ``work(name)`` for each ``name`` among the selected tests that use the requesting fixture.
+
+    Small Spark jobs mostly wait, so running several at a time makes the tests several times faster.
+    """
+    using = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(max_workers=8) as pool:
+        yield {name: pool.submit(work, name) for name in dict.fromkeys(test.callspec.params["name"] for test in using)}
+        pool.shutdown(cancel_futures=True)
+
+
 def _close(one, other):
     if isinstance(one, float) and isinstance(other, float):
         return math.isclose(one, other, rel_tol=1e-9) or math.isnan(one) and math.isnan(other)

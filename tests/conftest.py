@@ -7,14 +7,18 @@ import pytest
 from neolake.session import build_session
 from neolake.storage.lake import Lake
 from tests.awkward import write_awkward_snapshot
+from tests.builders import write_snapshot
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     session = build_session(
         {
-            "spark.master": "local[*]",
-            "spark.driver.memory": "4g",
+            # As on a cluster, a task that fails is run again.
+            "spark.master": "local[*,2]",
+            "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=1g -XX:+UseParallelGC",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
             "spark.ui.showConsoleProgress": "false",
@@ -43,6 +47,12 @@ def awkward_dir(tmp_path_factory):
     return write_awkward_snapshot(tmp_path_factory.mktemp("awkward"))
 
 
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    """A snapshot without a single row."""
+    return write_snapshot(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def lake(spark, tmp_path):
     """A new lake with empty tables and the mode FULL."""

@@ -4,23 +4,35 @@ import pytest
 
 from neolake.plain_sql import has_plain_sql, plain_sql
 from neolake.queries import all_queries
-from tests.compare import assert_same, duck
+from tests.compare import assert_same, duck, side_by_side
 
 QUERIES = {name: query for name, query in all_queries().items() if has_plain_sql(name)}
 
+# The awkward rows meet the plans that large tables get, in a zone far from UTC.
+SETTINGS = {
+    "sample_dir": {},
+    "empty_dir": {},
+    "awkward_dir": {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.session.timeZone": "Pacific/Auckland",
+    },
+}
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_on_the_sample(spark, sample_dir, name):
-    assert_same(QUERIES[name](spark, sample_dir), duck(sample_dir, plain_sql(name)))
+
+@pytest.fixture(scope="module", params=SETTINGS)
+def results(request, spark):
+    data_dir, session = request.getfixturevalue(request.param), spark.newSession()
+    for setting, value in SETTINGS[request.param].items():
+        session.conf.set(setting, value)
+
+    def both(name):
+        return QUERIES[name](session, data_dir).toArrow(), duck(data_dir, plain_sql(name))
+
+    with side_by_side(request, both) as futures:
+        yield futures
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_awkward_rows_with_the_plans_of_a_cluster(spark, awkward_dir, configure, name):
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.session.timeZone": "Pacific/Auckland",
-        }
-    )
-    assert_same(QUERIES[name](spark, awkward_dir), duck(awkward_dir, plain_sql(name)))
+def test_query_equals_its_plain_sql(results, name):
+    assert_same(*results[name].result())
