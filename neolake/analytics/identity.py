@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from neolake.functions import clean_text
 from neolake.operators import lookup
 from neolake.operators.components import connected_components
-from neolake.storage.scratch import materialize
+from neolake.scratch import materialize
 
 
 def identity_groups(daily: DataFrame, catalog: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from neolake.conventions import Days
 from neolake.functions import calendar, date_text_within, finite, positive
-from neolake.storage.scratch import materialize
+from neolake.scratch import materialize
 from neolake.warehouse.cleaning import dated
 
 DAYS_PER_YEAR = 365.25

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from neolake.functions import clean_text, is_positive
 from neolake.operators import lookup
-from neolake.storage.scratch import materialize, materialize_counting
+from neolake.scratch import materialize, materialize_counting
 
 
 def clip_speeds(daily: DataFrame, deviations: float = 3.0, max_rounds: int = 20) -> DataFrame:

@@ -19,9 +19,9 @@ from neolake.loads.ingest import CATALOG_ROUTE, FEED_ROUTE, Route, quarantine
 from neolake.loads.inputs import Landed
 from neolake.loads.jobs import append_daily, backfill_daily, load_catalog, load_daily, refresh_daily, run_loads
 from neolake.schemas import CATALOG, CATALOG_PAGE, DAILY, DAILY_SOURCE, LEDGER, PARAMS
+from neolake.scratch import materialize
 from neolake.snapshot import AS_OF, Sandbox, Snapshot
 from neolake.storage.lake import Lake
-from neolake.storage.scratch import materialize
 from neolake.storage.trials import trial_database, trial_metastore
 
 

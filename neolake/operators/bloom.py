@@ -36,7 +36,8 @@ def might_contain(rows: DataFrame, bloom: DataFrame, key: Sequence[str], name: s
 def _hashed(rows: DataFrame, key: Sequence[str], n_blocks: int) -> DataFrame:
     # Hashing skips nulls, so each column goes in with a flag that tells (null, x) from (x, null).
     parts = [part for name in key for part in (F.isnull(name), name)]
-    return rows.withColumns({"block": F.pmod(F.xxhash64(*parts), F.lit(n_blocks)), "_bits": F.xxhash64(F.lit(1), *parts)})
+    block = F.pmod(F.xxhash64(*parts), F.lit(n_blocks))
+    return rows.withColumns({"block": block, "_bits": F.xxhash64(F.lit(1), *parts)})
 
 
 def _bit(word: int) -> str:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from neolake.operators.joins import lookup
-from neolake.storage.scratch import materialize, materialize_counting
+from neolake.scratch import materialize, materialize_counting
 
 
 def connected_components(links: DataFrame) -> DataFrame:

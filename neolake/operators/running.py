@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from neolake.storage.scratch import materialize
+from neolake.scratch import materialize
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 

@@ -12,10 +12,10 @@ from neolake.functions import date_text_within, over_calendar, within
 from neolake.operators import leading_rows, mark_stored, with_preceding
 from neolake.plans.windows import request_windows, week_of
 from neolake.schemas import CATALOG, DAILY
+from neolake.scratch import materialize
 from neolake.sources.catalog import PAGE_ORDER, catalog_entries
 from neolake.sources.documents import FETCH_ORDER
 from neolake.sources.feed import feed_entries
-from neolake.storage.scratch import materialize
 
 _OUTCOMES = (
     "records_read",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from neolake.conventions import DELTA, FULL, Days
 from neolake.errors import NoHighWaterMark
 from neolake.plans.dry_run import outcomes_by_page, outcomes_by_window
+from neolake.plans.landing import quota_use_by_day, retention_by_document
 from neolake.plans.pages import pages_to_load, pages_to_repeat, resume_page
 from neolake.plans.windows import days_to_load, request_windows, requests_to_repeat
 from neolake.snapshot import AS_OF, Snapshot
@@ -52,3 +53,14 @@ def page_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a FULL catalogue load would read, reject, skip and insert on each page."""
     snapshot = Snapshot(spark, data_dir)
     return outcomes_by_page(snapshot.catalog_pages, snapshot.catalog)
+
+
+def request_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's busiest rolling hour of requests to the service, and how many requests were throttled."""
+    snapshot = Snapshot(spark, data_dir)
+    return quota_use_by_day(snapshot.feed_documents, snapshot.catalog_pages)
+
+
+def landing_retention_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which feed documents a reload or a correction would still use, and the bytes that the others take."""
+    return retention_by_document(Snapshot(spark, data_dir).feed_documents)

@@ -10,9 +10,9 @@ from neolake.errors import NoHighWaterMark
 from neolake.functions import calendar
 from neolake.ledger.runs import successes
 from neolake.operators import lookup
+from neolake.scratch import materialize
 from neolake.sources.documents import FETCH_ORDER
 from neolake.sources.feed import skim_feed
-from neolake.storage.scratch import materialize
 
 
 def high_water_mark(runs: DataFrame) -> date | None:

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from neolake.functions import is_positive, is_true, valid_day
 from neolake.operators import lookup
 from neolake.schemas import DAILY, LEDGER
+from neolake.scratch import materialize
 from neolake.storage.lake import Lake
-from neolake.storage.scratch import materialize
 
 RULE_FINDINGS = "tech.rule_findings"
 

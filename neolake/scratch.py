@@ -6,7 +6,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from neolake.storage.files import Files
+from neolake.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 

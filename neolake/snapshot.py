@@ -24,9 +24,9 @@ from neolake.schemas import (
     TableSpec,
     ddl,
 )
+from neolake.scratch import scratch_folder
 from neolake.sources.landing import LandingZone
 from neolake.storage.lake import Lake
-from neolake.storage.scratch import scratch_folder
 from neolake.storage.store import LedgerRow
 
 # The scheduled run, in UTC, as of which queries are answered unless they are given another day or time.

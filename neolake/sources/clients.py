@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from neolake.conventions import PAGE_SIZE
 from neolake.schemas import CATALOG_PAGE, FEED_DOCUMENT, ddl
+from neolake.scratch import materialize
 from neolake.sources.catalog import skim_catalog
-from neolake.sources.documents import FETCH_ORDER, OK, sound
+from neolake.sources.documents import FETCH_ORDER, NOT_FOUND, OK, sound
 from neolake.sources.http import Endpoint
-from neolake.storage.scratch import materialize
 
 URL_VARIABLE = "NEOLAKE_SERVICE_URL"
 KEY_VARIABLE = "NEOLAKE_SERVICE_KEY"
@@ -26,8 +26,6 @@ KEY_VARIABLE = "NEOLAKE_SERVICE_KEY"
 FEED_PATH = "feed"
 CATALOG_PATH = "neo/browse"
 
-NOT_FOUND = 404
-
 
 class Client(Protocol):
     """What the extract jobs need from the service."""

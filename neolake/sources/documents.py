@@ -3,7 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# HTTP statuses.
 OK = 200
+NOT_FOUND = 404
+THROTTLED = 429
 
 # The fields that an entry has in both kinds of document, and the columns that they are loaded into.
 ENTRY_FIELDS = """

@@ -6,10 +6,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from neolake.files import Files
 from neolake.frames import conform, no_rows, spread
 from neolake.schemas import CATALOG_PAGE, FEED_DOCUMENT, RUN_REPORT, RUN_START, Columns, ddl
 from neolake.sources.documents import OK
-from neolake.storage.files import Files
 
 # JSON keeps only milliseconds unless it is told otherwise.
 _OPTIONS = {"recursiveFileLookup": "true", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}

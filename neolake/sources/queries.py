@@ -7,13 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from neolake.conventions import FULL, Days
 from neolake.plans.windows import request_windows
 from neolake.schemas import CATALOG_SOURCE, DAILY_SOURCE
+from neolake.scratch import scratch_folder
 from neolake.snapshot import AS_OF, Snapshot
 from neolake.sources.catalog import flatten_catalog
 from neolake.sources.clients import RecordedClient
 from neolake.sources.extract import extract_catalog, extract_feed, landed_by_page, landed_by_window, pages_to_request
 from neolake.sources.feed import flatten_feed
 from neolake.sources.landing import LandingZone
-from neolake.storage.scratch import scratch_folder
 
 
 def feed_flatten(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,8 @@ from neolake.conventions import FAILED
 from neolake.functions import month_of
 from neolake.operators import WHOLE_KEY, lookup, mark_stored, newest_per_key, whole_key
 from neolake.schemas import CATALOG, DAILY, LEDGER, TableSpec
+from neolake.scratch import materialize, materialize_counting
 from neolake.storage.lake import Lake
-from neolake.storage.scratch import materialize, materialize_counting
 
 
 def deduplicate(lake: Lake, spec: TableSpec = DAILY) -> DataFrame:

@@ -10,11 +10,11 @@ from neolake.ledger.runs import logged_run
 from neolake.operators import WHOLE_KEY, first_per_key, key_bytes, lookup, merge, narrow_to, newest_per_key, whole_key
 from neolake.operators.merging import INSERTED, KEPT, UPDATED
 from neolake.schemas import CATALOG, CATALOG_SOURCE, DAILY, DAILY_SOURCE
+from neolake.scratch import materialize
 from neolake.sources.catalog import flatten_catalog, latest_per_object
 from neolake.sources.documents import latest_entry_first
 from neolake.sources.feed import flatten_feed
 from neolake.storage.lake import Lake
-from neolake.storage.scratch import materialize
 
 DAILY_CORRECTION = "DAILY_CORRECTION"
 CATALOG_SYNC = "CATALOG_SYNC"

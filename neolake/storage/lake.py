@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from neolake.conventions import FULL, MODE_PARAM, Days
+from neolake.files import Files
 from neolake.frames import no_rows
 from neolake.operators import new_rows
 from neolake.schemas import LEDGER, LOAD_TABLES, PARAMS, TableSpec
-from neolake.storage.files import Files
 from neolake.storage.store import Change, FileStore, current_runs, on_days, with_param
 from neolake.storage.table import Table
 from neolake.storage.writing import ROWS_PER_FILE

@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from neolake.conventions import FULL, MODE_PARAM, Days
+from neolake.files import Files
 from neolake.frames import conform, no_rows, select_nothing
 from neolake.schemas import LOAD_TABLES, PARAMS, Columns, TableSpec, ddl, renamed
-from neolake.storage.files import Files
 from neolake.storage.store import Change, FileStore, on_days, with_param
 from neolake.storage.table import Table
 from neolake.storage.writing import counting_writer

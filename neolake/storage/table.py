@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from neolake.conventions import Days
 from neolake.errors import ConcurrentWriteError, RowCountMismatch
+from neolake.files import Files
 from neolake.frames import conform, no_rows
 from neolake.schemas import Columns, ddl
-from neolake.storage.files import Files
 from neolake.storage.store import Change
 from neolake.storage.writing import ROWS_PER_FILE, counting_writer
 

@@ -12,7 +12,7 @@ from neolake.functions import is_earth, is_true, positive
 from neolake.operators import key_bytes, lookup, narrow_to, unseen_first_copies
 from neolake.schemas import CATALOG, DAILY
 from neolake.sources.catalog import skim_catalog
-from neolake.sources.documents import FETCH_ORDER, OK
+from neolake.sources.documents import FETCH_ORDER, OK, THROTTLED
 from neolake.sources.feed import flatten_feed, skim_feed
 from neolake.storage.lake import Lake
 from neolake.streaming.sinks import AggregateTable, checkpointed, for_each_batch
@@ -32,8 +32,6 @@ ALERT_COLUMNS = {
 }
 ALERT_DISTANCE_KM = 7_500_000
 
-THROTTLED = 429
-
 
 def follow_daily_facts(documents: DataFrame, lake: Lake) -> DataStreamWriter:
     """Keep :func:`live_daily_facts` up to date: each day's entries, exact distinct objects, closest miss and top speed.

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from neolake.files import Files
+from neolake.scratch import scratch_folder
 from neolake.sources.landing import Landing
-from neolake.storage.files import Files
-from neolake.storage.scratch import scratch_folder
 from neolake.streaming.sinks import catch_up
 
 _HALVES = ("newer=false", "newer=true")

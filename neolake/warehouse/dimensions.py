@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from neolake.functions import finite_numbers, loaded_since, positive, valid_day
 from neolake.operators import as_of_join, first_per_key, merge, newest_per_key
 from neolake.schemas import DAILY_SOURCE
+from neolake.scratch import materialize
 from neolake.sources.documents import latest_entry_first
 from neolake.sources.feed import flatten_feed
-from neolake.storage.scratch import materialize
 from neolake.storage.table import Table
 from neolake.warehouse.cleaning import approaches, catalogued, sightings
 

@@ -1,6 +1,7 @@
 WITH days AS (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY day) - row_number() OVER (
-               PARTITION BY id, name, est_diameter_min, est_diameter_max, is_potentially_hazardous ORDER BY day) AS island
+               PARTITION BY id, name, est_diameter_min, est_diameter_max, is_potentially_hazardous ORDER BY day
+           ) AS island
     FROM {{newest_approaches}}
 )
 SELECT id, CAST(row_number() OVER versions AS INTEGER) AS version_no,

@@ -29,7 +29,8 @@ TIMES = [
     datetime(2025, 3, 30, 2, 30),
 ]
 DURATIONS = [timedelta(hours=hours) for hours in (-1, 0, 0.5, 3, 6, 6.001, 50)]
-MESSAGES = [None, "", "Timeout  after 30 s ", "timeout after 5 s\nTraceback", "\U0001f6f0" * 250, "Échec 12" + "." * 300]
+MESSAGES = [None, "", "Timeout  after 30 s ", "timeout after 5 s\nTraceback"]
+MESSAGES += ["\U0001f6f0" * 250, "Échec 12" + "." * 300]
 
 
 def write_awkward_snapshot(folder, seed=1, mode="Delta"):

@@ -5,11 +5,17 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from neolake.conventions import CATALOG_LOAD, DELTA, FULL, STREAM, Days
+from neolake.operators import leading_rows
+from neolake.plans.landing import retention_by_document
 from neolake.plans.pages import resume_page
 from neolake.plans.windows import high_water_mark, request_windows
-from neolake.schemas import LEDGER
+from neolake.schemas import DAILY, LEDGER
+from neolake.snapshot import Snapshot
+from neolake.sources.documents import FETCH_ORDER
+from neolake.sources.feed import flatten_feed
+from neolake.staging.corrections import latest_entries
 from tests.builders import frame, run
-from tests.compare import values
+from tests.compare import assert_same, values
 
 START = date(2024, 2, 25)
 
@@ -49,3 +55,11 @@ def test_a_run_that_crosses_midnight_skips_no_day(spark):
 def test_the_catalogue_resumes_where_its_rows_end(spark, status, n_rows, page):
     runs = frame(spark, LEDGER.columns, [run("a", status, name=CATALOG_LOAD), run("daily")])
     assert resume_page(runs, spark.range(n_rows)) == page
+
+
+def test_loads_and_corrections_need_only_the_documents_to_keep(spark, awkward_dir):
+    documents = Snapshot(spark, awkward_dir).feed_documents
+    kept = documents.join(retention_by_document(documents).where("keep"), "fetch_id", "left_semi")
+    assert kept.count() < documents.count()
+    assert_same(*[leading_rows(flatten_feed(some), DAILY.key, FETCH_ORDER) for some in (kept, documents)])
+    assert_same(latest_entries(kept), latest_entries(documents))

@@ -1,6 +1,7 @@
 """Writes are all or nothing, also when tasks fail and jobs overlap. The credentials are made up for the tests."""
 
 import math
+import traceback
 from datetime import datetime
 from types import SimpleNamespace
 
@@ -14,12 +15,12 @@ from neolake.functions import finite_numbers
 from neolake.ledger.runs import logged_run
 from neolake.operators import new_rows
 from neolake.schemas import DAILY, LEDGER
+from neolake.scratch import materialize, shared_folder
 from neolake.snapshot import Snapshot
 from neolake.storage import table as tables
 from neolake.storage.database import Database
 from neolake.storage.jdbc import Credentials, Jdbc
 from neolake.storage.metastore import Metastore
-from neolake.storage.scratch import materialize, shared_folder
 from neolake.storage.trials import in_memory_derby, trial_database, trial_metastore
 from tests.builders import frame, staged, stock
 from tests.compare import assert_same, column, values
@@ -166,12 +167,14 @@ def test_an_older_ledger_under_another_name_is_taken_over(spark):
         assert values(database.runs(), "run_status", "run_mode") == [(None, None), ("SUCCESS", "FULL")]
 
 
-def test_credentials_come_from_the_environment_and_never_show(monkeypatch):
-    monkeypatch.setenv("NEOLAKE_DB_URL", "jdbc:postgresql://db.invalid/neo?password=made-up")
+def test_credentials_come_from_the_environment_and_never_show(spark, monkeypatch):
+    monkeypatch.setenv("NEOLAKE_DB_URL", "jdbc:unknown://db.invalid/neo?password=made-up")
     monkeypatch.setenv("NEOLAKE_DB_PASSWORD", "made-up")
     credentials = Credentials.from_environment()
     assert credentials.options()["password"] == "made-up"
-    assert "made-up" not in repr(credentials)
+    with pytest.raises(ConnectionError) as refusal:
+        Database(Jdbc(spark, credentials)).set_up()
+    assert "made-up" not in repr(credentials) + "".join(traceback.format_exception(refusal.value))
 
 
 def test_a_catalog_view_follows_a_lake_table_when_shown_again(spark, table):
