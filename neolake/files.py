@@ -45,6 +45,12 @@ class Files:
         with closing(self._system.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
+    def put(self, path: str, content: bytes) -> None:
+        """Create a small file in a folder that may be being read; it shows only once it is complete."""
+        folder, name = posixpath.split(path)
+        self._write(f"{folder}/.{name}", content)
+        self.rename(f"{folder}/.{name}", path)
+
     def claim(self, path: str, text: str) -> bool:
         """Create a small file, and its folder, in one step; false if someone else has put other text there first.
 
@@ -53,8 +59,7 @@ class Files:
         """
         folder, name = posixpath.split(path)
         draft = f"{posixpath.dirname(folder)}/.draft-{uuid4().hex}"
-        with closing(self._system.create(self._path(f"{draft}/{name}"))) as stream:
-            stream.write(text.encode())
+        self._write(f"{draft}/{name}", text.encode())
         self._system.rename(self._path(draft), self._path(folder))
         return self.read_text(path) == text
 
@@ -64,3 +69,7 @@ class Files:
         self._system.mkdirs(folder)
         self._system.deleteOnExit(folder)
         return folder.toString()
+
+    def _write(self, path: str, content: bytes) -> None:
+        with closing(self._system.create(self._path(path))) as stream:
+            stream.write(content)

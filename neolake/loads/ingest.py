@@ -13,6 +13,7 @@ from neolake.functions import date_text_within
 from neolake.ledger.runs import Run
 from neolake.operators import key_bytes, narrow_to, new_rows, unseen_first_copies
 from neolake.schemas import CATALOG, CATALOG_QUARANTINE, DAILY, FEED_QUARANTINE, TableSpec
+from neolake.session import together
 from neolake.sources.catalog import PAGE_ORDER, catalog_entries
 from neolake.sources.documents import FETCH_ORDER, rejected
 from neolake.sources.feed import feed_entries
@@ -43,6 +44,11 @@ class Tally:
     key_bytes: int
     dates: Sequence[str] = ()
 
+    @property
+    def has_faults(self) -> bool:
+        """Whether any document or entry cannot be loaded."""
+        return self.first_bad_fetch_id is not None
+
     @property
     def days(self) -> Days | None:
         """The days that the keys span, if they have days."""
@@ -66,21 +72,25 @@ def ingest(
     is_wanted = F.isnull("reason") & date_text_within("date", days) if days else F.isnull("reason")
     entries = parsed.select(*[name for name in parsed.columns if name in needed], is_wanted.alias("wanted"))
 
-    with cached(entries):
-        tally = _tally(entries, route.staging)
-        if tally.first_bad_fetch_id is not None:
-            if strict:
-                raise MalformedInput(tally.bad_documents, tally.bad_entries, tally.first_bad_fetch_id)
+    def set_aside() -> None:
+        if tally.has_faults:
             quarantine(store, route.quarantine, entries)
 
-        def new_entries(staged: DataFrame) -> DataFrame:
-            wanted = entries.where("wanted")
-            rivals = narrow_to(staged, wanted, key, tally.key_bytes)
-            return run.stamp(unseen_first_copies(wanted, rivals, key, route.precedence))
-
+    def append() -> None:
         if tally.key_bytes:
             run.records_inserted += store.extend(route.staging, new_entries, tally.days)
 
+    def new_entries(staged: DataFrame) -> DataFrame:
+        wanted = entries.where("wanted")
+        rivals = narrow_to(staged, wanted, key, tally.key_bytes)
+        return run.stamp(unseen_first_copies(wanted, rivals, key, route.precedence))
+
+    with cached(entries):
+        tally = _tally(entries, route.staging)
+        if strict and tally.has_faults:
+            raise MalformedInput(tally.bad_documents, tally.bad_entries, tally.first_bad_fetch_id)
+        together(store.spark, set_aside, append)
+
 
 def quarantine(store: Store, spec: TableSpec, entries: DataFrame) -> None:
     """Record each rejected document and entry once. ``fetch_id`` and the place lead back to the raw answer."""

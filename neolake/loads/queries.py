@@ -1,11 +1,9 @@
 """The loads, run on a snapshot. Every result is read back from the tables that the load has written."""
 
 from collections.abc import Sequence
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import suppress
 from datetime import date
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,8 +18,8 @@ from neolake.loads.inputs import Landed
 from neolake.loads.jobs import append_daily, backfill_daily, load_catalog, load_daily, refresh_daily, run_loads
 from neolake.schemas import CATALOG, CATALOG_PAGE, DAILY, DAILY_SOURCE, LEDGER, PARAMS
 from neolake.scratch import materialize
+from neolake.session import together
 from neolake.snapshot import AS_OF, Sandbox, Snapshot
-from neolake.storage.lake import Lake
 from neolake.storage.trials import trial_database, trial_metastore
 
 
@@ -155,7 +153,7 @@ def daily_load_restart(
     lake, source = snapshot.sandbox(DAILY), Landed(snapshot.feed_documents)
     stopped = open_run(lake, DAILY_LOAD, FULL)
     append_daily(lake, stopped, source, Days.through(stop_after))
-    restarted = load_daily(Lake(spark, lake.root), source, as_of, FULL)
+    restarted = load_daily(Sandbox(spark, lake.root), source, as_of, FULL)
 
     # The ledger started empty, so the broadcast has the two attempts.
     statuses = F.broadcast(lake.runs().select("run_id", "run_status"))
@@ -173,12 +171,9 @@ def concurrent_run_guard(spark: SparkSession, data_dir: str, as_of: date = AS_OF
     lake, source = snapshot.sandbox(DAILY, LEDGER), Landed(snapshot.feed_documents)
 
     def load() -> Run:
-        return load_daily(Lake(spark, lake.root), source, as_of, FULL)
-
-    with ThreadPoolExecutor(max_workers=2) as pool:
-        started = [pool.submit(inheritable_thread_target(spark)(load)) for _ in range(2)]
-    runs = sorted((future.result() for future in started), key=lambda run: -run.records_inserted)
+        return load_daily(Sandbox(spark, lake.root), source, as_of, FULL)
 
+    runs = sorted(together(spark, load, load), key=lambda run: -run.records_inserted)
     run_no = _place_among(runs)
     rows_by_run = F.array(*[F.count_if(run_no == number) for number in range(len(runs) + 1)])
     stored = (
@@ -219,7 +214,6 @@ def database_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _quarantined(route: Route, documents: DataFrame) -> DataFrame:
     lake = Sandbox(documents.sparkSession)
-    lake.table(route.quarantine.name).create(route.quarantine.columns)
     quarantine(lake, route.quarantine, route.entries(documents))
     return lake.read(route.quarantine)
 

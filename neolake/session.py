@@ -1,10 +1,14 @@
-"""The Spark session."""
+"""The Spark session, and running several actions in it at once."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark import SparkConf
+from pyspark import SparkConf, inheritable_thread_target
 from pyspark.sql import SparkSession
 
+Result = TypeVar("Result")
+
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 SESSION_DEFAULTS = {
@@ -32,3 +36,13 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """
     conf = SparkConf().setAll(list({**SESSION_DEFAULTS, **(settings or {})}.items()))
     return SparkSession.builder.config(conf=conf).getOrCreate()
+
+
+def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Run independent actions at the same time, so that one uses the cores that another leaves idle.
+
+    All of them have ended by the time the results are returned or the first error is raised.
+    """
+    with ThreadPoolExecutor(max_workers=len(actions)) as pool:
+        started = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [future.result() for future in started]

@@ -28,6 +28,7 @@ from neolake.scratch import scratch_folder
 from neolake.sources.landing import LandingZone
 from neolake.storage.lake import Lake
 from neolake.storage.store import LedgerRow
+from neolake.storage.table import Table
 
 # The scheduled run, in UTC, as of which queries are answered unless they are given another day or time.
 AS_OF = date(2025, 6, 24)
@@ -35,12 +36,20 @@ AS_OF_TIME = datetime(2025, 6, 24, 19)
 
 
 class Sandbox(Lake):
-    """A new lake under the cluster's shared folder. It remembers the runs that are started in it."""
+    """A lake under the cluster's shared folder, new unless a ``root`` is given. It remembers the runs it starts."""
 
-    def __init__(self, spark: SparkSession):
-        super().__init__(spark, scratch_folder(spark))
+    def __init__(self, spark: SparkSession, root: str | None = None):
+        super().__init__(spark, root or scratch_folder(spark))
         self.run_ids: list[str] = []
 
+    def table(self, name: str) -> Table:
+        """As in any lake, except that the loads' tables need no setting up."""
+        table = super().table(name)
+        for spec in LOAD_TABLES:
+            if spec.name == name:
+                table.create(spec.columns, spec.monthly_by)
+        return table
+
     def open_run(self, row: LedgerRow) -> None:
         super().open_run(row)
         self.run_ids.append(row["run_id"])
@@ -100,18 +109,16 @@ class Snapshot:
 
     def sandbox(self, *filled: TableSpec) -> Sandbox:
         """A sandbox in which the ``filled`` tables start as the snapshot's, and the loads' other tables empty."""
-        sandbox = Sandbox(self.spark)
-        for spec in LOAD_TABLES:
-            table = sandbox.table(spec.name)
-            if spec not in filled:
-                table.create(spec.columns, spec.monthly_by)
-            elif self.is_lake:
+        copy = Lake(self.spark, scratch_folder(self.spark))
+        for spec in filled:
+            table = copy.table(spec.name)
+            if self.is_lake:
                 original = self.lake.table(spec.name)
                 version = original.version()
                 table.create(version.columns, version.monthly_by, [original.locate(name) for name in version.folders])
             else:
                 table.create(spec.columns, parquet=[self._export_path(spec.short_name)])
-        return sandbox
+        return Sandbox(self.spark, copy.root)
 
     def _stored(self, spec: TableSpec) -> DataFrame:
         return self.lake.read(spec) if self.is_lake else self._exported(spec.short_name, spec.columns)

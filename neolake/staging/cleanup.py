@@ -1,5 +1,7 @@
 """Jobs that remove rows from staging or lay it out anew."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,7 @@ from neolake.functions import month_of
 from neolake.operators import WHOLE_KEY, lookup, mark_stored, newest_per_key, whole_key
 from neolake.schemas import CATALOG, DAILY, LEDGER, TableSpec
 from neolake.scratch import materialize, materialize_counting
+from neolake.session import together
 from neolake.storage.lake import Lake
 
 
@@ -30,7 +33,8 @@ def roll_back_failed_runs(lake: Lake) -> DataFrame:
     """
     # With their true size known, few failed runs are broadcast and the staged rows need no shuffle.
     failed = materialize(lake.runs().where(F.col("run_status") == FAILED).select(*LEDGER.key))
-    return _roll_back(lake, DAILY, failed).unionByName(_roll_back(lake, CATALOG, failed))
+    daily, catalog = together(lake.spark, *[partial(_roll_back, lake, spec, failed) for spec in (DAILY, CATALOG)])
+    return daily.unionByName(catalog)
 
 
 def _roll_back(lake: Lake, spec: TableSpec, failed: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from neolake.files import Files
 from neolake.frames import no_rows
 from neolake.operators import new_rows
 from neolake.schemas import LEDGER, LOAD_TABLES, PARAMS, TableSpec
-from neolake.storage.store import Change, FileStore, current_runs, on_days, with_param
+from neolake.storage.store import Change, FileStore, LedgerRow, current_runs, on_days, with_param
 from neolake.storage.table import Table
 from neolake.storage.writing import ROWS_PER_FILE
 
@@ -58,8 +58,9 @@ class Lake(FileStore):
     def extend(self, spec: TableSpec, choose: Change, days: Days | None = None) -> int:
         return self.table(spec.name).extend(lambda stored: choose(on_days(stored, days)), days)
 
-    def log(self, records: DataFrame) -> None:
-        self.table(LEDGER.name).append(records, fold=current_runs)
-
     def set_param(self, name: str, value: str) -> None:
         self.table(PARAMS.name).rewrite(lambda params: with_param(params, name, value))
+
+    def _log(self, row: LedgerRow) -> None:
+        # Folding is a Spark job, so it is left to runs that start.
+        self.table(LEDGER.name).append_row(row, fold=None if row["run_end_ts"] else current_runs)

@@ -1,5 +1,6 @@
 """Tables that Spark's catalog knows by name, for teams whose SQL users and tools go through a metastore."""
 
+from collections import defaultdict
 from collections.abc import Mapping
 from uuid import uuid4
 
@@ -8,9 +9,9 @@ from pyspark.sql import functions as F
 
 from neolake.conventions import FULL, MODE_PARAM, Days
 from neolake.files import Files
-from neolake.frames import conform, no_rows, select_nothing
-from neolake.schemas import LOAD_TABLES, PARAMS, Columns, TableSpec, ddl, renamed
-from neolake.storage.store import Change, FileStore, on_days, with_param
+from neolake.frames import conform, no_rows, one_row, select_nothing
+from neolake.schemas import LEDGER, LOAD_TABLES, PARAMS, Columns, TableSpec, ddl, renamed
+from neolake.storage.store import Change, FileStore, LedgerRow, on_days, with_param
 from neolake.storage.table import Table
 from neolake.storage.writing import counting_writer
 
@@ -56,17 +57,16 @@ class Metastore(FileStore):
     def show(self, name: str, table: Table) -> DataFrame:
         """Let the catalog's view ``name`` show the current version of a lake table, and read it from there.
 
-        The schema is created if it is missing. Readers see the old rows or the new ones, never a mix.
+        The schema is created if it is missing. Readers see the old rows or the new ones, never a mix. A table that is
+        kept by month also shows its ``month``, and a filter on that skips the other months' files.
         """
-        version = table.version()
-        columns, folders = ", ".join(f"`{column}`" for column in version.columns), ",".join(version.folders)
-        rows = f"SELECT {columns} FROM parquet.`{table.path}/{{{folders}}}`"
         self._create_schema_of(name)
-        self.spark.sql(
-            f"CREATE OR REPLACE VIEW {self._name(name)} AS {rows if folders else select_nothing(version.columns)}"
-        )
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._name(name)} AS {_select_current(table)}")
         return self.spark.table(self._name(name))
 
+    def _log(self, row: LedgerRow) -> None:
+        self.extend(LEDGER, lambda _: one_row(self.spark, LEDGER.columns, row))
+
     def _create(self, name: str, columns: Columns, folder: str, monthly_by: str | None = None) -> None:
         files, table = Files(self.spark, folder), self._name(name)
         layout = "PARTITIONED BY (month string)" if monthly_by else ""
@@ -96,5 +96,22 @@ class Metastore(FileStore):
         return renamed(name, self._names)
 
 
+def _select_current(table: Table) -> str:
+    """A statement for the current rows of a lake table: of each write, the months that no later one has replaced."""
+    version, months_of_write = table.version(), defaultdict(list)
+    for folder in version.folders:
+        write, _, month = folder.partition("/month=")
+        months_of_write[table.locate(write)].append(_quoted(month))
+    columns = ", ".join(f"`{name}`" for name in version.columns)
+    scans = [
+        f"SELECT {columns}, month FROM parquet.`{write}` WHERE month IN ({', '.join(months)})"
+        if version.monthly_by
+        else f"SELECT {columns} FROM parquet.`{write}`"
+        for write, months in months_of_write.items()
+    ]
+    month = {"month": "string"} if version.monthly_by else {}
+    return " UNION ALL ".join(scans) or select_nothing({**version.columns, **month})
+
+
 def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

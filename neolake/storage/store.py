@@ -1,5 +1,6 @@
 """What the loads need from the place that holds their tables."""
 
+from abc import abstractmethod
 from collections.abc import Callable, Mapping
 from typing import Protocol
 
@@ -19,6 +20,8 @@ LedgerRow = Mapping[str, object]
 class Store(Protocol):
     """Staging, quarantine, ledger and parameter tables: in a lake, in a metastore or in a relational database."""
 
+    spark: SparkSession
+
     def set_up(self) -> None:
         """Create whatever is missing, with the mode FULL, and leave the rest as it is."""
 
@@ -48,23 +51,21 @@ class FileStore(Store):
     cannot undo each other's updates.
     """
 
-    spark: SparkSession
-
     def runs(self) -> DataFrame:
         return current_runs(self.read(LEDGER))
 
     def open_run(self, row: LedgerRow) -> None:
-        self.log(one_row(self.spark, LEDGER.columns, row))
+        self._log(row)
 
     def close_run(self, row: LedgerRow, params: Mapping[str, str]) -> None:
         # The ledger comes first: a stop in between leaves the mode FULL, and repeating a FULL run is harmless.
-        self.log(one_row(self.spark, LEDGER.columns, row))
+        self._log(row)
         for name, value in params.items():
             self.set_param(name, value)
 
-    def log(self, records: DataFrame) -> None:
-        """Append state records to the ledger."""
-        self.extend(LEDGER, lambda _: records)
+    @abstractmethod
+    def _log(self, row: LedgerRow) -> None:
+        """Append a state record to the ledger."""
 
 
 def on_days(rows: DataFrame, days: Days | None) -> DataFrame:

@@ -7,7 +7,7 @@ Nothing is deleted, so a DataFrame keeps showing the version that it was read fr
 """
 
 import json
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from uuid import uuid4
 
@@ -19,7 +19,7 @@ from neolake.files import Files
 from neolake.frames import conform, no_rows
 from neolake.schemas import Columns, ddl
 from neolake.storage.store import Change
-from neolake.storage.writing import ROWS_PER_FILE, counting_writer
+from neolake.storage.writing import ROWS_PER_FILE, counting_writer, write_row
 
 FOLDERS_PER_FOLD = 32
 _ATTEMPTS = 20
@@ -59,7 +59,7 @@ class Table:
     def create(self, columns: Columns, monthly_by: str | None = None, parquet: Sequence[str] = ()) -> None:
         """Create the table unless it exists, empty or on existing ``parquet`` data, which is not copied or changed."""
         if not self.exists():
-            self._publish(Version(0, columns, [], monthly_by), list(parquet))
+            self._claim(Version(0, columns, [], monthly_by), list(parquet))
 
     def version(self) -> Version:
         """The current version."""
@@ -83,30 +83,43 @@ class Table:
         upsert then costs what it brings, not what the table holds; now and then superseded rows are folded away.
         """
         self.create(dict(rows.dtypes))
-        for base in self._attempts():
-            folders, _ = self._write(rows, base.columns, base.monthly_by)
-            if not folders or self._publish(base, base.folders + folders):
-                if fold and len(base.folders) >= FOLDERS_PER_FOLD:
-                    self.rewrite(fold)
-                return self._scan(folders, base.columns)
+        layout = self.version()
+        folders, _ = self._write(rows, layout.columns, layout.monthly_by)
+        self._add(folders, fold)
+        return self._scan(folders, layout.columns)
+
+    def append_row(self, row: Mapping[str, object], fold: Change | None = None) -> None:
+        """Add a single row, without a Spark job, to a table that is not kept by month."""
+        folder = _OWN_FOLDER + uuid4().hex
+        write_row(self._files, self.locate(folder), self.version().columns, row)
+        self._add([folder], fold)
 
     def extend(self, choose: Change, days: Days | None = None) -> int:
         """Add the rows that ``choose`` picks in view of the stored rows (of ``days``), and count them."""
         for base in self._attempts():
             folders, count = self._write(choose(self._rows_of(base, days)), base.columns, base.monthly_by)
-            if not folders or self._publish(base, base.folders + folders):
+            if not folders or self._claim(base, base.folders + folders):
                 return count
 
     def replace(self, rows: DataFrame, expected_rows: int | None = None, monthly_by: str | None = None) -> DataFrame:
         """Make these rows, with their columns, the table's content, and read them back. A missing table is created."""
+        draft = self.prepare(rows, monthly_by)
+        written = self._checked(self._rows_of(draft), expected_rows)
+        self.publish(draft)
+        return written
+
+    def prepare(self, rows: DataFrame, monthly_by: str | None = None) -> Version:
+        """The slow half of :meth:`replace`: write the rows where no reader sees them yet."""
         columns = dict(rows.dtypes)
-        folders, _ = self._write(rows, columns, monthly_by)
-        written = self._checked(self._scan(folders, columns), expected_rows)
-        if not self.exists() and self._publish(Version(0, columns, [], monthly_by), folders):
-            return written
+        return Version(0, columns, self._write(rows, columns, monthly_by)[0], monthly_by)
+
+    def publish(self, draft: Version) -> None:
+        """The quick half of :meth:`replace`: make prepared rows the table's content."""
+        if not self.exists() and self._claim(draft, draft.folders):
+            return
         for base in self._attempts():
-            if self._publish(replace(base, columns=columns, monthly_by=monthly_by), folders):
-                return written
+            if self._claim(replace(draft, number=base.number), draft.folders):
+                return
 
     def rewrite(
         self,
@@ -134,7 +147,7 @@ class Table:
             layout = replace(base, monthly_by=base.monthly_by or monthly_by)
             folders, _ = self._write(rows, columns, layout.monthly_by)
             after = self._checked(self._scan(folders, columns), expected_rows(before) if expected_rows else None)
-            if self._publish(layout, sorted(set(base.folders) - set(old)) + folders):
+            if self._claim(layout, sorted(set(base.folders) - set(old)) + folders):
                 return after
 
     def unused_folders(self) -> list[str]:
@@ -142,12 +155,19 @@ class Table:
         used = {folder.partition("/")[0] for folder in self.version().folders}
         return [self.locate(name) for name in self._files.names(f"{self.path}/{_OWN_FOLDER}*") if name not in used]
 
+    def _add(self, folders: list[str], fold: Change | None) -> None:
+        for base in self._attempts():
+            if not folders or self._claim(base, base.folders + folders):
+                break
+        if fold and len(base.folders) >= FOLDERS_PER_FOLD:
+            self.rewrite(fold)
+
     def _attempts(self) -> Iterator[Version]:
         for _ in range(_ATTEMPTS):
             yield self.version()
         raise ConcurrentWriteError(f"Other jobs keep changing {self.path}; this one has published nothing")
 
-    def _rows_of(self, version: Version, days: Days | None) -> DataFrame:
+    def _rows_of(self, version: Version, days: Days | None = None) -> DataFrame:
         return self._scan(version.folders_of(days), version.columns)
 
     def _scan(self, folders: Sequence[str], columns: Columns) -> DataFrame:
@@ -169,7 +189,8 @@ class Table:
             raise RowCountMismatch(f"{self.path} should get {expected} rows, but {found} were written")
         return written
 
-    def _publish(self, base: Version, folders: list[str]) -> bool:
+    def _claim(self, base: Version, folders: list[str]) -> bool:
+        """Publish the version after ``base``; false if another job has done so first."""
         following = replace(base, number=base.number + 1, folders=folders)
         path = f"{self.path}/_versions/{following.number:012d}/version.json"
         return self._files.claim(path, json.dumps(asdict(following)))

@@ -31,7 +31,7 @@ def apply_reports(reports: DataFrame, lake: Lake) -> DataStreamWriter:
     def apply(batch: DataFrame) -> None:
         with cached(first_per_key(batch, LEDGER.key, [F.desc("run_end_ts"), *table_order(CLOSING_COLUMNS)])) as latest:
             known = current_runs(narrow_to(lake.read(LEDGER), latest, LEDGER.key))
-            lake.log(known.drop(*CLOSING_COLUMNS).join(latest, "run_id"))
+            lake.table(LEDGER.name).append(known.drop(*CLOSING_COLUMNS).join(latest, "run_id"), fold=current_runs)
 
     return for_each_batch(closings, lake, LEDGER.name, apply)
 

@@ -1,6 +1,7 @@
 """Build the warehouse from the stored staging tables. A rebuild replaces what was there."""
 
 from datetime import date, datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from neolake.conventions import Days
 from neolake.functions import loaded_since, positive
 from neolake.operators import mark_stored, merge
 from neolake.schemas import CATALOG, DAILY
+from neolake.session import together
 from neolake.storage.lake import Lake
 from neolake.warehouse import dimensions, facts
 from neolake.warehouse.cleaning import approaches, catalogued, dated, sightings
@@ -29,8 +31,7 @@ def build_warehouse(lake: Lake, pages: DataFrame, as_of: date) -> list[str]:
         facts.FACT_DAILY: facts.daily_facts(daily),
         facts.FACT_LISTED: facts.listed_approaches(pages, as_of),
     }
-    for name, rows in tables.items():
-        lake.table(name).replace(rows)
+    together(lake.spark, *[partial(lake.table(name).replace, rows) for name, rows in tables.items()])
     return [DIM_OBJECT, FACT_APPROACH, *tables]
 
 
@@ -46,13 +47,19 @@ def refresh_warehouse(lake: Lake, since: datetime) -> list[str]:
 def build_star(lake: Lake, before: datetime | None = None) -> None:
     """Write ``dwh.fact_approach``, with one row per object and day, and ``dwh.dim_object``, which describes them.
 
-    Both are made from the same version of staging, or from its rows that were loaded ``before`` some time. The
-    dimension is published first, so new facts never show without their object. The facts are kept by month.
+    Both are made from the same version of staging, or from its rows that were loaded ``before`` some time. Neither
+    is published until both are written, and then the dimension first, so new facts never show without their object.
     """
     known = ~loaded_since(before) if before else F.lit(True)
     daily, catalog = lake.read(DAILY).where(known), lake.read(CATALOG).where(known)
-    lake.table(DIM_OBJECT).replace(_objects(daily, catalog))
-    lake.table(FACT_APPROACH).replace(_passes(daily), monthly_by="approach_day")
+    dimension, fact = lake.table(DIM_OBJECT), lake.table(FACT_APPROACH)
+    objects, passes = together(
+        lake.spark,
+        lambda: dimension.prepare(_objects(daily, catalog)),
+        lambda: fact.prepare(_passes(daily), monthly_by="approach_day"),
+    )
+    dimension.publish(objects)
+    fact.publish(passes)
 
 
 def refresh_star(lake: Lake, since: datetime) -> None:

@@ -102,4 +102,4 @@ def fact_catalog_approaches(spark: SparkSession, data_dir: str, as_of: date = AS
 
 
 def _described(passes: DataFrame, objects: DataFrame) -> DataFrame:
-    return lookup(passes, objects.drop("described_on"), ["id"], "inner")
+    return lookup(passes.drop("month"), objects.drop("described_on"), ["id"], "inner")

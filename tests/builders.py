@@ -6,7 +6,7 @@ from datetime import date, datetime, timedelta
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from neolake.schemas import CATALOG, CATALOG_PAGE, DAILY, FEED_DOCUMENT, PARAMS, RUN_REPORT, ddl
+from neolake.schemas import CATALOG, CATALOG_PAGE, DAILY, FEED_DOCUMENT, PARAMS, RUN_REPORT, arrow_schema, ddl
 
 SNAPSHOT_TABLES = {
     "feed_documents": FEED_DOCUMENT,
@@ -17,22 +17,13 @@ SNAPSHOT_TABLES = {
     "run_updates": RUN_REPORT,
     "load_params": PARAMS.columns,
 }
-_ARROW_TYPES = {
-    "string": pa.string(),
-    "double": pa.float64(),
-    "boolean": pa.bool_(),
-    "int": pa.int32(),
-    "bigint": pa.int64(),
-    "date": pa.date32(),
-    "timestamp_ntz": pa.timestamp("us"),
-}
 
 DAY = "2025-06-01"
 NOON = datetime(2025, 6, 1, 12)
 
 
 def to_arrow(columns, rows):
-    return pa.Table.from_pylist(list(rows), pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()}))
+    return pa.Table.from_pylist(list(rows), arrow_schema(columns))
 
 
 def frame(spark, columns, rows):
