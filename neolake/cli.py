@@ -4,7 +4,7 @@ import inspect
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import date, datetime, timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,7 +32,7 @@ from neolake.streaming.loads import follow_catalog, load_as_landed, pass_keys_on
 from neolake.streaming.monitors import follow_daily_facts, raise_alerts, track_objects, watch_fetches
 from neolake.streaming.runs import apply_reports, watch_timeouts
 from neolake.views import register_views
-from neolake.warehouse.build import build_warehouse, refresh_warehouse
+from neolake.warehouse.build import TABLES, update_warehouse
 
 UPKEEP = {
     "check": lambda lake, landed: check_staging(lake),
@@ -106,14 +106,11 @@ def _maintain(spark: SparkSession, options: Namespace) -> None:
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> None:
-    """Rebuild a lake's warehouse from staging, or refresh it."""
+    """Build a lake's warehouse, or merge into it what has been staged since the last time."""
     lake = Lake(spark, options.root)
-    if options.since:
-        written = refresh_warehouse(lake, options.since)
-    else:
-        written = build_warehouse(lake, LandingZone(spark, options.root).pages(), options.as_of)
+    update_warehouse(lake, LandingZone(spark, options.root).pages(), options.as_of, options.rebuild)
     if options.publish:
-        for name in written:
+        for name in TABLES:
             Metastore(spark, options.root).show(name, lake.table(name))
 
 
@@ -207,7 +204,7 @@ def _parser() -> ArgumentParser:
     command(_refetch, parallel)
     command(_maintain).add_argument("jobs", nargs="+", choices=UPKEEP)
     warehouse = command(_warehouse, day)
-    warehouse.add_argument("--since", type=datetime.fromisoformat, help="only merge the rows staged since then (UTC)")
+    warehouse.add_argument("--rebuild", action="store_true", help="start afresh, as after a rollback")
     warehouse.add_argument("--publish", action="store_true", help="show the tables in the session's catalog")
     stream = command(_stream)
     stream.add_argument("job", choices=STREAMS)

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from neolake.conventions import DAILY_LOAD, FULL, WINDOW_DAYS, Days
+from neolake.conventions import DAILY_LOAD, DELTA, FULL, WINDOW_DAYS, Days
 from neolake.errors import NoHighWaterMark
 from neolake.functions import calendar
 from neolake.ledger.runs import successes
@@ -36,8 +36,8 @@ def days_to_load(runs: DataFrame, mode: str, as_of: date) -> Days:
 
 
 def request_windows(spark: SparkSession, days: Days, mode: str) -> DataFrame:
-    """Numbered windows that tile the range: weeks for a FULL run, the last one clipped, and else single days."""
-    length = WINDOW_DAYS if mode == FULL else 1
+    """Numbered windows that tile the range: single days for a DELTA run, and else weeks, the last one clipped."""
+    length = 1 if mode == DELTA else WINDOW_DAYS
     return calendar(spark, days, "window_start", step=length).select(
         (F.datediff("window_start", F.lit(days.first)) / length + 1).cast("int").alias("window_no"),
         "window_start",

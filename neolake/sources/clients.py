@@ -85,7 +85,9 @@ class HttpClient(Client):
 
         arguments = F.struct(*[value.alias(name) for name, value in query.items()])
         schema = f"{ddl(dict(requests.dtypes))}, fetched_ts timestamp_ntz, http_status int, body string"
-        answers = requests.withColumn("query", arguments).repartition(self.connections).mapInArrow(fetch, schema)
+        # Neighbouring requests share a file, so a load of some days or pages can skip the other files.
+        ordered = requests.repartitionByRange(self.connections, requests.columns).sortWithinPartitions(requests.columns)
+        answers = ordered.withColumn("query", arguments).mapInArrow(fetch, schema)
         fetch_id = F.xxhash64(*requests.columns, F.to_date("fetched_ts"), "http_status", "body")
         # Asking again may bring other answers, so they are made durable before anything depends on them.
         return materialize(answers.withColumn("fetch_id", fetch_id))

@@ -1,4 +1,4 @@
-"""Build the warehouse from the stored staging tables. A rebuild replaces what was there."""
+"""Keep the whole warehouse in step with the stored staging tables."""
 
 from datetime import date, datetime
 from functools import partial
@@ -6,109 +6,72 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from neolake.conventions import Days
-from neolake.functions import loaded_since, positive
-from neolake.operators import mark_stored, merge
-from neolake.schemas import CATALOG, DAILY
+from neolake.conventions import DELTA, FULL
+from neolake.functions import loaded_since, timestamp
+from neolake.ledger.runs import Run, logged_run, successes
+from neolake.schemas import DAILY
 from neolake.session import together
 from neolake.storage.lake import Lake
-from neolake.warehouse import dimensions, facts
-from neolake.warehouse.cleaning import approaches, catalogued, dated, sightings
+from neolake.warehouse import dimensions, facts, star
+from neolake.warehouse.cleaning import days_of
 
-DIM_OBJECT = "dwh.dim_object"
-FACT_APPROACH = "dwh.fact_approach"
-FACT_DAILY_LOAD = "dwh.fact_daily_load"
+WAREHOUSE_BUILD = "WAREHOUSE_BUILD"
 
+TABLES = (
+    star.DIM_OBJECT,
+    star.FACT_APPROACH,
+    dimensions.DIM_LATEST,
+    dimensions.DIM_HISTORY,
+    facts.FACT_DAILY,
+    facts.FACT_LISTED,
+)
 
-def build_warehouse(lake: Lake, pages: DataFrame, as_of: date) -> list[str]:
-    """Rebuild the star and all other dimensions and facts; return the names of the tables."""
-    build_star(lake)
-    daily = lake.read(DAILY)
-    tables = {
-        dimensions.DIM_LATEST: dimensions.latest_records(daily),
-        dimensions.DIM_DESCRIPTION: dimensions.latest_descriptions(daily),
-        dimensions.DIM_HISTORY: dimensions.description_history(daily),
-        facts.FACT_DAILY: facts.daily_facts(daily),
-        facts.FACT_LISTED: facts.listed_approaches(pages, as_of),
-    }
-    together(lake.spark, *[partial(lake.table(name).replace, rows) for name, rows in tables.items()])
-    return [DIM_OBJECT, FACT_APPROACH, *tables]
-
-
-def refresh_warehouse(lake: Lake, since: datetime) -> list[str]:
-    """Bring the star, the history and the daily facts up to date with newly staged rows; return their names."""
-    refresh_star(lake, since)
-    daily = lake.read(DAILY)
-    dimensions.refresh_history(lake.table(dimensions.DIM_HISTORY), daily, since)
-    facts.refresh_daily_facts(lake.table(facts.FACT_DAILY), daily, since)
-    return [DIM_OBJECT, FACT_APPROACH, dimensions.DIM_HISTORY, facts.FACT_DAILY]
 
+def update_warehouse(lake: Lake, pages: DataFrame, as_of: date, rebuild: bool = False) -> Run:
+    """A logged run that builds the ``TABLES`` the first time (FULL), and later merges in what is new (DELTA).
 
-def build_star(lake: Lake, before: datetime | None = None) -> None:
-    """Write ``dwh.fact_approach``, with one row per object and day, and ``dwh.dim_object``, which describes them.
-
-    Both are made from the same version of staging, or from its rows that were loaded ``before`` some time. Neither
-    is published until both are written, and then the dimension first, so new facts never show without their object.
+    Rows that were deleted from staging, as by a rollback, leave the warehouse only in a ``rebuild``.
     """
-    known = ~loaded_since(before) if before else F.lit(True)
-    daily, catalog = lake.read(DAILY).where(known), lake.read(CATALOG).where(known)
-    dimension, fact = lake.table(DIM_OBJECT), lake.table(FACT_APPROACH)
-    objects, passes = together(
-        lake.spark,
-        lambda: dimension.prepare(_objects(daily, catalog)),
-        lambda: fact.prepare(_passes(daily), monthly_by="approach_day"),
-    )
-    dimension.publish(objects)
-    fact.publish(passes)
+    since = None if rebuild else unbuilt_since(lake.runs())
+    with logged_run(lake, WAREHOUSE_BUILD, "Warehouse up to date", DELTA if since else FULL) as run:
+        if since:
+            _refresh(lake, since)
+        else:
+            _rebuild(lake)
+        lake.table(facts.FACT_LISTED).replace(facts.listed_approaches(pages, as_of))
+    return run
 
 
-def refresh_star(lake: Lake, since: datetime) -> None:
-    """Merge the rows staged from ``since`` on into the star, which then equals a rebuild.
+def unbuilt_since(runs: DataFrame) -> datetime | None:
+    """From when on staged rows may be missing in the warehouse, or None if it has never been built.
 
-    Newer rows always win, so older staging is not needed, and only the months with new facts are rewritten. A time
-    that is too early does no harm. Rows that were deleted from staging leave the star only in a rebuild.
+    Rows carry the start of their run, so that is the earliest start of a run still open when the last build began.
     """
-    daily, catalog = lake.read(DAILY).where(loaded_since(since)), lake.read(CATALOG).where(loaded_since(since))
-    supersedes = F.expr("new.in_catalog OR NOT old.in_catalog AND new.described_on >= old.described_on")
-    lake.table(DIM_OBJECT).rewrite(lambda old: merge(old, _objects(daily, catalog), ["id"], update_if=supersedes))
-
-    days = Days.covering(sightings(daily).agg(F.collect_set("date")).first()[0])
-    lake.table(FACT_APPROACH).rewrite(lambda old: merge(old, _passes(daily), ["id", "approach_day"]), days=days)
+    last_build = successes(runs, WAREHOUSE_BUILD).agg(F.max("run_start_ts")).first()[0]
+    if last_build is None:
+        return None
+    unseen = runs.where(F.isnull("run_end_ts") | (F.col("run_end_ts") >= timestamp(last_build)))
+    return unseen.agg(F.min("run_start_ts")).first()[0]
 
 
-def _objects(daily: DataFrame, catalog: DataFrame) -> DataFrame:
-    """An object is described by the catalogue if that has it, and else by its last approach, ``described_on``."""
-    shown = ["id", "name", "is_potentially_hazardous"]
-    listed = catalogued(catalog).selectExpr(*shown, "absolute_magnitude_h", "true AS in_catalog")
-    seen = dimensions.latest_records(daily).selectExpr(*shown, "false AS in_catalog", "date(date) AS described_on")
-    return listed.unionByName(seen.join(catalog.select("id").distinct(), "id", "left_anti"), allowMissingColumns=True)
-
-
-def _passes(daily: DataFrame) -> DataFrame:
-    return approaches(daily).select("id", "approach_day", "velocity_kph", "miss_distance_km", "orbiting_body")
+def _rebuild(lake: Lake) -> None:
+    daily = lake.read(DAILY)
+    together(
+        lake.spark,
+        partial(star.build_star, lake),
+        partial(lake.table(dimensions.DIM_LATEST).replace, dimensions.latest_records(daily)),
+        partial(lake.table(dimensions.DIM_HISTORY).replace, dimensions.description_history(daily)),
+        partial(lake.table(facts.FACT_DAILY).replace, facts.daily_facts(daily)),
+    )
 
 
-def build_load_facts(lake: Lake, run_id: str) -> DataFrame:
-    """Write ``dwh.fact_daily_load``: per day what is staged, what the given run added and what is catalogued."""
-    per_day = (
-        lake.read(DAILY)
-        .groupBy("date", "id")
-        .agg(
-            F.count("*").alias("n_rows"),
-            F.count_if(F.col("run_id") == run_id).alias("rows_added"),
-            F.bool_or("is_potentially_hazardous").alias("hazardous"),
-            F.min(positive("miss_distance_km")).alias("closest_miss_km"),
-        )
-        .transform(dated)
-        .transform(mark_stored, lake.read(CATALOG), CATALOG.key, "catalogued")
-        .groupBy("approach_day")
-        .agg(
-            F.expr("sum(n_rows) AS n_rows"),
-            F.expr("sum(rows_added) AS rows_added"),
-            F.expr("count(id) AS n_objects"),
-            F.expr("count(id) FILTER (WHERE hazardous) AS n_hazardous"),
-            F.expr("count(id) FILTER (WHERE catalogued) AS n_catalogued"),
-            F.expr("min(closest_miss_km) AS closest_miss_km"),
-        )
+def _refresh(lake: Lake, since: datetime) -> None:
+    daily = lake.read(DAILY)
+    touched_months = lake.read(DAILY, days_of(daily.where(loaded_since(since))))
+    together(
+        lake.spark,
+        partial(star.refresh_star, lake, since),
+        partial(dimensions.refresh_latest_records, lake.table(dimensions.DIM_LATEST), daily, since),
+        partial(dimensions.refresh_history, lake.table(dimensions.DIM_HISTORY), daily, since),
+        partial(facts.refresh_daily_facts, lake.table(facts.FACT_DAILY), touched_months, since),
     )
-    return lake.table(FACT_DAILY_LOAD).replace(per_day)

@@ -26,6 +26,12 @@ def latest_records(daily: DataFrame) -> DataFrame:
     return newest_per_key(sightings(daily), ["id"], prefer=[F.desc("date")]).select(*DAILY_SOURCE, "run_id")
 
 
+def refresh_latest_records(dimension: Table, daily: DataFrame, since: datetime) -> DataFrame:
+    """Merge the rows staged from ``since`` on into a stored table of :func:`latest_records`, and read it back."""
+    arrived = latest_records(daily.where(loaded_since(since)))
+    return dimension.rewrite(lambda stored: merge(stored, arrived, ["id"], update_if=F.expr("new.date >= old.date")))
+
+
 def latest_descriptions(daily: DataFrame) -> DataFrame:
     """Each object's last day, with its name, size and hazard flag on that day."""
     return latest_records(daily).select("id", F.to_date("date").alias("last_day"), *DESCRIPTION)

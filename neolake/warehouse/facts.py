@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from neolake.functions import loaded_since, positive
-from neolake.operators import merge
+from neolake.operators import mark_stored, merge
+from neolake.schemas import CATALOG
 from neolake.sources.catalog import flatten_catalog, latest_per_object
 from neolake.storage.table import Table
 from neolake.warehouse.cleaning import dated
 
 FACT_DAILY = "dwh.fact_approach_daily"
+FACT_LOAD = "dwh.fact_daily_load"
 FACT_LISTED = "dwh.fact_catalog_approach"
 
 
@@ -49,6 +51,30 @@ def refresh_daily_facts(facts: Table, daily: DataFrame, since: datetime) -> Data
     return facts.rewrite(lambda stored: merge(stored, fresh, ["approach_day"]), remarks=["action"])
 
 
+def load_facts(daily: DataFrame, catalog: DataFrame, run_id: str) -> DataFrame:
+    """For each day: what is staged, how many rows the given run added, and how many objects are catalogued."""
+    return (
+        daily.groupBy("date", "id")
+        .agg(
+            F.count("*").alias("n_rows"),
+            F.count_if(F.col("run_id") == run_id).alias("rows_added"),
+            F.bool_or("is_potentially_hazardous").alias("hazardous"),
+            F.min(positive("miss_distance_km")).alias("closest_miss_km"),
+        )
+        .transform(dated)
+        .transform(mark_stored, catalog, CATALOG.key, "catalogued")
+        .groupBy("approach_day")
+        .agg(
+            F.expr("sum(n_rows) AS n_rows"),
+            F.expr("sum(rows_added) AS rows_added"),
+            F.expr("count(id) AS n_objects"),
+            F.expr("count(id) FILTER (WHERE hazardous) AS n_hazardous"),
+            F.expr("count(id) FILTER (WHERE catalogued) AS n_catalogued"),
+            F.expr("min(closest_miss_km) AS closest_miss_km"),
+        )
+    )
+
+
 def listed_approaches(pages: DataFrame, as_of: date) -> DataFrame:
     """The past and predicted approaches in each object's current catalogue entry, with the wait since the last one.
 

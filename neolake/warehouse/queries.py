@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from neolake.conventions import FULL
 from neolake.functions import loaded_since
 from neolake.loads import Landed, run_loads
-from neolake.operators import lookup
 from neolake.schemas import CATALOG, DAILY
 from neolake.snapshot import AS_OF, Sandbox, Snapshot
 from neolake.storage.trials import trial_metastore
 from neolake.warehouse import dimensions, facts
-from neolake.warehouse.build import DIM_OBJECT, FACT_APPROACH, build_load_facts, build_star, refresh_star
+from neolake.warehouse.star import DIM_OBJECT, FACT_APPROACH, build_star, described_passes, refresh_star
 
 # The time from which the refreshes go on unless they are given another.
 LAST_BUILT = datetime(2024, 1, 1)
@@ -23,7 +22,7 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = Snapshot(spark, data_dir).sandbox(DAILY, CATALOG)
     build_star(lake)
     with trial_metastore(spark) as metastore:
-        return _described(*[metastore.show(name, lake.table(name)) for name in (FACT_APPROACH, DIM_OBJECT)])
+        return described_passes(*[metastore.show(name, lake.table(name)) for name in (FACT_APPROACH, DIM_OBJECT)])
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str, last_built: datetime = LAST_BUILT) -> DataFrame:
@@ -31,7 +30,7 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, last_built: datetime =
     lake = Snapshot(spark, data_dir).sandbox(DAILY, CATALOG)
     build_star(lake, before=last_built)
     refresh_star(lake, since=last_built)
-    return _described(lake.table(FACT_APPROACH).read(), lake.table(DIM_OBJECT).read())
+    return described_passes(lake.table(FACT_APPROACH).read(), lake.table(DIM_OBJECT).read())
 
 
 def landing_to_warehouse(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -39,7 +38,8 @@ def landing_to_warehouse(spark: SparkSession, data_dir: str, as_of: date = AS_OF
     snapshot = Snapshot(spark, data_dir)
     lake = snapshot.sandbox(DAILY, CATALOG)
     daily_run, _ = run_loads(lake, Landed(snapshot.feed_documents, snapshot.catalog_pages), as_of, FULL)
-    return build_load_facts(lake, daily_run.run_id)
+    rows = facts.load_facts(lake.read(DAILY), lake.read(CATALOG), daily_run.run_id)
+    return lake.table(facts.FACT_LOAD).replace(rows)
 
 
 def dim_object_latest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +99,3 @@ def fact_catalog_approaches(spark: SparkSession, data_dir: str, as_of: date = AS
     """The past and predicted approaches that the catalogue lists and its load only counts."""
     rows = facts.listed_approaches(Snapshot(spark, data_dir).catalog_pages, as_of)
     return Sandbox(spark).table(facts.FACT_LISTED).replace(rows)
-
-
-def _described(passes: DataFrame, objects: DataFrame) -> DataFrame:
-    return lookup(passes.drop("month"), objects.drop("described_on"), ["id"], "inner")

@@ -37,7 +37,8 @@ def test_from_landed_answers_to_a_published_warehouse(spark, neolake, tmp_path,
     neolake("run", "--as-of", DAY)
     neolake("maintain", *UPKEEP)
     neolake("warehouse")
-    neolake("warehouse", "--since", DAY, "--publish")
+    neolake("warehouse", "--publish")
+    assert values(spark.table("dwh.fact_approach"), "id", "month") == [("a", "2025-06"), ("b", "2025-06")]
     assert values(spark.table("dwh.dim_object"), "id", "in_catalog") == [("a", True), ("b", False)]
 
     neolake("query", "fact_approach_daily", "--output", str(tmp_path / "report"))

@@ -1,6 +1,7 @@
 """Writes are all or nothing, also when tasks fail and jobs overlap. The credentials are made up for the tests."""
 
 import math
+import re
 import traceback
 from datetime import datetime
 from types import SimpleNamespace
@@ -23,7 +24,7 @@ from neolake.storage.jdbc import Credentials, Jdbc
 from neolake.storage.metastore import Metastore
 from neolake.storage.trials import in_memory_derby, trial_database, trial_metastore
 from tests.builders import frame, staged, stock
-from tests.compare import assert_same, column, values
+from tests.compare import assert_same, column, plan_of, values
 
 ODD_ROWS = [
     staged(None, "no day", name=""),
@@ -184,6 +185,16 @@ def test_a_catalog_view_follows_a_lake_table_when_shown_again(spark, table):
         assert column(metastore.show("dwh.numbers", table), "id") == [0, 1, 2, 3]
 
 
+def test_a_catalog_view_hides_replaced_months_and_skips_unwanted_ones(spark, lake):
+    stock(lake, spark, DAILY, staged("kept", "2020-01-01"), staged("replaced", "2025-06-01"))
+    table = lake.table(DAILY.name)
+    table.rewrite(lambda rows: rows.replace("replaced", "new"), days=Days.covering(["2025-06-01"]))
+    with trial_metastore(spark) as metastore:
+        view = metastore.show("dwh.shown", table)
+        assert values(view, "id", "month") == [("kept", "2020-01"), ("new", "2025-06")]
+        assert re.search(r"PartitionFilters: .*= 2025-06", plan_of(view.where("month = '2025-06'")))
+
+
 def test_a_new_catalog_finds_the_months_of_an_earlier_one(spark):
     with trial_metastore(spark) as earlier:
         earlier.set_up()

@@ -5,14 +5,17 @@ from functools import partial
 
 import pytest
 
+from neolake.conventions import DELTA, FULL
+from neolake.functions import loaded_since
 from neolake.ledger.maintenance import AMBIGUOUS_REPORTS, close_stale_runs, merge_reports
 from neolake.schemas import CATALOG, DAILY, LEDGER, RUN_REPORT
 from neolake.snapshot import AS_OF, AS_OF_TIME, Snapshot
 from neolake.staging.cleanup import compact_by_month, deduplicate, roll_back_failed_runs
 from neolake.staging.corrections import CATALOG_SYNC, DAILY_CORRECTION, correct_daily, sync_catalog
 from neolake.storage.lake import Lake
-from neolake.warehouse.build import FACT_APPROACH, build_star, build_warehouse, refresh_star, refresh_warehouse
+from neolake.warehouse.build import TABLES, update_warehouse
 from neolake.warehouse.dimensions import DIM_DESCRIPTION, latest_descriptions, merge_descriptions
+from neolake.warehouse.star import FACT_APPROACH, build_star, refresh_star
 from tests.builders import DAY, NOON, catalog_page, entry, feed, feed_document, frame, pages, run, staged, stock
 from tests.compare import assert_same, column, side_by_side, values
 
@@ -108,9 +111,23 @@ def test_a_refresh_of_the_star_rewrites_only_months_with_new_rows(spark, lake):
     assert column(lake.table(FACT_APPROACH).read(), "velocity_kph") == [None, None, None, 5.0]
 
 
-def test_a_refresh_from_too_early_a_time_changes_nothing(spark, awkward_dir):
-    snapshot = Snapshot(spark, awkward_dir)
-    lake = snapshot.sandbox(DAILY, CATALOG)
-    built = {name: lake.table(name).read() for name in build_warehouse(lake, snapshot.catalog_pages, AS_OF)}
-    for name in refresh_warehouse(lake, datetime(2024, 1, 1)):
-        assert_same(lake.table(name).read(), built[name])
+def test_a_warehouse_update_picks_up_a_load_that_was_open_during_the_last_one(spark, lake, awkward_dir):
+    snapshot, start = Snapshot(spark, awkward_dir), datetime(2024, 1, 1)
+
+    def update(rebuild=False):
+        mode = update_warehouse(lake, snapshot.catalog_pages, AS_OF, rebuild).run_mode
+        return mode, [lake.table(name).read() for name in TABLES]
+
+    def stage(condition):
+        lake.table(DAILY.name).append(snapshot.daily.where(condition))
+        lake.table(CATALOG.name).append(snapshot.catalog.where(condition))
+
+    stock(lake, spark, LEDGER, run("slow", "IN PROGRESS", start, end=None))
+    comes_late = loaded_since(start) & ~loaded_since(datetime(2025, 3, 30))
+    stage(~comes_late)
+    assert update()[0] == FULL
+    stage(comes_late)
+    (mode, refreshed), (_, rebuilt) = update(), update(rebuild=True)
+    assert mode == DELTA
+    for found, expected in zip(refreshed, rebuilt):
+        assert_same(found, expected)
