@@ -10,7 +10,7 @@ from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from neolake.conventions import Days
+from neolake.conventions import HAZARD_DIAMETER_M, HAZARD_DISTANCE_KM, Days
 from neolake.functions import calendar, date_text_within, finite, positive
 from neolake.scratch import materialize
 from neolake.warehouse.cleaning import dated
@@ -28,6 +28,9 @@ def score_hazard(daily: DataFrame) -> DataFrame:
     size = F.log10(F.coalesce(positive("est_diameter_max"), positive("est_diameter_min")))
     speed, distance = F.log10(positive("velocity_kph")), F.log10(positive("miss_distance_km"))
     inputs = {"size": F.avg(size), "speed": F.avg(speed), "distance": F.avg(distance), "closest": F.min(distance)}
+    # Hazard is a matter of limits, so the model may bend at each of them.
+    for name, limit in {"size": HAZARD_DIAMETER_M, "closest": HAZARD_DISTANCE_KM}.items():
+        inputs[f"{name}_from_limit"] = F.abs(inputs[name] - math.log10(limit))
     objects = daily.where("id IS NOT NULL").groupBy("id")
     objects = objects.agg(
         F.bool_or("is_potentially_hazardous").alias("label"),

@@ -11,6 +11,10 @@ PAGE_SIZE = 100
 PAGES_PER_PORTION = 3
 SCHEDULE_ZONE = "CET"
 
+# The size from which, and the distance within which, a passing object is potentially hazardous.
+HAZARD_DIAMETER_M = 140
+HAZARD_DISTANCE_KM = 7_500_000
+
 # Vocabulary of the parameter table.
 MODE_PARAM = "EXECUTION_MODE"
 REFRESH_PARAM = "s_full_refresh_date_ts"

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,30 +67,19 @@ def ingest(
     All documents are handled together, not window by window, and are parsed once. Staging is read only for the days
     that the entries have. If their keys are few, these are broadcast and staging is not shuffled at all.
     """
-    key = route.staging.key
     parsed = route.entries(documents)
     needed = {*route.precedence, *route.staging.columns, *route.quarantine.columns}
     is_wanted = F.isnull("reason") & date_text_within("date", days) if days else F.isnull("reason")
     entries = parsed.select(*[name for name in parsed.columns if name in needed], is_wanted.alias("wanted"))
 
-    def set_aside() -> None:
-        if tally.has_faults:
-            quarantine(store, route.quarantine, entries)
-
-    def append() -> None:
-        if tally.key_bytes:
-            run.records_inserted += store.extend(route.staging, new_entries, tally.days)
-
-    def new_entries(staged: DataFrame) -> DataFrame:
-        wanted = entries.where("wanted")
-        rivals = narrow_to(staged, wanted, key, tally.key_bytes)
-        return run.stamp(unseen_first_copies(wanted, rivals, key, route.precedence))
-
     with cached(entries):
         tally = _tally(entries, route.staging)
         if strict and tally.has_faults:
             raise MalformedInput(tally.bad_documents, tally.bad_entries, tally.first_bad_fetch_id)
-        together(store.spark, set_aside, append)
+        writes = [partial(_append_new, store, run, route, entries.where("wanted"), tally)]
+        if tally.has_faults:
+            writes.append(partial(quarantine, store, route.quarantine, entries))
+        together(store.spark, *writes)
 
 
 def quarantine(store: Store, spec: TableSpec, entries: DataFrame) -> None:
@@ -98,6 +88,15 @@ def quarantine(store: Store, spec: TableSpec, entries: DataFrame) -> None:
     store.extend(spec, lambda known: new_rows(rejected(entries), known, spec.key).hint("rebalance", "fetch_id"))
 
 
+def _append_new(store: Store, run: Run, route: Route, wanted: DataFrame, tally: Tally) -> None:
+    def new_entries(staged: DataFrame) -> DataFrame:
+        rivals = narrow_to(staged, wanted, route.staging.key, tally.key_bytes)
+        return run.stamp(unseen_first_copies(wanted, rivals, route.staging.key, route.precedence))
+
+    if tally.key_bytes:
+        run.records_inserted += store.extend(route.staging, new_entries, tally.days)
+
+
 def _tally(entries: DataFrame, staging: TableSpec) -> Tally:
     measures = [
         F.expr("count_if(reason IS NOT NULL AND entry_no IS NULL)"),

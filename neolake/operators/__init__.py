@@ -8,6 +8,7 @@ from neolake.operators.joins import (
     mark_stored,
     narrow_to,
     new_rows,
+    repeated_rows,
     unseen_first_copies,
     unseen_groups,
     whole_key,
@@ -28,6 +29,7 @@ __all__ = [
     "narrow_to",
     "new_rows",
     "newest_per_key",
+    "repeated_rows",
     "table_order",
     "unseen_first_copies",
     "unseen_groups",

@@ -15,6 +15,8 @@ from neolake.operators.running import with_preceding
 
 WHOLE_KEY = ["_hash", "_key"]
 
+_HOT_SHARE = 0.001
+
 
 def whole_key(key: Sequence[str]) -> list[Column]:
     """The columns ``WHOLE_KEY``: the key as a struct, whose null fields compare as equal, behind its hash.
@@ -29,7 +31,9 @@ def whole_key(key: Sequence[str]) -> list[Column]:
 
 def unseen_groups(groups: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
     """Of rows just grouped or ranked by their :func:`whole_key`, those that ``stored`` lacks, key columns first."""
-    unseen = groups.join(stored.select(whole_key(key)).distinct(), WHOLE_KEY, "left_anti")
+    # The optimizer might move an anti-join below the grouping, where a hot key is not reduced yet.
+    keys = stored.select(whole_key(key)).distinct().withColumn("_stored", F.lit(True))
+    unseen = groups.join(keys, WHOLE_KEY, "left").where("_stored IS NULL")
     return unseen.select("_key.*", *[name for name in groups.columns if name not in (*WHOLE_KEY, *key)])
 
 
@@ -88,6 +92,18 @@ def unseen_first_copies(rows: DataFrame, stored: DataFrame, key: Sequence[str],
     return unseen_groups(leading_rows(rows.select("*", *whole_key(key)), WHOLE_KEY, precedence), stored, key)
 
 
+def repeated_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """All rows whose key another row has too.
+
+    Narrow copies compress so well that adaptive execution may not see their skew. So the keys with over a thousandth
+    of the rows, of which there cannot be a thousand, are broadcast, and only the other keys' rows are shuffled.
+    """
+    repeated = rows.groupBy(*key).count().where("count > 1")
+    hot = F.broadcast(repeated.where(F.col("count") > rows.agg(F.count("*")).scalar() * _HOT_SHARE))
+    others = lookup(rows, hot, key, "left_anti")
+    return lookup(rows, hot, key, "left_semi").union(lookup(others, repeated, key, "left_semi"))
+
+
 def as_of_join(rows: DataFrame, versions: DataFrame, key: Sequence[str], time: str, name: str) -> DataFrame:
     """Add, as the struct ``name``, the version of the row's key with the greatest ``time`` not after its own.
 

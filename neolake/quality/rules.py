@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from neolake.functions import is_positive, is_true, valid_day
-from neolake.operators import lookup
+from neolake.operators import lookup, repeated_rows
 from neolake.schemas import DAILY, LEDGER
 from neolake.scratch import materialize
 from neolake.storage.lake import Lake
@@ -37,14 +37,13 @@ def broken_rules(staged: DataFrame, runs: DataFrame) -> DataFrame:
     """
     rows = staged.select(*DAILY.key, "run_id")
     broken = F.array(*[F.when(~is_true(holds), rule) for rule, holds in row_rules().items()])
-    repeated_keys = rows.groupBy(*DAILY.key).count().where("count > 1")
     writers = rows.select("run_id").distinct().join(runs.select("run_id", "run_name"), "run_id", "left")
     # With their true size known, few unknown runs are broadcast however long the ledger is.
     unknown_runs = materialize(writers.where("run_name IS NULL").select("run_id"))
     return (
         staged.select(*rows.columns, F.explode(broken).alias("rule"))
         .where("rule IS NOT NULL")
-        .unionByName(lookup(rows, repeated_keys, DAILY.key, "left_semi").withColumn("rule", F.lit("repeated_key")))
+        .unionByName(repeated_rows(rows, DAILY.key).withColumn("rule", F.lit("repeated_key")))
         .unionByName(lookup(rows, unknown_runs, LEDGER.key, "left_semi").withColumn("rule", F.lit("unknown_run")))
     )
 

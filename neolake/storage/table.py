@@ -40,7 +40,8 @@ class Version:
         if days is None or not self.monthly_by:
             return self.folders
         months = days.months
-        return [folder for folder in self.folders if folder.rpartition("month=")[2] in months]
+        # An append that began before the table came to be kept by month has a folder without one.
+        return [name for name in self.folders if "/month=" not in name or name.rpartition("=")[2] in months]
 
 
 class Table:

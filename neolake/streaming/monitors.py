@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from neolake.conventions import HAZARD_DISTANCE_KM
 from neolake.frames import cached
 from neolake.functions import is_earth, is_true, positive
 from neolake.operators import key_bytes, lookup, narrow_to, unseen_first_copies
@@ -30,7 +31,6 @@ ALERT_COLUMNS = {
     "fetch_id": "bigint",
     "miss_distance_km": "double",
 }
-ALERT_DISTANCE_KM = 7_500_000
 
 
 def follow_daily_facts(documents: DataFrame, lake: Lake) -> DataStreamWriter:
@@ -74,7 +74,10 @@ def live_daily_facts(lake: Lake) -> DataFrame:
 
 
 def _add_batch(facts: DataFrame, changed: DataFrame, batch_id: int) -> DataFrame:
-    """The facts, one row per calendar day, after a batch. A day that already has the batch does not take it again."""
+    """The facts, one row per calendar day, after a batch. A day that already has the batch does not take it again.
+
+    Objects come as increments. Entries come as running totals, of which the whole day's latest is the greatest.
+    """
     fresh = changed.join(facts.where(F.col("batch_id") >= batch_id), "approach_day", "left_anti")
     return (
         facts.unionByName(fresh.withColumn("batch_id", F.lit(batch_id)))
@@ -139,7 +142,7 @@ def watch_fetches(documents: DataFrame, pages: DataFrame, lake: Lake) -> DataStr
     return FETCH_HEALTH.follow(health, lake)
 
 
-def raise_alerts(documents: DataFrame, lake: Lake, within_km: float = ALERT_DISTANCE_KM) -> DataStreamWriter:
+def raise_alerts(documents: DataFrame, lake: Lake, within_km: float = HAZARD_DISTANCE_KM) -> DataStreamWriter:
     """Append one alert for each close Earth pass of an object that its entry or catalogue staging calls hazardous.
 
     The alert table is its own memory: a batch adds only keys that it lacks, so a replay raises nothing twice.

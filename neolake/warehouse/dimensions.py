@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from neolake.functions import finite_numbers, loaded_since, positive, valid_day
-from neolake.operators import as_of_join, first_per_key, merge, newest_per_key
+from neolake.operators import as_of_join, first_per_key, merge, narrow_to, newest_per_key
 from neolake.schemas import DAILY_SOURCE
 from neolake.scratch import materialize
 from neolake.sources.documents import latest_entry_first
@@ -81,12 +81,12 @@ def refresh_history(history: Table, daily: DataFrame, since: datetime) -> DataFr
     the table's rows, those objects' flagged as ``refreshed``.
     """
     arrived = sightings(daily.where(loaded_since(since)))
-    # With their true size known, few objects are broadcast and the others' rows are never shuffled.
     touched = materialize(arrived.select("id").distinct())
-    redone = description_history(daily.join(touched, "id", "left_semi")).withColumn("refreshed", F.lit(True))
+    redone = description_history(narrow_to(daily, touched, ["id"])).join(touched, "id")
 
     def refresh(stored: DataFrame) -> DataFrame:
-        return stored.join(touched, "id", "left_anti").withColumn("refreshed", F.lit(False)).unionByName(redone)
+        kept = stored.join(touched, "id", "left_anti")
+        return kept.withColumn("refreshed", F.lit(False)).unionByName(redone.withColumn("refreshed", F.lit(True)))
 
     return history.rewrite(refresh, remarks=["refreshed"])
 

@@ -7,12 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from neolake.conventions import Days
-from neolake.operators import first_per_key, lookup, narrow_to, unseen_first_copies, with_preceding
+from neolake.operators import first_per_key, lookup, narrow_to, repeated_rows, unseen_first_copies, with_preceding
 from neolake.schemas import DAILY
 from neolake.snapshot import Snapshot
 from neolake.sources.catalog import flatten_catalog
 from neolake.sources.feed import asking_for, flatten_feed
-from tests.compare import plan_of
+from tests.compare import plan_of, values
 
 JUNE = Days(date(2025, 6, 1), date(2025, 6, 24))
 N_ROWS = 240_000
@@ -78,6 +78,12 @@ def test_a_hot_key_is_split_in_a_lookup(skewed, configure):
     assert largest_task(joined.where("n + zeroifnull(count) >= 0")) < N_ROWS / 6
 
 
+def test_the_copies_of_a_hot_key_stay_where_they_are(skewed):
+    repeats = repeated_rows(skewed.selectExpr("IF(id IN ('1', '2'), NULL, id) AS id"), ["id"])
+    assert values(repeats.groupBy("id").count()) == [(None, 2), ("hot", N_ROWS / 3)]
+    assert largest_task(repeats) < N_ROWS / 30
+
+
 def test_the_sequence_of_one_key_is_spread_over_tasks(skewed, configure):
     configure({"spark.sql.shuffle.partitions": "32"})
     running = with_preceding(skewed, ["id"], ["n"], sums={"before": F.lit(1)})

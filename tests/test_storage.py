@@ -18,6 +18,7 @@ from neolake.operators import new_rows
 from neolake.schemas import DAILY, LEDGER
 from neolake.scratch import materialize, shared_folder
 from neolake.snapshot import Snapshot
+from neolake.staging.cleanup import compact_by_month
 from neolake.storage import table as tables
 from neolake.storage.database import Database
 from neolake.storage.jdbc import Credentials, Jdbc
@@ -114,6 +115,16 @@ def test_only_the_months_that_matter_are_opened(spark, lake):
     assert sorted(path.split("/")[-2] for path in files) == ["month=2015-09", "month=2025-06"]
 
 
+def test_rows_appended_during_a_compaction_are_still_found_by_day(spark, lake, monkeypatch):
+    table, rows = lake.table(DAILY.name), frame(spark, DAILY.columns, [staged("a", "2025-06-01")])
+    table.replace(rows)
+    versions = [table.version()]
+    compact_by_month(lake)
+    monkeypatch.setattr(table, "version", lambda: versions.pop() if versions else lake.table(DAILY.name).version())
+    table.append(rows)
+    assert lake.read(DAILY, Days.covering(["2025-06-01"])).count() == 2
+
+
 def test_a_sandbox_starts_on_a_lake_and_leaves_it_alone(spark, lake):
     stock(lake, spark, DAILY, staged("a"))
     sandbox = Snapshot(spark, lake.root).sandbox(DAILY)
