@@ -62,7 +62,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("neolake").setLevel(logging.INFO)
-    options.command(spark or build_session(), options)
+    options.command(spark or build_session(dict(options.conf)), options)
 
 
 def _init(spark: SparkSession, options: Namespace) -> None:
@@ -188,6 +188,7 @@ def _parser() -> ArgumentParser:
         purpose = action.__doc__
         added = commands.add_parser(action.__name__.lstrip("_"), help=purpose, description=purpose, parents=shared)
         added.add_argument("root", help="the folder of the lake and its landing zone")
+        added.add_argument("--conf", nargs=2, action="append", default=[], metavar=("SPARK_SETTING", "VALUE"))
         added.set_defaults(command=action)
         return added
 

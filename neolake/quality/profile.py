@@ -16,13 +16,18 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
 
     Each table is read once. Its cells are counted by value, so a dominant value is combined on the map side.
     """
-    cells = reduce(DataFrame.unionByName, (_cells(name, rows) for name, rows in tables.items()))
-    values = cells.groupBy("table_name", "column_name", "text", "number").agg(F.sum("n").alias("n"))
+    profiles = [_profile(rows).select(F.lit(name).alias("table_name"), "*") for name, rows in tables.items()]
+    return reduce(DataFrame.unionByName, profiles)
+
+
+def _profile(rows: DataFrame) -> DataFrame:
+    values = _cells(rows).groupBy("place", "text", "number").agg(F.sum("n").alias("n"))
     return (
         values.withColumn("finite", finite("number"))
         .withColumn("usable", F.expr("text IS NOT NULL OR finite IS NOT NULL"))
-        .groupBy("table_name", "column_name")
+        .groupBy("place")
         .agg(
+            F.get(F.lit(rows.columns), "place").alias("column_name"),
             F.expr("sum(n) AS n_rows"),
             F.expr("sum(IF(text IS NULL AND number IS NULL, n, 0)) AS n_null"),
             F.expr("sum(IF(number IS NOT NULL AND finite IS NULL, n, 0)) AS n_not_finite"),
@@ -31,20 +36,20 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.expr("min(finite) AS min_number"),
             F.expr("max(finite) AS max_number"),
         )
+        .drop("place")
     )
 
 
-def _cells(table_name: str, rows: DataFrame) -> DataFrame:
+def _cells(rows: DataFrame) -> DataFrame:
     """One row per cell, and one that counts for nothing per column, so that an empty table is profiled too."""
     cells = []
-    for name, kind in rows.dtypes:
+    for place, (name, kind) in enumerate(rows.dtypes):
         text = "NULL" if kind == "double" else f"`{name}`"
         number = f"`{name}`" if kind in ("double", "bigint", "int") else "NULL"
-        cells.append(f"'{name}', string({text}), double({number})")
-    stack = f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, text, number)"
+        cells.append(f"{place}, string({text}), double({number})")
+    stack = f"stack({len(cells)}, {', '.join(cells)}) AS (place, text, number)"
     blank = one_row(rows.sparkSession, dict(rows.dtypes), {})
-    counted = rows.selectExpr(stack, "1L AS n").union(blank.selectExpr(stack, "0L AS n"))
-    return counted.withColumn("table_name", F.lit(table_name))
+    return rows.selectExpr(stack, "1L AS n").union(blank.selectExpr(stack, "0L AS n"))
 
 
 def growth_by_month(staged: DataFrame) -> DataFrame:

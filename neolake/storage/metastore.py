@@ -5,21 +5,21 @@ from collections.abc import Mapping
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from neolake.conventions import FULL, MODE_PARAM, Days
 from neolake.files import Files
 from neolake.frames import conform, no_rows, one_row, select_nothing
-from neolake.schemas import LEDGER, LOAD_TABLES, PARAMS, Columns, TableSpec, ddl, renamed
+from neolake.schemas import LEDGER, LOAD_TABLES, PARAMS, TableSpec, ddl, renamed
 from neolake.storage.store import Change, FileStore, LedgerRow, on_days, with_param
 from neolake.storage.table import Table
-from neolake.storage.writing import counting_writer
+from neolake.storage.writing import ROWS_PER_FILE, laid_out
 
 
 class Metastore(FileStore):
-    """External Parquet tables with their files under ``root``; ``names`` maps schemas or tables to other names.
+    """The tables of the loads in the session's catalog; ``names`` maps schemas or tables to other names.
 
-    Appends are Spark's own. Unlike a lake they offer no guard against overlapping runs, so schedule one at a time.
+    Missing tables are made as Parquet under ``root``. Staging and ledger tables that exist keep their format and
+    layout. Appends are Spark's own and offer no guard against overlapping runs, so schedule one at a time.
     """
 
     def __init__(self, spark: SparkSession, root: str, names: Mapping[str, str] | None = None):
@@ -30,24 +30,25 @@ class Metastore(FileStore):
     def set_up(self) -> None:
         for spec in LOAD_TABLES:
             if self.spark.catalog.tableExists(self._name(spec.name)):
-                continue
-            if spec is PARAMS:
-                folder = self._write_params(with_param(no_rows(self.spark, spec.columns), MODE_PARAM, FULL))
+                self._widen(spec)
+            elif spec is PARAMS:
+                self._create(spec, self._write_params(with_param(no_rows(self.spark, spec.columns), MODE_PARAM, FULL)))
             else:
-                folder = self._folder(spec.name)
-            self._create(spec.name, spec.columns, folder, spec.monthly_by)
+                self._create(spec, self._folder(spec.name))
 
     def read(self, spec: TableSpec, days: Days | None = None) -> DataFrame:
         # Spark caches a table's file listing, which another session's write would leave stale.
         self.spark.catalog.refreshTable(self._name(spec.name))
         rows = self.spark.table(self._name(spec.name))
-        if days:
-            rows = rows.where(F.col("month").isin(*days.months))
-        return on_days(rows, days).select(*spec.columns)
+        if days and "month" in rows.columns:
+            rows = rows.where(f"month IN ({', '.join(map(_quoted, sorted(days.months))) or 'NULL'})")
+        return conform(on_days(rows, days), spec.columns)
 
     def extend(self, spec: TableSpec, choose: Change, days: Days | None = None) -> int:
-        writer, written = counting_writer(conform(choose(self.read(spec, days)), spec.columns), spec.monthly_by)
-        writer.saveAsTable(self._name(spec.name), format="parquet", mode="append")
+        present = self._columns_of(spec)
+        chosen = conform(choose(self.read(spec, days)), spec.columns)
+        rows, written = laid_out(chosen, spec.monthly_by if "month" in present else None)
+        rows.select(*present).write.option("maxRecordsPerFile", ROWS_PER_FILE).insertInto(self._name(spec.name))
         return written.get["rows"]
 
     def set_param(self, name: str, value: str) -> None:
@@ -67,18 +68,24 @@ class Metastore(FileStore):
     def _log(self, row: LedgerRow) -> None:
         self.extend(LEDGER, lambda _: one_row(self.spark, LEDGER.columns, row))
 
-    def _create(self, name: str, columns: Columns, folder: str, monthly_by: str | None = None) -> None:
-        files, table = Files(self.spark, folder), self._name(name)
-        layout = "PARTITIONED BY (month string)" if monthly_by else ""
+    def _create(self, spec: TableSpec, folder: str) -> None:
+        files, table = Files(self.spark, folder), self._name(spec.name)
+        layout = "USING parquet PARTITIONED BY (month string)" if spec.monthly_by else "USING parquet"
         files.make_folder(folder)
-        self._create_schema_of(name)
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {table} ({ddl(columns)}) USING parquet {layout} LOCATION {_quoted(folder)}"
-        )
+        self._create_schema_of(spec.name)
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl(spec.columns)}) {layout} LOCATION {_quoted(folder)}")
         # Months that were written under an earlier catalog would otherwise stay hidden and be loaded again.
         if files.last_match(f"{folder}/month=*"):
             self.spark.catalog.recoverPartitions(table)
 
+    def _widen(self, spec: TableSpec) -> None:
+        present = self._columns_of(spec)
+        if missing := {name: kind for name, kind in spec.columns.items() if name not in present}:
+            self.spark.sql(f"ALTER TABLE {self._name(spec.name)} ADD COLUMNS ({ddl(missing)})")
+
+    def _columns_of(self, spec: TableSpec) -> list[str]:
+        return [name.lower() for name in self.spark.table(self._name(spec.name)).columns]
+
     def _create_schema_of(self, name: str) -> None:
         schema = self._name(name).rpartition(".")[0]
         # A schema's own folder holds no table, so dropping the schema deletes no rows.

@@ -19,7 +19,7 @@ from neolake.files import Files
 from neolake.frames import conform, no_rows
 from neolake.schemas import Columns, ddl
 from neolake.storage.store import Change
-from neolake.storage.writing import ROWS_PER_FILE, counting_writer, write_row
+from neolake.storage.writing import ROWS_PER_FILE, laid_out, write_row
 
 FOLDERS_PER_FOLD = 32
 _ATTEMPTS = 20
@@ -178,8 +178,9 @@ class Table:
 
     def _write(self, rows: DataFrame, columns: Columns, monthly_by: str | None) -> tuple[list[str], int]:
         folder = _OWN_FOLDER + uuid4().hex
-        writer, written = counting_writer(conform(rows, columns), monthly_by, self.rows_per_file)
-        writer.parquet(self.locate(folder))
+        rows, written = laid_out(conform(rows, columns), monthly_by)
+        writer = rows.write.option("maxRecordsPerFile", self.rows_per_file)
+        writer.parquet(self.locate(folder), partitionBy="month" if monthly_by else None)
         count = written.get["rows"]
         if monthly_by:
             return [f"{folder}/{month}" for month in self._files.names(f"{self.locate(folder)}/month=*")], count

@@ -5,7 +5,7 @@ from uuid import uuid4
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, DataFrameWriter, Observation
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from neolake.files import Files
@@ -15,21 +15,18 @@ from neolake.schemas import Columns, arrow_schema
 ROWS_PER_FILE = 5_000_000
 
 
-def counting_writer(
-    rows: DataFrame, monthly_by: str | None = None, rows_per_file: int = ROWS_PER_FILE
-) -> tuple[DataFrameWriter, Observation]:
-    """A writer of files of bounded size, and an observation that has the ``rows`` written once it has run.
+def laid_out(rows: DataFrame, monthly_by: str | None = None) -> tuple[DataFrame, Observation]:
+    """The rows ready for writing, and an observation that has the number of ``rows`` once they are written.
 
-    The files are partitioned by the month of the day column ``monthly_by``. Rebalancing gathers small months and
-    splits crowded ones, and sorted days let readers skip row groups. The rows are counted by the tasks that write
-    them, of which Spark accepts one attempt each, so retries do not inflate the count.
+    With a day column ``monthly_by`` they get a last column ``month`` to be partitioned by. Rebalancing gathers small
+    months and splits crowded ones, and sorted days let readers skip row groups. The rows are counted by the tasks
+    that write them, of which Spark accepts one attempt each, so retries do not inflate the count.
     """
     if monthly_by:
         rows = rows.withColumn("month", month_of(F.col(monthly_by).cast("string"))).hint("rebalance", "month")
     written = Observation()
     rows = rows.observe(written, F.expr("count(*) AS rows"))
-    writer = rows.sortWithinPartitions("month", monthly_by).write.partitionBy("month") if monthly_by else rows.write
-    return writer.option("maxRecordsPerFile", rows_per_file), written
+    return rows.sortWithinPartitions("month", monthly_by) if monthly_by else rows, written
 
 
 def write_row(files: Files, folder: str, columns: Columns, row: Mapping[str, object]) -> None:

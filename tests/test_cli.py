@@ -1,9 +1,13 @@
 """The command line, from an empty folder to a warehouse."""
 
+import re
+from pathlib import Path
+
 import pytest
 
 from neolake.cli import STREAMS, UPKEEP, main
 from neolake.errors import ParameterError
+from neolake.queries import all_queries
 from neolake.schemas import CATALOG, DAILY
 from neolake.sources.clients import HttpClient
 from neolake.sources.landing import LandingZone
@@ -88,3 +92,8 @@ def test_a_failed_run_reaches_the_scheduler(neolake):
     neolake("set", "EXECUTION_MODE", "weekly")
     with pytest.raises(ParameterError):
         neolake("run")
+
+
+def test_every_named_query_is_documented():
+    listed = re.findall(r"^\| `(\w+)`", (Path(__file__).parents[1] / "docs/queries.md").read_text(), re.MULTILINE)
+    assert listed == list(all_queries())
