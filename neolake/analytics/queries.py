@@ -14,85 +14,133 @@ from neolake.snapshot import AS_OF, Sandbox, Snapshot
 
 
 def closest_approaches_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten objects that came closest to Earth in each year."""
+    """The ten objects that came closest to Earth in each year.
+
+    An object takes one place a year, however often it is reported.
+    """
     return approaches.closest_by_year(Snapshot(spark, data_dir).daily)
 
 
 def size_hazard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Approaches by year, size class and hazard flag, with all subtotals."""
+    """Approaches by year, size class and hazard flag, with all subtotals.
+
+    Distinct objects do not add up, so each subtotal has its own exact count.
+    """
     return approaches.cube_by_size_and_hazard(Snapshot(spark, data_dir).daily)
 
 
 def rolling_approach_trend(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """For every calendar day, the different objects of the last 1, 7 and 30 days."""
+    """For every calendar day, the different objects of the last 1, 7 and 30 days.
+
+    It smooths out crowded days; an object seen on several days counts once.
+    """
     return approaches.rolling_objects(Snapshot(spark, data_dir).daily, Days.through(as_of))
 
 
 def object_return_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each object comes back."""
+    """How often each object comes back.
+
+    A gap far longer than an object's median hints at passes that were missed.
+    """
     return approaches.return_intervals(Snapshot(spark, data_dir).daily)
 
 
 def record_close_approaches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which the record for the closest pass of each planet or moon was broken."""
+    """The days on which the record for the closest pass of each planet or moon was broken.
+
+    Bodies are matched whatever their case and padding.
+    """
     return approaches.record_passes(Snapshot(spark, data_dir).daily)
 
 
 def upcoming_hazard_watchlist(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Hazardous objects with a predicted Earth approach."""
+    """Hazardous objects with a predicted Earth approach.
+
+    Each comes with its next date and its closest recorded pass, to decide what to watch first.
+    """
     snapshot = Snapshot(spark, data_dir)
     return approaches.hazard_watchlist(snapshot.catalog_pages, snapshot.daily, as_of)
 
 
 def approx_distinct_objects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct objects per month, per year and overall, estimated from stored monthly sketches."""
+    """Distinct objects per month, per year and overall, estimated from stored monthly sketches.
+
+    Sketches can be merged where distinct counts cannot, so longer periods need no scan.
+    """
     monthly = sketches.monthly_object_sketches(Snapshot(spark, data_dir).daily)
     return sketches.distinct_objects(Sandbox(spark).table(sketches.OBJECT_SKETCHES).replace(monthly))
 
 
 def approx_approach_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimated spread of miss distance and speed for each year and hazard flag."""
+    """The estimated spread of miss distance and speed for each year and hazard flag.
+
+    It takes one pass, where exact quantiles would sort every value.
+    """
     return sketches.approach_quantiles(Snapshot(spark, data_dir).daily)
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The objects, days and runs that dominate daily staging."""
+    """The objects, days and runs that dominate daily staging.
+
+    These are the keys that can make a join or a window slow.
+    """
     return sketches.frequent_values(Snapshot(spark, data_dir).daily, ["id", "date", "run_id"])
 
 
 def approx_new_key_screen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed keys, screened against a stored Bloom filter of the staged ones."""
+    """The landed keys, screened against a stored Bloom filter of the staged ones.
+
+    A key that does not pass is surely new and needs no lookup in staging.
+    """
     snapshot = Snapshot(spark, data_dir)
     stored = Sandbox(spark).table(sketches.KEY_FILTER).replace(build_filter(snapshot.daily, DAILY.key))
     return sketches.screen_keys(snapshot.feed_documents, stored)
 
 
 def object_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that belong to one object, through renumberings and renamings."""
+    """The ids that belong to one object, through renumberings and renamings.
+
+    Counting by the group's key keeps one object from counting as several.
+    """
     snapshot = Snapshot(spark, data_dir)
     return identity_groups(snapshot.daily, snapshot.catalog)
 
 
 def speed_outlier_clipping(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The plausible range of speeds for each orbited body."""
+    """The plausible range of speeds for each orbited body.
+
+    Speeds in wrong units would distort any mean, so outliers are removed until none is left.
+    """
     return clip_speeds(Snapshot(spark, data_dir).daily)
 
 
 def hazard_flag_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A hazard score for every object, also those that the service has not rated."""
+    """A hazard score for every object, also those that the service has not rated.
+
+    The held-out objects show how far the scores can be trusted.
+    """
     return models.score_hazard(Snapshot(spark, data_dir).daily)
 
 
 def magnitude_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue's magnitudes, with the missing ones predicted from size."""
+    """The catalogue's magnitudes, with the missing ones predicted from size.
+
+    Brightness follows closely from size. A known magnitude is never changed.
+    """
     return models.impute_magnitudes(Snapshot(spark, data_dir).catalog)
 
 
 def object_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five families of objects of like size, speed and closeness."""
+    """Five families of objects of like size, speed and closeness.
+
+    They give a first picture of the population, and set odd objects apart.
+    """
     return models.cluster_objects(Snapshot(spark, data_dir).daily)
 
 
 def daily_volume_model(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """How many objects each day should bring, to spot days that were loaded only in part."""
+    """How many objects each day should bring, to spot days that were loaded only in part.
+
+    A half-loaded day has rows, so a search for gaps would miss it.
+    """
     return models.expected_volumes(Snapshot(spark, data_dir).daily, Days.through(as_of))

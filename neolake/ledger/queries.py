@@ -12,13 +12,19 @@ from neolake.snapshot import AS_OF, AS_OF_TIME, Snapshot
 
 
 def ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger after the closing reports are merged into it, with what happened to each run."""
+    """The ledger after the closing reports are merged into it, with what happened to each run.
+
+    Runs that end elsewhere report back later. Reports that contradict each other change nothing.
+    """
     snapshot = Snapshot(spark, data_dir)
     return as_reported(maintenance.merge_reports(snapshot.sandbox(LEDGER), snapshot.reports), "outcome")
 
 
 def ledger_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest state of every run that the ledger or a report knows."""
+    """The latest state of every run that the ledger or a report knows.
+
+    Unlike the ledger, it also shows runs whose opening row was lost.
+    """
     snapshot = Snapshot(spark, data_dir)
     lake = snapshot.sandbox(LEDGER)
     maintenance.receive_reports(lake, snapshot.reports)
@@ -26,44 +32,68 @@ def ledger_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stale_run_closure(spark: SparkSession, data_dir: str, now: datetime = AS_OF_TIME) -> DataFrame:
-    """The ledger after the runs left open for more than a day are closed."""
+    """The ledger after the runs left open for more than a day are closed.
+
+    A crash leaves no closing row, so these runs are marked FAILED with the rows that they really wrote.
+    """
     lake = Snapshot(spark, data_dir).sandbox(LEDGER, DAILY, CATALOG)
     return as_reported(maintenance.close_stale_runs(lake, now), "closed")
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs, rows and durations per load and status."""
+    """Runs, rows and durations per load and status.
+
+    It is the first thing to look at for the health of the loads.
+    """
     return reports.summarize_runs(Snapshot(spark, data_dir).runs)
 
 
 def ledger_row_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run's claimed rows against its stored rows."""
+    """Each run's claimed rows against its stored rows.
+
+    It finds wrong claims, rows of runs that never succeeded, and rows of runs never logged.
+    """
     snapshot = Snapshot(spark, data_dir)
     return reports.reconcile_claims(snapshot.runs, snapshot.daily, snapshot.catalog)
 
 
 def overlapping_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs that were active together with others of the same load."""
+    """Runs that were active together with others of the same load.
+
+    Without a guard, such runs may each have inserted the same keys.
+    """
     return reports.count_overlaps(Snapshot(spark, data_dir).runs)
 
 
 def failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each series of failed runs, and when the load recovered."""
+    """Each series of failed runs, and when the load recovered.
+
+    A long series is an outage, which a count of failures would not show.
+    """
     return reports.find_failure_streaks(Snapshot(spark, data_dir).runs)
 
 
 def failure_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recurring causes behind the messages of failed runs."""
+    """The recurring causes behind the messages of failed runs.
+
+    Numbers and traces are stripped from the messages, so that like errors are counted together.
+    """
     snapshot = Snapshot(spark, data_dir)
     return reports.group_failure_causes(snapshot.runs, snapshot.reports)
 
 
 def midnight_skipped_days(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Days that DELTA runs passed over because the run before crossed midnight."""
+    """Days that DELTA runs passed over because the run before crossed midnight.
+
+    A mark taken from a run's end lies past the last day that the run asked for.
+    """
     snapshot = Snapshot(spark, data_dir)
     return reports.find_skipped_days(snapshot.runs, snapshot.daily, Days.through(as_of))
 
 
 def load_freshness_history(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """For every day of the schedule, whether each load ran and how far behind it was."""
+    """For every day of the schedule, whether each load ran and how far behind it was.
+
+    Days are those of the schedule's time zone, so a late evening run counts for the right one.
+    """
     return reports.freshness_by_day(Snapshot(spark, data_dir).runs, Days.through(as_of))

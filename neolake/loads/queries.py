@@ -24,7 +24,10 @@ from neolake.storage.trials import trial_database, trial_metastore
 
 
 def scheduled_run(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Both loads in the stored mode: how each ended, the rows staged afterwards and the mode for the next run."""
+    """Both loads in the stored mode: how each ended, the rows staged afterwards and the mode for the next run.
+
+    This is the daily entry point. A failed daily load is logged and stops the catalogue load.
+    """
     snapshot = Snapshot(spark, data_dir)
     lake = snapshot.sandbox(DAILY, CATALOG, LEDGER, PARAMS)
     mode_after = None
@@ -42,7 +45,10 @@ def scheduled_run(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
 
 
 def daily_full_load(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The rows that a FULL load adds to daily staging."""
+    """The rows that a FULL load adds to daily staging.
+
+    It takes the whole history but adds only unseen keys, so it can fill gaps at any time.
+    """
     snapshot = Snapshot(spark, data_dir)
     lake = snapshot.sandbox(DAILY)
     load_daily(lake, Landed(snapshot.feed_documents), as_of, FULL)
@@ -50,7 +56,10 @@ def daily_full_load(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 
 
 def daily_delta_load(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The rows that a DELTA load adds to daily staging; none if it fails for want of a high-water mark."""
+    """The rows that a DELTA load adds to daily staging; none if it fails for want of a high-water mark.
+
+    It reads only the days since the last success, which keeps the daily run small.
+    """
     snapshot = Snapshot(spark, data_dir)
     lake = snapshot.sandbox(DAILY, LEDGER)
     with suppress(NoHighWaterMark):
@@ -59,7 +68,10 @@ def daily_delta_load(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 
 
 def daily_refresh_from_date(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The staged rows of each day before and after a reload from the day that the operator has set."""
+    """The staged rows of each day before and after a reload from the day that the operator has set.
+
+    It repairs a known bad stretch without the cost of the whole history.
+    """
     snapshot = Snapshot(spark, data_dir)
     lake = snapshot.sandbox(DAILY, PARAMS)
     added = F.col("run_id") == refresh_daily(lake, Landed(snapshot.feed_documents), as_of).run_id
@@ -70,7 +82,10 @@ def daily_refresh_from_date(spark: SparkSession, data_dir: str, as_of: date = AS
 
 
 def late_entry_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that a backfill adds to daily staging, for days that DELTA runs have already passed."""
+    """The rows that a backfill adds to daily staging, for days that DELTA runs have already passed.
+
+    An answer that lands after its day was loaded would otherwise wait for the next FULL run.
+    """
     snapshot = Snapshot(spark, data_dir)
     lake = snapshot.sandbox(DAILY, LEDGER)
     backfill_daily(lake, Landed(snapshot.feed_documents))
@@ -78,7 +93,10 @@ def late_entry_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that a load of all pages adds to catalogue staging."""
+    """The rows that a load of all pages adds to catalogue staging.
+
+    The listing slides between requests, so an id that comes again on a later page is skipped.
+    """
     snapshot = Snapshot(spark, data_dir)
     lake = snapshot.sandbox(CATALOG)
     load_catalog(lake, Landed(pages=snapshot.catalog_pages), FULL)
@@ -86,7 +104,10 @@ def catalog_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def catalog_delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that a load from the resume page on adds to catalogue staging."""
+    """The rows that a load from the resume page on adds to catalogue staging.
+
+    The staged row count stands in for a bookmark, so pages that are loaded are not read again.
+    """
     snapshot = Snapshot(spark, data_dir)
     lake = snapshot.sandbox(CATALOG, LEDGER)
     load_catalog(lake, Landed(pages=snapshot.catalog_pages), DELTA)
@@ -94,19 +115,28 @@ def catalog_delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine table of the feed: every document and entry that cannot be loaded, and why."""
+    """The quarantine table of the feed: every document and entry that cannot be loaded, and why.
+
+    One bad answer should not stop a load, nor be lost; each row leads back to its raw document.
+    """
     return _quarantined(FEED_ROUTE, Snapshot(spark, data_dir).feed_documents)
 
 
 def catalog_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The quarantine table of the catalogue: every page and entry that cannot be loaded, and why."""
+    """The quarantine table of the catalogue: every page and entry that cannot be loaded, and why.
+
+    A page that is cut off is rejected whole, so that no part of it counts as loaded.
+    """
     return _quarantined(CATALOG_ROUTE, Snapshot(spark, data_dir).catalog_pages)
 
 
 def first_run_bootstrap(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, first_as_of: date = date(2024, 12, 31)
 ) -> DataFrame:
-    """Two scheduled runs on new schemas. The first is FULL; the second finds the mode DELTA and goes on from it."""
+    """Two scheduled runs on new schemas. The first is FULL; the second finds the mode DELTA and goes on from it.
+
+    It shows that a new installation needs no manual step between its first and second run.
+    """
     snapshot = Snapshot(spark, data_dir)
     source = Landed(snapshot.feed_documents, snapshot.catalog_pages)
     with trial_metastore(spark) as store:
@@ -125,7 +155,10 @@ def first_run_bootstrap(
 
 
 def strict_daily_load(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """How the daily load of a strict FULL run ends, and the faults that stopped it before the catalogue's turn."""
+    """How the daily load of a strict FULL run ends, and the faults that stopped it before the catalogue's turn.
+
+    Strict mode is for teams that would rather load nothing than a part.
+    """
     snapshot = Snapshot(spark, data_dir)
     lake = snapshot.sandbox(DAILY)
     bad_documents, bad_entries, first_fetch_id = 0, 0, None
@@ -148,7 +181,10 @@ def strict_daily_load(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
 def daily_load_restart(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, stop_after: date = date(2020, 12, 27)
 ) -> DataFrame:
-    """The rows of a FULL load that stops after some days, with its ledger row still open, and of its restart."""
+    """The rows of a FULL load that stops after some days, with its ledger row still open, and of its restart.
+
+    The restart knows only the stored tables, yet no row is lost or loaded twice.
+    """
     snapshot = Snapshot(spark, data_dir)
     lake, source = snapshot.sandbox(DAILY), Landed(snapshot.feed_documents)
     stopped = open_run(lake, DAILY_LOAD, FULL)
@@ -193,7 +229,10 @@ def concurrent_run_guard(spark: SparkSession, data_dir: str, as_of: date = AS_OF
 
 
 def database_load_run(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The rows that a scheduled run adds to a relational database that starts with copies of both staging tables."""
+    """The rows that a scheduled run adds to a relational database that starts with copies of both staging tables.
+
+    Keys are compared in Spark, so the rows are the same as in a lake whatever the database's collation.
+    """
     snapshot = Snapshot(spark, data_dir)
     shown = ["run_name", "id", "name", "est_diameter_max"]
     with trial_database(spark) as database:
@@ -206,7 +245,10 @@ def database_load_run(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
 
 
 def database_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily staging after a trip into a relational database and, in parallel slices, out to a lake table."""
+    """Daily staging after a trip into a relational database and, in parallel slices, out to a lake table.
+
+    This is how staging moves from a database to a lake; it is published only if the row counts agree.
+    """
     with trial_database(spark) as database:
         database.fill(DAILY, Snapshot(spark, data_dir).daily)
         return database.export(DAILY, Sandbox(spark).table(DAILY.name))

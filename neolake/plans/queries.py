@@ -17,7 +17,10 @@ from neolake.snapshot import AS_OF, Snapshot
 
 
 def load_window_plan(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The windows that a FULL run and a DELTA run would request; DELTA has none without a high-water mark."""
+    """The windows that a FULL run and a DELTA run would request; DELTA has none without a high-water mark.
+
+    It shows how many requests a run will cost before it is started.
+    """
     runs = Snapshot(spark, data_dir).runs
     plans = []
     for mode in (FULL, DELTA):
@@ -28,39 +31,60 @@ def load_window_plan(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 
 
 def catalog_page_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue pages that a DELTA run has still to load, in portions of three."""
+    """The catalogue pages that a DELTA run has still to load, in portions of three.
+
+    Pages without a readable answer have to be fetched first.
+    """
     snapshot = Snapshot(spark, data_dir)
     return pages_to_load(snapshot.catalog_pages, resume_page(snapshot.runs, snapshot.catalog))
 
 
 def feed_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The feed requests to make again because their latest answer is unusable."""
+    """The feed requests to make again because their latest answer is unusable.
+
+    A status of 200 with a broken body needs a new request as much as an error does.
+    """
     return requests_to_repeat(Snapshot(spark, data_dir).feed_documents)
 
 
 def catalog_refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue pages to request because they never came or their latest answer is unusable."""
+    """The catalogue pages to request because they never came or their latest answer is unusable.
+
+    Such pages would otherwise leave holes in the catalogue that no load reports.
+    """
     return pages_to_repeat(Snapshot(spark, data_dir).catalog_pages)
 
 
 def window_load_metrics(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """What a FULL daily load would read, reject, skip and insert in each window."""
+    """What a FULL daily load would read, reject, skip and insert in each window.
+
+    It writes nothing, so it tells beforehand whether a FULL run is worth its cost.
+    """
     snapshot = Snapshot(spark, data_dir)
     return outcomes_by_window(snapshot.feed_documents, snapshot.daily, Days.through(as_of))
 
 
 def page_load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a FULL catalogue load would read, reject, skip and insert on each page."""
+    """What a FULL catalogue load would read, reject, skip and insert on each page.
+
+    It writes nothing; many repeated entries are a sign that the listing slid between requests.
+    """
     snapshot = Snapshot(spark, data_dir)
     return outcomes_by_page(snapshot.catalog_pages, snapshot.catalog)
 
 
 def request_quota_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each day's busiest rolling hour of requests to the service, and how many requests were throttled."""
+    """Each day's busiest rolling hour of requests to the service, and how many requests were throttled.
+
+    Set side by side, they show how many requests at a time the service will take.
+    """
     snapshot = Snapshot(spark, data_dir)
     return quota_use_by_day(snapshot.feed_documents, snapshot.catalog_pages)
 
 
 def landing_retention_plan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which feed documents a reload or a correction would still use, and the bytes that the others take."""
+    """Which feed documents a reload or a correction would still use, and the bytes that the others take.
+
+    Ranges are answered many times, so much of the landing zone can move to cold storage.
+    """
     return retention_by_document(Snapshot(spark, data_dir).feed_documents)

@@ -13,76 +13,115 @@ from neolake.snapshot import AS_OF, Snapshot
 
 
 def late_entry_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed entries behind the high-water mark that were never staged."""
+    """Landed entries behind the high-water mark that were never staged.
+
+    No DELTA run will load them, so they show when a backfill is due.
+    """
     snapshot = Snapshot(spark, data_dir)
     return completeness.late_entries(snapshot.feed_documents, snapshot.daily, high_water_mark(snapshot.runs))
 
 
 def catalog_resume_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listed objects behind the resume page that were never staged."""
+    """Listed objects behind the resume page that were never staged.
+
+    No DELTA run will load them, so they show when a FULL catalogue load is due.
+    """
     snapshot = Snapshot(spark, data_dir)
     first_page = resume_page(snapshot.runs, snapshot.catalog)
     return completeness.passed_over_objects(snapshot.catalog_pages, snapshot.catalog, first_page)
 
 
 def quarantine_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each key with rejected feed entries, and whether it is staged anyway, can still be loaded or is lost."""
+    """Each key with rejected feed entries, and whether it is staged anyway, can still be loaded or is lost.
+
+    Only lost keys need to be taken up with the service.
+    """
     snapshot = Snapshot(spark, data_dir)
     return completeness.fate_of_rejects(snapshot.feed_documents, snapshot.daily)
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Stretches of days without staged rows, and how much of each can be filled from landed documents."""
+    """Stretches of days without staged rows, and how much of each can be filled from landed documents.
+
+    Days that have landed need only a reload; the others need new requests.
+    """
     snapshot = Snapshot(spark, data_dir)
     return completeness.unstaged_stretches(snapshot.daily, snapshot.feed_documents, Days.through(as_of))
 
 
 def null_key_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The entries of each day that a load would insert again if null ids did not match."""
+    """The entries of each day that a load would insert again if null ids did not match.
+
+    It measures what the null-safe comparison of the loads is worth.
+    """
     snapshot = Snapshot(spark, data_dir)
     return completeness.compare_null_key_rules(snapshot.feed_documents, snapshot.daily)
 
 
 def feed_catalog_reconciliation(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Each object's staged approach days against those that the catalogue lists for it."""
+    """Each object's staged approach days against those that the catalogue lists for it.
+
+    The catalogue is a second witness, so it reveals approaches that the feed never delivered.
+    """
     snapshot = Snapshot(spark, data_dir)
     return completeness.reconcile_approaches(snapshot.catalog_pages, snapshot.daily, Days.through(as_of))
 
 
 def staging_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing values, distinct values, skew and range of every source column of both staging tables."""
+    """Missing values, distinct values, skew and range of every source column of both staging tables.
+
+    A high top count warns of a hot key, and an odd range of wrong units.
+    """
     snapshot = Snapshot(spark, data_dir)
     daily, catalog = snapshot.daily.select(*DAILY_SOURCE), snapshot.catalog.select(*CATALOG_SOURCE)
     return profile.profile_columns({"neo_daily": daily, "neo_catalog": catalog})
 
 
 def staging_rule_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The findings table: every rule that a row of daily staging breaks."""
+    """The findings table: every rule that a row of daily staging breaks.
+
+    Run it before the warehouse is built. Staging itself is not changed.
+    """
     return rules.check_staging(Snapshot(spark, data_dir).sandbox(DAILY, LEDGER))
 
 
 def repeated_key_origins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each key that daily staging holds more than once, and how its copies got there."""
+    """Each key that daily staging holds more than once, and how its copies got there.
+
+    The cause says where to act: at the service, the scheduler or the load.
+    """
     snapshot = Snapshot(spark, data_dir)
     return rules.explain_repeats(snapshot.daily, snapshot.runs)
 
 
 def staging_growth_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What daily staging held at the end of each month, and how late its rows came."""
+    """What daily staging held at the end of each month, and how late its rows came.
+
+    Lineage alone gives this history, so no old versions are needed.
+    """
     return profile.growth_by_month(Snapshot(spark, data_dir).daily)
 
 
 def source_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A census of the JSON fields that the service sends, to see which came, went or were renamed."""
+    """A census of the JSON fields that the service sends, to see which came, went or were renamed.
+
+    A declared schema reads a renamed field as null without complaint; this makes it visible.
+    """
     snapshot = Snapshot(spark, data_dir)
     return drift.field_census(snapshot.feed_documents, snapshot.catalog_pages)
 
 
 def feed_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the service revised speed, distance or hazard flag of an approach from one answer to the next."""
+    """How the service revised speed, distance or hazard flag of an approach from one answer to the next.
+
+    It shows how stale the first answer, which the loads keep, can become.
+    """
     return drift.approach_revisions(Snapshot(spark, data_dir).feed_documents)
 
 
 def catalog_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the service revised magnitude, size or hazard flag of an object from one answer to the next."""
+    """How the service revised magnitude, size or hazard flag of an object from one answer to the next.
+
+    It shows how often catalogue staging needs to be synchronised.
+    """
     return drift.object_revisions(Snapshot(spark, data_dir).catalog_pages)

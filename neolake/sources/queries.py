@@ -17,18 +17,27 @@ from neolake.sources.landing import LandingZone
 
 
 def feed_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sound feed entry as a typed row, with the document that it came from."""
+    """Every sound feed entry as a typed row, with the document that it came from.
+
+    These rows are what every load, audit and stream of the feed starts from. Repeats stay.
+    """
     return flatten_feed(Snapshot(spark, data_dir).feed_documents).select("fetch_id", *DAILY_SOURCE)
 
 
 def catalog_flatten(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every sound catalogue entry as a typed row, with its page and its place on it."""
+    """Every sound catalogue entry as a typed row, with its page and its place on it.
+
+    The page and place let later steps tell which copy of an object came first or last.
+    """
     entries = flatten_catalog(Snapshot(spark, data_dir).catalog_pages)
     return entries.select("fetch_id", "entry_no", "page_no", "total_pages", *CATALOG_SOURCE)
 
 
 def feed_window_extract(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Request every window of a FULL run from the recorded service, and report what landed for each."""
+    """Request every window of a FULL run from the recorded service, and report what landed for each.
+
+    Landing answers unparsed means that a load can be repeated without asking the service again.
+    """
     client = RecordedClient(documents=Snapshot(spark, data_dir).feed_documents)
     landing = LandingZone(spark, scratch_folder(spark)).feed
     windows = request_windows(spark, Days.through(as_of), FULL)
@@ -37,7 +46,10 @@ def feed_window_extract(spark: SparkSession, data_dir: str, as_of: date = AS_OF)
 
 
 def catalog_page_extract(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Request every catalogue page from the recorded service, and report which of them landed."""
+    """Request every catalogue page from the recorded service, and report which of them landed.
+
+    A page that fails is recorded and does not hold up the others.
+    """
     client = RecordedClient(pages=Snapshot(spark, data_dir).catalog_pages)
     landing = LandingZone(spark, scratch_folder(spark)).catalog
     requested = pages_to_request(spark, client)

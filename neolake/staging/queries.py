@@ -9,27 +9,42 @@ from neolake.staging.corrections import correct_daily, sync_catalog
 
 
 def staging_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily staging rewritten with one row per key, and how many copies each key had."""
+    """Daily staging rewritten with one row per key, and how many copies each key had.
+
+    The loads keep all copies within a document; this is for consumers that need a true key.
+    """
     return deduplicate(Snapshot(spark, data_dir).sandbox(DAILY))
 
 
 def daily_correction_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of daily staging that the latest feed values insert or replace."""
+    """The rows of daily staging that the latest feed values insert or replace.
+
+    The loads only insert, so without this the service's revisions would never reach staging.
+    """
     snapshot = Snapshot(spark, data_dir)
     return correct_daily(snapshot.sandbox(DAILY), snapshot.feed_documents).drop(*LINEAGE)
 
 
 def catalog_sync_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalogue staging brought in line with the latest pages, with what is new, changed or no longer listed."""
+    """Catalogue staging brought in line with the latest pages, with what is new, changed or no longer listed.
+
+    Objects that are no longer listed stay, since a sliding listing can skip them by chance.
+    """
     snapshot = Snapshot(spark, data_dir)
     return sync_catalog(snapshot.sandbox(CATALOG), snapshot.catalog_pages).drop(*LINEAGE)
 
 
 def failed_run_rollback(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows and keys that each failed run loses when its writes are undone."""
+    """The rows and keys that each failed run loses when its writes are undone.
+
+    Lineage tells which rows to delete; the next FULL run loads the lost keys again.
+    """
     return roll_back_failed_runs(Snapshot(spark, data_dir).sandbox(LEDGER, DAILY, CATALOG))
 
 
 def staging_file_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows, keys, runs and files of each month after daily staging is compacted."""
+    """The rows, keys, runs and files of each month after daily staging is compacted.
+
+    Daily appends leave many small files, which slow every read.
+    """
     return compact_by_month(Snapshot(spark, data_dir).sandbox(DAILY))

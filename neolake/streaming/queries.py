@@ -17,7 +17,10 @@ from neolake.streaming.replay import replay
 
 
 def stream_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that daily staging gains when the feed is loaded as it lands."""
+    """The rows that daily staging gains when the feed is loaded as it lands.
+
+    Rows arrive within a batch interval instead of a day, and late documents need no backfill.
+    """
     snapshot = Snapshot(spark, data_dir)
     lake = snapshot.sandbox(DAILY)
     replay(partial(loads.load_as_landed, lake=lake), [(snapshot.feed_documents, "fetched_ts")])
@@ -25,14 +28,20 @@ def stream_daily_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest entry of each object, kept up to date as pages land."""
+    """The latest entry of each object, kept up to date as pages land.
+
+    Fetch times decide, so pages may come in any order.
+    """
     lake, pages = Sandbox(spark), Snapshot(spark, data_dir).catalog_pages
     replay(partial(loads.follow_catalog, lake=lake), [(pages, "fetched_ts")], in_order=False)
     return loads.live_catalog(lake).select(*CATALOG_SOURCE, "fetch_id", "page_no")
 
 
 def stream_key_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each (id, date) of the feed stream once, with a horizon that spans the whole snapshot."""
+    """Each (id, date) of the feed stream once, with a horizon that spans the whole snapshot.
+
+    Consumers get no repeats, and the horizon bounds what has to be remembered.
+    """
     lake, documents = Sandbox(spark), Snapshot(spark, data_dir).feed_documents
     span = documents.agg(F.max("fetched_ts") - F.min("fetched_ts")).first()[0] or timedelta()
     job = partial(loads.pass_keys_once, lake=lake, horizon=span + timedelta(days=1))
@@ -41,21 +50,30 @@ def stream_key_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fact_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily approach facts, maintained straight from the feed stream."""
+    """The daily approach facts, maintained straight from the feed stream.
+
+    A late document corrects its day, and an object in several batches counts once.
+    """
     lake, documents = Sandbox(spark), Snapshot(spark, data_dir).feed_documents
     replay(partial(monitors.follow_daily_facts, lake=lake), [(documents, "fetched_ts")], in_order=False)
     return monitors.live_daily_facts(lake)
 
 
 def stream_object_tracker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A live record of each object: its latest description and its closest pass so far."""
+    """A live record of each object: its latest description and its closest pass so far.
+
+    Each batch publishes only the objects that it has changed.
+    """
     lake, documents = Sandbox(spark), Snapshot(spark, data_dir).feed_documents
     replay(partial(monitors.track_objects, lake=lake), [(documents, "fetched_ts")], in_order=False)
     return monitors.OBJECTS.read(lake)
 
 
 def stream_hazard_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One alert for each close Earth pass of a hazardous object."""
+    """One alert for each close Earth pass of a hazardous object.
+
+    Either source may call it hazardous, and a restart raises no alert twice.
+    """
     snapshot = Snapshot(spark, data_dir)
     lake = snapshot.sandbox(CATALOG)
     replay(partial(monitors.raise_alerts, lake=lake), [(snapshot.feed_documents, "fetched_ts")], in_order=False)
@@ -63,7 +81,10 @@ def stream_hazard_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the requests to both endpoints ended on each day."""
+    """How the requests to both endpoints ended on each day.
+
+    It tells throttling, timeouts and broken bodies apart while they are happening.
+    """
     lake, snapshot = Sandbox(spark), Snapshot(spark, data_dir)
     archives = [(snapshot.feed_documents, "fetched_ts"), (snapshot.catalog_pages, "fetched_ts")]
     replay(partial(monitors.watch_fetches, lake=lake), archives, in_order=False)
@@ -71,7 +92,10 @@ def stream_fetch_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ledger after the closing reports have been applied as they arrived."""
+    """The ledger after the closing reports have been applied as they arrived.
+
+    A late or repeated report never undoes a newer state.
+    """
     snapshot = Snapshot(spark, data_dir)
     lake = snapshot.sandbox(LEDGER)
     replay(partial(runs.apply_reports, lake=lake), [(snapshot.reports, "run_end_ts")], in_order=False)
@@ -79,7 +103,10 @@ def stream_ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_run_timeouts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each run with its first report within six hours, or flagged as timed out."""
+    """Each run with its first report within six hours, or flagged as timed out.
+
+    A run that hangs sends nothing, so only its silence can be noticed.
+    """
     lake, snapshot = Sandbox(spark), Snapshot(spark, data_dir)
     archives = [(snapshot.runs, "run_start_ts"), (snapshot.reports, "run_end_ts")]
     replay(partial(runs.watch_timeouts, lake=lake), archives, in_order=False)

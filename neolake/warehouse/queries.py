@@ -18,7 +18,10 @@ LAST_BUILT = datetime(2024, 1, 1)
 
 
 def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every approach fact with its object, read through a new warehouse schema that shows the two tables."""
+    """Every approach fact with its object, read through a new warehouse schema that shows the two tables.
+
+    Unlike staging, the star has true keys and only real days, so analysts can join and count without care.
+    """
     lake = Snapshot(spark, data_dir).sandbox(DAILY, CATALOG)
     build_star(lake)
     with trial_metastore(spark) as metastore:
@@ -26,7 +29,10 @@ def warehouse_build(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_refresh(spark: SparkSession, data_dir: str, last_built: datetime = LAST_BUILT) -> DataFrame:
-    """Every approach fact with its object, after the rows staged since ``last_built`` are merged into the star."""
+    """Every approach fact with its object, after the rows staged since ``last_built`` are merged into the star.
+
+    It gives the rows of a rebuild for the cost of what is new.
+    """
     lake = Snapshot(spark, data_dir).sandbox(DAILY, CATALOG)
     build_star(lake, before=last_built)
     refresh_star(lake, since=last_built)
@@ -34,7 +40,10 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, last_built: datetime =
 
 
 def landing_to_warehouse(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The whole daily chain: both FULL loads and, once they have succeeded, the facts of each day from staging."""
+    """The whole daily chain: both FULL loads and, once they have succeeded, the facts of each day from staging.
+
+    The facts are read from stored staging, so they never show a load that has failed.
+    """
     snapshot = Snapshot(spark, data_dir)
     lake = snapshot.sandbox(DAILY, CATALOG)
     daily_run, _ = run_loads(lake, Landed(snapshot.feed_documents, snapshot.catalog_pages), as_of, FULL)
@@ -43,13 +52,19 @@ def landing_to_warehouse(spark: SparkSession, data_dir: str, as_of: date = AS_OF
 
 
 def dim_object_latest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest staged record of each object."""
+    """The latest staged record of each object.
+
+    All values come from one row, so a record never mixes two reports.
+    """
     rows = dimensions.latest_records(Snapshot(spark, data_dir).daily)
     return Sandbox(spark).table(dimensions.DIM_LATEST).replace(rows)
 
 
 def dim_object_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The object dimension, built from staging and then brought up to date with the landed feed."""
+    """The object dimension, built from staging and then brought up to date with the landed feed.
+
+    It keeps the dimension current between loads; an older day never replaces a newer one.
+    """
     snapshot = Snapshot(spark, data_dir)
     table = Sandbox(spark).table(dimensions.DIM_DESCRIPTION)
     table.replace(dimensions.latest_descriptions(snapshot.daily))
@@ -57,13 +72,19 @@ def dim_object_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dim_object_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The versions of each object's name, size and hazard flag, with the days on which they were valid."""
+    """The versions of each object's name, size and hazard flag, with the days on which they were valid.
+
+    It answers what was believed about an object on a given day.
+    """
     rows = dimensions.description_history(Snapshot(spark, data_dir).daily)
     return Sandbox(spark).table(dimensions.DIM_HISTORY).replace(rows)
 
 
 def dim_history_refresh(spark: SparkSession, data_dir: str, last_built: datetime = LAST_BUILT) -> DataFrame:
-    """The versions as of ``last_built``, made anew for the objects that rows loaded since then have touched."""
+    """The versions as of ``last_built``, made anew for the objects that rows loaded since then have touched.
+
+    A late row can split a version or join two, so new versions cannot simply be appended.
+    """
     daily = Snapshot(spark, data_dir).daily
     table = Sandbox(spark).table(dimensions.DIM_HISTORY)
     table.replace(dimensions.description_history(daily.where(~loaded_since(last_built))))
@@ -71,24 +92,36 @@ def dim_history_refresh(spark: SparkSession, data_dir: str, last_built: datetime
 
 
 def object_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One profile per object across both staging tables."""
+    """One profile per object across both staging tables.
+
+    It shows which source lacks an object, and where the two disagree on its hazard.
+    """
     snapshot = Snapshot(spark, data_dir)
     return dimensions.object_profiles(snapshot.daily, snapshot.catalog)
 
 
 def approach_catalog_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every staged approach with the catalogue record that was known when it was loaded."""
+    """Every staged approach with the catalogue record that was known when it was loaded.
+
+    Later knowledge never shows, so past reports and training data can be reproduced.
+    """
     snapshot = Snapshot(spark, data_dir)
     return dimensions.with_catalog_as_loaded(snapshot.daily, snapshot.catalog)
 
 
 def fact_approach_daily(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Objects, hazardous objects, closest miss and top speed of each day."""
+    """Objects, hazardous objects, closest miss and top speed of each day.
+
+    This small table is what dashboards read instead of staging.
+    """
     return Sandbox(spark).table(facts.FACT_DAILY).replace(facts.daily_facts(Snapshot(spark, data_dir).daily))
 
 
 def fact_daily_refresh(spark: SparkSession, data_dir: str, last_built: datetime = LAST_BUILT) -> DataFrame:
-    """The daily facts as of ``last_built``, refreshed for the days that rows loaded since then have touched."""
+    """The daily facts as of ``last_built``, refreshed for the days that rows loaded since then have touched.
+
+    Only those days are computed again, and the result equals a rebuild.
+    """
     daily = Snapshot(spark, data_dir).daily
     table = Sandbox(spark).table(facts.FACT_DAILY)
     table.replace(facts.daily_facts(daily.where(~loaded_since(last_built))))
@@ -96,6 +129,9 @@ def fact_daily_refresh(spark: SparkSession, data_dir: str, last_built: datetime
 
 
 def fact_catalog_approaches(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """The past and predicted approaches that the catalogue lists and its load only counts."""
+    """The past and predicted approaches that the catalogue lists and its load only counts.
+
+    They reach centuries beyond the feed, in both directions.
+    """
     rows = facts.listed_approaches(Snapshot(spark, data_dir).catalog_pages, as_of)
     return Sandbox(spark).table(facts.FACT_LISTED).replace(rows)
