@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from neolake.files import Files
+from neolake.functions import is_true
 from neolake.scratch import scratch_folder
 from neolake.sources.landing import Landing
 from neolake.streaming.sinks import catch_up
@@ -33,7 +34,8 @@ def _prepare(rows: DataFrame, time: str) -> Landing:
     """A new landing folder that holds both halves under a name that readers skip."""
     landing = Landing(rows.sparkSession, scratch_folder(rows.sparkSession), dict(rows.dtypes))
     middle = rows.agg(F.percentile_approx(time, 0.5, 100)).scalar()
-    rows.withColumn("newer", F.col(time) > middle).write.partitionBy("newer").parquet(f"{landing.folder}/_held")
+    halved = rows.withColumn("newer", is_true(F.col(time) > middle))
+    halved.write.partitionBy("newer").parquet(f"{landing.folder}/_held")
     return landing
 
 

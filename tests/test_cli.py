@@ -87,6 +87,11 @@ def test_streams_keep_tables_that_sql_can_read(spark, neolake, root):
     assert values(spark.table("live_object"), "id", "n_entries") == [("a", 2), ("b", 2)]
 
 
+def test_an_export_can_be_asked_in_sql(spark, awkward_dir, capsys):
+    main(["sql", awkward_dir, "SELECT count(*) FROM run_ledger"], spark)
+    assert "41|" in capsys.readouterr().out
+
+
 def test_a_failed_run_reaches_the_scheduler(neolake):
     neolake("init")
     neolake("set", "EXECUTION_MODE", "weekly")

@@ -8,15 +8,15 @@ import numpy as np
 import pytest
 
 from neolake.analytics import queries
-from neolake.analytics.models import score_hazard
+from neolake.analytics.models import expected_volumes, score_hazard
 from neolake.analytics.outliers import clip_speeds
-from neolake.conventions import FIRST_DAY
+from neolake.conventions import FIRST_DAY, Days
 from neolake.plain_sql import has_plain_sql, plain_sql
 from neolake.queries import all_queries
 from neolake.schemas import DAILY
 from neolake.snapshot import AS_OF
 from tests.builders import frame, staged
-from tests.compare import assert_same, duck, values
+from tests.compare import assert_same, column, duck, values
 
 CLEAN = f"({plain_sql('clean_daily')})"
 
@@ -98,6 +98,7 @@ def test_speed_outlier_clipping(spark, data_dir):
 def test_clipping_stops_after_twenty_passes(spark):
     speeds = [1.0] * 30 + [10 ** (1e-8 * 2.5**step) for step in range(1, 27)] + [10 ** (1e-9 / 3**n) for n in range(9)]
     rows = [staged("a", velocity_kph=speed, orbiting_body="Earth") for speed in speeds]
+    assert clipped(speeds)[2] == 20
     assert values(clip_speeds(frame(spark, DAILY.columns, rows))) == [pytest.approx(("earth", *clipped(speeds)))]
 
 
@@ -161,3 +162,11 @@ def test_daily_volume_model(spark, data_dir):
         fitted = np.exp(terms @ np.linalg.lstsq(terms[has_objects], np.log(n_objects[has_objects]))[0])
         assert expected == pytest.approx(fitted, rel=1e-9)
         assert list(short) == (n_objects < fitted / 2).tolist()
+
+
+@pytest.mark.parametrize(("n_last_day", "short"), [(8, []), (1, [FIRST_DAY + timedelta(days=39 * 50)])])
+def test_a_half_loaded_day_looks_short_among_steady_ones(spark, n_last_day, short):
+    days = {(FIRST_DAY + timedelta(days=n * 50)).isoformat(): 8 if n < 39 else n_last_day for n in range(40)}
+    rows = [staged(key, day) for day, count in days.items() for key in [None, "0", *map(str, range(count))]]
+    volumes = expected_volumes(frame(spark, DAILY.columns, [*rows, staged("a", "no day")]), Days.through(AS_OF))
+    assert column(volumes.where("n_objects > 0 AND looks_short"), "approach_day") == short

@@ -8,10 +8,10 @@ from tests.compare import assert_same, duck, side_by_side
 
 QUERIES = {name: query for name, query in all_queries().items() if has_plain_sql(name)}
 
-# The awkward rows meet the plans that large tables get, in a zone far from UTC.
+# No result may depend on the session. The awkward rows meet the plans that large tables get.
 SETTINGS = {
     "sample_dir": {},
-    "empty_dir": {},
+    "empty_dir": {"spark.sql.adaptive.enabled": "false", "spark.sql.caseSensitive": "true"},
     "awkward_dir": {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
