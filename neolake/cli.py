@@ -99,6 +99,11 @@ def _refetch(spark: SparkSession, options: Namespace) -> None:
     extract_catalog(client, pages_to_repeat(landed.pages()), landed.catalog)
 
 
+def _migrate(spark: SparkSession, options: Namespace) -> None:
+    """Copy the tables of a database into a new lake, where the runs can then go on."""
+    _database(spark, options).migrate(Lake(spark, options.root))
+
+
 def _maintain(spark: SparkSession, options: Namespace) -> None:
     """Run upkeep jobs on a lake's staging tables and ledger, in the order given."""
     for job in options.jobs:
@@ -146,10 +151,13 @@ def _unused(spark: SparkSession, options: Namespace) -> None:
 
 
 def _store(spark: SparkSession, options: Namespace) -> Store:
-    names = dict(options.rename)
-    if options.store == "database":
-        return Database(Jdbc(spark, Credentials.from_environment(), options.connections), names)
-    return Metastore(spark, options.root, names) if options.store == "metastore" else Lake(spark, options.root)
+    if options.store == "metastore":
+        return Metastore(spark, options.root, dict(options.rename))
+    return _database(spark, options) if options.store == "database" else Lake(spark, options.root)
+
+
+def _database(spark: SparkSession, options: Namespace) -> Database:
+    return Database(Jdbc(spark, Credentials.from_environment(), options.connections), dict(options.rename))
 
 
 def _source(spark: SparkSession, options: Namespace) -> Source:
@@ -169,13 +177,14 @@ def _put_out(rows: DataFrame, options: Namespace) -> None:
 
 
 def _parser() -> ArgumentParser:
-    day, parallel, store, source, output = (ArgumentParser(add_help=False) for _ in range(5))
+    day, parallel, names, source, output = (ArgumentParser(add_help=False) for _ in range(5))
     day.add_argument("--as-of", type=date.fromisoformat, default=utc_now().date(), help="last day; today by default")
     parallel.add_argument("--connections", type=int, default=8, help="to the service or the database at a time")
-    store.add_argument("--store", choices=["lake", "metastore", "database"], default="lake")
-    store.add_argument(
+    names.add_argument(
         "--rename", nargs=2, action="append", default=[], metavar=("OURS", "YOURS"), help="a schema or schema.table"
     )
+    store = ArgumentParser(add_help=False, parents=[names, parallel])
+    store.add_argument("--store", choices=["lake", "metastore", "database"], default="lake")
     origin = source.add_mutually_exclusive_group()
     origin.add_argument("--fetch", action="store_true", help="ask the service instead of reading what has landed")
     origin.add_argument("--files", metavar="FOLDER", help="read plain JSON files in FOLDER/feed and FOLDER/catalog")
@@ -192,17 +201,18 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=action)
         return added
 
-    command(_init, store, parallel)
-    setting = command(_set, store, parallel)
+    command(_init, store)
+    setting = command(_set, store)
     setting.add_argument("parameter")
     setting.add_argument("value")
-    run = command(_run, store, source, parallel, day)
+    run = command(_run, store, source, day)
     run.add_argument("--mode", choices=[FULL, DELTA], help="instead of the stored mode")
     run.add_argument("--strict", action="store_true", help="fail on malformed input instead of quarantining it")
     run.add_argument("--max-pages", type=int, help="load the catalogue in portions of this many pages")
-    command(_refresh, store, source, parallel, day)
-    command(_backfill, store, source, parallel)
+    command(_refresh, store, source, day)
+    command(_backfill, store, source)
     command(_refetch, parallel)
+    command(_migrate, names, parallel)
     command(_maintain).add_argument("jobs", nargs="+", choices=UPKEEP)
     warehouse = command(_warehouse, day)
     warehouse.add_argument("--rebuild", action="store_true", help="start afresh, as after a rollback")

@@ -31,11 +31,6 @@ class Files:
         """The path with its scheme and from its root."""
         return self._system.makeQualified(self._path(path)).toString()
 
-    def last_match(self, pattern: str) -> str | None:
-        """The path that sorts last among those that match a glob."""
-        found = self._system.globStatus(self._path(pattern))
-        return found[len(found) - 1].getPath().toString() if found else None
-
     def names(self, pattern: str) -> list[str]:
         """The names of the files and folders that match a glob."""
         return [status.getPath().getName() for status in self._system.globStatus(self._path(pattern)) or ()]

@@ -75,7 +75,7 @@ class Metastore(FileStore):
         self._create_schema_of(spec.name)
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl(spec.columns)}) {layout} LOCATION {_quoted(folder)}")
         # Months that were written under an earlier catalog would otherwise stay hidden and be loaded again.
-        if files.last_match(f"{folder}/month=*"):
+        if files.names(f"{folder}/month=*"):
             self.spark.catalog.recoverPartitions(table)
 
     def _widen(self, spec: TableSpec) -> None:

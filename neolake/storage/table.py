@@ -7,6 +7,7 @@ Nothing is deleted, so a DataFrame keeps showing the version that it was read fr
 """
 
 import json
+from bisect import bisect_left
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from uuid import uuid4
@@ -55,7 +56,7 @@ class Table:
 
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return self._version_file() is not None
+        return self._has_version(1)
 
     def create(self, columns: Columns, monthly_by: str | None = None, parquet: Sequence[str] = ()) -> None:
         """Create the table unless it exists, empty or on existing ``parquet`` data, which is not copied or changed."""
@@ -64,10 +65,14 @@ class Table:
 
     def version(self) -> Version:
         """The current version."""
-        path = self._version_file()
-        if path is None:
+        # Versions are numbered without gaps, and a stream makes too many of them to list.
+        beyond = 1
+        while self._has_version(beyond):
+            beyond *= 2
+        number = bisect_left(range(1, beyond), True, key=lambda tried: not self._has_version(tried))
+        if number == 0:
             raise FileNotFoundError(f"There is no table at {self.path}")
-        return Version(**json.loads(self._files.read_text(path)))
+        return Version(**json.loads(self._files.read_text(self._version_file(number))))
 
     def locate(self, folder: str) -> str:
         """The full path of one of a version's folders."""
@@ -194,9 +199,10 @@ class Table:
     def _claim(self, base: Version, folders: list[str]) -> bool:
         """Publish the version after ``base``; false if another job has done so first."""
         following = replace(base, number=base.number + 1, folders=folders)
-        path = f"{self.path}/_versions/{following.number:012d}/version.json"
-        return self._files.claim(path, json.dumps(asdict(following)))
+        return self._files.claim(self._version_file(following.number), json.dumps(asdict(following)))
 
-    def _version_file(self) -> str | None:
-        folder = self._files.last_match(f"{self.path}/_versions/[0-9]*")
-        return folder and f"{folder}/version.json"
+    def _has_version(self, number: int) -> bool:
+        return self._files.exists(self._version_file(number))
+
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/_versions/{number:012}/version.json"

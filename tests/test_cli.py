@@ -8,7 +8,7 @@ import pytest
 from neolake.cli import STREAMS, UPKEEP, main
 from neolake.errors import ParameterError
 from neolake.queries import all_queries
-from neolake.schemas import CATALOG, DAILY
+from neolake.schemas import CATALOG, DAILY, LEDGER, PARAMS
 from neolake.sources.clients import HttpClient
 from neolake.sources.landing import LandingZone
 from neolake.storage.database import Database
@@ -16,7 +16,7 @@ from neolake.storage.jdbc import Jdbc
 from neolake.storage.lake import Lake
 from neolake.storage.trials import in_memory_derby
 from tests.builders import DAY, catalog_page, entry, feed, feed_document, pages
-from tests.compare import column, values
+from tests.compare import assert_same, column, values
 from tests.service import fake_service
 
 DOCUMENT = feed_document(1, {DAY: [entry("a"), entry("a"), entry("b", hazardous=True)]})
@@ -63,7 +63,7 @@ def test_failed_requests_are_made_again_and_backfilled(spark, neolake, root, mon
     assert column(LandingZone(spark, root).pages(), "page_no") == [0, 1, 2]
 
 
-def test_plain_files_are_loaded_into_a_database(spark, neolake, tmp_path, monkeypatch):
+def test_plain_files_are_loaded_into_a_database_and_moved_to_a_lake(spark, neolake, root, tmp_path, monkeypatch):
     for name, answer in {f"feed/{DAY}_{DAY}.json": DOCUMENT, "catalog/0.json": PAGE}.items():
         (tmp_path / name).parent.mkdir()
         (tmp_path / name).write_text(answer["body"])
@@ -75,6 +75,12 @@ def test_plain_files_are_loaded_into_a_database(spark, neolake, tmp_path, monkey
         database = Database(Jdbc(spark, credentials), {"stg": "raw"})
         assert (database.count(DAILY), database.count(CATALOG)) == (3, 1)
 
+        neolake("migrate", "--rename", "stg", "raw")
+        for spec in (DAILY, LEDGER, PARAMS):
+            assert_same(Lake(spark, root).read(spec), database.read(spec))
+        with pytest.raises(ValueError, match="already"):
+            neolake("migrate", "--rename", "stg", "raw")
+
 
 def test_streams_keep_tables_that_sql_can_read(spark, neolake, root):
     neolake("init")

@@ -61,9 +61,11 @@ def test_a_rough_ride_changes_no_result(roughly_streamed, awkward_dir, name):
 def test_each_batch_of_the_load_is_a_logged_run_that_leaves_the_mark_alone(spark, lake):
     landing = LandingZone(spark, lake.root).feed
     landing.deliver(feed(spark, feed_document(1, {DAY: [entry("a"), entry("a"), entry("b", diameters=())]})))
+    landing.deliver(feed(spark, feed_document(2, {DAY: [entry("c")]})))
     for _ in range(2):
-        catch_up(load_as_landed(landing.stream(), lake))
-    assert values(lake.runs(), "run_status", "run_mode", "records_inserted") == [("SUCCESS", "STREAM", 2)]
+        catch_up(load_as_landed(landing.stream(files_per_batch=1), lake))
+    logged = [("SUCCESS", "STREAM", 1), ("SUCCESS", "STREAM", 2)]
+    assert values(lake.runs(), "run_status", "run_mode", "records_inserted") == logged
     assert column(lake.read(FEED_QUARANTINE), "id") == ["b"]
     assert high_water_mark(lake.runs()) is None
 
