@@ -1,8 +1,8 @@
 """DataFrame operators that the jobs are built from. Each stays parallel when one key holds much of the data."""
 
+from neolake.operators.as_of import as_of_join
 from neolake.operators.joins import (
     WHOLE_KEY,
-    as_of_join,
     key_bytes,
     lookup,
     mark_stored,

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from neolake.frames import fits_broadcast
 from neolake.functions import is_true
 from neolake.operators.pick import Order, leading_rows
-from neolake.operators.running import with_preceding
 
 WHOLE_KEY = ["_hash", "_key"]
 
@@ -102,19 +101,3 @@ def repeated_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     hot = F.broadcast(repeated.where(F.col("count") > rows.agg(F.count("*")).scalar() * _HOT_SHARE))
     others = lookup(rows, hot, key, "left_anti")
     return lookup(rows, hot, key, "left_semi").union(lookup(others, repeated, key, "left_semi"))
-
-
-def as_of_join(rows: DataFrame, versions: DataFrame, key: Sequence[str], time: str, name: str) -> DataFrame:
-    """Add, as the struct ``name``, the version of the row's key with the greatest ``time`` not after its own.
-
-    ``versions`` has one row per key and time. Null keys and times match nothing. No row is paired with all versions
-    of its key: the distinct moments asked for are sorted in among the versions, which are then carried forward.
-    """
-    moment = [*key, time]
-    version = F.struct(time, *[other for other in versions.columns if other not in moment])
-    known = versions.select(*moment, F.lit(False).alias("_asked"), version.alias("_version"))
-    asked = rows.select(*moment).distinct().withColumn("_asked", F.lit(True))
-    timeline = known.unionByName(asked, allowMissingColumns=True).dropna(subset=moment)
-    answered = with_preceding(timeline, key, [time, "_asked"], maxima={name: F.col("_version")})
-    matches = answered.where(F.col("_asked") & F.col(name).isNotNull()).select(*moment, name)
-    return lookup(rows, matches, moment)

@@ -65,12 +65,16 @@ def test_running_values_equal_those_of_a_plain_window(spark, key):
     assert_same(found, expected)
 
 
-def test_as_of_join_takes_the_last_version_that_is_not_later(spark):
-    rows = random_rows(4, 200)
-    versions = list({(row["id"], row["time"]): row for row in random_rows(5, 20)}.values())
+@pytest.mark.parametrize("list_length", [0, 3, 12])
+def test_as_of_join_takes_the_last_version_that_is_not_later(spark, monkeypatch, list_length):
+    monkeypatch.setattr("neolake.operators.as_of.LIST_LENGTH", list_length)
+    timeless = {"id": "hot", "time": None, "row": 200}
+    rows = [*random_rows(4, 200), timeless]
+    versions = [*{(row["id"], row["time"]): row for row in random_rows(5, 20)}.values(), timeless]
 
     def match(row):
-        known = [v for v in versions if row["id"] is not None and v["id"] == row["id"] and v["time"] <= row["time"]]
+        comparable = [v for v in versions if None not in (row["id"], row["time"], v["time"])]
+        known = [v for v in comparable if v["id"] == row["id"] and v["time"] <= row["time"]]
         return max(known, key=lambda version: version["time"])["row"] if known else None
 
     joined = as_of_join(frame(spark, COLUMNS, rows), frame(spark, COLUMNS, versions), ["id"], "time", "version")
