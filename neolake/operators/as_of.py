@@ -5,9 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from neolake.operators.joins import lookup
+from neolake.frames import fits_broadcast
+from neolake.operators.joins import key_bytes, lookup
 from neolake.operators.running import with_preceding
-from neolake.scratch import materialize, materialize_counting
+from neolake.scratch import materialize
 
 # Up to this many versions of a key travel with its rows as a list.
 LIST_LENGTH = 32
@@ -21,10 +22,15 @@ def as_of_join(rows: DataFrame, versions: DataFrame, key: Sequence[str], time: s
     """
     version = F.struct(time, *[other for other in versions.columns if other not in (*key, time)])
     known = materialize(versions.dropna(subset=[*key, time]).select(*key, time, version.alias("_version")))
-    crowded, n_crowded = materialize_counting(known.groupBy(*key).count().where(F.col("count") > LIST_LENGTH))
-    if not n_crowded:
+    crowded = materialize(known.groupBy(*key).count().where(F.col("count") > LIST_LENGTH).select(*key))
+    n_bytes = crowded.agg(key_bytes(key)).first()[0]
+    if not n_bytes:
         return _from_lists(rows, known, key, time, name)
-    few, many = ([lookup(side, crowded, key, how) for side in (rows, known)] for how in ("left_anti", "left_semi"))
+    # Telling the two kinds of rows apart pays off only if it takes no shuffle.
+    if not fits_broadcast(rows.sparkSession, n_bytes):
+        return _from_timeline(rows, known, key, time, name)
+    few = [lookup(side, F.broadcast(crowded), key, "left_anti") for side in (rows, known)]
+    many = [lookup(side, F.broadcast(crowded), key, "left_semi") for side in (rows, known)]
     return _from_lists(*few, key, time, name).union(_from_timeline(*many, key, time, name))
 
 

@@ -20,7 +20,7 @@ def replay(
 ) -> None:
     """Land every row of each archive, given with its time column, and let ``job`` process the streams of them.
 
-    The older and the newer half land one after the other, or the other way round unless ``in_order``. The job is
+    The older and the newer half land one after the other, or in reverse unless ``in_order``. The job is
     stopped in between and has to resume from its checkpoint.
     """
     landings = [_prepare(rows, time) for rows, time in archives]

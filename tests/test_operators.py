@@ -65,8 +65,9 @@ def test_running_values_equal_those_of_a_plain_window(spark, key):
     assert_same(found, expected)
 
 
-@pytest.mark.parametrize("list_length", [0, 3, 12])
-def test_as_of_join_takes_the_last_version_that_is_not_later(spark, monkeypatch, list_length):
+@pytest.mark.parametrize(("list_length", "broadcast_limit"), [(0, "10m"), (3, "10m"), (3, "-1"), (12, "-1")])
+def test_as_of_join_takes_the_last_version_not_after_a_row(spark, configure, monkeypatch, list_length, broadcast_limit):
+    configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
     monkeypatch.setattr("neolake.operators.as_of.LIST_LENGTH", list_length)
     timeless = {"id": "hot", "time": None, "row": 200}
     rows = [*random_rows(4, 200), timeless]
