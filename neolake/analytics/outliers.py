@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from neolake.functions import clean_text, is_positive
-from neolake.operators import lookup
+from neolake.operators import join_on
 from neolake.scratch import materialize, materialize_counting
 
 
@@ -41,7 +41,7 @@ def clip_speeds(daily: DataFrame, deviations: float = 3.0, max_rounds: int = 20)
         if not n_unsettled:
             break
         still_in = F.expr("velocity_kph BETWEEN min_kept_kph AND max_kept_kph") & ~is_outlier("velocity_kph")
-        remaining = lookup(speeds, summary.where("goes_on"), ["orbiting_body"], "inner").where(still_in)
+        remaining = join_on(speeds, summary.where("goes_on"), ["orbiting_body"], "inner").where(still_in)
 
     return reduce(DataFrame.union, settled).selectExpr(
         "orbiting_body",

@@ -58,13 +58,22 @@ class Files:
         self._system.rename(self._path(draft), self._path(folder))
         return self.read_text(path) == text
 
-    def temporary_folder(self, parent: str) -> str:
-        """Make a folder with a new name under ``parent``; that folder is removed when the application ends."""
-        folder = self._system.makeQualified(self._path(f"{parent}/neolake-{uuid4().hex}"))
-        self._system.mkdirs(folder)
-        self._system.deleteOnExit(folder)
-        return folder.toString()
-
     def _write(self, path: str, content: bytes) -> None:
         with closing(self._system.create(self._path(path))) as stream:
             stream.write(content)
+
+
+class TemporaryFolder(Files):
+    """A folder with a new name under ``parent``. It is removed when the application ends, if not before."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent)
+        self._folder = self._system.makeQualified(self._path(f"{parent}/neolake-{uuid4().hex}"))
+        self._system.mkdirs(self._folder)
+        self._system.deleteOnExit(self._folder)
+        self.path: str = self._folder.toString()
+
+    def remove(self) -> None:
+        """Remove the folder that this object made, with its content."""
+        self._system.cancelDeleteOnExit(self._folder)
+        self._system.delete(self._folder, True)

@@ -3,6 +3,7 @@
 from neolake.operators.as_of import as_of_join
 from neolake.operators.joins import (
     WHOLE_KEY,
+    join_on,
     key_bytes,
     lookup,
     mark_stored,
@@ -21,6 +22,7 @@ __all__ = [
     "WHOLE_KEY",
     "as_of_join",
     "first_per_key",
+    "join_on",
     "key_bytes",
     "leading_rows",
     "lookup",

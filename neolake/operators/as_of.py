@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from neolake.frames import fits_broadcast
-from neolake.operators.joins import key_bytes, lookup
+from neolake.operators.joins import join_on, key_bytes
 from neolake.operators.running import with_preceding
 from neolake.scratch import materialize
 
@@ -29,15 +29,15 @@ def as_of_join(rows: DataFrame, versions: DataFrame, key: Sequence[str], time: s
     # Telling the two kinds of rows apart pays off only if it takes no shuffle.
     if not fits_broadcast(rows.sparkSession, n_bytes):
         return _from_timeline(rows, known, key, time, name)
-    few = [lookup(side, F.broadcast(crowded), key, "left_anti") for side in (rows, known)]
-    many = [lookup(side, F.broadcast(crowded), key, "left_semi") for side in (rows, known)]
+    few = [join_on(side, F.broadcast(crowded), key, "left_anti") for side in (rows, known)]
+    many = [join_on(side, F.broadcast(crowded), key, "left_semi") for side in (rows, known)]
     return _from_lists(*few, key, time, name).union(_from_timeline(*many, key, time, name))
 
 
 def _from_lists(rows: DataFrame, known: DataFrame, key: Sequence[str], time: str, name: str) -> DataFrame:
     lists = known.groupBy(*key).agg(F.collect_list("_version").alias("_versions"))
     match = F.array_max(F.filter("_versions", lambda version: version[time] <= F.col(time)))
-    return lookup(rows, lists, key).select(*rows.columns, match.alias(name))
+    return join_on(rows, lists, key).select(*rows.columns, match.alias(name))
 
 
 def _from_timeline(rows: DataFrame, known: DataFrame, key: Sequence[str], time: str, name: str) -> DataFrame:
@@ -45,4 +45,4 @@ def _from_timeline(rows: DataFrame, known: DataFrame, key: Sequence[str], time:
     asked = rows.select(*key, time).distinct().withColumn("_asked", F.lit(True))
     timeline = known.withColumn("_asked", F.lit(False)).unionByName(asked, allowMissingColumns=True)
     answered = with_preceding(timeline, key, [time, "_asked"], maxima={name: F.col("_version")})
-    return lookup(rows, answered.where("_asked").select(*key, time, name), [*key, time])
+    return join_on(rows, answered.where("_asked").select(*key, time, name), [*key, time])

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from neolake.operators.joins import lookup
+from neolake.operators.joins import join_on
 
 _WORDS = range(8)
 _BLOCK_BITS = 64 * len(_WORDS)
@@ -30,7 +30,7 @@ def might_contain(rows: DataFrame, bloom: DataFrame, key: Sequence[str], name: s
     any_block = bloom.select("n_blocks").first()
     probes = _hashed(rows, key, any_block.n_blocks if any_block else 1)
     all_set = " AND ".join(f"word_{word} & {_bit(word)} != 0" for word in _WORDS)
-    return lookup(probes, bloom, ["block"]).select(*rows.columns, F.expr(f"({all_set}) IS TRUE").alias(name))
+    return join_on(probes, bloom, ["block"]).select(*rows.columns, F.expr(f"({all_set}) IS TRUE").alias(name))
 
 
 def _hashed(rows: DataFrame, key: Sequence[str], n_blocks: int) -> DataFrame:

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from neolake.operators.joins import lookup
-from neolake.scratch import materialize, materialize_counting
+from neolake.operators.joins import join_on
+from neolake.scratch import Workspace, materialize, materialize_counting
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -15,22 +15,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     ends = links.columns
     edges = links.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low")).where("high != low")
-    edges = materialize(edges.distinct())
-    while True:
-        edges, n_moved = materialize_counting(_small_star(_large_star(edges.select("high", "low"))), "moved")
-        if not n_moved:
-            return edges.selectExpr("high AS node", "low AS root")
+    with Workspace(links.sparkSession) as work:
+        edges = work.save(edges.distinct())
+        while True:
+            stepped = _small_star(_large_star(edges.select("high", "low")))
+            stepped, n_moved = materialize_counting(stepped, "moved", work.save)
+            if not n_moved:
+                return materialize(stepped.selectExpr("high AS node", "low AS root"))
+            work.discard(edges)
+            edges = stepped
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Point the greater neighbours of each node at its least neighbour."""
     least = _least_neighbours(edges).withColumnRenamed("high", "low")
-    return lookup(edges, least, ["low"]).selectExpr("high", "nvl(least, low) AS low", "least IS NOT NULL AS moved")
+    return join_on(edges, least, ["low"]).selectExpr("high", "nvl(least, low) AS low", "least IS NOT NULL AS moved")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Point each node and its lesser neighbours at the least of them."""
-    moved = lookup(edges, _least_neighbours(edges), ["high"]).selectExpr(
+    moved = join_on(edges, _least_neighbours(edges), ["high"]).selectExpr(
         "IF(low = least, high, low) AS high", "least AS low", "moved OR low != least AS moved"
     )
     return moved.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))

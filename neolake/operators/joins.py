@@ -36,21 +36,35 @@ def unseen_groups(groups: DataFrame, stored: DataFrame, key: Sequence[str]) -> D
     return unseen.select("_key.*", *[name for name in groups.columns if name not in (*WHOLE_KEY, *key)])
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows, in which a key may be hot, to a table that has one row per key.
-
-    Adaptive execution splits a hot key over many tasks, but only if both sides come straight from a shuffle. The
-    null-safe comparison sees to that even when ``table`` has just been grouped by the same key.
-    """
+def join_on(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
+    """A plain join in which null keys match. Where one key may hold many of the rows, use :func:`lookup`."""
     theirs = {name: f"_their_{name}" for name in key}
     same_key = F.expr(" AND ".join(f"`{name}` <=> `{other}`" for name, other in theirs.items()))
     return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
 
 
+def lookup(
+    rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left", counts: DataFrame | None = None
+) -> DataFrame:
+    """Join rows, in which a key may be hot, to a table that has one row per key.
+
+    Narrow copies compress so well that adaptive execution may not see their skew. So the rows of hot keys stay where
+    they are and get their table row by broadcast, and only the other rows are shuffled. The rows are read more than
+    once and should be a scan. ``counts`` (the key and ``count``) saves one reading if the keys are counted already.
+    """
+    if counts is None:
+        hot = _hot_keys(rows.groupBy(*key).count(), key, rows.agg(F.count("*")).scalar())
+    else:
+        hot = _hot_keys(counts, key, counts.agg(F.sum("count")).scalar())
+    of_hot_keys = F.broadcast(join_on(table, hot, key, "left_semi"))
+    crowded = join_on(join_on(rows, hot, key, "left_semi"), of_hot_keys, key, how)
+    return crowded.union(join_on(join_on(rows, hot, key, "left_anti"), table, key, how))
+
+
 def mark_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str], name: str = "stored") -> DataFrame:
     """Add a flag that says whether the row's key occurs in ``stored``."""
     keys = stored.select(*key).distinct().withColumn(name, F.lit(True))
-    return lookup(rows, keys, key).withColumn(name, is_true(name))
+    return join_on(rows, keys, key).withColumn(name, is_true(name))
 
 
 def new_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str], null_safe: bool = True) -> DataFrame:
@@ -60,7 +74,7 @@ def new_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str], null_safe:
     distinct first, because the right side of an anti-join cannot be split when one key is hot.
     """
     keys = stored.select(*key).distinct()
-    return lookup(rows, keys if null_safe else keys.dropna(), key, "left_anti")
+    return join_on(rows, keys if null_safe else keys.dropna(), key, "left_anti")
 
 
 def key_bytes(key: Sequence[str], where: str = "true") -> Column:
@@ -79,7 +93,7 @@ def narrow_to(stored: DataFrame, rows: DataFrame, key: Sequence[str], n_bytes: i
         n_bytes = rows.agg(key_bytes(key)).first()[0]
     if not fits_broadcast(rows.sparkSession, n_bytes):
         return stored
-    return lookup(stored, F.broadcast(rows.select(*key)), key, "left_semi")
+    return join_on(stored, F.broadcast(rows.select(*key)), key, "left_semi")
 
 
 def unseen_first_copies(rows: DataFrame, stored: DataFrame, key: Sequence[str], precedence: Order) -> DataFrame:
@@ -92,12 +106,13 @@ def unseen_first_copies(rows: DataFrame, stored: DataFrame, key: Sequence[str],
 
 
 def repeated_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """All rows whose key another row has too.
-
-    Narrow copies compress so well that adaptive execution may not see their skew. So the keys with over a thousandth
-    of the rows, of which there cannot be a thousand, are broadcast, and only the other keys' rows are shuffled.
-    """
+    """All rows whose key another row has too."""
     repeated = rows.groupBy(*key).count().where("count > 1")
-    hot = F.broadcast(repeated.where(F.col("count") > rows.agg(F.count("*")).scalar() * _HOT_SHARE))
-    others = lookup(rows, hot, key, "left_anti")
-    return lookup(rows, hot, key, "left_semi").union(lookup(others, repeated, key, "left_semi"))
+    hot = _hot_keys(repeated, key, rows.agg(F.count("*")).scalar())
+    others = join_on(rows, hot, key, "left_anti")
+    return join_on(rows, hot, key, "left_semi").union(join_on(others, repeated, key, "left_semi"))
+
+
+def _hot_keys(counts: DataFrame, key: Sequence[str], total: Column) -> DataFrame:
+    """The keys with over a thousandth of the rows. There cannot be a thousand, so they are broadcast."""
+    return F.broadcast(counts.where(F.col("count") > total * _HOT_SHARE).select(*key))

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from neolake.scratch import materialize
+from neolake.scratch import Save, materialize
 
 _EARLIER_ROWS = (Window.unboundedPreceding, -1)
 
@@ -17,6 +17,7 @@ def with_preceding(
     *,
     sums: Mapping[str, Column] | None = None,
     maxima: Mapping[str, Column] | None = None,
+    save: Save = materialize,
 ) -> DataFrame:
     """Add sums and maxima over the rows of the same key that come strictly before each row in ``order``.
 
@@ -26,13 +27,14 @@ def with_preceding(
     A plain window sends a key's whole sequence to one task. Here the rows are cut into ranges of even size, each
     range runs its own window, and what earlier ranges add is joined on afterwards. Only one key can cross the border
     between two ranges, so that side has fewer rows than there are shuffle partitions and is safe to broadcast.
+    The result reads the ranges from where ``save`` puts them.
     """
     sums, maxima = sums or {}, maxima or {}
     aggregates = {**dict.fromkeys(sums, F.sum), **dict.fromkeys(maxima, F.max)}
     measures = {name: aggregates[name](value) for name, value in {**sums, **maxima}.items()}
 
     # Range borders come from a sample; writing the rows makes both readers below see the same ranges.
-    ranged = materialize(rows.repartitionByRange(*key, *order).withColumn("_range", F.spark_partition_id()))
+    ranged = save(rows.repartitionByRange(*key, *order).withColumn("_range", F.spark_partition_id()))
 
     totals = ranged.groupBy("_range", *key).agg(*[measure.alias(name) for name, measure in measures.items()])
     earlier_ranges = Window.partitionBy(*key).orderBy("_range").rowsBetween(*_EARLIER_ROWS)

@@ -9,7 +9,7 @@ from neolake.conventions import DAILY_LOAD, DELTA, FULL, WINDOW_DAYS, Days
 from neolake.errors import NoHighWaterMark
 from neolake.functions import calendar
 from neolake.ledger.runs import successes
-from neolake.operators import lookup
+from neolake.operators import join_on
 from neolake.scratch import materialize
 from neolake.sources.documents import FETCH_ORDER
 from neolake.sources.feed import skim_feed
@@ -64,7 +64,7 @@ def requests_to_repeat(documents: DataFrame) -> DataFrame:
         )
         .where("last IS DISTINCT FROM last_good")
     )
-    failures = lookup(answers.where("NOT readable"), failing, request, "inner")
+    failures = join_on(answers.where("NOT readable"), failing, request, "inner")
     return (
         failures.where("last_good IS NULL OR `fetch` > last_good")
         .groupBy(*request)

@@ -1,15 +1,20 @@
 """Intermediate results, kept in the folder that the cluster shares so that they outlive any executor."""
 
 import tempfile
+from collections.abc import Callable
 from pathlib import Path
+from typing import Self
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from neolake.files import Files
+from neolake.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Writes rows to the shared folder and reads them back: :func:`materialize` or :meth:`Workspace.save`.
+Save = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that ``spark.checkpoint.dir`` names. Only a single-machine session may go without the setting."""
@@ -23,23 +28,51 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder in the shared folder; it lasts as long as the application."""
-    parent = shared_folder(spark)
-    return Files(spark, parent).temporary_folder(parent)
+    return TemporaryFolder(spark, shared_folder(spark)).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once into a table in the shared folder, where losing an executor cannot change them.
 
-    That cuts their lineage, and unlike an RDD checkpoint it gives later joins their true size.
+    That cuts their lineage, and unlike an RDD checkpoint it gives later joins their true size. The table lasts as
+    long as the application, so steps that no result reads belong in a :class:`Workspace`.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession))
 
 
-def materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
+def materialize_counting(rows: DataFrame, condition: str = "true", save: Save = materialize) -> tuple[DataFrame, int]:
     """Materialize the rows and, in the same pass, count those that meet an SQL condition."""
     observed = Observation()
-    written = materialize(rows.observe(observed, F.expr(f"count_if({condition}) AS n")))
+    written = save(rows.observe(observed, F.expr(f"count_if({condition}) AS n")))
     return written, observed.get["n"]
+
+
+class Workspace:
+    """Materialized tables that are needed within one ``with`` block only, and are removed when it is left."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: dict[DataFrame, TemporaryFolder] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        self.discard(*self._folders)
+
+    def save(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, for the length of the block."""
+        folder = TemporaryFolder(self._spark, shared_folder(self._spark))
+        table = _written(rows, folder.path)
+        self._folders[table] = folder
+        return table
+
+    def discard(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`save` returned ahead of time, such as the previous pass of an iteration."""
+        for table in tables:
+            self._folders.pop(table).remove()
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
+    rows.write.parquet(f"{folder}/rows")
+    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/rows")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from neolake.conventions import FAILED
 from neolake.functions import month_of
-from neolake.operators import WHOLE_KEY, lookup, mark_stored, newest_per_key, whole_key
+from neolake.operators import WHOLE_KEY, join_on, mark_stored, newest_per_key, whole_key
 from neolake.schemas import CATALOG, DAILY, LEDGER, TableSpec
 from neolake.scratch import materialize, materialize_counting
 from neolake.session import together
@@ -40,9 +40,9 @@ def roll_back_failed_runs(lake: Lake) -> DataFrame:
 def _roll_back(lake: Lake, spec: TableSpec, failed: DataFrame) -> DataFrame:
     table = lake.table(spec.name)
     lineage = table.read().select("run_id", *spec.key)
-    removed, n_removed = materialize_counting(lookup(lineage, failed, LEDGER.key, "left_semi"))
+    removed, n_removed = materialize_counting(join_on(lineage, failed, LEDGER.key, "left_semi"))
     remaining = table.rewrite(
-        lambda staged: lookup(staged, failed, LEDGER.key, "left_anti"),
+        lambda staged: join_on(staged, failed, LEDGER.key, "left_anti"),
         expected_rows=lambda staged: staged.count() - n_removed,
     )
     return (

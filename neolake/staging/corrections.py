@@ -7,7 +7,7 @@ from neolake.conventions import Days
 from neolake.frames import cached
 from neolake.functions import finite_numbers
 from neolake.ledger.runs import logged_run
-from neolake.operators import WHOLE_KEY, first_per_key, key_bytes, lookup, merge, narrow_to, newest_per_key, whole_key
+from neolake.operators import WHOLE_KEY, first_per_key, join_on, key_bytes, merge, narrow_to, newest_per_key, whole_key
 from neolake.operators.merging import INSERTED, KEPT, UPDATED
 from neolake.schemas import CATALOG, CATALOG_SOURCE, DAILY, DAILY_SOURCE
 from neolake.scratch import materialize
@@ -65,7 +65,7 @@ def correct_daily(lake: Lake, documents: DataFrame) -> DataFrame:
 
         def correct(staged: DataFrame) -> DataFrame:
             changes = materialize(daily_corrections(latest, narrow_to(staged, latest, DAILY.key, n_bytes)))
-            untouched = lookup(staged, changes.select(*DAILY.key), DAILY.key, "left_anti")
+            untouched = join_on(staged, changes.select(*DAILY.key), DAILY.key, "left_anti")
             return untouched.unionByName(run.stamp(changes), allowMissingColumns=True)
 
         written = run.own(table.rewrite(correct, days=Days.covering(dates), remarks=["action", "rows_replaced"]))

@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from neolake.conventions import HAZARD_DISTANCE_KM
 from neolake.frames import cached
 from neolake.functions import is_earth, is_true, positive
-from neolake.operators import key_bytes, lookup, narrow_to, unseen_first_copies
+from neolake.operators import join_on, key_bytes, narrow_to, unseen_first_copies
 from neolake.schemas import CATALOG, DAILY
 from neolake.sources.catalog import skim_catalog
 from neolake.sources.documents import FETCH_ORDER, OK, THROTTLED
@@ -160,7 +160,7 @@ def raise_alerts(documents: DataFrame, lake: Lake, within_km: float = HAZARD_DIS
             listed = narrow_to(lake.read(CATALOG), batch, CATALOG.key, n_bytes)
             ratings = listed.groupBy("id").agg(F.bool_or(is_true("is_potentially_hazardous")).alias("rating"))
             due = (
-                lookup(batch, ratings, CATALOG.key)
+                join_on(batch, ratings, CATALOG.key)
                 .where("is_potentially_hazardous OR rating")
                 .withColumns({"in_catalog": F.isnotnull("rating"), "catalog_hazardous": is_true("rating")})
             )

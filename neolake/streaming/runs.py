@@ -9,7 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from neolake.frames import cached
 from neolake.functions import short_message, timestamp
 from neolake.ledger.maintenance import CLOSING_COLUMNS
-from neolake.operators import first_per_key, lookup, narrow_to, table_order
+from neolake.operators import first_per_key, join_on, narrow_to, table_order
 from neolake.schemas import LEDGER, RUN_START
 from neolake.storage.lake import Lake
 from neolake.storage.store import current_runs
@@ -51,10 +51,10 @@ def watch_timeouts(
 
     def pair(batch: DataFrame) -> None:
         arrived = event_log.append(batch.distinct(), fold=lambda log: log.distinct())
-        known = lookup(event_log.read(), arrived.select("run_id").distinct(), LEDGER.key, "left_semi")
+        known = join_on(event_log.read(), arrived.select("run_id").distinct(), LEDGER.key, "left_semi")
         started = known.where("run_start_ts IS NOT NULL").select(*RUN_START).distinct()
         reported = known.where("run_end_ts IS NOT NULL").selectExpr("run_id", "run_end_ts AS reported_ts")
-        timely = lookup(reported, started, LEDGER.key, "inner").where(in_time)
+        timely = join_on(reported, started, LEDGER.key, "inner").where(in_time)
         outcomes.append(_first_report(timely.unionByName(started, allowMissingColumns=True)), fold=_first_report)
 
     return for_each_batch(events, lake, RUN_OUTCOMES, pair)

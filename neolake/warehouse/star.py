@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from neolake.functions import loaded_since
-from neolake.operators import lookup, merge
+from neolake.operators import join_on, merge
 from neolake.schemas import CATALOG, DAILY
 from neolake.session import together
 from neolake.storage.lake import Lake
@@ -51,7 +51,7 @@ def refresh_star(lake: Lake, since: datetime) -> None:
 
 def described_passes(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     """Each fact with its object's name, hazard flag and magnitude, and whether the catalogue has the object."""
-    return lookup(fact.select(*_FACT_COLUMNS), dimension.drop("described_on"), ["id"], "inner")
+    return join_on(fact.select(*_FACT_COLUMNS), dimension.drop("described_on"), ["id"], "inner")
 
 
 def _objects(daily: DataFrame, catalog: DataFrame) -> DataFrame:
