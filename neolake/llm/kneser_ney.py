@@ -36,10 +36,11 @@ _FALLBACK_DISCOUNTS = np.array([0.0, 0.5, 1.0, 1.5])
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The number of each frequent word; all other words are :data:`UNKNOWN`."""
+    """The number of each frequent word. All others are :data:`UNKNOWN`, and the corpus has ``n_rare`` of these."""
 
     hashes: SortedHashes
     numbers: np.ndarray
+    n_rare: int
 
     def trigrams(self, tokens: Tokens) -> np.ndarray:
         """The trigram that ends in each token. A text starts after two boundaries."""
@@ -64,18 +65,21 @@ class KneserNey:
 
     vocabulary: Vocabulary
     levels: list[Level]
-    n_outcomes: int
 
     def probabilities(self, trigrams: np.ndarray) -> list[np.ndarray]:
-        """The probability of each trigram's last word given none, one and both of the words before it."""
-        by_order = [np.float64(1 / self.n_outcomes)]
+        """The probability of each trigram's last word given none, one and both of the words before it.
+
+        The rare words and one unseen word share that of :data:`UNKNOWN`, or gibberish would be the likeliest text.
+        """
+        by_order = [np.float64(1 / (len(self.vocabulary.numbers) + 1))]
         for order in range(1, ORDER + 1):
             ngrams = _last_words(trigrams, order)
             level, shorter = self.levels[order], self.levels[order - 1]
             share = level.shares[level.hashes.find(scramble(ngrams))]
             contexts = shorter.hashes.find(scramble(ngrams >> WORD_BITS)) if order > 1 else 0
             by_order.append(share + shorter.back_offs[contexts] * by_order[-1])
-        return by_order[1:]
+        n_sharing = np.where(_last_words(trigrams, 1) == UNKNOWN, self.vocabulary.n_rare + 1, 1)
+        return [probabilities / n_sharing for probabilities in by_order[1:]]
 
 
 def tokenize(texts: pa.Array) -> Tokens:
@@ -105,9 +109,9 @@ def train_kneser_ney(docs: DataFrame, max_words: int = 400_000, max_ngrams: int
     with workspace(docs.sparkSession) as work:
         counts = work.save(count_tokens(texts, tokenize).where(F.col("token") != END))
         hashes, frequencies = frequent_tokens(counts, max_words)
+        numbers = np.append(np.argsort(np.argsort(-frequencies, kind="stable")) + 2, UNKNOWN).astype(np.int32)
+        vocabulary = Vocabulary(SortedHashes(hashes), numbers, counts.count() - len(hashes))
         work.discard(counts)
-        ranks = np.argsort(np.argsort(-frequencies, kind="stable"))
-        vocabulary = Vocabulary(SortedHashes(hashes), np.append(ranks + 2, UNKNOWN).astype(np.int32))
 
         send = partial(_send_trigrams, vocabulary, n_shards)
         parcels = map_texts(texts, send, "address long, parcel binary", SENDER_BYTES)
@@ -116,7 +120,7 @@ def train_kneser_ney(docs: DataFrame, max_words: int = 400_000, max_ngrams: int
             tallies[order] = work.save(_tally(parcels, order, n_shards))
             parcels = tallies[order].where("kind = 'shorter'").select("address", "parcel")
         discounts = {order: _discounts(tally) for order, tally in tallies.items()}
-        return KneserNey(vocabulary, _levels(_frequent_records(tallies, max_ngrams), discounts), len(hashes) + 2)
+        return KneserNey(vocabulary, _levels(_frequent_records(tallies, max_ngrams), discounts))
 
 
 def _send_trigrams(vocabulary: Vocabulary, n_shards: int, docs: pa.RecordBatch) -> Arrays:

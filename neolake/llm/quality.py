@@ -1,8 +1,8 @@
 """Quality rules: a few counts that any text must pass, and then a band of perplexity for each language.
 
 A Kneser-Ney model of the corpus itself scores each text. Above its language's band lies gibberish, and below it text
-without variety. Trigrams learn a much-copied text by heart, good or bad, so each text is also scored by the lower
-orders alone. Those count different contexts rather than occurrences, and copies do not sway them. A text is too
+without variety. Trigrams learn a much-copied text by heart, good or bad, so each text is also scored by the lowest
+order alone. That counts different contexts rather than occurrences, and copies do not sway it. A text is too
 surprising if either score says so, and too predictable only if both do.
 """
 
@@ -123,7 +123,7 @@ def _measure(model: KneserNey, texts: pa.Array) -> Arrays:
     repeats = is_repeated(window_hashes(hashes, range(_REPEAT_WINDOW))[starts] + rows * MULTIPLIER)
 
     tokens = tokens_of(words, hashes)
-    _, plain, full = model.probabilities(model.vocabulary.trigrams(tokens))
+    plain, _, full = model.probabilities(model.vocabulary.trigrams(tokens))
     return {
         "n_words": words.counts,
         "word_chars": segment_sums(words.classify_bytes(_STARTS_CHARACTER) & words.in_word, words.byte_offsets),
