@@ -96,11 +96,13 @@ def tokens_of(words: Words, hashes: np.ndarray) -> Tokens:
     return Tokens.closed(np.add.reduceat(hashes, starts), np.searchsorted(starts, words.offsets))
 
 
-def train_kneser_ney(docs: DataFrame, max_words: int = 400_000, max_ngrams: int = 800_000) -> KneserNey:
+def train_kneser_ney(
+    docs: DataFrame, max_words: int = 400_000, max_ngrams: int = 800_000, min_count: int = 2
+) -> KneserNey:
     """Count every ``text`` of ``docs``; null counts as empty.
 
-    The model tells up to ``max_words`` words apart and stores up to ``max_ngrams`` bigrams and trigrams, at about 30
-    bytes each. Without documents it is uniform.
+    The model tells up to ``max_words`` words apart and stores up to ``max_ngrams`` bigrams and trigrams that occur
+    ``min_count`` times or more, at about 30 bytes each. Without documents it is uniform.
     """
     if max_words + 2 > 1 << WORD_BITS:
         raise ValueError(f"Word numbers have only {WORD_BITS} bits")
@@ -117,7 +119,7 @@ def train_kneser_ney(docs: DataFrame, max_words: int = 400_000, max_ngrams: int
         parcels = map_texts(texts, send, "address long, parcel binary", SENDER_BYTES)
         tallies = {}
         for order in range(ORDER, 0, -1):
-            tallies[order] = work.save(_tally(parcels, order, n_shards))
+            tallies[order] = work.save(_tally(parcels, order, n_shards, min_count))
             parcels = tallies[order].where("kind = 'shorter'").select("address", "parcel")
         discounts = {order: _discounts(tally) for order, tally in tallies.items()}
         return KneserNey(vocabulary, _levels(_frequent_records(tallies, max_ngrams), discounts))
@@ -129,11 +131,11 @@ def _send_trigrams(vocabulary: Vocabulary, n_shards: int, docs: pa.RecordBatch)
     return {"address": list(sent), "parcel": list(sent.values())}
 
 
-def _tally(parcels: DataFrame, order: int, n_shards: int) -> DataFrame:
+def _tally(parcels: DataFrame, order: int, n_shards: int, min_count: int) -> DataFrame:
     """Add up the n-grams of each shard. The rows that come of it are of three kinds:
 
     - ``spectrum``: ``size`` n-grams have the count ``address``, for the counts up to 4;
-    - ``frequent``: a parcel of the ``size`` n-grams that have the frequency ``address``, if that is above 1;
+    - ``frequent``: a parcel of the ``size`` n-grams that have the frequency ``address``, from ``min_count`` on;
     - ``shorter``: a parcel of records of the next lower order for the shard ``address``.
     """
 
@@ -143,7 +145,7 @@ def _tally(parcels: DataFrame, order: int, n_shards: int) -> DataFrame:
 
         # No n-gram is more frequent, in this sense, than its context or its last words. All words are kept.
         frequencies = np.maximum(records[1], records[2])
-        repeats = (frequencies > 1) | (order == 1)
+        repeats = (frequencies >= min_count) | (order == 1)
         sizes = np.unique(frequencies[repeats], return_counts=True)[1].tolist()
         frequent = deal(records.compress(repeats, axis=1), frequencies[repeats])
         rows += [("frequent", frequency, size, parcel) for (frequency, parcel), size in zip(frequent.items(), sizes)]

@@ -54,14 +54,14 @@ def count_tokens(texts: DataFrame, tokenize: Callable[[pa.Array], Tokens]) -> Da
 def frequent_tokens(counts: DataFrame, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes and the counts of the most frequent tokens: at most ``limit``, and none seen only once."""
     spectrum = counts.groupBy("count").agg(F.count("*")).orderBy(F.desc("count")).limit(limit + 1).collect()
-    frequent = counts.where(F.col("count") >= least_count(spectrum, limit)).toArrow().sort_by("token")
+    frequent = counts.where(F.col("count") >= max(2, least_count(spectrum, limit))).toArrow().sort_by("token")
     return frequent["token"].to_numpy(), frequent["count"].to_numpy()
 
 
 def least_count(spectrum: Iterable[tuple[int, int]], limit: int) -> int:
-    """The least count, from 2 on, that at most ``limit`` things reach, given how many have each count, falling."""
+    """The least count that at most ``limit`` things reach, given how many have each count, falling."""
     for count, n_things in spectrum:
         limit -= n_things
         if limit < 0:
-            return max(2, count + 1)
-    return 2
+            return count + 1
+    return 1
