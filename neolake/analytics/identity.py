@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from neolake.functions import clean_text
-from neolake.operators import join_on
+from neolake.operators import lookup
 from neolake.operators.components import connected_components
 from neolake.scratch import materialize
 
@@ -17,15 +17,15 @@ def identity_groups(daily: DataFrame, catalog: DataFrame) -> DataFrame:
     named = daily.select("id", "name").union(catalog.select("id", "name")).where("id IS NOT NULL")
     pairs = materialize(named.withColumn("name", F.nullif(clean_text("name"), F.lit(""))).distinct())
     names = pairs.where("name IS NOT NULL").groupBy("name").agg(F.min("id").alias("first_id"))
-    roots = connected_components(join_on(pairs, names, ["name"], "inner").select("id", "first_id"))
+    roots = connected_components(lookup(pairs, names, ["name"], "inner").select("id", "first_id"))
 
     # A name is counted with the least id that bears it, and so once in its group.
     tallies = pairs.select("id", F.lit(0).alias("n_names")).union(names.select("first_id", F.lit(1)))
-    members = (
+    members = materialize(
         tallies.groupBy("id")
         .agg(F.sum("n_names").alias("n_names"))
         .join(roots.withColumnRenamed("node", "id"), "id", "left")
         .withColumn("object_key", F.coalesce("root", "id"))
     )
     groups = members.groupBy("object_key").agg(F.count("*").alias("n_ids"), F.sum("n_names").alias("n_names"))
-    return join_on(members.select("id", "object_key"), groups, ["object_key"])
+    return lookup(members.select("id", "object_key"), groups, ["object_key"])

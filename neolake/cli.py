@@ -5,6 +5,7 @@ import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,7 +20,7 @@ from neolake.queries import all_queries
 from neolake.session import build_session
 from neolake.sources.clients import HttpClient
 from neolake.sources.extract import extract_catalog, extract_feed
-from neolake.sources.landing import LandingZone, read_feed_files, read_page_files
+from neolake.sources.landing import BYTES_PER_BATCH, LandingZone, read_feed_files, read_page_files
 from neolake.staging.cleanup import compact_by_month, deduplicate, roll_back_failed_runs
 from neolake.staging.corrections import correct_daily, sync_catalog
 from neolake.storage.database import Database
@@ -27,10 +28,11 @@ from neolake.storage.jdbc import Credentials, Jdbc
 from neolake.storage.lake import Lake
 from neolake.storage.metastore import Metastore
 from neolake.storage.store import Store
-from neolake.streaming import catch_up
+from neolake.storage.upkeep import unused_folders
 from neolake.streaming.loads import follow_catalog, load_as_landed, pass_keys_once
 from neolake.streaming.monitors import follow_daily_facts, raise_alerts, track_objects, watch_fetches
 from neolake.streaming.runs import apply_reports, watch_timeouts
+from neolake.streaming.sinks import catch_up, keep_running
 from neolake.views import register_views
 from neolake.warehouse.build import TABLES, update_warehouse
 
@@ -44,16 +46,17 @@ UPKEEP = {
     "merge-reports": lambda lake, landed: merge_reports(lake, landed.reports.read()),
     "close-stale": lambda lake, landed: close_stale_runs(lake, utc_now()),
 }
+# Each streaming job with the landing folders that it reads.
 STREAMS = {
-    "load": lambda lake, landed: load_as_landed(landed.feed.stream(), lake),
-    "catalog": lambda lake, landed: follow_catalog(landed.catalog.stream(), lake),
-    "distinct": lambda lake, landed: pass_keys_once(landed.feed.stream(), lake, timedelta(days=30)),
-    "facts": lambda lake, landed: follow_daily_facts(landed.feed.stream(), lake),
-    "objects": lambda lake, landed: track_objects(landed.feed.stream(), lake),
-    "alerts": lambda lake, landed: raise_alerts(landed.feed.stream(), lake),
-    "health": lambda lake, landed: watch_fetches(landed.feed.stream(), landed.catalog.stream(), lake),
-    "reports": lambda lake, landed: apply_reports(landed.reports.stream(), lake),
-    "timeouts": lambda lake, landed: watch_timeouts(landed.starts.stream(), landed.reports.stream(), lake),
+    "load": (load_as_landed, ["feed"]),
+    "catalog": (follow_catalog, ["catalog"]),
+    "distinct": (pass_keys_once, ["feed"]),
+    "facts": (follow_daily_facts, ["feed"]),
+    "objects": (track_objects, ["feed"]),
+    "alerts": (raise_alerts, ["feed"]),
+    "health": (watch_fetches, ["feed", "catalog"]),
+    "reports": (apply_reports, ["reports"]),
+    "timeouts": (watch_timeouts, ["starts", "reports"]),
 }
 
 
@@ -78,7 +81,7 @@ def _set(spark: SparkSession, options: Namespace) -> None:
 def _run(spark: SparkSession, options: Namespace) -> None:
     """Load the feed and then the catalogue in the stored mode."""
     store, source = _store(spark, options), _source(spark, options)
-    run_loads(store, source, options.as_of, options.mode, strict=options.strict, max_pages=options.max_pages)
+    run_loads(store, source, options.as_of, options.mode, strict=options.strict)
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:
@@ -121,9 +124,15 @@ def _warehouse(spark: SparkSession, options: Namespace) -> None:
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Let a streaming job catch up with what has landed in a lake, or keep it running."""
-    job = STREAMS[options.job](Lake(spark, options.root), LandingZone(spark, options.root))
+    prepare, folders = STREAMS[options.job]
+    if (prepare is pass_keys_once) != (options.horizon_days is not None):
+        raise SystemExit("The job distinct needs --horizon-days, and no other job takes it")
+    if prepare is pass_keys_once:
+        prepare = partial(prepare, horizon=timedelta(days=options.horizon_days))
+    landed = LandingZone(spark, options.root)
+    job = prepare(*[getattr(landed, name).stream(options.batch_bytes) for name in folders], Lake(spark, options.root))
     if options.every:
-        job.trigger(processingTime=f"{options.every} seconds").start().awaitTermination()
+        keep_running(job, options.every)
     else:
         catch_up(job)
 
@@ -143,16 +152,16 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
 
 
 def _unused(spark: SparkSession, options: Namespace) -> None:
-    """List the folders that no table of a lake uses any more; they may be deleted while no job is running."""
+    """List the folders that no table of a lake and no published view reads; they may be deleted while no job runs."""
     lake = Lake(spark, options.root)
     for name in lake.table_names():
-        for folder in lake.table(name).unused_folders():
+        for folder in unused_folders(lake.table(name)):
             print(folder)
 
 
 def _store(spark: SparkSession, options: Namespace) -> Store:
     if options.store == "metastore":
-        return Metastore(spark, options.root, dict(options.rename))
+        return Metastore(spark, options.root, dict(options.rename), options.provider)
     return _database(spark, options) if options.store == "database" else Lake(spark, options.root)
 
 
@@ -185,6 +194,7 @@ def _parser() -> ArgumentParser:
     )
     store = ArgumentParser(add_help=False, parents=[names, parallel])
     store.add_argument("--store", choices=["lake", "metastore", "database"], default="lake")
+    store.add_argument("--provider", default="parquet", help="the format of new metastore tables")
     origin = source.add_mutually_exclusive_group()
     origin.add_argument("--fetch", action="store_true", help="ask the service instead of reading what has landed")
     origin.add_argument("--files", metavar="FOLDER", help="read plain JSON files in FOLDER/feed and FOLDER/catalog")
@@ -208,7 +218,6 @@ def _parser() -> ArgumentParser:
     run = command(_run, store, source, day)
     run.add_argument("--mode", choices=[FULL, DELTA], help="instead of the stored mode")
     run.add_argument("--strict", action="store_true", help="fail on malformed input instead of quarantining it")
-    run.add_argument("--max-pages", type=int, help="load the catalogue in portions of this many pages")
     command(_refresh, store, source, day)
     command(_backfill, store, source)
     command(_refetch, parallel)
@@ -220,6 +229,8 @@ def _parser() -> ArgumentParser:
     stream = command(_stream)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", type=int, metavar="SECONDS", help="keep running, with a batch at this interval")
+    stream.add_argument("--batch-bytes", type=int, default=BYTES_PER_BATCH, help="of landed files in one batch")
+    stream.add_argument("--horizon-days", type=float, help="for distinct: keys are forgotten, and late rows dropped, after")
     command(_query, day, output).add_argument("name", choices=all_queries())
     command(_sql, output).add_argument("statement")
     command(_unused)

@@ -67,5 +67,7 @@ class Days:
     @property
     def months(self) -> frozenset[str]:
         """The ``YYYY-MM`` of the months that matter."""
+        if self.only_months is not None:
+            return self.only_months
         first, last = (12 * day.year + day.month - 1 for day in (self.first, self.last))
-        return self.only_months or frozenset(f"{n // 12:04}-{n % 12 + 1:02}" for n in range(first, last + 1))
+        return frozenset(f"{n // 12:04}-{n % 12 + 1:02}" for n in range(first, last + 1))

@@ -27,7 +27,7 @@ class MalformedInput(LoadRefused):
 
 
 class RequestsFailed(ConnectionError):
-    """The service has not answered all requests of a run. The answers that did come have been landed."""
+    """The service has not answered all requests of a run. The answers that did come are landed and staged."""
 
 
 class RowCountMismatch(RuntimeError):

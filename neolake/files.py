@@ -40,11 +40,9 @@ class Files:
         with closing(self._system.open(self._path(path))) as stream:
             return bytes(stream.readAllBytes()).decode()
 
-    def put(self, path: str, content: bytes) -> None:
-        """Create a small file in a folder that may be being read; it shows only once it is complete."""
-        folder, name = posixpath.split(path)
-        self._write(f"{folder}/.{name}", content)
-        self.rename(f"{folder}/.{name}", path)
+    def set_modified(self, path: str, epoch_millis: int) -> None:
+        """Set the time by which streams order a file."""
+        self._system.setTimes(self._path(path), epoch_millis, -1)
 
     def claim(self, path: str, text: str) -> bool:
         """Create a small file, and its folder, in one step; false if someone else has put other text there first.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from neolake.conventions import FAILED, IN_PROGRESS
 from neolake.functions import short_message, timestamp
 from neolake.ledger.reports import rows_per_run
-from neolake.operators import first_per_key, join_on, merge, table_order
+from neolake.operators import first_per_key, lookup, merge, table_order
 from neolake.schemas import CATALOG, DAILY, LEDGER, RUN_REPORT
 from neolake.storage.lake import Lake
 from neolake.storage.store import current_runs
@@ -43,7 +43,8 @@ def merge_reports(lake: Lake, reports: DataFrame) -> DataFrame:
         return merged.withColumn("outcome", outcome)
 
     runs = lake.table(LEDGER.name).rewrite(apply, remarks=["outcome"])
-    contradicting = join_on(reports.select(*RUN_REPORT), runs.where("outcome = 'ambiguous'"), LEDGER.key, "left_semi")
+    ambiguous = runs.where("outcome = 'ambiguous'").select(*LEDGER.key)
+    contradicting = lookup(reports.select(*RUN_REPORT), ambiguous, LEDGER.key, "left_semi")
     lake.add_missing(AMBIGUOUS_REPORTS, contradicting.distinct(), list(RUN_REPORT))
     return runs
 

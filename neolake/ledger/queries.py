@@ -9,6 +9,7 @@ from neolake.ledger import maintenance, reports
 from neolake.ledger.runs import as_reported
 from neolake.schemas import CATALOG, DAILY, LEDGER
 from neolake.snapshot import AS_OF, AS_OF_TIME, Snapshot
+from neolake.views import register_table
 
 
 def ledger_merge(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,7 +29,8 @@ def ledger_current_state(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     lake = snapshot.sandbox(LEDGER)
     maintenance.receive_reports(lake, snapshot.reports)
-    return as_reported(maintenance.publish_run_state(lake), "n_records", "inserted")
+    maintenance.publish_run_state(lake)
+    return as_reported(spark.table(register_table(lake, maintenance.RUN_STATE)), "n_records", "inserted")
 
 
 def stale_run_closure(spark: SparkSession, data_dir: str, now: datetime = AS_OF_TIME) -> DataFrame:

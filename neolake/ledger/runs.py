@@ -7,7 +7,7 @@ from dataclasses import asdict, dataclass, field
 from datetime import UTC, date, datetime
 from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from neolake.conventions import FAILED, IN_PROGRESS, MESSAGE_LENGTH, SUCCESS
@@ -17,6 +17,14 @@ from neolake.storage.store import Store
 
 log = logging.getLogger(__name__)
 
+# Followed by a run name, such as DAILY_LOAD, this session setting gives the name that an existing ledger has for it.
+RUN_NAME_SETTING = "spark.neolake.runName."
+
+
+def ledger_name(spark: SparkSession, name: str) -> str:
+    """The name under which the runs of a job are logged and looked up."""
+    return spark.conf.get(RUN_NAME_SETTING + name, name)
+
 
 def utc_now() -> datetime:
     """The time as the ledger keeps it: UTC without a zone."""
@@ -53,9 +61,9 @@ class Run:
 
 def open_run(store: Store, name: str, mode: str | None = None) -> Run:
     """Log a new run as IN PROGRESS."""
-    run = Run(name, run_mode=mode)
+    run = Run(ledger_name(store.spark, name), run_mode=mode)
     store.open_run(asdict(run))
-    log.info("%s %s started", name, run.run_id)
+    log.info("%s %s started", run.run_name, run.run_id)
     return run
 
 
@@ -82,7 +90,8 @@ def logged_run(
 
 def successes(runs: DataFrame, name: str) -> DataFrame:
     """The runs of a load that have ended well."""
-    return runs.where((F.col("run_name") == name) & (F.col("run_status") == SUCCESS) & F.isnotnull("run_end_ts"))
+    of_load = F.col("run_name") == ledger_name(runs.sparkSession, name)
+    return runs.where(of_load & (F.col("run_status") == SUCCESS) & F.isnotnull("run_end_ts"))
 
 
 def as_reported(runs: DataFrame, *extra: str) -> DataFrame:

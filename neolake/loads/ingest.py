@@ -20,6 +20,9 @@ from neolake.sources.documents import FETCH_ORDER, rejected
 from neolake.sources.feed import feed_entries
 from neolake.storage.store import Store
 
+# What one fetch_id takes in a broadcast, at most.
+_FETCH_ID_BYTES = 48
+
 
 @dataclass(frozen=True)
 class Route:
@@ -58,7 +61,7 @@ class Tally:
 
 def ingest(
     store: Store, run: Run, route: Route, documents: DataFrame, days: Days | None = None, strict: bool = False
-) -> None:
+) -> Tally:
     """Append the sound entries (of ``days``) whose key is not staged, and count them in ``run``.
 
     Of each key the first document counts, with all its copies. What cannot be loaded goes to quarantine, or, if
@@ -78,14 +81,25 @@ def ingest(
             raise MalformedInput(tally.bad_documents, tally.bad_entries, tally.first_bad_fetch_id)
         writes = [partial(_append_new, store, run, route, entries.where("wanted"), tally)]
         if tally.has_faults:
-            writes.append(partial(quarantine, store, route.quarantine, entries))
+            writes.append(partial(quarantine, store, route.quarantine, entries, tally))
         together(store.spark, *writes)
+    return tally
+
+
+def quarantine(store: Store, spec: TableSpec, entries: DataFrame, tally: Tally | None = None) -> None:
+    """Record each rejected document and entry once. ``fetch_id`` and the place lead back to the raw answer.
+
+    With the entries' ``tally``, a few rejects are compared only with what is known of their own documents.
+    """
 
+    def new_rejects(known: DataFrame) -> DataFrame:
+        if tally:
+            n_bytes = _FETCH_ID_BYTES * (tally.bad_documents + tally.bad_entries)
+            known = narrow_to(known, rejected(entries), ["fetch_id"], n_bytes)
+        # Rejects are sparse; without rebalancing every input split would leave a tiny file.
+        return new_rows(rejected(entries), known, spec.key).hint("rebalance", "fetch_id")
 
-def quarantine(store: Store, spec: TableSpec, entries: DataFrame) -> None:
-    """Record each rejected document and entry once. ``fetch_id`` and the place lead back to the raw answer."""
-    # Rejects are sparse; without rebalancing every input split would leave a tiny file.
-    store.extend(spec, lambda known: new_rows(rejected(entries), known, spec.key).hint("rebalance", "fetch_id"))
+    store.extend(spec, new_rejects)
 
 
 def _append_new(store: Store, run: Run, route: Route, wanted: DataFrame, tally: Tally) -> None:

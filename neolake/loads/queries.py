@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from neolake.errors import LoadRefused, MalformedInput, NoHighWaterMark
 from neolake.frames import no_rows
 from neolake.functions import valid_day
 from neolake.ledger.params import execution_mode, refresh_start
-from neolake.ledger.runs import Run, open_run
+from neolake.ledger.runs import Run, ledger_name, open_run
 from neolake.loads.ingest import CATALOG_ROUTE, FEED_ROUTE, Route, quarantine
 from neolake.loads.inputs import Landed
 from neolake.loads.jobs import append_daily, backfill_daily, load_catalog, load_daily, refresh_daily, run_loads
@@ -20,6 +21,7 @@ from neolake.schemas import CATALOG, CATALOG_PAGE, DAILY, DAILY_SOURCE, LEDGER,
 from neolake.scratch import materialize
 from neolake.session import together
 from neolake.snapshot import AS_OF, Sandbox, Snapshot
+from neolake.storage.store import Store
 from neolake.storage.trials import trial_database, trial_metastore
 
 
@@ -34,7 +36,7 @@ def scheduled_run(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> Da
     with suppress(LoadRefused):
         run_loads(lake, Landed(snapshot.feed_documents, snapshot.catalog_pages), as_of)
         mode_after = execution_mode(lake.read(PARAMS))
-    is_daily = F.col("run_name") == DAILY_LOAD
+    is_daily = F.col("run_name") == ledger_name(spark, DAILY_LOAD)
     return lake.own(lake.runs()).select(
         "run_name",
         "run_status",
@@ -166,7 +168,7 @@ def strict_daily_load(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -
         run_loads(lake, Landed(snapshot.feed_documents, no_rows(spark, CATALOG_PAGE)), as_of, FULL, strict=True)
     except MalformedInput as faults:
         bad_documents, bad_entries, first_fetch_id = faults.bad_documents, faults.bad_entries, faults.first_fetch_id
-    daily_run = lake.own(lake.runs()).where(F.col("run_name") == DAILY_LOAD)
+    daily_run = lake.own(lake.runs()).where(F.col("run_name") == ledger_name(spark, DAILY_LOAD))
     return daily_run.select(
         "run_status",
         "run_message",
@@ -198,34 +200,19 @@ def daily_load_restart(
 
 
 def concurrent_run_guard(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Two FULL daily loads started at the same moment, the one that inserted more first.
+    """Two FULL daily loads into catalog tables, started at the same moment, the one that inserted more first.
 
-    Both choose the same rows, but only one can publish them. The other sees that staging has changed, chooses again
-    and finds nothing left. So both succeed, each claims what it stored, and no key is shared with another run.
+    They take turns to compare their keys with staging and append, so the second finds nothing left. Both succeed, each
+    claims what it stored, and no key is shared with another run.
     """
     snapshot = Snapshot(spark, data_dir)
-    lake, source = snapshot.sandbox(DAILY, LEDGER), Landed(snapshot.feed_documents)
-
-    def load() -> Run:
-        return load_daily(Sandbox(spark, lake.root), source, as_of, FULL)
-
-    runs = sorted(together(spark, load, load), key=lambda run: -run.records_inserted)
-    run_no = _place_among(runs)
-    rows_by_run = F.array(*[F.count_if(run_no == number) for number in range(len(runs) + 1)])
-    stored = (
-        lake.read(DAILY)
-        .groupBy(*DAILY.key)
-        .agg(F.count("*").alias("all_rows"), rows_by_run.alias("rows"))
-        .select("all_rows", F.posexplode("rows").alias("run_no", "own_rows"))
-        .groupBy("run_no")
-        .agg(
-            F.sum("own_rows").alias("stored_rows"),
-            F.expr("count_if(own_rows > 0 AND own_rows < all_rows) AS keys_shared"),
-        )
-    )
-    ledger = lake.runs().withColumn("run_no", run_no).where("run_no > 0")
-    report = ledger.join(stored, "run_no", "left").fillna(0)
-    return report.select("run_no", "run_name", "run_status", "records_inserted", "stored_rows", "keys_shared")
+    with trial_metastore(spark) as store:
+        store.set_up()
+        store.extend(DAILY, lambda _: snapshot.daily)
+        store.extend(LEDGER, lambda _: snapshot.runs)
+        load = partial(load_daily, store, Landed(snapshot.feed_documents), as_of, FULL)
+        runs = sorted(together(spark, load, load), key=lambda run: -run.records_inserted)
+        return materialize(_stored_and_shared(store, runs))
 
 
 def database_load_run(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -254,6 +241,26 @@ def database_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
         return database.export(DAILY, Sandbox(spark).table(DAILY.name))
 
 
+def _stored_and_shared(store: Store, runs: Sequence[Run]) -> DataFrame:
+    """The ledger rows of the runs, with their rows in daily staging and their keys that other rows have too."""
+    run_no = _place_among(runs)
+    rows_by_run = F.array(*[F.count_if(run_no == number) for number in range(len(runs) + 1)])
+    stored = (
+        store.read(DAILY)
+        .groupBy(*DAILY.key)
+        .agg(F.count("*").alias("all_rows"), rows_by_run.alias("rows"))
+        .select("all_rows", F.posexplode("rows").alias("run_no", "own_rows"))
+        .groupBy("run_no")
+        .agg(
+            F.sum("own_rows").alias("stored_rows"),
+            F.expr("count_if(own_rows > 0 AND own_rows < all_rows) AS keys_shared"),
+        )
+    )
+    ledger = store.runs().withColumn("run_no", run_no).where("run_no > 0")
+    report = ledger.join(stored, "run_no", "left").fillna(0)
+    return report.select("run_no", "run_name", "run_status", "records_inserted", "stored_rows", "keys_shared")
+
+
 def _quarantined(route: Route, documents: DataFrame) -> DataFrame:
     lake = Sandbox(documents.sparkSession)
     quarantine(lake, route.quarantine, route.entries(documents))

@@ -10,6 +10,7 @@ from neolake.operators.joins import (
     narrow_to,
     new_rows,
     repeated_rows,
+    summarize_keys,
     unseen_first_copies,
     unseen_groups,
     whole_key,
@@ -32,6 +33,7 @@ __all__ = [
     "new_rows",
     "newest_per_key",
     "repeated_rows",
+    "summarize_keys",
     "table_order",
     "unseen_first_copies",
     "unseen_groups",

@@ -5,44 +5,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from neolake.frames import fits_broadcast
-from neolake.operators.joins import join_on, key_bytes
+from neolake.operators.joins import lookup
 from neolake.operators.running import with_preceding
-from neolake.scratch import materialize
-
-# Up to this many versions of a key travel with its rows as a list.
-LIST_LENGTH = 32
 
 
 def as_of_join(rows: DataFrame, versions: DataFrame, key: Sequence[str], time: str, name: str) -> DataFrame:
     """Add, as the struct ``name``, the version of the row's key with the greatest ``time`` not after its own.
 
-    ``versions`` has one row per key and time. Null keys and times match nothing. Most keys have few versions, and
-    their rows pick from a short list. Keys with more take a slower way that is exact for any number.
+    ``versions`` has one row per key and time. Null keys and times match nothing. The distinct moments that rows ask
+    for are sorted in among the versions, which are carried forward, so a key may have any number of either.
     """
     version = F.struct(time, *[other for other in versions.columns if other not in (*key, time)])
-    known = materialize(versions.dropna(subset=[*key, time]).select(*key, time, version.alias("_version")))
-    crowded = materialize(known.groupBy(*key).count().where(F.col("count") > LIST_LENGTH).select(*key))
-    n_bytes = crowded.agg(key_bytes(key)).first()[0]
-    if not n_bytes:
-        return _from_lists(rows, known, key, time, name)
-    # Telling the two kinds of rows apart pays off only if it takes no shuffle.
-    if not fits_broadcast(rows.sparkSession, n_bytes):
-        return _from_timeline(rows, known, key, time, name)
-    few = [join_on(side, F.broadcast(crowded), key, "left_anti") for side in (rows, known)]
-    many = [join_on(side, F.broadcast(crowded), key, "left_semi") for side in (rows, known)]
-    return _from_lists(*few, key, time, name).union(_from_timeline(*many, key, time, name))
-
-
-def _from_lists(rows: DataFrame, known: DataFrame, key: Sequence[str], time: str, name: str) -> DataFrame:
-    lists = known.groupBy(*key).agg(F.collect_list("_version").alias("_versions"))
-    match = F.array_max(F.filter("_versions", lambda version: version[time] <= F.col(time)))
-    return join_on(rows, lists, key).select(*rows.columns, match.alias(name))
-
-
-def _from_timeline(rows: DataFrame, known: DataFrame, key: Sequence[str], time: str, name: str) -> DataFrame:
-    """Sort the distinct moments asked for in among the versions, and carry these forward."""
+    known = versions.select(*key, time, version.alias("_version"), F.lit(False).alias("_asked"))
     asked = rows.select(*key, time).distinct().withColumn("_asked", F.lit(True))
-    timeline = known.withColumn("_asked", F.lit(False)).unionByName(asked, allowMissingColumns=True)
+    timeline = known.unionByName(asked, allowMissingColumns=True).dropna(subset=[*key, time])
     answered = with_preceding(timeline, key, [time, "_asked"], maxima={name: F.col("_version")})
-    return join_on(rows, answered.where("_asked").select(*key, time, name), [*key, time])
+    return lookup(rows, answered.where("_asked").select(*key, time, name), [*key, time])

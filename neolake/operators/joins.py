@@ -5,12 +5,13 @@ Both sides grow with the data, so one is broadcast only after its size has been
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from neolake.frames import fits_broadcast
 from neolake.functions import is_true
 from neolake.operators.pick import Order, leading_rows
+from neolake.scratch import materialize
 
 WHOLE_KEY = ["_hash", "_key"]
 
@@ -37,7 +38,7 @@ def unseen_groups(groups: DataFrame, stored: DataFrame, key: Sequence[str]) -> D
 
 
 def join_on(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
-    """A plain join in which null keys match. Where one key may hold many of the rows, use :func:`lookup`."""
+    """A plain join in which null keys match. It leaves hot keys to adaptive execution, unlike :func:`lookup`."""
     theirs = {name: f"_their_{name}" for name in key}
     same_key = F.expr(" AND ".join(f"`{name}` <=> `{other}`" for name, other in theirs.items()))
     return rows.join(table.withColumnsRenamed(theirs), same_key, how).drop(*theirs.values())
@@ -62,11 +63,24 @@ def lookup(
 
 
 def mark_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str], name: str = "stored") -> DataFrame:
-    """Add a flag that says whether the row's key occurs in ``stored``."""
+    """Add a flag that says whether the row's key, which is not hot, occurs in ``stored``."""
     keys = stored.select(*key).distinct().withColumn(name, F.lit(True))
     return join_on(rows, keys, key).withColumn(name, is_true(name))
 
 
+def summarize_keys(rows: DataFrame, stored: DataFrame, key: Sequence[str], *measures: Column) -> DataFrame:
+    """For each key of ``rows``, some aggregates and whether it is ``stored``, with at most one shuffle of each side.
+
+    The rows are written once, so that they can be measured for :func:`narrow_to` without being computed again.
+    """
+    measured = Observation()
+    rows = materialize(rows.observe(measured, key_bytes(key).alias("n_bytes")))
+    keys = narrow_to(stored, rows, key, measured.get["n_bytes"]).select(whole_key(key)).distinct()
+    groups = rows.groupBy(whole_key(key)).agg(*measures)
+    marked = groups.join(keys.withColumn("stored", F.lit(True)), WHOLE_KEY, "left")
+    return marked.select("_key.*", *groups.columns[len(WHOLE_KEY) :], is_true("stored").alias("stored"))
+
+
 def new_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str], null_safe: bool = True) -> DataFrame:
     """The rows whose key does not occur in ``stored``, repeats included.
 
@@ -80,7 +94,7 @@ def new_rows(rows: DataFrame, stored: DataFrame, key: Sequence[str], null_safe:
 def key_bytes(key: Sequence[str], where: str = "true") -> Column:
     """An aggregate: at most how many bytes the rows' text keys take in a broadcast."""
     per_row = " + ".join(["16", *[f"16 + zeroifnull(bigint(octet_length(`{name}`)))" for name in key]])
-    return F.expr(f"zeroifnull(sum({per_row}) FILTER (WHERE {where}))")
+    return F.expr(f"zeroifnull(sum(IF({where}, {per_row}, 0)))")
 
 
 def narrow_to(stored: DataFrame, rows: DataFrame, key: Sequence[str], n_bytes: int | None = None) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from neolake.conventions import FULL, Days
-from neolake.functions import date_text_within, over_calendar, within
-from neolake.operators import leading_rows, mark_stored, with_preceding
+from neolake.functions import date_text_within, is_true, over_calendar, within
+from neolake.operators import leading_rows, lookup, summarize_keys, with_preceding
 from neolake.plans.windows import request_windows, week_of
 from neolake.schemas import CATALOG, DAILY
 from neolake.scratch import materialize
@@ -34,14 +34,17 @@ def outcomes_by_window(documents: DataFrame, staged: DataFrame, days: Days) -> D
         .groupBy(*DAILY.key, "day", *FETCH_ORDER)
         .agg(F.count("*").alias("n_read"), F.count_if(F.isnull("reason")).alias("n_sound"))
     )
-    keys = copies.groupBy(*DAILY.key, "day").agg(
+    keys = summarize_keys(
+        copies,
+        staged.where(date_text_within("date", days)),
+        DAILY.key,
+        F.min("day").alias("day"),
         F.sum("n_read").alias("n_read"),
         F.sum("n_sound").alias("n_sound"),
         F.expr("min_by(n_sound, (fetched_ts, fetch_id)) FILTER (WHERE n_sound > 0) AS n_first"),
     )
     weeks = (
-        mark_stored(keys, staged.where(date_text_within("date", days)), DAILY.key)
-        .groupBy(week_of("day", days).alias("window_start"))
+        keys.groupBy(week_of("day", days).alias("window_start"))
         .agg(
             F.expr("sum(n_read) AS records_read"),
             F.expr("sum(n_read - n_sound) AS records_rejected"),
@@ -63,7 +66,8 @@ def outcomes_by_page(pages: DataFrame, staged: DataFrame) -> DataFrame:
     entries = catalog_entries(pages, keep_empty=True).selectExpr(
         *PAGE_ORDER, "id", "entry_no", "reason IS NULL AS sound"
     )
-    entries = materialize(mark_stored(entries, staged, CATALOG.key))
+    staged_ids = staged.select(*CATALOG.key).distinct().withColumn("stored", F.lit(True))
+    entries = lookup(materialize(entries), staged_ids, CATALOG.key).withColumn("stored", is_true("stored"))
     # Each document has exactly one row that is its first entry or stands for it.
     read = entries.groupBy("page_no").agg(
         F.expr("count_if(entry_no IS NULL OR entry_no = 0) AS n_documents"),

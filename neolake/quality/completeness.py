@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from neolake.conventions import Days
 from neolake.functions import calendar, date_text_within, is_true, over_calendar, valid_day
-from neolake.operators import mark_stored, unseen_groups, whole_key
+from neolake.operators import summarize_keys, unseen_groups, whole_key
 from neolake.schemas import CATALOG, DAILY
 from neolake.sources.catalog import flatten_catalog, latest_per_object
 from neolake.sources.documents import FETCH_ORDER, sound
@@ -58,20 +58,17 @@ def fate_of_rejects(documents: DataFrame, staged: DataFrame) -> DataFrame:
     """
     is_rejected = F.isnotnull("reason")
     latest_reject = F.max(F.when(is_rejected, F.struct(*FETCH_ORDER, "entry_no", "reason")))
-    keys = (
-        feed_entries(documents)
-        .where("entry_no IS NOT NULL")
-        .groupBy(*DAILY.key)
-        .agg(
-            F.count_if(is_rejected).alias("n_rejected"),
-            F.count_if(~is_rejected).alias("n_sound"),
-            latest_reject["fetch_id"].alias("last_fetch_id"),
-            latest_reject["reason"].alias("last_reason"),
-        )
-        .where("n_rejected > 0")
+    keys = summarize_keys(
+        feed_entries(documents).where("entry_no IS NOT NULL").select(*DAILY.key, *FETCH_ORDER, "entry_no", "reason"),
+        staged,
+        DAILY.key,
+        F.count_if(is_rejected).alias("n_rejected"),
+        F.count_if(~is_rejected).alias("n_sound"),
+        latest_reject["fetch_id"].alias("last_fetch_id"),
+        latest_reject["reason"].alias("last_reason"),
     )
     fate = F.when(F.col("stored"), "staged").when(F.col("n_sound") > 0, "loadable").otherwise("lost")
-    return mark_stored(keys, staged, DAILY.key).withColumn("fate", fate).drop("stored")
+    return keys.where("n_rejected > 0").withColumn("fate", fate).drop("stored")
 
 
 def unstaged_stretches(staged: DataFrame, documents: DataFrame, days: Days) -> DataFrame:
@@ -106,9 +103,8 @@ def compare_null_key_rules(documents: DataFrame, staged: DataFrame) -> DataFrame
 
     The difference, ``reloaded``, is what a plain anti-join would insert again in every run.
     """
-    keys = flatten_feed(documents).groupBy(*DAILY.key).agg(F.count("*").alias("n"))
     return (
-        mark_stored(keys, staged, DAILY.key)
+        summarize_keys(flatten_feed(documents).select(*DAILY.key), staged, DAILY.key, F.count("*").alias("n"))
         .groupBy("date")
         .agg(
             F.expr("sum(n) AS n_entries"),

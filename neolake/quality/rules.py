@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from neolake.functions import is_positive, is_true, valid_day
-from neolake.operators import join_on, repeated_rows
+from neolake.operators import lookup, repeated_rows
 from neolake.schemas import DAILY, LEDGER
 from neolake.scratch import materialize
 from neolake.storage.lake import Lake
@@ -44,7 +44,7 @@ def broken_rules(staged: DataFrame, runs: DataFrame) -> DataFrame:
         staged.select(*rows.columns, F.explode(broken).alias("rule"))
         .where("rule IS NOT NULL")
         .unionByName(repeated_rows(rows, DAILY.key).withColumn("rule", F.lit("repeated_key")))
-        .unionByName(join_on(rows, unknown_runs, LEDGER.key, "left_semi").withColumn("rule", F.lit("unknown_run")))
+        .unionByName(lookup(rows, unknown_runs, LEDGER.key, "left_semi").withColumn("rule", F.lit("unknown_run")))
     )
 
 
@@ -71,6 +71,6 @@ def explain_repeats(staged: DataFrame, runs: DataFrame) -> DataFrame:
         .when(F.col("last_loaded_ts") < F.col("run_end_ts"), "overlap")
         .otherwise("reloaded")
     )
-    return join_on(repeats, runs.select("run_id", "run_end_ts"), LEDGER.key).select(
+    return lookup(materialize(repeats), runs.select("run_id", "run_end_ts"), LEDGER.key).select(
         *DAILY.key, "n_rows", "n_runs", F.col("run_id").alias("first_run_id"), "last_loaded_ts", cause.alias("cause")
     )

@@ -3,20 +3,8 @@
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-import pyarrow as pa
-
 Columns = Mapping[str, str]
 
-_ARROW_TYPES = {
-    "string": pa.string(),
-    "double": pa.float64(),
-    "boolean": pa.bool_(),
-    "int": pa.int32(),
-    "bigint": pa.int64(),
-    "date": pa.date32(),
-    "timestamp_ntz": pa.timestamp("us"),
-}
-
 _ANSWER = {"fetched_ts": "timestamp_ntz", "http_status": "int", "body": "string"}
 FEED_DOCUMENT = {"fetch_id": "bigint", "start_date": "date", "end_date": "date", **_ANSWER}
 CATALOG_PAGE = {"fetch_id": "bigint", "page_no": "bigint", **_ANSWER}
@@ -60,11 +48,6 @@ def ddl(columns: Columns) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
 
 
-def arrow_schema(columns: Columns) -> pa.Schema:
-    """The columns as an Arrow schema."""
-    return pa.schema({name: _ARROW_TYPES[kind] for name, kind in columns.items()})
-
-
 def renamed(table: str, names: Mapping[str, str]) -> str:
     """What ``schema.table`` is called where ``names`` gives other names to some tables or to whole schemas."""
     schema, _, name = table.partition(".")

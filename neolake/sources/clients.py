@@ -68,7 +68,7 @@ class HttpClient(Client):
         return self._answer(pages.select("page_no"), CATALOG_PATH, query).select(*CATALOG_PAGE)
 
     def _answer(self, requests: DataFrame, path: str, query: Mapping[str, Column]) -> DataFrame:
-        """Make each request. The same answer to the same request on the same day gets the same ``fetch_id``."""
+        """Make each request. Its ``fetch_id`` is a hash of the request and the time of the answer."""
         endpoint = self.endpoint
 
         def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,7 +88,7 @@ class HttpClient(Client):
         # Neighbouring requests share a file, so a load of some days or pages can skip the other files.
         ordered = requests.repartitionByRange(self.connections, requests.columns).sortWithinPartitions(requests.columns)
         answers = ordered.withColumn("query", arguments).mapInArrow(fetch, schema)
-        fetch_id = F.xxhash64(*requests.columns, F.to_date("fetched_ts"), "http_status", "body")
+        fetch_id = F.xxhash64(*requests.columns, "fetched_ts")
         # Asking again may bring other answers, so they are made durable before anything depends on them.
         return materialize(answers.withColumn("fetch_id", fetch_id))
 

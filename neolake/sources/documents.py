@@ -1,5 +1,7 @@
 """Parsing that feed documents and catalogue pages have in common."""
 
+from uuid import uuid4
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,7 @@ SKIPPED = "struct<>"
 
 FETCH_ORDER = ("fetched_ts", "fetch_id")
 
+_MARKER = f"_{uuid4().hex}"
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_broken"}
 
 
@@ -37,13 +40,15 @@ def parse_bodies(answers: DataFrame, fields: str, usable: Column) -> DataFrame:
     The reason is ``bad_status`` for any status but 200, and ``bad_body`` for a body that is not well-formed JSON of
     the declared types or of which ``usable`` does not hold. ``document`` is null whenever there is a reason.
     """
-    # from_json stops after the first value. Wrapping the body makes it notice anything that trails it.
-    wrapped = F.concat(F.lit('{"document":'), "body", F.lit(',"_whole":true}'))
-    schema = f"document struct<{fields}>, _whole boolean, _broken string"
+    # from_json stops after the first value. So the body is put in a list before a marker, where anything that trails it
+    # is a syntax error, a third element or the end of the list. No body can know the marker's name and forge it.
+    wrapped = F.concat(F.lit(f'{{"{_MARKER}":['), "body", F.lit(f',{{"{_MARKER}":true}}]}}'))
+    schema = f"{_MARKER} array<struct<{fields}, {_MARKER} boolean>>, _broken string"
     answered = F.equal_null("http_status", F.lit(OK))
     # Filters cannot be pushed through a generator's output, so each body is parsed only once.
     parsed = answers.select("*", F.inline(F.array(F.from_json(F.when(answered, wrapped), schema, _STRICT_JSON))))
-    readable = F.expr("_whole IS TRUE AND _broken IS NULL") & usable
+    parsed = parsed.withColumn("document", F.get(_MARKER, 0))
+    readable = F.expr(f"get({_MARKER}, 1).{_MARKER} IS TRUE AND _broken IS NULL") & usable
     return parsed.select(
         *answers.columns,
         F.when(readable, F.col("document")).alias("document"),

@@ -1,7 +1,7 @@
 """Extract jobs: request windows and pages in parallel and land the answers unparsed.
 
 A failed request is recorded beside the bodies, as a row with its status. The loads quarantine it, and the refetch
-plans and the health stream are made from such rows. An answer that has landed before is not landed again.
+plans and the health stream are made from such rows. Asking again lands only answers that have changed.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,22 +15,17 @@ from neolake.sources.landing import Landing
 
 def extract_feed(client: Client, windows: DataFrame, landing: Landing) -> DataFrame:
     """Request the feed once for each row (``window_start``, ``window_end``); land the answers and return them."""
-    return _land_new(client.feed(windows), landing, ["fetch_id"])
+    return _land_new(client.feed(windows), landing, ["start_date", "end_date"])
 
 
 def extract_catalog(client: Client, pages: DataFrame, landing: Landing) -> DataFrame:
     """Request each ``page_no`` once; land the answers and return them. A failed page does not stop the others."""
-    return _land_new(client.catalog(pages), landing, ["fetch_id", "page_no"])
+    return _land_new(client.catalog(pages), landing, ["page_no"])
 
 
-def pages_to_request(
-    spark: SparkSession, client: Client, first_page: int = 0, max_pages: int | None = None
-) -> DataFrame:
-    """The page numbers from ``first_page`` to the last one that the service announces, or ``max_pages`` of them."""
-    end = client.page_count()
-    if max_pages is not None:
-        end = min(end, first_page + max_pages)
-    return spark.range(first_page, max(end, first_page)).toDF("page_no")
+def pages_to_request(spark: SparkSession, client: Client, first_page: int = 0) -> DataFrame:
+    """The page numbers from ``first_page`` to the last one that the service announces."""
+    return spark.range(first_page, max(client.page_count(), first_page)).toDF("page_no")
 
 
 def landed_by_window(windows: DataFrame, documents: DataFrame) -> DataFrame:
@@ -55,6 +50,15 @@ def landed_by_page(requested: DataFrame, pages: DataFrame) -> DataFrame:
     )
 
 
-def _land_new(answers: DataFrame, landing: Landing, identity: list[str]) -> DataFrame:
-    landing.deliver(answers.join(landing.read().select(*identity), identity, "left_anti"))
+def _land_new(answers: DataFrame, landing: Landing, request: list[str]) -> DataFrame:
+    """Land the answers. One that repeats its request's latest answer, of the same day, is that answer again."""
+    landed = landing.read()
+    first_day = answers.agg(F.min(F.to_date("fetched_ts")).cast("timestamp_ntz")).scalar()
+    content = F.xxhash64(F.to_date("fetched_ts"), "http_status", "body")
+    last_answer = F.max(F.struct(*FETCH_ORDER, content.alias("content"))).alias("last")
+    latest = landed.where(F.col("fetched_ts") >= first_day).groupBy(*request).agg(last_answer)
+    is_repeat = (content == F.col("last.content")) & (F.col("fetched_ts") > F.col("last.fetched_ts"))
+    fetch_id = F.when(is_repeat, F.col("last.fetch_id")).otherwise(F.col("fetch_id"))
+    answers = answers.join(latest, request, "left").withColumn("fetch_id", fetch_id).select(*answers.columns)
+    landing.deliver(answers.join(landed, ["fetch_id", *request], "left_anti"))
     return answers

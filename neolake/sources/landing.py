@@ -11,6 +11,8 @@ from neolake.frames import conform, no_rows, spread
 from neolake.schemas import CATALOG_PAGE, FEED_DOCUMENT, RUN_REPORT, RUN_START, Columns, ddl
 from neolake.sources.documents import OK
 
+BYTES_PER_BATCH = 4 << 30
+
 # JSON keeps only milliseconds unless it is told otherwise.
 _OPTIONS = {"recursiveFileLookup": "true", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
@@ -30,12 +32,10 @@ class Landing:
             return no_rows(self.spark, self.columns)
         return self.spark.read.load(self.folder, self.format, ddl(self.columns), mode="FAILFAST", **_OPTIONS)
 
-    def stream(self, files_per_batch: int | None = None) -> DataFrame:
-        """The records as a stream that picks up files as they land."""
+    def stream(self, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+        """The records as a stream that picks up files as they land; a backlog comes oldest first, in bounded batches."""
         Files(self.spark, self.folder).make_folder(self.folder)
-        reader = self.spark.readStream.options(mode="FAILFAST", **_OPTIONS)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.options(mode="FAILFAST", maxBytesPerTrigger=bytes_per_batch, **_OPTIONS)
         return reader.load(self.folder, self.format, ddl(self.columns))
 
     def deliver(self, records: DataFrame) -> None:

@@ -1,16 +1,19 @@
 """Jobs that remove rows from staging or lay it out anew."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from neolake.conventions import FAILED
+from neolake.conventions import FAILED, Days
+from neolake.frames import no_rows
 from neolake.functions import month_of
-from neolake.operators import WHOLE_KEY, join_on, mark_stored, newest_per_key, whole_key
+from neolake.operators import WHOLE_KEY, lookup, mark_stored, newest_per_key, whole_key
 from neolake.schemas import CATALOG, DAILY, LEDGER, TableSpec
-from neolake.scratch import materialize, materialize_counting
+from neolake.scratch import materialize
 from neolake.session import together
+from neolake.staging.corrections import set_aside_table
 from neolake.storage.lake import Lake
 
 
@@ -29,7 +32,8 @@ def deduplicate(lake: Lake, spec: TableSpec = DAILY) -> DataFrame:
 def roll_back_failed_runs(lake: Lake) -> DataFrame:
     """Delete from both staging tables what FAILED runs have written, and report it per table and run.
 
-    ``keys_lost`` are the keys that no remaining row has; the next FULL run loads them again.
+    Rows that a failed correction had replaced come back. ``keys_lost`` are the keys that no remaining row has; the
+    next FULL run loads them again. Only months that lose rows are rewritten.
     """
     # With their true size known, few failed runs are broadcast and the staged rows need no shuffle.
     failed = materialize(lake.runs().where(F.col("run_status") == FAILED).select(*LEDGER.key))
@@ -40,18 +44,37 @@ def roll_back_failed_runs(lake: Lake) -> DataFrame:
 def _roll_back(lake: Lake, spec: TableSpec, failed: DataFrame) -> DataFrame:
     table = lake.table(spec.name)
     lineage = table.read().select("run_id", *spec.key)
-    removed, n_removed = materialize_counting(join_on(lineage, failed, LEDGER.key, "left_semi"))
-    remaining = table.rewrite(
-        lambda staged: join_on(staged, failed, LEDGER.key, "left_anti"),
-        expected_rows=lambda staged: staged.count() - n_removed,
-    )
+    of_failed = partial(lookup, table=failed, key=LEDGER.key, counts=materialize(lineage.groupBy("run_id").count()))
+    removed = materialize(of_failed(lineage, how="left_semi").groupBy(*lineage.columns).count())
+
+    month = month_of(spec.monthly_by) if spec.monthly_by else F.lit("all")
+    n_removed, months = removed.agg(F.sum("count"), F.collect_set(month)).first()
+    days = Days(date.min, date.max, frozenset(months))
+    if n_removed:
+        restored = _replaced_by(removed, lake, spec, failed)
+        table.rewrite(
+            lambda staged: of_failed(staged, how="left_anti").unionByName(restored),
+            days=days,
+            expected_rows=lambda staged: staged.count() - n_removed + restored.count(),
+        )
     return (
-        mark_stored(removed.groupBy("run_id", *spec.key).count(), remaining, spec.key, "remains")
+        mark_stored(removed, table.read(days), spec.key, "remains")
         .groupBy(F.lit(spec.short_name).alias("table_name"), "run_id")
         .agg(F.sum("count").alias("rows_removed"), F.count_if(~F.col("remains")).alias("keys_lost"))
     )
 
 
+def _replaced_by(removed: DataFrame, lake: Lake, spec: TableSpec, failed: DataFrame) -> DataFrame:
+    """The rows in whose place the removed ones stood, going further back where those are of failed runs too."""
+    set_aside, restored = lake.table(set_aside_table(spec)), no_rows(lake.spark, spec.columns)
+    while set_aside.exists() and not removed.isEmpty():
+        undone = removed.selectExpr("run_id AS replaced_by", *spec.key).distinct()
+        earlier = materialize(lookup(set_aside.read(), undone, undone.columns, "left_semi").drop("replaced_by"))
+        restored = restored.unionByName(lookup(earlier, failed, LEDGER.key, "left_anti"))
+        removed = lookup(earlier, failed, LEDGER.key, "left_semi")
+    return restored
+
+
 def compact_by_month(lake: Lake) -> DataFrame:
     """Rewrite daily staging, row for row, into few files of bounded size for each month; describe each month.
 

@@ -1,4 +1,9 @@
-"""Jobs that carry the service's revisions into staging. Each is logged as a run, and stamps the rows that it writes."""
+"""Jobs that carry the service's revisions into staging. Each is logged as a run, and stamps the rows that it writes.
+
+The rows that such a job replaces or removes are first set aside, so that a rollback of its run can put them back.
+"""
+
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,23 +11,30 @@ from pyspark.sql import functions as F
 from neolake.conventions import Days
 from neolake.frames import cached
 from neolake.functions import finite_numbers
-from neolake.ledger.runs import logged_run
-from neolake.operators import WHOLE_KEY, first_per_key, join_on, key_bytes, merge, narrow_to, newest_per_key, whole_key
+from neolake.ledger.runs import Run, logged_run
+from neolake.operators import WHOLE_KEY, first_per_key, key_bytes, lookup, merge, narrow_to, newest_per_key, whole_key
 from neolake.operators.merging import INSERTED, KEPT, UPDATED
-from neolake.schemas import CATALOG, CATALOG_SOURCE, DAILY, DAILY_SOURCE
+from neolake.schemas import CATALOG, CATALOG_SOURCE, DAILY, DAILY_SOURCE, TableSpec
 from neolake.scratch import materialize
 from neolake.sources.catalog import flatten_catalog, latest_per_object
 from neolake.sources.documents import latest_entry_first
 from neolake.sources.feed import flatten_feed
 from neolake.storage.lake import Lake
 
+log = logging.getLogger(__name__)
+
 DAILY_CORRECTION = "DAILY_CORRECTION"
 CATALOG_SYNC = "CATALOG_SYNC"
 
 
+def set_aside_table(spec: TableSpec) -> str:
+    """The table of the rows that corrections have taken out of a staging table, with the run as ``replaced_by``."""
+    return f"{spec.name}_replaced"
+
+
 def latest_entries(documents: DataFrame) -> DataFrame:
     """The service's last word on each key: its first sound entry in the latest document that has one."""
-    return first_per_key(flatten_feed(documents), DAILY.key, latest_entry_first()).select(*DAILY_SOURCE)
+    return finite_numbers(first_per_key(flatten_feed(documents), DAILY.key, latest_entry_first()).select(*DAILY_SOURCE))
 
 
 def daily_corrections(latest: DataFrame, staged: DataFrame) -> DataFrame:
@@ -65,7 +77,9 @@ def correct_daily(lake: Lake, documents: DataFrame) -> DataFrame:
 
         def correct(staged: DataFrame) -> DataFrame:
             changes = materialize(daily_corrections(latest, narrow_to(staged, latest, DAILY.key, n_bytes)))
-            untouched = join_on(staged, changes.select(*DAILY.key), DAILY.key, "left_anti")
+            updated = changes.where(F.col("action") == UPDATED).selectExpr(*DAILY.key, "rows_replaced AS count")
+            _set_aside(lake, DAILY, lookup(staged, updated, DAILY.key, "left_semi", counts=updated), run)
+            untouched = lookup(staged, updated, DAILY.key, "left_anti")
             return untouched.unionByName(run.stamp(changes), allowMissingColumns=True)
 
         written = run.own(table.rewrite(correct, days=Days.covering(dates), remarks=["action", "rows_replaced"]))
@@ -77,7 +91,7 @@ def sync_catalog(lake: Lake, pages: DataFrame) -> DataFrame:
     """Leave catalogue staging with one row per id, as the latest pages have it; ids no longer listed stay.
 
     Returns the table's rows with their ``action`` (inserted, updated, unchanged or unlisted) and, if updated, the
-    ``changed_columns``. Only inserted and updated rows get this run's lineage.
+    ``changed_columns``. Only inserted and updated rows get this run's lineage. Rows without an id are set aside.
     """
     compared = [name for name in CATALOG_SOURCE if name not in CATALOG.key]
     differing = F.concat_ws(",", *[F.expr(f"IF(old.{name} <=> new.{name}, NULL, '{name}')") for name in compared])
@@ -91,8 +105,19 @@ def sync_catalog(lake: Lake, pages: DataFrame) -> DataFrame:
 
         def sync(staged: DataFrame) -> DataFrame:
             stored = newest_per_key(staged.where("id IS NOT NULL"), CATALOG.key)
-            return merge(stored, source, CATALOG.key, update_if=differing != "").withColumns(remarks)
+            merged = merge(stored, source, CATALOG.key, update_if=differing != "").withColumns(remarks)
+            merged = materialize(merged.drop("old", "new"))
+            updated = merged.where(action == UPDATED).select(*CATALOG.key)
+            _set_aside(lake, CATALOG, lookup(staged, updated, CATALOG.key, "left_semi"), run)
+            if n_nameless := _set_aside(lake, CATALOG, staged.where("id IS NULL"), run):
+                log.warning("%d rows without an id have moved to %s", n_nameless, set_aside_table(CATALOG))
+            return merged
 
         synced = lake.table(CATALOG.name).rewrite(sync, remarks=list(remarks))
         run.records_inserted = run.own(synced).count()
     return synced
+
+
+def _set_aside(lake: Lake, spec: TableSpec, rows: DataFrame, run: Run) -> int:
+    marked = rows.withColumn("replaced_by", F.lit(run.run_id))
+    return lake.add_missing(set_aside_table(spec), marked, ["replaced_by", *spec.key])

@@ -1,5 +1,11 @@
 WITH source AS (
-    SELECT * EXCLUDE (fetch_id, fetched_ts, entry_no, day) FROM {{sound_feed_entries}}
+    SELECT * EXCLUDE (fetch_id, fetched_ts, entry_no, day) REPLACE (
+        if(isfinite(est_diameter_min), est_diameter_min, NULL) AS est_diameter_min,
+        if(isfinite(est_diameter_max), est_diameter_max, NULL) AS est_diameter_max,
+        if(isfinite(velocity_kph), velocity_kph, NULL) AS velocity_kph,
+        if(isfinite(miss_distance_km), miss_distance_km, NULL) AS miss_distance_km
+    )
+    FROM {{sound_feed_entries}}
     QUALIFY row_number() OVER (PARTITION BY id, date ORDER BY fetched_ts DESC, fetch_id DESC, entry_no) = 1
 ), compared AS (
     SELECT e.*, count(s.date) AS rows_replaced,

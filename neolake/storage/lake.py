@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from neolake.conventions import FULL, MODE_PARAM, Days
 from neolake.files import Files
-from neolake.frames import no_rows
+from neolake.frames import no_rows, one_row
 from neolake.operators import new_rows
-from neolake.schemas import LEDGER, LOAD_TABLES, PARAMS, TableSpec
+from neolake.schemas import CATALOG_QUARANTINE, FEED_QUARANTINE, LEDGER, LOAD_TABLES, PARAMS, TableSpec
 from neolake.storage.store import Change, FileStore, LedgerRow, current_runs, on_days, with_param
 from neolake.storage.table import Table
+from neolake.storage.upkeep import compact_when_due
 from neolake.storage.writing import ROWS_PER_FILE
 
 SCHEMAS = ("tech", "stg", "dwh")
@@ -56,11 +57,18 @@ class Lake(FileStore):
         return on_days(self.table(spec.name).read(days), days)
 
     def extend(self, spec: TableSpec, choose: Change, days: Days | None = None) -> int:
-        return self.table(spec.name).extend(lambda stored: choose(on_days(stored, days)), days)
+        table = self.table(spec.name)
+        n_added = table.extend(lambda stored: choose(on_days(stored, days)), days)
+        if spec in (FEED_QUARANTINE, CATALOG_QUARANTINE):
+            compact_when_due(table)
+        return n_added
 
     def set_param(self, name: str, value: str) -> None:
         self.table(PARAMS.name).rewrite(lambda params: with_param(params, name, value))
 
     def _log(self, row: LedgerRow) -> None:
-        # Folding is a Spark job, so it is left to runs that start.
-        self.table(LEDGER.name).append_row(row, fold=None if row["run_end_ts"] else current_runs)
+        log = self.table(LEDGER.name)
+        log.append(one_row(self.spark, LEDGER.columns, row))
+        # Only a run that starts does this, so that trouble here cannot spoil the record of one that has ended.
+        if not row["run_end_ts"]:
+            compact_when_due(log, current_runs)

@@ -2,39 +2,61 @@
 
 from collections import defaultdict
 from collections.abc import Mapping
-from uuid import uuid4
+from contextlib import AbstractContextManager
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from neolake.conventions import FULL, MODE_PARAM, Days
 from neolake.files import Files
-from neolake.frames import conform, no_rows, one_row, select_nothing
+from neolake.frames import conform, one_row, select_nothing
+from neolake.operators import new_rows
 from neolake.schemas import LEDGER, LOAD_TABLES, PARAMS, TableSpec, ddl, renamed
-from neolake.storage.store import Change, FileStore, LedgerRow, on_days, with_param
-from neolake.storage.table import Table
+from neolake.scratch import Workspace
+from neolake.storage.claims import Claims
+from neolake.storage.store import RECORD_TIES, Change, FileStore, LedgerRow, on_days
+from neolake.storage.table import Table, Version
+from neolake.storage.upkeep import note_reader
 from neolake.storage.writing import ROWS_PER_FILE, laid_out
 
+CURRENT_RUNS = "tech.current_runs"
+
 
 class Metastore(FileStore):
     """The tables of the loads in the session's catalog; ``names`` maps schemas or tables to other names.
 
-    Missing tables are made as Parquet under ``root``. Staging and ledger tables that exist keep their format and
-    layout. Appends are Spark's own and offer no guard against overlapping runs, so schedule one at a time.
+    Missing tables are made under ``root`` in the format ``provider``, and tables that exist keep their format, layout
+    and location. Writes are Spark's own, so a table format that has transactions lends them to the loads. Runs that
+    overlap take turns to write to a table, and so insert no key twice, provided that no write outlasts its ``lease``.
     """
 
-    def __init__(self, spark: SparkSession, root: str, names: Mapping[str, str] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        names: Mapping[str, str] | None = None,
+        provider: str = "parquet",
+        lease: timedelta = timedelta(hours=6),
+    ):
         self.spark = spark
-        self.root = Files(spark, root).absolute(root)
+        self._files = Files(spark, root)
+        self.root = self._files.absolute(root)
         self._names = names or {}
+        self._provider = provider
+        self._lease = lease
 
     def set_up(self) -> None:
+        """Also publish ``tech.current_runs``, a view of the ledger's records with one row per run."""
         for spec in LOAD_TABLES:
             if self.spark.catalog.tableExists(self._name(spec.name)):
                 self._widen(spec)
-            elif spec is PARAMS:
-                self._create(spec, self._write_params(with_param(no_rows(self.spark, spec.columns), MODE_PARAM, FULL)))
             else:
-                self._create(spec, self._folder(spec.name))
+                self._create(spec)
+        if self.read(PARAMS).isEmpty():
+            first_mode = {"param_name": MODE_PARAM, "param_value": FULL}
+            self.extend(PARAMS, lambda _: one_row(self.spark, PARAMS.columns, first_mode))
+        self._create_view(CURRENT_RUNS, _select_current_runs(self._name(LEDGER.name)))
 
     def read(self, spec: TableSpec, days: Days | None = None) -> DataFrame:
         # Spark caches a table's file listing, which another session's write would leave stale.
@@ -46,14 +68,22 @@ class Metastore(FileStore):
 
     def extend(self, spec: TableSpec, choose: Change, days: Days | None = None) -> int:
         present = self._columns_of(spec)
-        chosen = conform(choose(self.read(spec, days)), spec.columns)
-        rows, written = laid_out(chosen, spec.monthly_by if "month" in present else None)
-        rows.select(*present).write.option("maxRecordsPerFile", ROWS_PER_FILE).insertInto(self._name(spec.name))
+        with self._turn(spec):
+            chosen = conform(choose(self.read(spec, days)), spec.columns)
+            rows, written = laid_out(chosen, spec.monthly_by if "month" in present else None)
+            in_order = rows.select(*[name if name in rows.columns else F.lit(None).alias(name) for name in present])
+            in_order.write.option("maxRecordsPerFile", ROWS_PER_FILE).insertInto(self._name(spec.name))
         return written.get["rows"]
 
     def set_param(self, name: str, value: str) -> None:
-        folder = self._write_params(with_param(self.read(PARAMS), name, value))
-        self.spark.sql(f"ALTER TABLE {self._name(PARAMS.name)} SET LOCATION {_quoted(folder)}")
+        table = self._name(PARAMS.name)
+        row = one_row(self.spark, PARAMS.columns, {"param_name": name, "param_value": value})
+        new_value = F.when(F.col("param_name") == name, value).otherwise(F.col("param_value"))
+        with self._turn(PARAMS), Workspace(self.spark) as work:
+            added = new_rows(row, self.read(PARAMS), PARAMS.key)
+            updated = self.spark.table(table).withColumn("param_value", new_value)
+            # Spark does not overwrite a table that it is reading.
+            work.save(updated.unionByName(added, allowMissingColumns=True)).write.insertInto(table, overwrite=True)
 
     def show(self, name: str, table: Table) -> DataFrame:
         """Let the catalog's view ``name`` show the current version of a lake table, and read it from there.
@@ -61,23 +91,31 @@ class Metastore(FileStore):
         The schema is created if it is missing. Readers see the old rows or the new ones, never a mix. A table that is
         kept by month also shows its ``month``, and a filter on that skips the other months' files.
         """
-        self._create_schema_of(name)
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self._name(name)} AS {_select_current(table)}")
+        version = table.version()
+        self._create_view(name, _select_version(table, version))
+        note_reader(table, self._name(name), version)
         return self.spark.table(self._name(name))
 
     def _log(self, row: LedgerRow) -> None:
         self.extend(LEDGER, lambda _: one_row(self.spark, LEDGER.columns, row))
 
-    def _create(self, spec: TableSpec, folder: str) -> None:
-        files, table = Files(self.spark, folder), self._name(spec.name)
-        layout = "USING parquet PARTITIONED BY (month string)" if spec.monthly_by else "USING parquet"
-        files.make_folder(folder)
+    def _turn(self, spec: TableSpec) -> AbstractContextManager:
+        return Claims(self._files, f"{self.root}/_turns/{self._name(spec.name)}").turn(self._lease)
+
+    def _create(self, spec: TableSpec) -> None:
+        folder, table = f"{self.root}/tables/{spec.name.replace('.', '/')}", self._name(spec.name)
+        layout = f"USING {self._provider}" + (" PARTITIONED BY (month string)" if spec.monthly_by else "")
+        self._files.make_folder(folder)
         self._create_schema_of(spec.name)
         self.spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({ddl(spec.columns)}) {layout} LOCATION {_quoted(folder)}")
         # Months that were written under an earlier catalog would otherwise stay hidden and be loaded again.
-        if files.names(f"{folder}/month=*"):
+        if self._files.names(f"{folder}/month=*"):
             self.spark.catalog.recoverPartitions(table)
 
+    def _create_view(self, name: str, statement: str) -> None:
+        self._create_schema_of(name)
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self._name(name)} AS {statement}")
+
     def _widen(self, spec: TableSpec) -> None:
         present = self._columns_of(spec)
         if missing := {name: kind for name, kind in spec.columns.items() if name not in present}:
@@ -91,21 +129,19 @@ class Metastore(FileStore):
         # A schema's own folder holds no table, so dropping the schema deletes no rows.
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {_quoted(f'{self.root}/_schemas/{schema}')}")
 
-    def _write_params(self, params: DataFrame) -> str:
-        folder = f"{self._folder(PARAMS.name)}/{uuid4().hex}"
-        params.write.parquet(folder)
-        return folder
-
-    def _folder(self, name: str) -> str:
-        return f"{self.root}/tables/{name.replace('.', '/')}"
-
     def _name(self, name: str) -> str:
         return renamed(name, self._names)
 
 
-def _select_current(table: Table) -> str:
-    """A statement for the current rows of a lake table: of each write, the months that no later one has replaced."""
-    version, months_of_write = table.version(), defaultdict(list)
+def _select_current_runs(ledger: str) -> str:
+    order = ", ".join(["run_end_ts DESC NULLS LAST", *[f"{name} NULLS LAST" for name in RECORD_TIES]])
+    placed = f"SELECT *, row_number() OVER (PARTITION BY run_id ORDER BY {order}) AS place FROM {ledger}"
+    return f"SELECT {', '.join(LEDGER.columns)} FROM ({placed}) WHERE place = 1"
+
+
+def _select_version(table: Table, version: Version) -> str:
+    """A statement for the rows of a lake table: of each write, the months that no later one has replaced."""
+    months_of_write = defaultdict(list)
     for folder in version.folders:
         write, _, month = folder.partition("/month=")
         months_of_write[table.locate(write)].append(_quoted(month))

@@ -16,6 +16,9 @@ from neolake.schemas import LEDGER, PARAMS, TableSpec
 Change = Callable[[DataFrame], DataFrame]
 LedgerRow = Mapping[str, object]
 
+# What decides between two records of a run with the same end.
+RECORD_TIES = ("run_status", "run_message", "records_inserted", "run_mode", "covered_to")
+
 
 class Store(Protocol):
     """Staging, quarantine, ledger and parameter tables: in a lake, in a metastore or in a relational database."""
@@ -75,8 +78,7 @@ def on_days(rows: DataFrame, days: Days | None) -> DataFrame:
 
 def current_runs(records: DataFrame) -> DataFrame:
     """Reduce state records to the one of each run that ended last; an open record gives way to any closed one."""
-    ties = table_order(["run_status", "run_message", "records_inserted", "run_mode", "covered_to"])
-    return first_per_key(records, LEDGER.key, [F.desc_nulls_last("run_end_ts"), *ties])
+    return first_per_key(records, LEDGER.key, [F.desc_nulls_last("run_end_ts"), *table_order(RECORD_TIES)])
 
 
 def with_param(params: DataFrame, name: str, value: str) -> DataFrame:

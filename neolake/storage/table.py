@@ -7,8 +7,7 @@ Nothing is deleted, so a DataFrame keeps showing the version that it was read fr
 """
 
 import json
-from bisect import bisect_left
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass, replace
 from uuid import uuid4
 
@@ -19,12 +18,12 @@ from neolake.errors import ConcurrentWriteError, RowCountMismatch
 from neolake.files import Files
 from neolake.frames import conform, no_rows
 from neolake.schemas import Columns, ddl
+from neolake.storage.claims import Claims
 from neolake.storage.store import Change
-from neolake.storage.writing import ROWS_PER_FILE, laid_out, write_row
+from neolake.storage.writing import ROWS_PER_FILE, laid_out
 
-FOLDERS_PER_FOLD = 32
+OWN_FOLDER = "write-"
 _ATTEMPTS = 20
-_OWN_FOLDER = "write-"
 
 
 @dataclass(frozen=True)
@@ -53,10 +52,11 @@ class Table:
         self.path = path
         self.rows_per_file = rows_per_file
         self._files = Files(spark, path)
+        self._versions = Claims(self._files, f"{path}/_versions")
 
     def exists(self) -> bool:
         """Whether the table has been created."""
-        return self._has_version(1)
+        return self._versions.is_taken(1)
 
     def create(self, columns: Columns, monthly_by: str | None = None, parquet: Sequence[str] = ()) -> None:
         """Create the table unless it exists, empty or on existing ``parquet`` data, which is not copied or changed."""
@@ -65,40 +65,26 @@ class Table:
 
     def version(self) -> Version:
         """The current version."""
-        # Versions are numbered without gaps, and a stream makes too many of them to list.
-        beyond = 1
-        while self._has_version(beyond):
-            beyond *= 2
-        number = bisect_left(range(1, beyond), True, key=lambda tried: not self._has_version(tried))
-        if number == 0:
+        if not (number := self._versions.last()):
             raise FileNotFoundError(f"There is no table at {self.path}")
-        return Version(**json.loads(self._files.read_text(self._version_file(number))))
+        return Version(**json.loads(self._versions.text(number)))
 
     def locate(self, folder: str) -> str:
         """The full path of one of a version's folders."""
-        return f"{self.path}/{folder}" if folder.startswith(_OWN_FOLDER) else folder
+        return f"{self.path}/{folder}" if folder.startswith(OWN_FOLDER) else folder
 
     def read(self, days: Days | None = None) -> DataFrame:
         """The current rows, less those of months that hold none of ``days`` if the table is kept by month."""
         return self._rows_of(self.version(), days)
 
-    def append(self, rows: DataFrame, fold: Change | None = None) -> DataFrame:
-        """Add rows, matching columns by name, and read them back. A missing table is created.
-
-        This is also how a table is upserted that is read through ``fold``, which picks the valid row of each key. An
-        upsert then costs what it brings, not what the table holds; now and then superseded rows are folded away.
-        """
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Add rows, matching columns by name, and read them back. A missing table is created."""
         self.create(dict(rows.dtypes))
         layout = self.version()
         folders, _ = self._write(rows, layout.columns, layout.monthly_by)
-        self._add(folders, fold)
-        return self._scan(folders, layout.columns)
-
-    def append_row(self, row: Mapping[str, object], fold: Change | None = None) -> None:
-        """Add a single row, without a Spark job, to a table that is not kept by month."""
-        folder = _OWN_FOLDER + uuid4().hex
-        write_row(self._files, self.locate(folder), self.version().columns, row)
-        self._add([folder], fold)
+        for base in self._attempts():
+            if not folders or self._claim(base, base.folders + folders):
+                return self._scan(folders, layout.columns)
 
     def extend(self, choose: Change, days: Days | None = None) -> int:
         """Add the rows that ``choose`` picks in view of the stored rows (of ``days``), and count them."""
@@ -156,18 +142,6 @@ class Table:
             if self._claim(layout, sorted(set(base.folders) - set(old)) + folders):
                 return after
 
-    def unused_folders(self) -> list[str]:
-        """Writes that the current version does not use: old versions, and writes not (or not yet) published."""
-        used = {folder.partition("/")[0] for folder in self.version().folders}
-        return [self.locate(name) for name in self._files.names(f"{self.path}/{_OWN_FOLDER}*") if name not in used]
-
-    def _add(self, folders: list[str], fold: Change | None) -> None:
-        for base in self._attempts():
-            if not folders or self._claim(base, base.folders + folders):
-                break
-        if fold and len(base.folders) >= FOLDERS_PER_FOLD:
-            self.rewrite(fold)
-
     def _attempts(self) -> Iterator[Version]:
         for _ in range(_ATTEMPTS):
             yield self.version()
@@ -182,7 +156,7 @@ class Table:
         return self.spark.read.schema(ddl(columns)).parquet(*map(self.locate, folders))
 
     def _write(self, rows: DataFrame, columns: Columns, monthly_by: str | None) -> tuple[list[str], int]:
-        folder = _OWN_FOLDER + uuid4().hex
+        folder = OWN_FOLDER + uuid4().hex
         rows, written = laid_out(conform(rows, columns), monthly_by)
         writer = rows.write.option("maxRecordsPerFile", self.rows_per_file)
         writer.parquet(self.locate(folder), partitionBy="month" if monthly_by else None)
@@ -199,10 +173,4 @@ class Table:
     def _claim(self, base: Version, folders: list[str]) -> bool:
         """Publish the version after ``base``; false if another job has done so first."""
         following = replace(base, number=base.number + 1, folders=folders)
-        return self._files.claim(self._version_file(following.number), json.dumps(asdict(following)))
-
-    def _has_version(self, number: int) -> bool:
-        return self._files.exists(self._version_file(number))
-
-    def _version_file(self, number: int) -> str:
-        return f"{self.path}/_versions/{number:012}/version.json"
+        return self._versions.claim(following.number, json.dumps(asdict(following)))

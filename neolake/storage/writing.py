@@ -1,16 +1,9 @@
 """How rows are laid out in files, in the lake and in metastore tables alike."""
 
-from collections.abc import Mapping
-from uuid import uuid4
-
-import pyarrow as pa
-import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from neolake.files import Files
 from neolake.functions import month_of
-from neolake.schemas import Columns, arrow_schema
 
 ROWS_PER_FILE = 5_000_000
 
@@ -27,10 +20,3 @@ def laid_out(rows: DataFrame, monthly_by: str | None = None) -> tuple[DataFrame,
     written = Observation()
     rows = rows.observe(written, F.expr("count(*) AS rows"))
     return rows.sortWithinPartitions("month", monthly_by) if monthly_by else rows, written
-
-
-def write_row(files: Files, folder: str, columns: Columns, row: Mapping[str, object]) -> None:
-    """Add a Parquet file of one row. It takes no executor, so a run can log its end when the cluster is gone."""
-    content = pa.BufferOutputStream()
-    pq.write_table(pa.Table.from_pylist([row], arrow_schema(columns)), content)
-    files.put(f"{folder}/row-{uuid4().hex}.parquet", content.getvalue().to_pybytes())

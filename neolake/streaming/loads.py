@@ -16,7 +16,7 @@ from neolake.schemas import CATALOG_SOURCE, DAILY, DAILY_SOURCE, ddl
 from neolake.sources.catalog import PAGE_ORDER, flatten_catalog, latest_per_object
 from neolake.sources.feed import flatten_feed
 from neolake.storage.lake import Lake
-from neolake.streaming.sinks import checkpointed, for_each_batch
+from neolake.streaming.sinks import checkpointed, for_each_batch, upsert
 
 LIVE_CATALOG = "stg.live_catalog"
 DISTINCT_ENTRIES = "stg.distinct_entries"
@@ -42,10 +42,10 @@ def follow_catalog(pages: DataFrame, lake: Lake) -> DataStreamWriter:
     table = lake.table(LIVE_CATALOG)
     table.create(dict(entries.dtypes))
 
-    def upsert(batch: DataFrame) -> None:
-        table.append(latest_per_object(batch), fold=latest_per_object)
+    def update(batch: DataFrame) -> None:
+        upsert(table, latest_per_object(batch), latest_per_object)
 
-    return for_each_batch(entries, lake, LIVE_CATALOG, upsert)
+    return for_each_batch(entries, lake, LIVE_CATALOG, update)
 
 
 def live_catalog(lake: Lake) -> DataFrame:
@@ -57,6 +57,7 @@ def pass_keys_once(documents: DataFrame, lake: Lake, horizon: timedelta) -> Data
     """Append one entry for each (id, date) to :func:`distinct_entries`.
 
     The ``horizon``, in fetch time, bounds the state: keys are forgotten after it, and older documents are dropped.
+    The job logs how many entries that hits, counting the copies of a key that arrive together once.
     """
     entries = flatten_feed(documents).select(*DISTINCT_COLUMNS)
     distinct = (

@@ -10,12 +10,13 @@ from pyspark.sql.streaming import DataStreamWriter
 from neolake.conventions import HAZARD_DISTANCE_KM
 from neolake.frames import cached
 from neolake.functions import is_earth, is_true, positive
-from neolake.operators import join_on, key_bytes, narrow_to, unseen_first_copies
+from neolake.operators import key_bytes, lookup, narrow_to, unseen_first_copies
 from neolake.schemas import CATALOG, DAILY
 from neolake.sources.catalog import skim_catalog
 from neolake.sources.documents import FETCH_ORDER, OK, THROTTLED
 from neolake.sources.feed import flatten_feed, skim_feed
 from neolake.storage.lake import Lake
+from neolake.storage.upkeep import compact_when_due
 from neolake.streaming.sinks import AggregateTable, checkpointed, for_each_batch
 
 DAILY_FACTS = "dwh.live_approach_daily"
@@ -160,7 +161,7 @@ def raise_alerts(documents: DataFrame, lake: Lake, within_km: float = HAZARD_DIS
             listed = narrow_to(lake.read(CATALOG), batch, CATALOG.key, n_bytes)
             ratings = listed.groupBy("id").agg(F.bool_or(is_true("is_potentially_hazardous")).alias("rating"))
             due = (
-                join_on(batch, ratings, CATALOG.key)
+                lookup(batch, ratings, CATALOG.key)
                 .where("is_potentially_hazardous OR rating")
                 .withColumns({"in_catalog": F.isnotnull("rating"), "catalog_hazardous": is_true("rating")})
             )
@@ -169,6 +170,7 @@ def raise_alerts(documents: DataFrame, lake: Lake, within_km: float = HAZARD_DIS
                 return unseen_first_copies(due, narrow_to(raised, batch, DAILY.key, n_bytes), DAILY.key, earliest)
 
             alerts.extend(not_yet)
+        compact_when_due(alerts)
 
     needed = passes.select(*DAILY.key, *earliest, "miss_distance_km", "is_potentially_hazardous")
     return for_each_batch(needed, lake, ALERTS, alert)

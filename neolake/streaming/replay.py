@@ -1,45 +1,45 @@
 """Feed archived records to a streaming job, as a backfill does."""
 
+import time
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from neolake.files import Files
-from neolake.functions import is_true
 from neolake.scratch import scratch_folder
 from neolake.sources.landing import Landing
 from neolake.streaming.sinks import catch_up
 
-_HALVES = ("newer=false", "newer=true")
-
 
 def replay(
     job: Callable[..., DataStreamWriter], archives: Sequence[tuple[DataFrame, str]], in_order: bool = True
 ) -> None:
     """Land every row of each archive, given with its time column, and let ``job`` process the streams of them.
 
-    The older and the newer half land one after the other, or in reverse unless ``in_order``. The job is
-    stopped in between and has to resume from its checkpoint.
+    The older and the newer half land one after the other, or in reverse unless ``in_order``. The job is stopped in
+    between and has to resume from its checkpoint. Within a half, batches follow the time and then the first column.
     """
-    landings = [_prepare(rows, time) for rows, time in archives]
-    for half in _HALVES if in_order else reversed(_HALVES):
-        for landing in landings:
-            _release(landing, half)
-        catch_up(job(*[landing.stream() for landing in landings]))
-
-
-def _prepare(rows: DataFrame, time: str) -> Landing:
-    """A new landing folder that holds both halves under a name that readers skip."""
-    landing = Landing(rows.sparkSession, scratch_folder(rows.sparkSession), dict(rows.dtypes))
-    middle = rows.agg(F.percentile_approx(time, 0.5, 100)).scalar()
-    halved = rows.withColumn("newer", is_true(F.col(time) > middle))
-    halved.write.partitionBy("newer").parquet(f"{landing.folder}/_held")
-    return landing
-
-
-def _release(landing: Landing, half: str) -> None:
-    files, held = Files(landing.spark, landing.folder), f"{landing.folder}/_held/{half}"
-    if files.exists(held):
-        files.rename(held, f"{landing.folder}/{half}")
+    prepared = [_prepare(rows, time_column) for rows, time_column in archives]
+    for half in (0, 1) if in_order else (1, 0):
+        for landing, halves in prepared:
+            _release(landing, halves[half])
+        catch_up(job(*[landing.stream() for landing, _ in prepared]))
+
+
+def _prepare(rows: DataFrame, time_column: str) -> tuple[Landing, list[list[str]]]:
+    """A new landing folder that holds the rows under a name that readers skip, and the files of each half in order."""
+    spark = rows.sparkSession
+    landing = Landing(spark, scratch_folder(spark), dict(rows.dtypes))
+    n_files = max(2, spark.sparkContext.defaultParallelism, len(rows.inputFiles()))
+    rows.repartitionByRange(n_files, time_column, rows.columns[0]).write.parquet(f"{landing.folder}/_held")
+    names = Files(spark, landing.folder).names(f"{landing.folder}/_held/part-*")
+    names.sort(key=lambda name: int(name.split("-")[1]))
+    return landing, [names[: len(names) // 2], names[len(names) // 2 :]]
+
+
+def _release(landing: Landing, names: Sequence[str]) -> None:
+    files = Files(landing.spark, landing.folder)
+    for moment, name in enumerate(names, start=time.time_ns() // 1_000_000):
+        files.set_modified(f"{landing.folder}/_held/{name}", moment)
+        files.rename(f"{landing.folder}/_held/{name}", f"{landing.folder}/{name}")

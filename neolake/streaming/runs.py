@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from neolake.conventions import Days
 from neolake.frames import cached
-from neolake.functions import short_message, timestamp
+from neolake.functions import short_message, timestamp, within
 from neolake.ledger.maintenance import CLOSING_COLUMNS
-from neolake.operators import first_per_key, join_on, narrow_to, table_order
+from neolake.operators import first_per_key, lookup, narrow_to, table_order
 from neolake.schemas import LEDGER, RUN_START
 from neolake.storage.lake import Lake
 from neolake.storage.store import current_runs
-from neolake.streaming.sinks import for_each_batch
+from neolake.storage.upkeep import compact_when_due
+from neolake.streaming.sinks import for_each_batch, upsert
 
 RUN_EVENTS = "tech.run_events"
 RUN_OUTCOMES = "tech.run_outcomes"
@@ -31,7 +33,7 @@ def apply_reports(reports: DataFrame, lake: Lake) -> DataStreamWriter:
     def apply(batch: DataFrame) -> None:
         with cached(first_per_key(batch, LEDGER.key, [F.desc("run_end_ts"), *table_order(CLOSING_COLUMNS)])) as latest:
             known = current_runs(narrow_to(lake.read(LEDGER), latest, LEDGER.key))
-            lake.table(LEDGER.name).append(known.drop(*CLOSING_COLUMNS).join(latest, "run_id"), fold=current_runs)
+            upsert(lake.table(LEDGER.name), known.drop(*CLOSING_COLUMNS).join(latest, "run_id"), current_runs)
 
     return for_each_batch(closings, lake, LEDGER.name, apply)
 
@@ -42,20 +44,26 @@ def watch_timeouts(
     """Keep :func:`run_outcomes` up to date: for each started run, its first report within ``limit``, if any.
 
     Either event may come first and by any length of time, so they wait for each other in a table and not in join
-    state, and a timely report that lands late still clears its run. Each batch pairs only its own runs.
+    state, and a timely report that lands late still clears its run. Each batch pairs only its own runs, and reads only
+    the events of the days within ``limit`` of its own.
     """
     events = starts.select(*RUN_START).unionByName(reports.select("run_id", "run_end_ts"), allowMissingColumns=True)
+    events = events.withColumn("event_day", F.to_date(F.coalesce("run_start_ts", "run_end_ts")))
     event_log, outcomes = lake.table(RUN_EVENTS), lake.table(RUN_OUTCOMES)
+    event_log.create(dict(events.dtypes), monthly_by="event_day")
     outcomes.create({**RUN_START, "reported_ts": "timestamp_ntz"})
     in_time = F.col("reported_ts").between(F.col("run_start_ts"), F.col("run_start_ts") + limit)
 
     def pair(batch: DataFrame) -> None:
-        arrived = event_log.append(batch.distinct(), fold=lambda log: log.distinct())
-        known = join_on(event_log.read(), arrived.select("run_id").distinct(), LEDGER.key, "left_semi")
-        started = known.where("run_start_ts IS NOT NULL").select(*RUN_START).distinct()
-        reported = known.where("run_end_ts IS NOT NULL").selectExpr("run_id", "run_end_ts AS reported_ts")
-        timely = join_on(reported, started, LEDGER.key, "inner").where(in_time)
-        outcomes.append(_first_report(timely.unionByName(started, allowMissingColumns=True)), fold=_first_report)
+        arrived = event_log.append(batch.distinct())
+        days = _days_around(arrived, limit)
+        compact_when_due(event_log, lambda log: log.distinct(), days)
+        with cached(event_log.read(days).where(within("event_day", days))) as nearby:
+            started = nearby.where("run_start_ts IS NOT NULL").select(*RUN_START).distinct()
+            started = started.join(arrived.select("run_id").distinct(), "run_id", "left_semi")
+            reported = nearby.where("run_end_ts IS NOT NULL").selectExpr("run_id", "run_end_ts AS reported_ts")
+            timely = lookup(reported, started, LEDGER.key, "inner").where(in_time)
+            upsert(outcomes, _first_report(timely.unionByName(started, allowMissingColumns=True)), _first_report)
 
     return for_each_batch(events, lake, RUN_OUTCOMES, pair)
 
@@ -71,3 +79,10 @@ def run_outcomes(lake: Lake, now: datetime | None = None, limit: timedelta = REP
 
 def _first_report(outcomes: DataFrame) -> DataFrame:
     return outcomes.groupBy(*RUN_START).agg(F.min("reported_ts").alias("reported_ts"))
+
+
+def _days_around(events: DataFrame, limit: timedelta) -> Days:
+    """The days on which the partner of one of these events may lie. The calendar bounds their number."""
+    moment = F.coalesce("run_start_ts", "run_end_ts")
+    days = events.select(F.explode(F.sequence(F.to_date(moment - limit), F.to_date(moment + limit))).alias("day"))
+    return Days.covering(days.agg(F.collect_set(F.col("day").cast("string"))).first()[0])

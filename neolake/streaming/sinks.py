@@ -1,20 +1,56 @@
 """How streams reach the lake's tables."""
 
+import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from neolake.operators import first_per_key
 from neolake.storage.lake import Lake
+from neolake.storage.store import Change
+from neolake.storage.table import Table
+from neolake.storage.upkeep import compact_when_due
 
+log = logging.getLogger(__name__)
 
-def catch_up(job: DataStreamWriter) -> None:
-    """Process everything that has landed since the job's checkpoint, then stop."""
-    job.trigger(availableNow=True).start().awaitTermination()
+_REPORT_SECONDS = 10
+
+
+def catch_up(job: DataStreamWriter) -> int:
+    """Process everything that has landed since the job's checkpoint, then stop; count the rows that came too late."""
+    return _follow(job.trigger(availableNow=True).start())
+
+
+def keep_running(job: DataStreamWriter, seconds: int) -> int:
+    """Process a batch at this interval until the job is stopped; count the rows that came too late."""
+    return _follow(job.trigger(processingTime=f"{seconds} seconds").start())
+
+
+def _follow(query: StreamingQuery) -> int:
+    """Wait for a query to end, and log the rows that a watermark drops on the way."""
+    n_late, last_batch, has_ended = 0, -1, False
+    while not has_ended:
+        has_ended = query.awaitTermination(_REPORT_SECONDS)
+        for progress in query.recentProgress:
+            n_dropped = sum(operator.numRowsDroppedByWatermark for operator in progress.stateOperators)
+            if n_dropped and progress.batchId > last_batch:
+                log.warning("Batch %d has dropped %d rows that came after the horizon", progress.batchId, n_dropped)
+                n_late, last_batch = n_late + n_dropped, progress.batchId
+    return n_late
+
+
+def upsert(table: Table, rows: DataFrame, current: Change) -> DataFrame:
+    """Append rows to a table that is read through ``current``, which picks the valid row of each key; read them back.
+
+    A batch then costs what it brings, not what the table holds. Superseded rows go when the table is compacted.
+    """
+    written = table.append(rows)
+    compact_when_due(table, current)
+    return written
 
 
 def checkpointed(stream: DataFrame, lake: Lake, name: str) -> DataStreamWriter:
@@ -48,7 +84,7 @@ class AggregateTable:
 
     def update(self, lake: Lake, changed: DataFrame, batch_id: int) -> DataFrame:
         """Upsert the groups that a batch has changed, and read them back."""
-        return lake.table(self.name).append(changed.withColumn("batch_id", F.lit(batch_id)), fold=self._current)
+        return upsert(lake.table(self.name), changed.withColumn("batch_id", F.lit(batch_id)), self._current)
 
     def read(self, lake: Lake) -> DataFrame:
         """The current row of each key."""

@@ -20,8 +20,8 @@ _READERS = {
 def register_views(spark: SparkSession, folder: str) -> list[str]:
     """Make a temporary view of each table as it stands now, named without its schema; return the names."""
     snapshot = Snapshot(spark, folder)
-    views = {name.partition(".")[2]: _read(snapshot.lake, name) for name in snapshot.lake.table_names()}
-    views.update(
+    of_lake = [register_table(snapshot.lake, name) for name in snapshot.lake.table_names()]
+    views = dict(
         feed_documents=snapshot.feed_documents,
         catalog_pages=snapshot.catalog_pages,
         neo_daily=snapshot.daily,
@@ -32,7 +32,14 @@ def register_views(spark: SparkSession, folder: str) -> list[str]:
     )
     for name, rows in views.items():
         rows.createOrReplaceTempView(name)
-    return sorted(views)
+    return sorted({*of_lake, *views})
+
+
+def register_table(lake: Lake, name: str) -> str:
+    """Make a temporary view of one table of a lake as it stands now; return the view's name, which has no schema."""
+    view = name.partition(".")[2]
+    _read(lake, name).createOrReplaceTempView(view)
+    return view
 
 
 def _read(lake: Lake, name: str) -> DataFrame:

@@ -1,19 +1,22 @@
 """Keep the whole warehouse in step with the stored staging tables."""
 
-from datetime import date, datetime
+from datetime import date
 from functools import partial
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from neolake.conventions import DELTA, FULL
-from neolake.functions import loaded_since, timestamp
-from neolake.ledger.runs import Run, logged_run, successes
-from neolake.schemas import DAILY
+from neolake.ledger.runs import Run, logged_run
+from neolake.schemas import CATALOG, DAILY
 from neolake.session import together
 from neolake.storage.lake import Lake
 from neolake.warehouse import dimensions, facts, star
-from neolake.warehouse.cleaning import days_of
+from neolake.warehouse.arrivals import Arrival
+
+# The staging files that the last successful update has consumed.
+CONSUMED_FILES = "tech.warehouse_inputs"
 
 WAREHOUSE_BUILD = "WAREHOUSE_BUILD"
 
@@ -30,28 +33,28 @@ TABLES = (
 def update_warehouse(lake: Lake, pages: DataFrame, as_of: date, rebuild: bool = False) -> Run:
     """A logged run that builds the ``TABLES`` the first time (FULL), and later merges in what is new (DELTA).
 
+    New are the rows in staging files that no update has consumed, whichever run wrote them and whenever it started.
     Rows that were deleted from staging, as by a rollback, leave the warehouse only in a ``rebuild``.
     """
-    since = None if rebuild else unbuilt_since(lake.runs())
-    with logged_run(lake, WAREHOUSE_BUILD, "Warehouse up to date", DELTA if since else FULL) as run:
-        if since:
-            _refresh(lake, since)
-        else:
+    record = lake.table(CONSUMED_FILES)
+    mode = FULL if rebuild or not record.exists() else DELTA
+    with logged_run(lake, WAREHOUSE_BUILD, "Warehouse up to date", mode) as run:
+        # Listed first: a file that comes during the update is then merged in again by the next, which is harmless.
+        daily, catalog = lake.read(DAILY), lake.read(CATALOG)
+        if mode == FULL:
             _rebuild(lake)
+        else:
+            consumed = set(record.read().toArrow()["path"].to_pylist())
+            _refresh(lake, Arrival.of(_outside(consumed, daily), lake), _outside(consumed, catalog))
         lake.table(facts.FACT_LISTED).replace(facts.listed_approaches(pages, as_of))
+        paths = pa.array(daily.inputFiles() + catalog.inputFiles(), pa.string())
+        record.replace(lake.spark.createDataFrame(pa.table({"path": paths})))
     return run
 
 
-def unbuilt_since(runs: DataFrame) -> datetime | None:
-    """From when on staged rows may be missing in the warehouse, or None if it has never been built.
-
-    Rows carry the start of their run, so that is the earliest start of a run still open when the last build began.
-    """
-    last_build = successes(runs, WAREHOUSE_BUILD).agg(F.max("run_start_ts")).first()[0]
-    if last_build is None:
-        return None
-    unseen = runs.where(F.isnull("run_end_ts") | (F.col("run_end_ts") >= timestamp(last_build)))
-    return unseen.agg(F.min("run_start_ts")).first()[0]
+def _outside(files: set[str], staged: DataFrame) -> DataFrame:
+    others = [path for path in staged.inputFiles() if path not in files]
+    return staged.sparkSession.read.schema(staged.schema).parquet(*map(unquote, others)) if others else staged.limit(0)
 
 
 def _rebuild(lake: Lake) -> None:
@@ -61,17 +64,15 @@ def _rebuild(lake: Lake) -> None:
         partial(star.build_star, lake),
         partial(lake.table(dimensions.DIM_LATEST).replace, dimensions.latest_records(daily)),
         partial(lake.table(dimensions.DIM_HISTORY).replace, dimensions.description_history(daily)),
-        partial(lake.table(facts.FACT_DAILY).replace, facts.daily_facts(daily)),
+        partial(facts.build_daily_facts, lake.table(facts.FACT_DAILY), daily),
     )
 
 
-def _refresh(lake: Lake, since: datetime) -> None:
-    daily = lake.read(DAILY)
-    touched_months = lake.read(DAILY, days_of(daily.where(loaded_since(since))))
+def _refresh(lake: Lake, arrival: Arrival, new_in_catalog: DataFrame) -> None:
     together(
         lake.spark,
-        partial(star.refresh_star, lake, since),
-        partial(dimensions.refresh_latest_records, lake.table(dimensions.DIM_LATEST), daily, since),
-        partial(dimensions.refresh_history, lake.table(dimensions.DIM_HISTORY), daily, since),
-        partial(facts.refresh_daily_facts, lake.table(facts.FACT_DAILY), touched_months, since),
+        partial(star.refresh_star, lake, arrival, new_in_catalog),
+        partial(dimensions.refresh_latest_records, lake.table(dimensions.DIM_LATEST), arrival),
+        partial(dimensions.refresh_history, lake.table(dimensions.DIM_HISTORY), lake.read(DAILY), arrival),
+        partial(facts.refresh_daily_facts, lake.table(facts.FACT_DAILY), arrival),
     )

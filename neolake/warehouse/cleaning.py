@@ -1,9 +1,7 @@
 """Views of staging that leave out what the warehouse cannot place: rows without an object or a real day."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from neolake.conventions import Days
 from neolake.functions import valid_day
 from neolake.operators import newest_per_key
 from neolake.schemas import CATALOG, DAILY
@@ -14,11 +12,6 @@ def dated(daily: DataFrame) -> DataFrame:
     return daily.withColumn("approach_day", valid_day("date")).where("approach_day IS NOT NULL")
 
 
-def days_of(daily: DataFrame) -> Days:
-    """The range and the months of the rows' valid days, whose number the calendar bounds."""
-    return Days.covering(dated(daily).agg(F.collect_set("date")).first()[0])
-
-
 def sightings(daily: DataFrame) -> DataFrame:
     """The dated rows that have an id, repeats included."""
     return dated(daily.where("id IS NOT NULL"))

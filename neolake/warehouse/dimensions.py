@@ -1,17 +1,16 @@
 """The object dimension: as it is now, as it was, and as both sources see it."""
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from neolake.functions import finite_numbers, loaded_since, positive, valid_day
+from neolake.functions import finite_numbers, positive, valid_day
 from neolake.operators import as_of_join, first_per_key, merge, narrow_to, newest_per_key
 from neolake.schemas import DAILY_SOURCE
 from neolake.scratch import materialize
 from neolake.sources.documents import latest_entry_first
 from neolake.sources.feed import flatten_feed
 from neolake.storage.table import Table
+from neolake.warehouse.arrivals import Arrival
 from neolake.warehouse.cleaning import approaches, catalogued, sightings
 
 DIM_LATEST = "dwh.dim_object_latest"
@@ -26,9 +25,9 @@ def latest_records(daily: DataFrame) -> DataFrame:
     return newest_per_key(sightings(daily), ["id"], prefer=[F.desc("date")]).select(*DAILY_SOURCE, "run_id")
 
 
-def refresh_latest_records(dimension: Table, daily: DataFrame, since: datetime) -> DataFrame:
-    """Merge the rows staged from ``since`` on into a stored table of :func:`latest_records`, and read it back."""
-    arrived = latest_records(daily.where(loaded_since(since)))
+def refresh_latest_records(dimension: Table, arrival: Arrival) -> DataFrame:
+    """Merge the days that have got new rows into a stored table of :func:`latest_records`, and read it back."""
+    arrived = latest_records(arrival.rows)
     return dimension.rewrite(lambda stored: merge(stored, arrived, ["id"], update_if=F.expr("new.date >= old.date")))
 
 
@@ -74,14 +73,13 @@ def description_history(daily: DataFrame) -> DataFrame:
     )
 
 
-def refresh_history(history: Table, daily: DataFrame, since: datetime) -> DataFrame:
-    """Redo, in a stored table of :func:`description_history`, the objects that have got rows from ``since`` on.
+def refresh_history(history: Table, daily: DataFrame, arrival: Arrival) -> DataFrame:
+    """Redo, in a stored table of :func:`description_history`, the objects that have got new rows.
 
     A late row can split a version or join two, so such an object's versions are made anew from all its rows. Returns
     the table's rows, those objects' flagged as ``refreshed``.
     """
-    arrived = sightings(daily.where(loaded_since(since)))
-    touched = materialize(arrived.select("id").distinct())
+    touched = materialize(arrival.keys.select("id").dropna().distinct())
     redone = description_history(narrow_to(daily, touched, ["id"])).join(touched, "id")
 
     def refresh(stored: DataFrame) -> DataFrame:

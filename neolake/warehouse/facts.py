@@ -1,15 +1,17 @@
 """Fact tables of approaches."""
 
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from neolake.functions import loaded_since, positive
+from neolake.functions import positive
 from neolake.operators import mark_stored, merge
+from neolake.operators.merging import KEPT
 from neolake.schemas import CATALOG
 from neolake.sources.catalog import flatten_catalog, latest_per_object
 from neolake.storage.table import Table
+from neolake.warehouse.arrivals import Arrival
 from neolake.warehouse.cleaning import dated
 
 FACT_DAILY = "dwh.fact_approach_daily"
@@ -38,17 +40,20 @@ def daily_facts(daily: DataFrame) -> DataFrame:
     return dated(days).select("approach_day", *days.columns[1:])
 
 
-def refresh_daily_facts(facts: Table, daily: DataFrame, since: datetime) -> DataFrame:
-    """Recompute, in a stored table of :func:`daily_facts`, the days that have got rows from ``since`` on.
+def build_daily_facts(facts: Table, daily: DataFrame) -> DataFrame:
+    """Store the :func:`daily_facts` by month, so that a refresh can leave most of them alone, and read them back."""
+    return facts.replace(daily_facts(daily), monthly_by="approach_day")
 
-    Distinct counts cannot be added up, so a touched day is computed from all its rows; the other days are taken over
-    as they are. Returns the table's rows with their ``action``: inserted, updated or kept.
+
+def refresh_daily_facts(facts: Table, arrival: Arrival) -> DataFrame:
+    """Recompute, in a table from :func:`build_daily_facts`, the days that have got new rows.
+
+    Distinct counts cannot be added up, so a touched day is computed from all its rows. Only the months of such days are
+    read and replaced. Returns all the table's rows with their ``action``: inserted, updated or kept.
     """
-    arrived = daily.where(loaded_since(since))
-    touched = dated(arrived.select("date").distinct()).select("date")
-    # The broadcast has one row per calendar day, and drops the other days' rows before they are shuffled.
-    fresh = daily_facts(daily.join(F.broadcast(touched), "date", "left_semi"))
-    return facts.rewrite(lambda stored: merge(stored, fresh, ["approach_day"]), remarks=["action"])
+    fresh = daily_facts(arrival.rows)
+    written = facts.rewrite(lambda old: merge(old, fresh, ["approach_day"]), days=arrival.days, remarks=["action"])
+    return facts.read().join(written.select("approach_day", "action"), "approach_day", "left").fillna({"action": KEPT})
 
 
 def load_facts(daily: DataFrame, catalog: DataFrame, run_id: str) -> DataFrame:

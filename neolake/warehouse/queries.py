@@ -11,6 +11,7 @@ from neolake.schemas import CATALOG, DAILY
 from neolake.snapshot import AS_OF, Sandbox, Snapshot
 from neolake.storage.trials import trial_metastore
 from neolake.warehouse import dimensions, facts
+from neolake.warehouse.arrivals import Arrival
 from neolake.warehouse.star import DIM_OBJECT, FACT_APPROACH, build_star, described_passes, refresh_star
 
 # The time from which the refreshes go on unless they are given another.
@@ -35,7 +36,7 @@ def warehouse_refresh(spark: SparkSession, data_dir: str, last_built: datetime =
     """
     lake = Snapshot(spark, data_dir).sandbox(DAILY, CATALOG)
     build_star(lake, before=last_built)
-    refresh_star(lake, since=last_built)
+    refresh_star(lake, _arrived_since(lake, last_built), lake.read(CATALOG).where(loaded_since(last_built)))
     return described_passes(lake.table(FACT_APPROACH).read(), lake.table(DIM_OBJECT).read())
 
 
@@ -85,10 +86,10 @@ def dim_history_refresh(spark: SparkSession, data_dir: str, last_built: datetime
 
     A late row can split a version or join two, so new versions cannot simply be appended.
     """
-    daily = Snapshot(spark, data_dir).daily
-    table = Sandbox(spark).table(dimensions.DIM_HISTORY)
+    lake = Snapshot(spark, data_dir).sandbox(DAILY)
+    daily, table = lake.read(DAILY), lake.table(dimensions.DIM_HISTORY)
     table.replace(dimensions.description_history(daily.where(~loaded_since(last_built))))
-    return dimensions.refresh_history(table, daily, last_built)
+    return dimensions.refresh_history(table, daily, _arrived_since(lake, last_built))
 
 
 def object_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -122,10 +123,10 @@ def fact_daily_refresh(spark: SparkSession, data_dir: str, last_built: datetime
 
     Only those days are computed again, and the result equals a rebuild.
     """
-    daily = Snapshot(spark, data_dir).daily
-    table = Sandbox(spark).table(facts.FACT_DAILY)
-    table.replace(facts.daily_facts(daily.where(~loaded_since(last_built))))
-    return facts.refresh_daily_facts(table, daily, last_built)
+    lake = Snapshot(spark, data_dir).sandbox(DAILY)
+    table = lake.table(facts.FACT_DAILY)
+    facts.build_daily_facts(table, lake.read(DAILY).where(~loaded_since(last_built)))
+    return facts.refresh_daily_facts(table, _arrived_since(lake, last_built))
 
 
 def fact_catalog_approaches(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
@@ -135,3 +136,8 @@ def fact_catalog_approaches(spark: SparkSession, data_dir: str, as_of: date = AS
     """
     rows = facts.listed_approaches(Snapshot(spark, data_dir).catalog_pages, as_of)
     return Sandbox(spark).table(facts.FACT_LISTED).replace(rows)
+
+
+def _arrived_since(lake: Sandbox, last_built: datetime) -> Arrival:
+    """A snapshot has no record of what a build has consumed, so new rows are told by their lineage."""
+    return Arrival.of(lake.read(DAILY).where(loaded_since(last_built)), lake)

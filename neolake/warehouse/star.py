@@ -5,19 +5,21 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from neolake.frames import cached
 from neolake.functions import loaded_since
-from neolake.operators import join_on, merge
+from neolake.operators import first_per_key, join_on, lookup, merge
 from neolake.schemas import CATALOG, DAILY
 from neolake.session import together
 from neolake.storage.lake import Lake
-from neolake.warehouse.cleaning import approaches, catalogued, days_of
-from neolake.warehouse.dimensions import latest_records
+from neolake.warehouse.arrivals import Arrival
+from neolake.warehouse.cleaning import approaches, catalogued
 
 DIM_OBJECT = "dwh.dim_object"
 FACT_APPROACH = "dwh.fact_approach"
 
 _FACT_KEY = ["id", "approach_day"]
 _FACT_COLUMNS = [*_FACT_KEY, "velocity_kph", "miss_distance_km", "orbiting_body"]
+_DESCRIPTION = ["name", "is_potentially_hazardous"]
 
 
 def build_star(lake: Lake, before: datetime | None = None) -> None:
@@ -29,24 +31,27 @@ def build_star(lake: Lake, before: datetime | None = None) -> None:
     known = ~loaded_since(before) if before else F.lit(True)
     daily, catalog = lake.read(DAILY).where(known), lake.read(CATALOG).where(known)
     dimension, fact = lake.table(DIM_OBJECT), lake.table(FACT_APPROACH)
-    objects, passes = together(
-        lake.spark,
-        lambda: dimension.prepare(_objects(daily, catalog)),
-        lambda: fact.prepare(_passes(daily), monthly_by="approach_day"),
-    )
+    with cached(_passes(daily)) as passes:
+        objects, facts = together(
+            lake.spark,
+            lambda: dimension.prepare(_objects(passes, catalog)),
+            lambda: fact.prepare(passes.select(*_FACT_COLUMNS), monthly_by="approach_day"),
+        )
     dimension.publish(objects)
-    fact.publish(passes)
+    fact.publish(facts)
 
 
-def refresh_star(lake: Lake, since: datetime) -> None:
-    """Merge the rows staged from ``since`` on into both tables, which then equal a rebuild.
+def refresh_star(lake: Lake, arrival: Arrival, new_in_catalog: DataFrame) -> None:
+    """Merge the days and the catalogue objects that have got new rows into both tables, which then equal a rebuild.
 
-    Newer rows always win, so older staging is not needed, and only the months with new facts are rewritten.
+    Of daily staging and of the facts, only the months of those days are opened.
     """
-    daily, catalog = lake.read(DAILY).where(loaded_since(since)), lake.read(CATALOG).where(loaded_since(since))
+    catalog = lookup(lake.read(CATALOG), new_in_catalog.select("id").distinct(), ["id"], "left_semi")
     supersedes = F.expr("new.in_catalog OR NOT old.in_catalog AND new.described_on >= old.described_on")
-    lake.table(DIM_OBJECT).rewrite(lambda old: merge(old, _objects(daily, catalog), ["id"], update_if=supersedes))
-    lake.table(FACT_APPROACH).rewrite(lambda old: merge(old, _passes(daily), _FACT_KEY), days=days_of(daily))
+    with cached(_passes(arrival.rows)) as passes:
+        objects, facts = _objects(passes, catalog), passes.select(*_FACT_COLUMNS)
+        lake.table(DIM_OBJECT).rewrite(lambda old: merge(old, objects, ["id"], update_if=supersedes))
+        lake.table(FACT_APPROACH).rewrite(lambda old: merge(old, facts, _FACT_KEY), days=arrival.days)
 
 
 def described_passes(fact: DataFrame, dimension: DataFrame) -> DataFrame:
@@ -54,13 +59,14 @@ def described_passes(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     return join_on(fact.select(*_FACT_COLUMNS), dimension.drop("described_on"), ["id"], "inner")
 
 
-def _objects(daily: DataFrame, catalog: DataFrame) -> DataFrame:
+def _objects(passes: DataFrame, catalog: DataFrame) -> DataFrame:
     """An object is described by the catalogue if that has it, and else by its last approach, ``described_on``."""
-    shown = ["id", "name", "is_potentially_hazardous"]
-    listed = catalogued(catalog).selectExpr(*shown, "absolute_magnitude_h", "true AS in_catalog")
-    seen = latest_records(daily).selectExpr(*shown, "false AS in_catalog", "date(date) AS described_on")
+    listed = catalogued(catalog).selectExpr("id", *_DESCRIPTION, "absolute_magnitude_h", "true AS in_catalog")
+    last_passes = first_per_key(passes, ["id"], [F.desc("approach_day")])
+    seen = last_passes.selectExpr("id", *_DESCRIPTION, "false AS in_catalog", "approach_day AS described_on")
     return listed.unionByName(seen.join(catalog.select("id").distinct(), "id", "left_anti"), allowMissingColumns=True)
 
 
 def _passes(daily: DataFrame) -> DataFrame:
-    return approaches(daily).select(*_FACT_COLUMNS)
+    """Staging reduced to one row per object and day, with the columns that both tables are made from."""
+    return approaches(daily).select(*_FACT_COLUMNS, *_DESCRIPTION)

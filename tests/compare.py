@@ -2,8 +2,10 @@
 
 import io
 import math
+import re
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
 
 import duckdb
 
@@ -40,6 +42,16 @@ def assert_same(found, expected):
     assert len(ours) == len(theirs)
 
 
+def columns_of(rows):
+    """The names and types of a DataFrame's columns as one text."""
+    return ", ".join(map(" ".join, rows.dtypes))
+
+
+def documented_columns(name):
+    """The names and types that the documentation gives for a query."""
+    return re.search(rf"`{name}` \| (.*) \|", (Path(__file__).parents[1] / "docs/columns.md").read_text())[1]
+
+
 def plan_of(rows):
     """The physical plan as text."""
     with redirect_stdout(io.StringIO()) as text:

@@ -84,8 +84,6 @@ def test_plain_files_are_loaded_into_a_database_and_moved_to_a_lake(spark, neola
 
 def test_streams_keep_tables_that_sql_can_read(spark, neolake, root):
     neolake("init")
-    for prepare in STREAMS.values():
-        prepare(Lake(spark, root), LandingZone(spark, root))
     neolake("stream", "objects")
     LandingZone(spark, root).feed.deliver(feed(spark, feed_document(3, {DAY: [entry("b")]})))
     neolake("stream", "objects")
@@ -93,6 +91,16 @@ def test_streams_keep_tables_that_sql_can_read(spark, neolake, root):
     assert values(spark.table("live_object"), "id", "n_entries") == [("a", 2), ("b", 2)]
 
 
+def test_every_stream_can_be_set_up_and_just_one_needs_a_horizon(neolake, monkeypatch):
+    jobs = []
+    monkeypatch.setattr("neolake.cli.catch_up", jobs.append)
+    for name in STREAMS:
+        neolake("stream", name, *(["--horizon-days", "30"] if name == "distinct" else []))
+    assert len(jobs) == len(STREAMS)
+    with pytest.raises(SystemExit, match="--horizon-days"):
+        neolake("stream", "distinct")
+
+
 def test_an_export_can_be_asked_in_sql(spark, awkward_dir, capsys):
     main(["sql", awkward_dir, "SELECT count(*) FROM run_ledger"], spark)
     assert "41|" in capsys.readouterr().out

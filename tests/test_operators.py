@@ -7,7 +7,16 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from neolake.operators import as_of_join, merge, narrow_to, new_rows, unseen_first_copies, with_preceding
+from neolake.operators import (
+    as_of_join,
+    join_on,
+    lookup,
+    merge,
+    narrow_to,
+    new_rows,
+    unseen_first_copies,
+    with_preceding,
+)
 from neolake.operators.bloom import build_filter, might_contain
 from neolake.operators.components import connected_components
 from tests.builders import frame
@@ -65,10 +74,9 @@ def test_running_values_equal_those_of_a_plain_window(spark, key):
     assert_same(found, expected)
 
 
-@pytest.mark.parametrize(("list_length", "broadcast_limit"), [(0, "10m"), (3, "10m"), (3, "-1"), (12, "-1")])
-def test_as_of_join_takes_the_last_version_not_after_a_row(spark, configure, monkeypatch, list_length, broadcast_limit):
+@pytest.mark.parametrize("broadcast_limit", ["-1", "10m"])
+def test_as_of_join_takes_the_last_version_not_after_a_row(spark, configure, broadcast_limit):
     configure({"spark.sql.autoBroadcastJoinThreshold": broadcast_limit})
-    monkeypatch.setattr("neolake.operators.as_of.LIST_LENGTH", list_length)
     timeless = {"id": "hot", "time": None, "row": 200}
     rows = [*random_rows(4, 200), timeless]
     versions = [*{(row["id"], row["time"]): row for row in random_rows(5, 20)}.values(), timeless]
@@ -82,6 +90,13 @@ def test_as_of_join_takes_the_last_version_not_after_a_row(spark, configure, mon
     assert values(joined.selectExpr("row", "version.row AS matched")) == [(row["row"], match(row)) for row in rows]
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_lookup_gives_the_rows_of_a_plain_join_for_hot_and_other_keys(spark, how):
+    rows = table(spark, *[[[None, "hot", "lacking", str(n)][n % 4], n] for n in range(2000)])
+    known = table(spark, [None, 1], ["hot", 2], ["3", 3], ["other", 4]).withColumnRenamed("value", "found")
+    assert_same(lookup(rows, known, ["id"], how), join_on(rows, known, ["id"], how))
+
+
 def test_merge_updates_inserts_and_keeps(spark):
     target, source = table(spark, ["a", 1], ["b", 2]), table(spark, ["b", None], ["c", 3])
     merged = [("a", 1, "kept"), ("b", None, "updated"), ("c", 3, "inserted")]

@@ -1,10 +1,10 @@
-"""Every query that SQL can state gives the same rows as its plain statement in DuckDB."""
+"""Every query has its documented columns and, if SQL can state it, the rows of its plain statement in DuckDB."""
 
 import pytest
 
 from neolake.plain_sql import has_plain_sql, plain_sql
 from neolake.queries import all_queries
-from tests.compare import assert_same, duck, side_by_side
+from tests.compare import assert_same, columns_of, documented_columns, duck, side_by_side
 
 QUERIES = {name: query for name, query in all_queries().items() if has_plain_sql(name)}
 
@@ -27,7 +27,8 @@ def results(request, spark):
         session.conf.set(setting, value)
 
     def both(name):
-        return QUERIES[name](session, data_dir).toArrow(), duck(data_dir, plain_sql(name))
+        rows = QUERIES[name](session, data_dir)
+        return columns_of(rows), rows.toArrow(), duck(data_dir, plain_sql(name))
 
     with side_by_side(request, both) as futures:
         yield futures
@@ -35,4 +36,17 @@ def results(request, spark):
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_equals_its_plain_sql(results, name):
-    assert_same(*results[name].result())
+    columns, found, expected = results[name].result()
+    assert columns == documented_columns(name)
+    assert_same(found, expected)
+
+
+@pytest.fixture(scope="module")
+def other_columns(request, spark, empty_dir):
+    with side_by_side(request, lambda name: columns_of(all_queries()[name](spark, empty_dir))) as futures:
+        yield futures
+
+
+@pytest.mark.parametrize("name", [name for name in all_queries() if name not in QUERIES])
+def test_a_query_without_plain_sql_has_its_columns(other_columns, name):
+    assert other_columns[name].result() == documented_columns(name)

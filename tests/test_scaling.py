@@ -1,18 +1,28 @@
 """The plans have the properties that the jobs rely on for large tables and hot keys."""
 
 import re
+import statistics
 from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
 from neolake.conventions import Days
-from neolake.operators import first_per_key, lookup, narrow_to, repeated_rows, unseen_first_copies, with_preceding
+from neolake.operators import (
+    as_of_join,
+    first_per_key,
+    lookup,
+    narrow_to,
+    repeated_rows,
+    summarize_keys,
+    unseen_first_copies,
+    with_preceding,
+)
 from neolake.schemas import DAILY
 from neolake.snapshot import Snapshot
 from neolake.sources.catalog import flatten_catalog
 from neolake.sources.feed import asking_for, flatten_feed
-from tests.compare import plan_of, values
+from tests.compare import column, plan_of, values
 
 JUNE = Days(date(2025, 6, 1), date(2025, 6, 24))
 N_ROWS = 240_000
@@ -65,17 +75,22 @@ def test_losing_rows_are_dropped_before_the_shuffle(skewed):
     assert "row_number(), 1, Partial" in plan_of(first_per_key(skewed, ["id"], ["n"]))
 
 
-def test_a_hot_key_is_split_in_a_lookup(skewed, configure):
-    configure(
-        {
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
-        }
-    )
-    joined = lookup(skewed, skewed.groupBy("id").count(), ["id"])
-    assert largest_task(joined.where("n + zeroifnull(count) >= 0")) < N_ROWS / 6
+@pytest.mark.parametrize("join", ["left", "left_semi", "left_anti", "as_of"])
+def test_no_task_of_a_join_on_a_hot_key_gets_over_three_times_the_median(spark, skewed, configure, join):
+    configure({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.skewJoin.enabled": "false"})
+    rows = skewed.selectExpr("id", "1 AS time")
+    table = spark.range(1000).selectExpr(f"IF(id = 0 AND '{join}' != 'left_anti', 'hot', string(id)) AS id", "0 AS time")
+    if join == "as_of":
+        joined = as_of_join(rows, table, ["id"], "time", "version").where("zeroifnull(version.time) = 0")
+    else:
+        joined = lookup(rows, rows.select("id").distinct() if join == "left_semi" else table.select("id"), ["id"], join)
+    sizes = column(joined.groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(sizes) > 0.99 * N_ROWS and max(sizes) < 3 * statistics.median(sizes)
+
+
+def test_a_dry_run_shuffles_each_side_once(snapshot, skewed):
+    keys = summarize_keys(skewed.withColumn("date", F.col("id")), snapshot.daily, DAILY.key, F.sum("n").alias("n"))
+    assert steps(keys, "Exchange") == 2
 
 
 def test_the_copies_of_a_hot_key_stay_where_they_are(skewed):

@@ -6,7 +6,7 @@ from datetime import date, datetime
 import pytest
 
 from neolake.conventions import FULL, Days
-from neolake.plans.windows import request_windows
+from neolake.plans.windows import request_windows, requests_to_repeat
 from neolake.schemas import DAILY_SOURCE, FEED_DOCUMENT
 from neolake.sources.catalog import catalog_entries, flatten_catalog, skim_catalog
 from neolake.sources.clients import RecordedClient
@@ -47,6 +47,8 @@ def test_an_unreadable_document_is_rejected_whole(spark, read):
     good = feed_document(0, {DAY: [entry("a"), entry("b")]})
     body = good["body"]
     bodies = [None, "", "<html>", body[:-30], body + "x", f"[{body}]", body.replace('"b"', '"\\x"'), "{}"]
+    tails = [',"x":1', ',"_whole":true}<html>', f",{body}", ",{}", '],"x":[1', ",null]}<html>", "]}"]
+    bodies += [body + tail for tail in tails]
     answers = [{**good, "body": text} for text in bodies] + [{**good, "http_status": code} for code in (None, 503)]
     assert column(read(feed(spark, *answers)), "reason") == ["bad_body"] * len(bodies) + ["bad_status"] * 2
 
@@ -123,3 +125,13 @@ def test_extracting_again_lands_nothing_twice(spark, tmp_path):
     for _ in range(2):
         extract_feed(RecordedClient(recorded), request_windows(spark, JUNE, FULL), landing)
     assert_same(landing.read(), recorded)
+
+
+def test_an_answer_is_landed_unless_it_repeats_the_latest_one(spark, tmp_path):
+    landing, window = LandingZone(spark, str(tmp_path)).feed, request_windows(spark, Days(JUNE.first, JUNE.first), FULL)
+    for failing in ("nothing", "feed", "nothing", "nothing"):
+        returned = extract_feed(fake_service(failing), window, landing)
+    landed = values(landing.read(), "fetched_ts", "http_status", "fetch_id")
+    assert [status for _, status, _ in landed] == [200, 500, 200]
+    assert column(returned, "fetch_id") == [landed[-1][2]]
+    assert requests_to_repeat(landing.read()).isEmpty()

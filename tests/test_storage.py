@@ -2,9 +2,12 @@
 
 import math
 import re
+import time
 import traceback
-from datetime import datetime
+from datetime import datetime, timedelta
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark import TaskContext
@@ -12,18 +15,21 @@ from pyspark.errors import PySparkException
 
 from neolake.conventions import DAILY_LOAD, Days
 from neolake.errors import RowCountMismatch
+from neolake.files import Files
 from neolake.functions import finite_numbers
 from neolake.ledger.runs import logged_run
 from neolake.operators import new_rows
 from neolake.schemas import DAILY, LEDGER
-from neolake.scratch import materialize, shared_folder
+from neolake.scratch import Workspace, materialize, shared_folder
+from neolake.session import together
 from neolake.snapshot import Snapshot
 from neolake.staging.cleanup import compact_by_month
-from neolake.storage import table as tables
+from neolake.storage.claims import Claims
 from neolake.storage.database import Database
 from neolake.storage.jdbc import Credentials, Jdbc
 from neolake.storage.metastore import Metastore
 from neolake.storage.trials import in_memory_derby, trial_database, trial_metastore
+from neolake.storage.upkeep import compact_when_due, unused_folders
 from tests.builders import frame, staged, stock
 from tests.compare import assert_same, column, plan_of, values
 
@@ -57,7 +63,7 @@ def test_a_rewrite_that_loses_rows_is_not_published(table):
     with pytest.raises(RowCountMismatch):
         table.rewrite(lambda rows: rows.where("id > 0"), expected_rows=lambda rows: rows.count())
     assert column(table.read(), "id") == [0, 1, 2]
-    assert len(table.unused_folders()) == 1
+    assert len(unused_folders(table)) == 1
 
 
 def test_a_reader_keeps_the_version_that_it_opened(spark, table):
@@ -88,11 +94,44 @@ def test_rows_of_a_task_that_is_run_again_are_written_and_counted_once(spark, ta
     assert table.read().count() == 50_003
 
 
-def test_upserts_are_folded_now_and_then(spark, table, monkeypatch):
-    monkeypatch.setattr(tables, "FOLDERS_PER_FOLD", 2)
-    for _ in range(2):
-        table.append(spark.range(2, 4), fold=lambda rows: rows.distinct())
-    assert column(table.read(), "id") == [0, 1, 2, 3]
+def test_many_appends_are_compacted(spark, table, monkeypatch):
+    monkeypatch.setattr("neolake.storage.upkeep.MAX_FOLDERS", 2)
+    for expected in ([0, 1, 2, 2, 3], [0, 1, 2, 3]):
+        table.append(spark.range(2, 4))
+        compact_when_due(table, lambda rows: rows.distinct())
+        assert column(table.read(), "id") == expected
+
+
+def test_jobs_take_turns_and_one_that_crashed_is_passed_over_after_its_lease(spark, tmp_path):
+    claims, events = Claims(Files(spark, str(tmp_path)), str(tmp_path)), []
+    crashed = claims.turn(timedelta(seconds=0.5))
+    crashed.__enter__()
+
+    def job():
+        with claims.turn(timedelta(hours=1)):
+            events.append("in")
+            time.sleep(0.3)
+            events.append("out")
+
+    together(spark, job, job, job)
+    assert events == ["in", "out"] * 3
+
+
+def test_a_workspace_removes_its_own_tables_only(spark):
+    with Workspace(spark) as work:
+        step = work.save(spark.range(3))
+        result, step_files = materialize(step), step.inputFiles()
+    assert step_files and not any(Path(urlsplit(path).path).exists() for path in step_files)
+    assert column(result, "id") == [0, 1, 2]
+
+
+def test_no_folder_that_a_published_view_reads_is_listed_as_unused(spark, table):
+    with trial_metastore(spark) as metastore:
+        (shown, *_) = metastore.show("dwh.numbers", table).inputFiles()
+        table.replace(spark.range(5, 6))
+        assert unused_folders(table) == []
+        metastore.show("dwh.numbers", table)
+        assert [Path(folder).name for folder in unused_folders(table)] == [Path(shown).parent.name]
 
 
 @pytest.mark.parametrize("kind", ["lake", "database"])

@@ -1,6 +1,7 @@
 """Streams give the same results whatever the batches, their order, stops and replays."""
 
 from datetime import timedelta
+from functools import partial, partialmethod
 from pathlib import Path
 from urllib.parse import urlsplit
 
@@ -11,11 +12,12 @@ from pyspark.sql import functions as F
 from neolake.plain_sql import plain_sql
 from neolake.plans.windows import high_water_mark
 from neolake.queries import all_queries
-from neolake.schemas import FEED_QUARANTINE, RUN_REPORT
+from neolake.schemas import DAILY, FEED_QUARANTINE, RUN_REPORT
 from neolake.sources.landing import Landing, LandingZone
 from neolake.streaming import catch_up, queries
 from neolake.streaming.loads import distinct_entries, load_as_landed, pass_keys_once
-from neolake.streaming.runs import run_outcomes, watch_timeouts
+from neolake.streaming.replay import replay
+from neolake.streaming.runs import RUN_EVENTS, run_outcomes, watch_timeouts
 from tests.builders import DAY, NOON, entry, feed, feed_document, frame, run
 from tests.compare import assert_same, column, duck, side_by_side, values
 
@@ -63,19 +65,20 @@ def test_each_batch_of_the_load_is_a_logged_run_that_leaves_the_mark_alone(spark
     landing.deliver(feed(spark, feed_document(1, {DAY: [entry("a"), entry("a"), entry("b", diameters=())]})))
     landing.deliver(feed(spark, feed_document(2, {DAY: [entry("c")]})))
     for _ in range(2):
-        catch_up(load_as_landed(landing.stream(files_per_batch=1), lake))
+        catch_up(load_as_landed(landing.stream(bytes_per_batch=1), lake))
     logged = [("SUCCESS", "STREAM", 1), ("SUCCESS", "STREAM", 2)]
     assert values(lake.runs(), "run_status", "run_mode", "records_inserted") == logged
     assert column(lake.read(FEED_QUARANTINE), "id") == ["b"]
     assert high_water_mark(lake.runs()) is None
 
 
-def test_a_key_is_forgotten_after_the_horizon(spark, lake):
-    landing = LandingZone(spark, lake.root).feed
+def test_a_key_is_forgotten_after_the_horizon_and_rows_that_come_later_are_counted(spark, lake, caplog):
+    landing, n_late = LandingZone(spark, lake.root).feed, []
     for minutes_by_id in ({"a": 0}, {"a": 30, "b": 500}, {"a": 510, "too late": 40}):
         documents = [feed_document(minute, {DAY: [entry(key)]}) for key, minute in minutes_by_id.items()]
         landing.deliver(feed(spark, *documents))
-        catch_up(pass_keys_once(landing.stream(), lake, horizon=timedelta(hours=1)))
+        n_late.append(catch_up(pass_keys_once(landing.stream(), lake, horizon=timedelta(hours=1))))
+    assert n_late == [0, 0, 1] and "dropped 1 rows" in caplog.text
     assert values(distinct_entries(lake), "id", "fetch_id") == [("a", 0), ("a", 510), ("b", 500)]
 
 
@@ -89,3 +92,25 @@ def test_a_run_times_out_after_its_limit_and_is_cleared_by_a_report_that_lands_l
 
     assert timed_out_after(zone.starts, hours=[6, 7]) == [False, True]
     assert timed_out_after(zone.reports, hours=[7]) == [False]
+
+
+def test_a_backlog_in_many_batches_keeps_its_order(spark, lake, monkeypatch):
+    monkeypatch.setattr(Landing, "stream", partialmethod(Landing.stream, bytes_per_batch=1))
+    documents = [feed_document(n, {DAY: [entry(str(key), name=str(n)) for key in range(n + 1)]}) for n in (3, 1, 0, 2)]
+    replay(partial(load_as_landed, lake=lake), [(feed(spark, *documents), "fetched_ts")])
+    assert values(lake.read(DAILY), "id", "name") == [(str(n), str(n)) for n in range(4)]
+
+
+def test_a_batch_of_run_events_does_not_open_the_log_of_other_months(spark, lake):
+    zone, month_end = LandingZone(spark, lake.root), NOON - timedelta(hours=13)
+
+    def deliver(landing, event):
+        landing.deliver(frame(spark, RUN_REPORT, [event]))
+        catch_up(watch_timeouts(zone.starts.stream(), zone.reports.stream(), lake))
+
+    deliver(zone.starts, run("old", start=NOON - timedelta(days=400)))
+    (old_file,) = lake.table(RUN_EVENTS).read().inputFiles()
+    Path(urlsplit(old_file).path).write_text("spoiled on purpose, so that reading it would fail")
+    deliver(zone.starts, run("new", start=month_end))
+    deliver(zone.reports, run("new", end=month_end + timedelta(hours=6)))
+    assert values(run_outcomes(lake), "run_id", "timed_out") == [("new", False), ("old", True)]

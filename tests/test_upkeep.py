@@ -1,22 +1,39 @@
 """What the jobs on staging, ledger and warehouse leave in the stored tables, and that repeating them is harmless."""
 
+import re
 from datetime import datetime, timedelta
-from functools import partial
 
 import pytest
 
 from neolake.conventions import DELTA, FULL
 from neolake.functions import loaded_since
 from neolake.ledger.maintenance import AMBIGUOUS_REPORTS, close_stale_runs, merge_reports
+from neolake.ledger.runs import utc_now
 from neolake.schemas import CATALOG, DAILY, LEDGER, RUN_REPORT
 from neolake.snapshot import AS_OF, AS_OF_TIME, Snapshot
 from neolake.staging.cleanup import compact_by_month, deduplicate, roll_back_failed_runs
-from neolake.staging.corrections import CATALOG_SYNC, DAILY_CORRECTION, correct_daily, sync_catalog
+from neolake.staging.corrections import CATALOG_SYNC, DAILY_CORRECTION, correct_daily, set_aside_table, sync_catalog
 from neolake.storage.lake import Lake
+from neolake.storage.upkeep import unused_folders
+from neolake.warehouse.arrivals import Arrival
 from neolake.warehouse.build import TABLES, update_warehouse
 from neolake.warehouse.dimensions import DIM_DESCRIPTION, latest_descriptions, merge_descriptions
-from neolake.warehouse.star import FACT_APPROACH, build_star, refresh_star
-from tests.builders import DAY, NOON, catalog_page, entry, feed, feed_document, frame, pages, run, staged, stock
+from neolake.warehouse.facts import FACT_DAILY
+from neolake.warehouse.star import FACT_APPROACH
+from tests.builders import (
+    DAY,
+    NOON,
+    approach,
+    catalog_page,
+    entry,
+    feed,
+    feed_document,
+    frame,
+    pages,
+    run,
+    staged,
+    stock,
+)
 from tests.compare import assert_same, column, side_by_side, values
 
 JOBS = {
@@ -100,15 +117,73 @@ def test_contradicting_reports_are_set_aside(spark, lake):
     assert column(lake.table(AMBIGUOUS_REPORTS).read(), "run_id") == ["torn", "torn"]
 
 
-def test_a_refresh_of_the_star_rewrites_only_months_with_new_rows(spark, lake):
-    later = partial(staged, run_created_d=NOON + timedelta(days=1))
+def test_a_warehouse_update_reads_only_new_rows_and_their_months_despite_a_run_left_open(spark, tmp_path, monkeypatch):
+    lake, read, arrival_of = Lake(spark, str(tmp_path / "a lake")), [], Arrival.of
+    lake.set_up()
+
+    def watched(new_rows, store):
+        arrival = arrival_of(new_rows, store)
+        read.extend([column(new_rows, "id"), months_of(arrival.rows.inputFiles())])
+        return arrival
+
+    def months_of(paths):
+        return set(re.findall(r"month=([\d-]+)", " ".join(paths)))
+
+    stock(lake, spark, LEDGER, run("earlier", "IN PROGRESS", datetime(2017, 1, 13), end=None))
     stock(lake, spark, DAILY, *[staged("a", day) for day in ("2016-01-01", "2020-01-01", DAY)])
-    build_star(lake)
-    before = set(lake.table(FACT_APPROACH).version().folders)
-    stock(lake, spark, DAILY, later("b", "2016-01-01"), later("a", DAY, velocity_kph=5.0))
-    refresh_star(lake, NOON + timedelta(hours=1))
-    assert [folder[-7:] for folder in before.intersection(lake.table(FACT_APPROACH).version().folders)] == ["2020-01"]
-    assert column(lake.table(FACT_APPROACH).read(), "velocity_kph") == [None, None, None, 5.0]
+    update_warehouse(lake, pages(spark), AS_OF)
+    before = {name: set(lake.table(name).read().inputFiles()) for name in (FACT_APPROACH, FACT_DAILY)}
+    stock(lake, spark, DAILY, staged("b", "2016-01-01"), staged("c"))
+    monkeypatch.setattr(Arrival, "of", watched)
+    update_warehouse(lake, pages(spark), AS_OF)
+
+    assert read == [["b", "c"], {"2016-01", "2025-06"}]
+    for name, files in before.items():
+        assert months_of(files.intersection(lake.table(name).read().inputFiles())) == {"2020-01"}
+    assert column(lake.table(FACT_DAILY).read(), "n_objects") == [1, 2, 2]
+
+
+def test_a_rollback_without_failed_runs_writes_no_staging_file(spark, lake):
+    stock(lake, spark, DAILY, staged("a"))
+    before = lake.table(DAILY.name).version()
+    assert roll_back_failed_runs(lake).isEmpty()
+    assert (lake.table(DAILY.name).version(), unused_folders(lake.table(DAILY.name))) == (before, [])
+
+
+def test_a_rollback_rewrites_only_the_months_that_lose_rows(spark, lake):
+    stock(lake, spark, LEDGER, run("bad", "FAILED"))
+    stock(lake, spark, DAILY, staged("a", "2020-01-01"))
+    untouched = lake.read(DAILY).inputFiles()
+    stock(lake, spark, DAILY, staged("b", run_id="bad"), staged("c", "no day", run_id="bad"))
+    assert values(roll_back_failed_runs(lake)) == [("neo_daily", "bad", 2, 2)]
+    assert lake.read(DAILY).inputFiles() == untouched
+
+
+def test_rolling_back_crashed_corrections_restores_the_rows_that_they_replaced(spark, lake, monkeypatch):
+    for spec in (DAILY, CATALOG):
+        stock(lake, spark, spec, staged("a"), staged("a"))
+    before = [lake.read(DAILY), lake.read(CATALOG)]
+    with monkeypatch.context() as crash:
+        crash.setattr(lake, "close_run", lambda row, params: None)
+        for name in ("first revision", "second revision"):
+            correct_daily(lake, feed(spark, feed_document(1, {DAY: [entry("a", name=name), entry("b")]})))
+        sync_catalog(lake, pages(spark, catalog_page(1, 0, [entry("a")])))
+    close_stale_runs(lake, utc_now() + timedelta(days=2))
+    assert sum(column(roll_back_failed_runs(lake), "keys_lost")) == 1
+    for spec, original in zip((DAILY, CATALOG), before):
+        assert_same(lake.read(spec), original)
+
+
+def test_a_number_too_large_for_a_double_is_corrected_only_once(spark, lake):
+    documents = feed(spark, feed_document(1, {DAY: [entry("a", close_approach_data=[approach(speed="1e999")])]}))
+    assert [column(correct_daily(lake, documents), "action") for _ in range(2)] == [["inserted"], []]
+
+
+def test_a_sync_sets_rows_without_an_id_aside(spark, lake, caplog):
+    stock(lake, spark, CATALOG, staged(None, name="nameless"), staged(None, name="nameless"))
+    assert sync_catalog(lake, pages(spark)).isEmpty()
+    assert column(lake.table(set_aside_table(CATALOG)).read(), "name") == ["nameless"] * 2
+    assert "2 rows without an id" in caplog.text
 
 
 def test_a_warehouse_update_picks_up_a_load_that_was_open_during_the_last_one(spark, lake, awkward_dir):
