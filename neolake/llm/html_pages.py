@@ -1,6 +1,6 @@
 """One HTML page as blocks of text and as the tokens that templates are deduced from.
 
-The reader takes time in proportion to the page and accepts anything: unclosed and stray tags, cut-off pages, plain text.
+The reader takes time in proportion to the page, and accepts unclosed and stray tags, cut-off pages and plain text.
 A token is a tag or a whole block of text in its *role*, the path of elements that leads to it.
 """
 
@@ -15,7 +15,8 @@ import xxhash
 CONTAINERS = frozenset("article body center div main section td".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PARTS = frozenset(
-    "address blockquote caption dd details dl dt fieldset figcaption figure form li ol p pre summary table th tr ul".split()
+    "address blockquote caption dd details dl dt fieldset figcaption figure form li ol p pre summary table th tr"
+    " ul".split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
@@ -24,9 +25,10 @@ _FURNITURE_TAGS = frozenset("aside dialog footer header menu nav".split())
 _WIDGET_TAGS = frozenset("audio button canvas label object select svg template video".split())
 _FURNITURE_ROLES = frozenset("alert alertdialog banner complementary contentinfo dialog menu navigation search".split())
 _FURNITURE_NAMES = frozenset(
-    "ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie"
-    " cookies foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice pager pagination"
-    " popup promo related replies reply share sidebar signup social sponsor sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement advertising adverts aside banner breadcrumb breadcrumbs comment comments consent"
+    " cookie cookies copyright foot footer gdpr header masthead menu modal nav navbar navigation newsletter notice"
+    " pager pagination popup promo related replies reply share side sidebar signup social sponsor sponsored"
+    " subscribe toolbar topbar widget".split()
 )
 
 # The open elements that a start tag ends, besides a paragraph.
@@ -52,6 +54,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_STATE_NAME = re.compile(r"(?<!\S)(?:has|with|no|category|tag)[-_]\S+")
 _SERIAL_NUMBER = re.compile(r"[-_]\d{3,}")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
@@ -68,6 +71,7 @@ class Element:
     parent: "Element | None" = None
     furniture: bool = False
     suspect: bool = False
+    named: bool = False
     first_block: int = 0
     end_block: int = 0
     unnamed_children: int = 0
@@ -166,13 +170,14 @@ class _Reader:
             names = f"{given.get('class', '')} {given.get('id', '')}"
             is_hidden = "hidden" in given or _HIDDEN_STYLE.search(given.get("style", "")) is not None
             furniture = furniture or is_hidden or given.get("role") in _FURNITURE_ROLES
-            suspect = suspect or not _FURNITURE_NAMES.isdisjoint(map(str.lower, _NAME_WORD.findall(names)))
+            name_words = _NAME_WORD.findall(_STATE_NAME.sub("", names))
+            suspect = suspect or not _FURNITURE_NAMES.isdisjoint(map(str.lower, name_words))
             name = _SERIAL_NUMBER.sub("", "".join(names.split()[:1]))
-        if tag in CONTAINERS and not name:
-            # Containers without a name differ in role by their position.
-            parent.unnamed_children += 1
-            name = str(parent.unnamed_children)
-        return Element(tag, _token(f"{tag} {name}", parent.role), parent, furniture, suspect, len(self._page.blocks))
+        # Containers without a name differ in role by their position.
+        is_counted = tag in CONTAINERS and not name
+        parent.unnamed_children += is_counted
+        role = _token(f"{tag} {parent.unnamed_children if is_counted else name}", parent.role)
+        return Element(tag, role, parent, furniture, suspect, bool(name), len(self._page.blocks))
 
     def _push(self, element: Element) -> None:
         if element.tag not in _BLOCKS:

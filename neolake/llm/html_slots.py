@@ -1,7 +1,8 @@
 """Choosing the article among the slots of one page. A slot is a container element with the text that stands in it."""
 
 from collections import Counter
-from collections.abc import Container, Mapping
+from collections.abc import Collection, Container, Mapping
+from itertools import accumulate
 
 from neolake.llm.html_pages import CONTAINERS, HEADINGS, Block, Element, Page
 
@@ -10,22 +11,17 @@ _LANDMARKS = ("article", "main")
 # Text in an <article> or <main> counts so many times.
 _LANDMARK_BONUS = 4
 
+# An element with this share of all prose may be a wrapper of the page, whatever its name.
+_WRAPPER_SHARE = 2 / 3
+
 # List items and cells with less than this share of their text outside links are a menu.
 _MIN_PROSE_SHARE = 0.3
 
 
 def fill_slots(page: Page) -> list[tuple[Block, Element]]:
     """Each block outside the page's furniture, with its slot."""
-    excluded, slots = _furniture(page), {}
-    for element in page.elements:
-        # A container with nothing but one block of its own text is a paragraph.
-        is_paragraph = (
-            element.end_block - element.first_block == 1
-            and page.blocks[element.first_block].element is element
-            and element.tag not in ("body", *_LANDMARKS)
-        )
-        slots[element] = element if element.tag in CONTAINERS and not is_paragraph else slots[element.parent]
-    return [(block, slots[block.element]) for block in page.blocks if block.element not in excluded]
+    slots = _slots(page)
+    return [(block, slots[block.element]) for block in page.blocks if block.element in slots]
 
 
 def main_text(page: Page, fixed_text: Container[int], usual_prose: Mapping[int, float]) -> str:
@@ -34,58 +30,76 @@ def main_text(page: Page, fixed_text: Container[int], usual_prose: Mapping[int,
     The host's template says which tokens are its ``fixed_text``, and how much other prose each slot has on average.
     The article is around the slot with the most prose, on this page and as a rule; without a template, on this page.
     """
-    filled = fill_slots(page)
-    varying = [(block, slot) for block, slot in filled if block.token not in fixed_text]
-    prose = Counter()
-    for block, slot in varying:
-        prose[slot] += block.prose
-
-    excluded, landmarks = _furniture(page), {None: None}
-    for element in page.elements:
+    slots, prose, landmarks = _slots(page), Counter(), {None: None}
+    for block in page.blocks:
+        if block.element in slots and block.token not in fixed_text:
+            prose[slots[block.element]] += block.prose
+    for element in slots:
         landmarks[element] = element if element.tag in _LANDMARKS else landmarks[element.parent]
 
     def promise(slot: Element) -> tuple[float, bool]:
         amount = prose[slot] + usual_prose.get(slot.role, 0)
         return amount * (_LANDMARK_BONUS if landmarks[slot] else 1), slot.tag == "article"
 
-    best = max((element for element in page.elements if element not in excluded), key=promise)
-    if landmarks[best] and landmarks[best].tag == "article":
-        inside = _descendants(page, {landmarks[best]})
-        # An article that all pages of a host carry looks like a part of its template.
-        blocks = [block for block, slot in varying if slot in inside]
-        return _joined(blocks or [block for block, slot in filled if slot in inside])
+    best = max(slots, key=promise)
+    is_declared = landmarks[best] is not None and landmarks[best].tag == "article"
+    parts = [landmarks[best]] if is_declared else _parts_around(best, slots)
+    stretch = page.blocks[min(part.first_block for part in parts) : max(part.end_block for part in parts)]
+    blocks = [block for block in stretch if block.element in slots]
+    varying = [block for block in blocks if block.token not in fixed_text]
+    # An article that all pages of a host carry looks like a part of its template.
+    return _joined(blocks if is_declared and not varying else varying)
 
-    inside = _descendants(page, _like_parts(page, best))
-    if any(slot is best.parent and block.element.tag == "h1" for block, slot in varying):
-        inside.add(best.parent)
-    return _joined([block for block, slot in varying if slot in inside])
+
+def _slots(page: Page) -> dict[Element, Element]:
+    """The slot of each element outside the page's furniture, in page order."""
+    excluded, slots = _furniture(page), {}
+    for element in page.elements:
+        if element not in excluded:
+            is_slot = element.tag in CONTAINERS and not _is_paragraph(page, element)
+            slots[element] = element if is_slot else slots[element.parent]
+    return slots
+
+
+def _is_paragraph(page: Page, container: Element) -> bool:
+    """Whether a container is just a wrapper of one block: it has no name, or the block is its own text."""
+    if container.end_block - container.first_block != 1 or container.tag in ("body", *_LANDMARKS):
+        return False
+    return not container.named or page.blocks[container.first_block].element is container
 
 
 def _furniture(page: Page) -> set[Element]:
     """Furniture, suspect elements and all within them.
 
-    If that leaves no landmark, title or paragraph, a form or a name like "has-sidebar" wraps the whole page. The
-    elements around the first landmark or title are then cleared of suspicion.
+    If that leaves neither landmark nor title, a form or a name like "sidebar-layout" may wrap the whole page. Those
+    elements around the first landmark or title that hold most of the page's prose are then cleared of suspicion.
     """
     certain = _descendants(page, {element for element in page.elements if element.furniture})
     suspects = {element for element in page.elements if element.suspect}
     excluded = _descendants(page, certain | suspects)
-    if any(element.tag in ("p", "h1", *_LANDMARKS) and element not in excluded for element in page.elements):
+    anchors = [element for element in page.elements if element.tag in ("h1", *_LANDMARKS) and element not in certain]
+    if not anchors or not excluded.issuperset(anchors):
         return excluded
-    anchors = (element for tag in (*_LANDMARKS, "h1") for element in page.elements if element.tag == tag)
-    wrappers = _ancestors(next((anchor for anchor in anchors if anchor not in certain), None))
+    reached = [0, *accumulate(0 if block.element in certain else block.prose for block in page.blocks)]
+    wrappers = {
+        element
+        for element in _ancestors(min(anchors, key=lambda anchor: anchor.tag == "h1"))
+        if reached[element.end_block] - reached[element.first_block] >= _WRAPPER_SHARE * reached[-1]
+    }
     return _descendants(page, certain | (suspects - wrappers))
 
 
-def _like_parts(page: Page, slot: Element) -> set[Element]:
-    """The slot and the other parts of an article that comes in several: those in its role, or its fellow sections."""
+def _parts_around(slot: Element, elements: Collection[Element]) -> list[Element]:
+    """The slot, the other parts of an article that comes in several, and its title if that stands just before them."""
     while slot.tag == "section" and slot.parent.tag == "section":
         slot = slot.parent
-    return {
+    parts = [
         element
-        for element in page.elements
+        for element in elements
         if element.role == slot.role or (element.tag == slot.tag == "section" and element.parent is slot.parent)
-    }
+    ]
+    reach = range((slot.parent or slot).first_block, parts[-1].end_block)
+    return parts + [element for element in elements if element.tag == "h1" and element.first_block in reach][-1:]
 
 
 def _joined(blocks: list[Block]) -> str:

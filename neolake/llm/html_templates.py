@@ -120,7 +120,8 @@ def _frequent_tokens(outlines: DataFrame, hosts: DataFrame, support: Support, wo
         F.sum("at.prose").alias("prose"),
     )
     recurring = work.save(tokens.where(F.col("n_pages") >= support.min_pages))
-    return lookup(recurring, hosts, ["host"], counts=hosts).where(F.col("n_pages") >= support.min_share * F.col("count"))
+    is_frequent = F.col("n_pages") >= support.min_share * F.col("count")
+    return lookup(recurring, hosts, ["host"], counts=hosts).where(is_frequent)
 
 
 def _equivalence_classes(tokens: DataFrame) -> DataFrame:
@@ -142,7 +143,8 @@ def _valid_classes(
         F.max(F.struct("sum(n_sound)", "parent_id"))["parent_id"].alias("parent_id"),
         F.sum("sum(n_faults)").alias("n_faults"),
     )
-    return classes.join(verdicts, ["host", "class_id"]).where(F.col("n_faults") <= support.max_faults * F.col("n_pages"))
+    is_valid = F.col("n_faults") <= support.max_faults * F.col("n_pages")
+    return classes.join(verdicts, ["host", "class_id"]).where(is_valid)
 
 
 def _check_nesting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,12 +16,16 @@ SINGLE_PAGES = {
     "<P>one\n\t<b>t</b>wo<br>three<p>&lt;p&gt; &#233;&euro;": "one two\nthree\n<p> é€",
     '<title>t</title><script>a="</p>"</script><style>p{}</style><!-- <p>no --><p title="a>b">yes': "yes",
     "<header>h</header><nav>n</nav><article></article><aside>a</aside><footer>f</footer>": "",
-    '<article><h1>T</h1><p>a <button>b</button>c</p><div class="adBox">d</div><form>e</form><p>f</article>': "T\na c\nf",
+    '<article><h1>T</h1><p>a <button>b</button>c</p><div class="adBox">d</div><form>e</form><p>f': "T\na c\nf",
     '<main><p>a</p><p hidden>b</p><div id="comments"><article><p>a long reply</p></article></div></main>': "a",
     '<form><div class="has-sidebar"><article><p>a</p></article><div class="sidebar">b</div></div></form>': "a",
     "<article><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table><blockquote>f</article>": "a\nb\nc\nd\ne\nf",
     '<ul><li><a href="/">Home</a><li><a href="/a">About</a></ul><p>a <a href="/b">b</a><p><a href="/c">c</a>': "a b\nc",
-    "<div><h1>T</h1><section><p>a<p>b</section><section><p>a longer one<p>d</section></div>": "T\na\nb\na longer one\nd",
+    "<div><h1>T</h1><section><p>a<p>b</section><section><p>longer<p>d</section></div>": "T\na\nb\nlonger\nd",
+    '<div id="x"><div><p>a</p></div><div><p>longer</p></div></div><div id="y"><p>b</p></div>': "a\nlonger",
+    '<div class="x"><p>first</p></div><h2>between</h2><div class="x"><p>the last</p></div>': "first\nbetween\nthe last",
+    '<div class="sidebar-layout"><h1>Title</h1><p>text</p></div><div id="z"><p>c</p></div>': "Title\ntext",
+    '<div id="header"><h1>Site</h1></div><p>the text</p>': "the text",
     "<div>" * 20_000 + "deep" + "</span>" * 20_000 + "<p class='cut": "deep",
 }
 
@@ -29,7 +33,8 @@ SINGLE_PAGES = {
 def article(seed):
     """A title and paragraphs, of which one recurs in a third of all articles."""
     recurring = ["A sentence that authors like."] if seed % 3 == 0 else []
-    return [f"Title {seed} <&>", *[prose(100 * seed + n, 3 if seed == 5 else 40) for n in range(1 + seed % 4)], *recurring]
+    paragraphs = [prose(100 * seed + n, 3 if seed == 5 else 40) for n in range(1 + seed % 4)]
+    return [f"Title {seed} <&>", *paragraphs, *recurring]
 
 
 def unhinted_page(seed):
