@@ -14,7 +14,7 @@ from neolake.llm.near_duplicates import drop_near_duplicates
 from neolake.llm.quality import drop_low_quality
 from neolake.llm.queries import N_SHARDS, SOURCE_WEIGHTS, read_table
 from neolake.llm.sharding import assign_shards, stored_size, text_digest
-from neolake.scratch import materialize
+from neolake.scratch import Workspace, materialize
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave documents out or repeat them, up to three times and under their own id, until sources meet their weights."""
+    """Leave documents out, or take them up to three times under their own id, so that sources meet their weights."""
     return mix(docs, repeating_weights(docs, SOURCE_WEIGHTS))
 
 
@@ -54,6 +54,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's documents. Each result is written as Parquet, and read by the next stage."""
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    *earlier, (_, last) = STAGES
+    with Workspace(spark) as work:
+        for _, stage in earlier:
+            docs = work.save(stage(spark, docs, sf_dir))
+        return materialize(last(spark, docs, sf_dir))
