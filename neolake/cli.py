@@ -230,7 +230,7 @@ def _parser() -> ArgumentParser:
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--every", type=int, metavar="SECONDS", help="keep running, with a batch at this interval")
     stream.add_argument("--batch-bytes", type=int, default=BYTES_PER_BATCH, help="of landed files in one batch")
-    stream.add_argument("--horizon-days", type=float, help="for distinct: keys are forgotten, and late rows dropped, after")
+    stream.add_argument("--horizon-days", type=float, help="for distinct: how long keys are kept and rows may lag")
     command(_query, day, output).add_argument("name", choices=all_queries())
     command(_sql, output).add_argument("statement")
     command(_unused)

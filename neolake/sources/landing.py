@@ -33,7 +33,7 @@ class Landing:
         return self.spark.read.load(self.folder, self.format, ddl(self.columns), mode="FAILFAST", **_OPTIONS)
 
     def stream(self, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
-        """The records as a stream that picks up files as they land; a backlog comes oldest first, in bounded batches."""
+        """A stream that picks up files as they land. A backlog comes oldest first, in batches of bounded size."""
         Files(self.spark, self.folder).make_folder(self.folder)
         reader = self.spark.readStream.options(mode="FAILFAST", maxBytesPerTrigger=bytes_per_batch, **_OPTIONS)
         return reader.load(self.folder, self.format, ddl(self.columns))

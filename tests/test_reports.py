@@ -52,7 +52,9 @@ case(
     run_ledger=[run("mark"), run("failed later", "FAILED", end=at(48))],
     neo_daily=[staged(None), staged("a ")],
     feed_documents=[
-        feed_document(2, {DAY: [entry("a", hazardous=True)], "2025-05-30": [entry("b", hazardous=None)]}, fetched_ts=NOON),
+        feed_document(
+            2, {DAY: [entry("a", hazardous=True)], "2025-05-30": [entry("b", hazardous=None)]}, fetched_ts=NOON
+        ),
         feed_document(1, {DAY: [entry("a"), entry("a"), entry(None)], "2025-06-02": [entry("c")]}, fetched_ts=NOON),
     ],
 )
@@ -101,7 +103,9 @@ case(
     neo_daily=[staged("a"), staged("a"), staged("a", "2020-01-01"), staged("a", "2020-02-30"), staged("unlisted")],
     catalog_pages=[
         catalog_page(1, 0, [listing("a", "2020-01-01"), listing("b")]),
-        catalog_page(2, 0, [listing("a", "2015-09-06", "2015-09-07", DAY, DAY, "2025-06-24", "2025-06-25"), listing("a")]),
+        catalog_page(
+            2, 0, [listing("a", "2015-09-06", "2015-09-07", DAY, DAY, "2025-06-24", "2025-06-25"), listing("a")]
+        ),
     ],
 )
 case(
@@ -185,7 +189,11 @@ case(
 )
 case(
     "closest_approaches_by_year",
-    [(2024, 1, "9", day("2024-01-01"), 1.0), (2024, 2, "0", day("2024-12-31"), 5.0), (2024, 10, "7", day("2024-12-31"), 5.0)],
+    [
+        (2024, 1, "9", day("2024-01-01"), 1.0),
+        (2024, 2, "0", day("2024-12-31"), 5.0),
+        (2024, 10, "7", day("2024-12-31"), 5.0),
+    ],
     where="place NOT BETWEEN 3 AND 9",
     neo_daily=[
         *[passing(str(n), "2024-12-31", 5.0) for n in range(11)],
@@ -246,8 +254,8 @@ case(
     [("a", "object a", 20.0, day("2025-06-25"), 2, 7.0)],
     neo_daily=[passing("a", "no day", 7.0), passing("a", DAY, 1.0, "Mars"), passing("a", DAY, -1.0)],
     catalog_pages=[
-        catalog_page(1, 0, [listing("cleared", "2030-01-01", hazardous=True), listing("b", "2025-06-24", hazardous=True)]),
-        catalog_page(2, 0, [listing("cleared", "2030-01-01")]),
+        catalog_page(1, 0, [listing("cleared", "2030-01-01", hazardous=True)]),
+        catalog_page(2, 0, [listing("cleared", "2030-01-01"), listing("b", "2025-06-24", hazardous=True)]),
         catalog_page(
             3, 1, [listing("a", *["2030-01-01"] * 2, ("2025-06-25", "earth "), ("2026-01-01", "Mars"), hazardous=True)]
         ),
@@ -255,7 +263,11 @@ case(
 )
 case(
     "window_load_metrics",
-    [(day("2025-06-09"), 0, 0, 0, 0, 0, 0), (day("2025-06-16"), 5, 1, 1, 2, 1, 2), (day("2025-06-23"), 1, 0, 0, 1, 0, 3)],
+    [
+        (day("2025-06-09"), 0, 0, 0, 0, 0, 0),
+        (day("2025-06-16"), 5, 1, 1, 2, 1, 2),
+        (day("2025-06-23"), 1, 0, 0, 1, 0, 3),
+    ],
     where="window_start >= '2025-06-09'",
     neo_daily=[staged(None, "2025-06-22")],
     feed_documents=[
@@ -289,7 +301,11 @@ case(
         ("tied", "DAILY_LOAD", "SUCCESS", None, 0, NOON, NOON, 3, False),
     ],
     run_ledger=[run("tied", "FAILED"), run("newer", end=at(1))],
-    run_updates=[*map(run, ["tied", "tied", "lost"]), run("newer", "FAILED"), run("lost", "FAILED", run_message="x" * 201)],
+    run_updates=[
+        *map(run, ["tied", "tied", "lost"]),
+        run("newer", "FAILED"),
+        run("lost", "FAILED", run_message="x" * 201),
+    ],
 )
 case(
     "run_summary",
@@ -311,13 +327,21 @@ case(
         ("d", None, None, 1, "unlogged"),
         ("e", "FAILED", 1, 0, "overstated"),
     ],
-    run_ledger=[run("a", records_inserted=2), run("b"), *[run(run_id, "FAILED", records_inserted=1) for run_id in "ce"]],
+    run_ledger=[
+        run("a", records_inserted=2),
+        run("b"),
+        *[run(run_id, "FAILED", records_inserted=1) for run_id in "ce"],
+    ],
     neo_daily=[staged("x", run_id=run_id) for run_id in "abcd"],
     neo_catalog=[staged("x", run_id="a")],
 )
 case(
     "overlapping_runs",
-    [("a", "DAILY_LOAD", at(0), at(1), 1), ("b", "DAILY_LOAD", at(1), at(2), 1), ("long", "DAILY_LOAD", at(0), at(3), 2)],
+    [
+        ("a", "DAILY_LOAD", at(0), at(1), 1),
+        ("b", "DAILY_LOAD", at(1), at(2), 1),
+        ("long", "DAILY_LOAD", at(0), at(3), 2),
+    ],
     run_ledger=[
         *[run("a", end=at(1)), run("b", start=at(1), end=at(2)), run("long", "FAILED", end=at(3))],
         *[run("instant"), run("open", end=None), run("other load", end=at(3), name="CATALOG_LOAD")],
@@ -334,7 +358,11 @@ case(
 case(
     "midnight_skipped_days",
     [("long", day("2025-06-02"), False, 2), ("long", day("2025-06-03"), True, 0)],
-    run_ledger=[run("long", end=at(36)), run("failed", "FAILED", at(24), at(48)), run("next", start=at(48), end=at(49))],
+    run_ledger=[
+        run("long", end=at(36)),
+        run("failed", "FAILED", at(24), at(48)),
+        run("next", start=at(48), end=at(49)),
+    ],
     neo_daily=[staged("a", "2025-06-02")] * 2,
 )
 case(
@@ -387,7 +415,9 @@ case(
     catalog_pages=[
         catalog_page(1, 0, [listing("a", "1999-01-01"), listing("b"), listing(None, DAY), listing("c", "2025-02-30")]),
         catalog_page(
-            2, 0, [listing("a", ("2025-06-25", None), *["2025-06-24"] * 2, ("2025-06-20", None), ("2025-06-25", "earth"))]
+            2,
+            0,
+            [listing("a", ("2025-06-25", None), *["2025-06-24"] * 2, ("2025-06-20", None), ("2025-06-25", "earth"))],
         ),
     ],
 )

@@ -79,7 +79,9 @@ def test_losing_rows_are_dropped_before_the_shuffle(skewed):
 def test_no_task_of_a_join_on_a_hot_key_gets_over_three_times_the_median(spark, skewed, configure, join):
     configure({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.skewJoin.enabled": "false"})
     rows = skewed.selectExpr("id", "1 AS time")
-    table = spark.range(1000).selectExpr(f"IF(id = 0 AND '{join}' != 'left_anti', 'hot', string(id)) AS id", "0 AS time")
+    table = spark.range(1000).selectExpr("string(id) AS id", "0 AS time")
+    if join != "left_anti":
+        table = table.replace("0", "hot")
     if join == "as_of":
         joined = as_of_join(rows, table, ["id"], "time", "version").where("zeroifnull(version.time) = 0")
     else:

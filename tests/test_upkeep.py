@@ -20,20 +20,7 @@ from neolake.warehouse.build import TABLES, update_warehouse
 from neolake.warehouse.dimensions import DIM_DESCRIPTION, latest_descriptions, merge_descriptions
 from neolake.warehouse.facts import FACT_DAILY
 from neolake.warehouse.star import FACT_APPROACH
-from tests.builders import (
-    DAY,
-    NOON,
-    approach,
-    catalog_page,
-    entry,
-    feed,
-    feed_document,
-    frame,
-    pages,
-    run,
-    staged,
-    stock,
-)
+from tests.builders import DAY, approach, catalog_page, entry, feed, feed_document, frame, pages, run, staged, stock
 from tests.compare import assert_same, column, side_by_side, values
 
 JOBS = {
