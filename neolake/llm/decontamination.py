@@ -52,7 +52,7 @@ class Overlap:
     min_words: int = 8
 
     def masks(self) -> list[Mask]:
-        """The places are dealt out to twice as many combs as there may be substitutions; a mask ignores half of them."""
+        """Places are dealt out to twice as many combs as there may be substitutions; a mask ignores half of them."""
         if not 0 <= 2 * self.substitutions < self.window:
             raise ValueError("Fewer than half of a window's words may be substituted")
         n_combs = max(1, 2 * self.substitutions)

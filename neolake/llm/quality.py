@@ -25,6 +25,9 @@ _SYMBOLS = bytes(code in b"#*$%&|<>" for code in range(256))
 _STARTS_CHARACTER = bytes(code & 0xC0 != 0x80 for code in range(256))
 _REPEAT_WINDOW = 3
 
+# A surprise is a log10 perplexity; the plain one is that under the model's lowest order.
+_MEASURES = "n_words long, word_chars long, n_symbols long, n_repeat_words long, surprise double, plain_surprise double"
+
 # The quartiles of a normal distribution lie so many standard deviations apart.
 _QUARTILE_RANGE = 1.349
 
@@ -85,8 +88,7 @@ def drop_low_quality(
 
 def _judge(docs: DataFrame, row: Column, rules: QualityRules, model: KneserNey | None) -> DataFrame:
     """The measures of each text beside its ``row``, with the ``reason`` to reject it."""
-    fields = "n_words long, word_chars long, n_symbols long, n_repeat_words long, surprise double, plain_surprise double"
-    measures = per_text("text", partial(_measure, model or train_kneser_ney(docs)), fields)
+    measures = per_text("text", partial(_measure, model or train_kneser_ney(docs)), _MEASURES)
     is_short = F.col("n_words") < rules.min_words
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     measured = docs.select(row.alias("row"), "lang", measures.alias("measures")).select("row", "lang", "measures.*")

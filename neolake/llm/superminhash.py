@@ -42,7 +42,7 @@ def signatures(elements: np.ndarray, offsets: np.ndarray, size: int) -> np.ndarr
     for rank in range(size):
         fraction, swap = draws(elements, rank, size)
         swap = swap.astype(swaps.dtype)
-        # Undoing the earlier swaps of a Fisher-Yates shuffle tells which slot lies at a place, with no array per element.
+        # Undoing the earlier swaps of a Fisher-Yates shuffle tells the slot at a place, without an array per element.
         slot = swap.copy()
         for earlier in reversed(range(rank)):
             slot[slot == swaps[earlier]] = earlier

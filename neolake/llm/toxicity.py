@@ -68,9 +68,9 @@ def train_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel = ToxicityModel()) -> DataFrame:
-    """For each row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``score`` (0 to 1), ``n_clauses``, ``clause_weight``.
+    """For each row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``score``, ``n_clauses`` and ``clause_weight``.
 
-    The score depends on the whole text and on nothing else, so null and repeated ids make no difference. Null and empty
+    The score, from 0 to 1, depends on the whole text alone, so null and repeated ids make no difference. Null and empty
     texts get the score of a text without a toxic clause. Other columns are ignored. Nothing is shuffled.
     """
     log_odds = sum(coefficient * F.expr(feature) for coefficient, feature in zip(model.coefficients, _FEATURES))
@@ -139,7 +139,7 @@ def _covers(term: str, other: str) -> bool:
 
 
 def _fit_curve(features: np.ndarray, toxic: np.ndarray) -> np.ndarray:
-    """Logistic regression by coordinate descent, pulled towards the defaults. More clause weight never lowers a score."""
+    """Logistic regression by coordinate descent, pulled towards the defaults. More weight never lowers a score."""
     defaults = np.array(list(_FEATURES.values()))
     coefficients = defaults.copy()
     for _ in range(200):

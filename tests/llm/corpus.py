@@ -75,7 +75,8 @@ def write_odd_corpus(folder):
     """Null, blank, tiny, huge, repeated and copied texts, with unusual white space and scripts."""
     base, passage = prose("base", 120), prose("passage", 60)
     texts = [
-        *[None, None, "", " \t\n\x0b\x0c\r ", "one", "ONE", "one two three", "Één\u00a0twee \U0001f6f0 \x00 \x1c", "ÉÉN"],
+        *[None, None, "", " \t\n\x0b\x0c\r ", "one", "ONE", "one two three"],
+        *["Één\u00a0twee \U0001f6f0 \x00 \x1c", "ÉÉN"],
         *[base, base, base.upper(), edited(base, 60), edited(base, 60, 119), base.replace(" ", "\n\t")],
         *[f"{prose(n, 70)} {passage}\n{prose(-n, n)}" for n in range(1, 6)],
         *[f"{passage} {passage}", "same " * 200, "same " * 13, "a line\na line\n\n \n \na line \n#*$%&|<>!"],

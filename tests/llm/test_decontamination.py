@@ -39,7 +39,8 @@ def test_the_contaminated_documents_are_those_of_brute_force(spark, spread_out,
 
 def test_overlaps_are_located_across_case_punctuation_and_substitutions(spark):
     short = "one two three four five six seven eight nine"
-    rows = [(1, f"«Intro»: {edited(ITEM, 9, 20).upper().replace(' ', ', ')}. {short}"), (2, edited(short, 4)), (3, "hi")]
+    disguised = edited(ITEM, 9, 20).upper().replace(" ", ", ")
+    rows = [(1, f"«Intro»: {disguised}. {short}"), (2, edited(short, 4)), (3, "hi")]
     benchmark = table(spark, BENCHMARK, [(7, ITEM), (7, ITEM), (None, short), (9, "hi"), (10, None)])
     found = find_contamination(documents(spark, rows), benchmark).collect()
     assert {row.doc_id: list(map(tuple, row.overlaps)) for row in found} == {

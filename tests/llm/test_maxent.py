@@ -41,7 +41,8 @@ def test_the_probabilities_of_all_next_words_sum_to_one(spark, model):
         scores = np.array(values(score_texts(documents(spark, enumerate(texts)), model), "doc_id", "score"))[:, 1]
         tokens, softmax = tokenize(pa.array(texts)), model.softmax
         numbers, ends = softmax.words.find(tokens.hashes), tokens.offsets[1:] - 1
-        in_cell = (len(TEXTS) + 1) / (model.n_tokens + model.n_types + 1) / softmax.prior.flat[softmax.cells[numbers[-1]]]
+        unigram = (len(TEXTS) + 1) / (model.n_tokens + model.n_types + 1)
+        in_cell = unigram / softmax.prior.flat[softmax.cells[numbers[-1]]]
         factors = [odds[outcomes[ends], ends] for _, outcomes, odds in softmax.factors(tokens, numbers)]
         return 10**scores, 10**scores / np.prod(factors, axis=0) / in_cell
 

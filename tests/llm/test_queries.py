@@ -10,12 +10,13 @@ import pytest
 
 from neolake.llm import queries
 from neolake.plain_sql import plain_sql
-from tests.compare import assert_same, column, side_by_side
+from tests.compare import assert_same, column, columns_of, side_by_side
 from tests.llm.corpus import duck, read_rows, words_of
 
 COLUMNS = {
     "near_duplicate_groups": "doc_id bigint, n_shingles bigint, component_id bigint, kept boolean",
-    "balanced_shards": "doc_id bigint, size bigint, text_crc32 bigint, law string, shard int, slot bigint, grown_shard int",
+    "balanced_shards": "doc_id bigint, size bigint, text_crc32 bigint, law string, shard int, slot bigint, "
+    "grown_shard int",
     "source_mix": "doc_id bigint, size bigint, source_size bigint, target double, taken bigint",
     "language_model_scores": "doc_id bigint, held_out boolean, n_tokens bigint, n_known bigint, train_tokens bigint, "
     "base_score double, score double",
@@ -45,7 +46,7 @@ def folder(request):
 def outcomes(request, spark, folder):
     def run(name):
         rows = getattr(queries, name)(spark.newSession(), folder)
-        return ", ".join(map(" ".join, rows.dtypes)), rows.toArrow()
+        return columns_of(rows), rows.toArrow()
 
     with side_by_side(request, run) as futures:
         yield futures
@@ -69,7 +70,8 @@ def test_a_query_has_its_columns_and_one_row_for_each_input_row(outcomes, folder
     columns, rows = outcomes[name].result()
     assert columns.startswith(COLUMNS[name])
     key = rows.column_names[0]
-    assert column(rows, key) == sorted(row[key] for row in read_rows(folder, "pages" if key == "page_id" else "documents"))
+    given = read_rows(folder, "pages" if key == "page_id" else "documents")
+    assert column(rows, key) == sorted(row[key] for row in given)
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
@@ -100,7 +102,8 @@ def test_shards_have_the_loads_of_scheduling_one_group_at_a_time(result, folder)
 @pytest.mark.parametrize("name", ["source_mix"])
 def test_each_source_is_taken_to_within_half_a_document_of_its_target(result):
     assert all(row["taken"] in [n * row["size"] for n in range(4)] for row in result.to_pylist())
-    for source in result.group_by("source").aggregate([("taken", "sum"), ("target", "max"), ("size", "max")]).to_pylist():
+    sources = result.group_by("source").aggregate([("taken", "sum"), ("target", "max"), ("size", "max")])
+    for source in sources.to_pylist():
         assert abs(source["taken_sum"] - source["target_max"]) <= source["size_max"] / 2 + 1
 
 

@@ -33,8 +33,8 @@ def test_a_graph_full_of_branches_and_cycles(spark, spread_out, window):
 
 
 def test_layout_stays_and_odd_rows_have_their_stated_fate(spark):
-    rows = [(1, "a b c d"), (1, "a b c d"), (2, " é\na  b\tc\n\nx b c d\n"), (None, "a b c"), (3, None), (4, "p q r p q r")]
-    found = remove_repeated_spans(documents(spark, [*rows, (2, "f g h i")]), window=3)
+    rows = [(1, "a b c d"), (1, "a b c d"), (2, " é\na  b\tc\n\nx b c d\n"), (None, "a b c"), (3, None)]
+    found = remove_repeated_spans(documents(spark, [*rows, (2, "f g h i"), (4, "p q r p q r")]), window=3)
     assert values(found.selectExpr("doc_id", "text", "spans.start", "spans.n_words AS sizes")) == [
         (None, "a b c", [], []),
         *[(1, "a b c d", [], [])] * 2,

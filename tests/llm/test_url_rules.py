@@ -28,7 +28,7 @@ def test_deeply_nested_rules_across_many_ranges(spark, spread_out):
 
     rules = [(*address(), dice.choice([ALLOW, BLOCK])) for _ in range(80)]
     urls = [address() for _ in range(400)] + [("a.a", "/x")] * 200
-    pages = table(spark, PAGES, [(n, f"http://{host.replace('b', 'B')}{path}?q=/x") for n, (host, path) in enumerate(urls)])
+    pages = table(spark, PAGES, enumerate(f"http://{host.replace('b', 'B')}{path}?q=/x" for host, path in urls))
     found = judge_urls(pages, rule_table(spark, rules), default="neither")
     assert values(found) == [(n, *url, *best_rule(*url)) for n, url in enumerate(urls)]
 
