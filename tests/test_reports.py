@@ -387,7 +387,10 @@ case(
         *[passing("b", "no day", math.inf), staged(None)],
     ],
     neo_catalog=[
-        *[staged("a", name=name, is_potentially_hazardous=False, absolute_magnitude_h=math.nan) for name in (None, *"aB")],
+        *[
+            staged("a", name=name, is_potentially_hazardous=False, absolute_magnitude_h=math.nan)
+            for name in (None, "a", "B")
+        ],
         *[staged("a", name="A", run_created_d=at(-1)), staged("c")],
     ],
 )
