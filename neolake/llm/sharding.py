@@ -28,8 +28,8 @@ def stored_size(text: str = "text") -> Column:
 
 
 def text_digest(text: str = "text") -> Column:
-    """A short key that only equal texts share; null for a null text."""
-    return F.unhex(F.sha2(text, 256))
+    """A short key that only equal texts share; a null text counts as empty."""
+    return F.unhex(F.sha2(F.coalesce(text, F.lit("")), 256))
 
 
 def assign_shards(rows: DataFrame, n_shards: int, *, group: Column, size: Column, order: Column) -> DataFrame:

@@ -84,8 +84,8 @@ def test_shards_have_the_loads_of_scheduling_one_group_at_a_time(result, folder)
     texts, groups, loads = texts_of(folder), Counter(), [0] * 16
     shards_of_text, slots = defaultdict(set), defaultdict(list)
     for row in result.to_pylist():
-        text = texts[row["doc_id"]]
-        encoded = (text or "").encode()
+        text = texts[row["doc_id"]] or ""
+        encoded = text.encode()
         assert (row["size"], row["text_crc32"]) == (len(encoded) + 1, zlib.crc32(encoded))
         groups[text] += row["size"]
         loads[row["shard"]] += row["size"]

@@ -33,7 +33,7 @@ def test_repeated_and_null_rows_get_slots_of_their_own(spark, spread_out):
     docs = documents(spark, [*[(1, "éé")] * 3, (None, "éé"), (2, None), (3, None), (4, ""), (5, "x" * 18)])
     sharded = assign_shards(docs, 2, group=text_digest(), size=stored_size(), order=F.col("doc_id"))
     assert sharded.columns == docs.columns
-    in_slots = [[None, 1, 1, 1, 4], [2, 3, 5]]
+    in_slots = [[None, 1, 1, 1], [2, 3, 4, 5]]
     expected = [(shard, slot, doc_id) for shard, ids in enumerate(in_slots) for slot, doc_id in enumerate(ids)]
     assert values(sharded, "shard", "slot", "doc_id") == expected
 
