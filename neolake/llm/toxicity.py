@@ -32,8 +32,9 @@ _MAX_CANDIDATES = 5000
 # A candidate is so many times more common in toxic examples than in clean ones.
 _MIN_LIFT = 8
 
-# A term is adopted if the toxic examples that it explains outweigh its clean ones by this much. An example that a term
-# has explained counts only for a part afterwards, so that the rare words of a much-copied text are not taken up.
+# A use of a term is one of its words in one example. A term is adopted if it has so many more toxic uses than clean
+# ones. An example that a term has explained counts only for a part afterwards, so that the rare words of a much-copied
+# text are not taken up.
 _MIN_GAIN = 4.5
 _EXPLAINED_SHARE = 0.2
 
@@ -113,8 +114,7 @@ def _adopt_terms(candidates: pa.Table, known: Iterable[str]) -> list[str]:
     """Greedily cover the toxic examples that the ``known`` insults leave unexplained."""
     terms, uses = candidates["term"].to_pylist(), candidates["examples"].combine_chunks()
     ids, examples = np.unique(uses.flatten().to_numpy(), return_inverse=True)
-    pairs, n_forms = np.unique(uses.value_parent_indices().to_numpy() * len(ids) + examples, return_counts=True)
-    of_term, examples = np.divmod(pairs, max(len(ids), 1))
+    of_term = uses.value_parent_indices().to_numpy()
     unexplained, costs = np.ones(len(ids)), candidates["n_clean"].to_numpy().astype(float)
 
     def take_up(adopted: str) -> None:
@@ -126,7 +126,7 @@ def _adopt_terms(candidates: pa.Table, known: Iterable[str]) -> list[str]:
         take_up(term)
     adopted = []
     while terms:
-        gains = np.bincount(of_term, unexplained[examples] * (1 + np.log(n_forms)), len(terms)) - costs
+        gains = np.bincount(of_term, unexplained[examples], len(terms)) - costs
         if gains.max() < _MIN_GAIN:
             break
         adopted.append(terms[gains.argmax()])
