@@ -1,13 +1,13 @@
 """An interpolated modified Kneser-Ney trigram model (Chen and Goodman, 1998), counted by Spark.
 
-Every n-gram of the corpus is counted, in one shuffle per order: trigrams by their occurrences, and lower orders by the
+Every n-gram of the corpus is counted, one order after the other: trigrams by their occurrences, and lower orders by the
 number of different words before them. Discounts and context totals come from these complete counts. The model that
 tasks score with keeps the most frequent n-grams, in sorted hash arrays of bounded size. The probability of the others
 goes to their context's back-off weight, so every distribution still sums to one.
 """
 
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,7 @@ from neolake.llm.parcels import SENDER_BYTES, count_shards, deal, unpack
 from neolake.llm.tasks import Arrays, map_texts, workspace
 from neolake.llm.vocabulary import END, Tokens, count_tokens, frequent_tokens, least_count
 from neolake.llm.words import Words
+from neolake.scratch import Workspace
 
 ORDER = 3
 
@@ -97,36 +98,48 @@ def tokens_of(words: Words, hashes: np.ndarray) -> Tokens:
 
 
 def train_kneser_ney(
-    docs: DataFrame, max_words: int = 400_000, max_ngrams: int = 800_000, min_count: int = 2
+    docs: DataFrame, max_words: int = 400_000, max_ngrams: int = 800_000, min_count: int = 2, waves: int = 3
 ) -> KneserNey:
     """Count every ``text`` of ``docs``; null counts as empty.
 
     The model tells up to ``max_words`` words apart and stores up to ``max_ngrams`` bigrams and trigrams that occur
     ``min_count`` times or more, at about 30 bytes each. Without documents it is uniform.
+
+    The n-grams are counted in ``waves``, by their last word. Each reads the texts anew, and takes only its part of the
+    disk that all counts would. Their number has no effect on the model.
     """
     if max_words + 2 > 1 << WORD_BITS:
         raise ValueError(f"Word numbers have only {WORD_BITS} bits")
     texts = docs.select("text")
-    n_shards = count_shards(texts)
+    n_shards = count_shards(texts, waves)
+    tally = partial(_tally, n_shards=n_shards, min_count=min_count)
     with workspace(docs.sparkSession) as work:
-        counts = work.save(count_tokens(texts, tokenize).where(F.col("token") != END))
-        hashes, frequencies = frequent_tokens(counts, max_words)
-        numbers = np.append(np.argsort(np.argsort(-frequencies, kind="stable")) + 2, UNKNOWN).astype(np.int32)
-        vocabulary = Vocabulary(SortedHashes(hashes), numbers, counts.count() - len(hashes))
-        work.discard(counts)
-
-        send = partial(_send_trigrams, vocabulary, n_shards)
-        parcels = map_texts(texts, send, "address long, parcel binary", SENDER_BYTES)
-        tallies = {}
-        for order in range(ORDER, 0, -1):
-            tallies[order] = work.save(_tally(parcels, order, n_shards, min_count))
-            parcels = tallies[order].where("kind = 'shorter'").select("address", "parcel")
-        discounts = {order: _discounts(tally) for order, tally in tallies.items()}
+        vocabulary = _vocabulary(texts, max_words, work)
+        of_waves = {3: [], 2: []}
+        for wave in range(waves):
+            send = partial(_send_trigrams, vocabulary, n_shards, wave, waves)
+            trigrams = work.save(tally(map_texts(texts, send, "address long, parcel binary", SENDER_BYTES), 3))
+            of_waves[2].append(work.save(tally(trigrams.where("kind = 'shorter'"), 2)))
+            of_waves[3].append(work.save(trigrams.where("kind != 'shorter'")))
+            work.discard(trigrams)
+        tallies = {order: reduce(DataFrame.union, parts) for order, parts in of_waves.items()}
+        tallies[1] = work.save(tally(tallies[2].where("kind = 'shorter'"), 1))
+        discounts = {order: _discounts(rows) for order, rows in tallies.items()}
         return KneserNey(vocabulary, _levels(_frequent_records(tallies, max_ngrams), discounts))
 
 
-def _send_trigrams(vocabulary: Vocabulary, n_shards: int, docs: pa.RecordBatch) -> Arrays:
-    trigrams, counts = np.unique(vocabulary.trigrams(tokenize(docs["text"])), return_counts=True)
+def _vocabulary(texts: DataFrame, max_words: int, work: Workspace) -> Vocabulary:
+    counts = work.save(count_tokens(texts, tokenize).where(F.col("token") != END))
+    hashes, frequencies = frequent_tokens(counts, max_words)
+    numbers = np.append(np.argsort(np.argsort(-frequencies, kind="stable")) + 2, UNKNOWN).astype(np.int32)
+    vocabulary = Vocabulary(SortedHashes(hashes), numbers, counts.count() - len(hashes))
+    work.discard(counts)
+    return vocabulary
+
+
+def _send_trigrams(vocabulary: Vocabulary, n_shards: int, wave: int, waves: int, docs: pa.RecordBatch) -> Arrays:
+    trigrams = vocabulary.trigrams(tokenize(docs["text"]))
+    trigrams, counts = np.unique(trigrams[_last_words(trigrams, 1) % waves == wave], return_counts=True)
     sent = deal(np.stack([trigrams, counts, np.zeros_like(counts)]), scramble(trigrams) % n_shards)
     return {"address": list(sent), "parcel": list(sent.values())}
 
@@ -165,9 +178,11 @@ def _shorter_records(records: np.ndarray, order: int) -> np.ndarray:
     as_ending = np.stack([endings, np.ones_like(counts), np.zeros_like(counts)])
     if order < ORDER:
         return np.hstack([as_ending, np.stack([contexts, np.zeros_like(counts), counts])])
-    # Within a text, two words are a context just as often as an ending, which saves half of the records.
-    as_ending[2] = np.where(_last_words(ngrams, 1) == BOUNDARY, 0, counts)
-    return np.hstack([as_ending, [[BOUNDARY], [0], [counts[contexts == BOUNDARY].sum()]]])
+    # Two words are a context just as often as an ending, and texts start as often as they end. That saves half of the
+    # records, and keeps all of a bigram's in one wave.
+    is_end = _last_words(ngrams, 1) == BOUNDARY
+    as_ending[2] = np.where(is_end, 0, counts)
+    return np.hstack([as_ending, [[BOUNDARY], [0], [counts[is_end].sum()]]])
 
 
 def _add_up(records: np.ndarray) -> np.ndarray:

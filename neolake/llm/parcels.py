@@ -5,6 +5,7 @@ sends each shard one compressed parcel, as a single row. Spark shuffles the parc
 shard. Records are the columns of an ``int64`` matrix. The number of shards grows with the corpus; their size does not.
 """
 
+import math
 from collections.abc import Iterable
 from itertools import pairwise
 
@@ -20,10 +21,11 @@ SENDER_BYTES = 4 << 20
 SHARD_BYTES = 6 << 20
 
 
-def count_shards(texts: DataFrame) -> int:
-    """How many shards it takes for the records of each to fit in a task."""
+def count_shards(texts: DataFrame, waves: int = 1) -> int:
+    """How many shards it takes for the records of each to fit in a task, if they are sent in so many waves."""
     n_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    return max(n_bytes // SHARD_BYTES + 1, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return math.ceil(max(n_bytes / SHARD_BYTES, n_partitions) / waves)
 
 
 def deal(records: np.ndarray, addresses: np.ndarray) -> dict[int, bytes]:
