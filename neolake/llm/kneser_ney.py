@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from neolake.llm.arrays import SortedHashes, run_offsets, scramble
-from neolake.llm.parcels import SENDER_BYTES, count_shards, deal, unpack
+from neolake.llm.parcels import PARCEL_COLUMNS, SENDER_BYTES, Shards, deal, received, unpack
 from neolake.llm.tasks import Arrays, map_texts, workspace
 from neolake.llm.vocabulary import END, Tokens, count_tokens, frequent_tokens, least_count
 from neolake.llm.words import Words
@@ -111,19 +111,19 @@ def train_kneser_ney(
     if max_words + 2 > 1 << WORD_BITS:
         raise ValueError(f"Word numbers have only {WORD_BITS} bits")
     texts = docs.select("text")
-    n_shards = count_shards(texts, waves)
-    tally = partial(_tally, n_shards=n_shards, min_count=min_count)
+    shards = Shards.for_texts(texts, waves)
+    tally = partial(_tally, shards=shards, min_count=min_count)
     with workspace(docs.sparkSession) as work:
         vocabulary = _vocabulary(texts, max_words, work)
         of_waves = {3: [], 2: []}
         for wave in range(waves):
-            send = partial(_send_trigrams, vocabulary, n_shards, wave, waves)
-            trigrams = work.save(tally(map_texts(texts, send, "address long, parcel binary", SENDER_BYTES), 3))
-            of_waves[2].append(work.save(tally(trigrams.where("kind = 'shorter'"), 2)))
-            of_waves[3].append(work.save(trigrams.where("kind != 'shorter'")))
+            send = partial(_send_trigrams, vocabulary, shards, wave, waves)
+            trigrams = work.save(tally(map_texts(texts, send, PARCEL_COLUMNS, SENDER_BYTES), 3))
+            of_waves[2].append(work.save(tally(trigrams.where("kind = 'ngrams'"), 2)))
+            of_waves[3].append(work.save(trigrams.where("kind != 'ngrams'")))
             work.discard(trigrams)
         tallies = {order: reduce(DataFrame.union, parts) for order, parts in of_waves.items()}
-        tallies[1] = work.save(tally(tallies[2].where("kind = 'shorter'"), 1))
+        tallies[1] = work.save(tally(tallies[2].where("kind = 'ngrams'"), 1))
         discounts = {order: _discounts(rows) for order, rows in tallies.items()}
         return KneserNey(vocabulary, _levels(_frequent_records(tallies, max_ngrams), discounts))
 
@@ -137,38 +137,36 @@ def _vocabulary(texts: DataFrame, max_words: int, work: Workspace) -> Vocabulary
     return vocabulary
 
 
-def _send_trigrams(vocabulary: Vocabulary, n_shards: int, wave: int, waves: int, docs: pa.RecordBatch) -> Arrays:
+def _send_trigrams(vocabulary: Vocabulary, shards: Shards, wave: int, waves: int, docs: pa.RecordBatch) -> Arrays:
     trigrams = vocabulary.trigrams(tokenize(docs["text"]))
     trigrams, counts = np.unique(trigrams[_last_words(trigrams, 1) % waves == wave], return_counts=True)
-    sent = deal(np.stack([trigrams, counts, np.zeros_like(counts)]), scramble(trigrams) % n_shards)
-    return {"address": list(sent), "parcel": list(sent.values())}
+    return shards.send("ngrams", np.stack([trigrams, counts, np.zeros_like(counts)]), scramble(trigrams)).to_pydict()
 
 
-def _tally(parcels: DataFrame, order: int, n_shards: int, min_count: int) -> DataFrame:
+def _tally(parcels: DataFrame, order: int, shards: Shards, min_count: int) -> DataFrame:
     """Add up the n-grams of each shard. The rows that come of it are of three kinds:
 
     - ``spectrum``: ``size`` n-grams have the count ``address``, for the counts up to 4;
     - ``frequent``: a parcel of the ``size`` n-grams that have the frequency ``address``, from ``min_count`` on;
-    - ``shorter``: a parcel of records of the next lower order for the shard ``address``.
+    - ``ngrams``: a parcel of records of the next lower order, on its way to their shards.
     """
 
-    def tally_shard(received: pa.Table) -> pa.Table:
-        records = _add_up(unpack(received["parcel"].to_pylist(), _FIELDS))
-        rows = [("spectrum", count, int((records[1] == count).sum()), None) for count in range(1, 5)]
+    def tally_shard(own: pa.Table) -> pa.Table:
+        records = _add_up(received(own, "ngrams", _FIELDS))
+        rows = [("spectrum", count, None, int((records[1] == count).sum())) for count in range(1, 5)]
 
         # No n-gram is more frequent, in this sense, than its context or its last words. All words are kept.
         frequencies = np.maximum(records[1], records[2])
         repeats = (frequencies >= min_count) | (order == 1)
         sizes = np.unique(frequencies[repeats], return_counts=True)[1].tolist()
         frequent = deal(records.compress(repeats, axis=1), frequencies[repeats])
-        rows += [("frequent", frequency, size, parcel) for (frequency, parcel), size in zip(frequent.items(), sizes)]
+        rows += [("frequent", frequency, parcel, size) for (frequency, parcel), size in zip(frequent.items(), sizes)]
 
+        kept = pa.table(list(map(list, zip(*rows))), names=["kind", "address", "parcel", "size"])
         shorter = _add_up(_shorter_records(records, order))
-        rows += [("shorter", shard, 0, parcel) for shard, parcel in deal(shorter, scramble(shorter[0]) % n_shards).items()]
-        schema = pa.schema({"kind": pa.string(), "address": pa.int64(), "size": pa.int64(), "parcel": pa.binary()})
-        return pa.table(list(map(list, zip(*rows))), schema=schema)
+        return pa.concat_tables([kept, shards.send("ngrams", shorter, scramble(shorter[0]))], promote_options="default")
 
-    return parcels.groupBy("address").applyInArrow(tally_shard, "kind string, address long, size long, parcel binary")
+    return shards.gather(parcels).applyInArrow(tally_shard, f"{PARCEL_COLUMNS}, size long")
 
 
 def _shorter_records(records: np.ndarray, order: int) -> np.ndarray:
@@ -207,8 +205,9 @@ def _frequent_records(tallies: dict[int, DataFrame], max_ngrams: int) -> list[np
     frequent = {order: tally.where("kind = 'frequent'") for order, tally in tallies.items()}
     spectrum = frequent[2].union(frequent[3]).groupBy("address").sum("size").orderBy(F.desc("address"))
     fits = F.col("address") >= least_count(spectrum.limit(max_ngrams + 1).collect(), max_ngrams)
-    chosen = [tallies[1].where("kind = 'shorter'"), frequent[1], frequent[2].where(fits), frequent[3].where(fits)]
-    return [_add_up(unpack(rows.select("parcel").toArrow()["parcel"].to_pylist(), _FIELDS)) for rows in chosen]
+    chosen = [frequent[1], frequent[2].where(fits), frequent[3].where(fits)]
+    empty_context = _add_up(received(tallies[1].where("kind = 'ngrams'").toArrow(), "ngrams", _FIELDS))
+    return [empty_context, *[unpack(rows.select("parcel").toArrow()["parcel"].to_pylist(), _FIELDS) for rows in chosen]]
 
 
 def _levels(records_by_order: list[np.ndarray], discounts: dict[int, np.ndarray]) -> list[Level]:
@@ -223,7 +222,7 @@ def _levels(records_by_order: list[np.ndarray], discounts: dict[int, np.ndarray]
             discounted = counts[seen] - discounts[order][np.minimum(counts[seen], 3)]
             shares[seen] = discounted / context_totals[contexts[seen]]
             levels[-1].back_offs[:-1] = 1 - np.bincount(contexts[seen], shares[seen], len(context_totals))
-        levels.append(Level(SortedHashes(scramble(ngrams)), shares.astype(np.float32), np.ones(len(shares), np.float32)))
+        levels.append(Level(SortedHashes(scramble(ngrams)), np.float32(shares), np.ones_like(shares, np.float32)))
         context_totals = totals
     return levels
 

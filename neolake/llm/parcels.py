@@ -1,51 +1,97 @@
 """Shuffling a record per word of the corpus at a few bytes each.
 
 As Spark rows such records would be several times the size of the text. So a task deals its records out by hash and
-sends each shard one compressed parcel, as a single row. Spark shuffles the parcels, and a task opens those of one
+emits one compressed parcel per address, as a single row. Spark shuffles the parcels, and a task opens those of one
 shard. Records are the columns of an ``int64`` matrix. The number of shards grows with the corpus; their size does not.
 """
 
 import math
 from collections.abc import Iterable
+from dataclasses import dataclass
 from itertools import pairwise
+from typing import Self
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from neolake.llm.arrays import run_offsets
 
+PARCEL_COLUMNS = "kind string, address long, parcel binary"
+
 # So much text is reduced to parcels at a time, and the records of so much text make up one shard.
 SENDER_BYTES = 4 << 20
 SHARD_BYTES = 6 << 20
 
+# With more addresses than this for one sender, parcels would hold too few records to be worth packing.
+MAX_FAN_OUT = 1024
+
+
+@dataclass(frozen=True)
+class Shards:
+    """``fan_out ** hops`` shards. Where they are too many for one shuffle, records get there digit by digit."""
+
+    fan_out: int
+    hops: int
+
+    @classmethod
+    def for_texts(cls, texts: DataFrame, waves: int = 1) -> Self:
+        """Enough shards to keep the cluster busy, and for each to fit in a task if records come in so many waves."""
+        n_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
+        n_partitions = min(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_FAN_OUT)
+        n_shards = max(n_bytes / SHARD_BYTES, n_partitions) / waves
+        hops = max(1, math.ceil(math.log(n_shards, MAX_FAN_OUT)))
+        return cls(math.ceil(n_shards ** (1 / hops)), hops)
+
+    def send(self, kind: str, records: np.ndarray, hashes: np.ndarray) -> pa.Table:
+        """Rows of ``PARCEL_COLUMNS`` that take each record to the shard of its hash."""
+        return self._onward(kind, 0, records, hashes % self.fan_out**self.hops)
 
-def count_shards(texts: DataFrame, waves: int = 1) -> int:
-    """How many shards it takes for the records of each to fit in a task, if they are sent in so many waves."""
-    n_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
-    n_partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return math.ceil(max(n_bytes / SHARD_BYTES, n_partitions) / waves)
+    def gather(self, parcels: DataFrame) -> GroupedData:
+        """The parcels grouped by shard, to be opened with :func:`received`."""
+        for hops_left in range(self.hops - 1, 0, -1):
+            # All relays of an address take a shard's worth of its parcels each.
+            relayed = parcels.withColumn("relay", F.pmod(F.xxhash64("parcel"), F.lit(self.fan_out**hops_left)))
+            relays = relayed.groupBy("kind", "address", "relay")
+            parcels = relays.applyInArrow(lambda taken: self._relay(taken), PARCEL_COLUMNS)
+        return parcels.groupBy("address")
 
+    def _relay(self, parcels: pa.Table) -> pa.Table:
+        records = np.hstack([_unpack(parcel) for parcel in sorted(parcels["parcel"].to_pylist())])
+        return self._onward(parcels["kind"][0].as_py(), parcels["address"][0].as_py(), records[:-1], records[-1])
 
-def deal(records: np.ndarray, addresses: np.ndarray) -> dict[int, bytes]:
-    """One parcel for each address, which is not negative. Records keep their order, and pack best when sorted."""
-    order = np.argsort(addresses.astype(np.min_scalar_type(addresses.max(initial=0))), kind="stable")
-    runs = pairwise(run_offsets(addresses[order]).tolist())
+    def _onward(self, kind: str, address: int, records: np.ndarray, digits: np.ndarray) -> pa.Table:
+        """Move one more digit of each record's shard into the address. The others travel as a last field."""
+        rest, digit = np.divmod(digits, self.fan_out)
+        parcels = deal(np.vstack([records, rest]), digit)
+        return pa.table(
+            {
+                "kind": pa.repeat(kind, len(parcels)),
+                "address": address * self.fan_out + np.array(list(parcels), np.int64),
+                "parcel": pa.array(parcels.values(), pa.binary()),
+            }
+        )
+
+
+def received(parcels: pa.Table, kind: str, n_fields: int) -> np.ndarray:
+    """The records of one kind that have been sent to a shard."""
+    return unpack(parcels["parcel"].filter(pc.equal(parcels["kind"], kind)).to_pylist(), n_fields + 1)[:-1]
+
+
+def deal(records: np.ndarray, labels: np.ndarray) -> dict[int, bytes]:
+    """One parcel for each label, which is not negative. Records keep their order, and pack best when sorted."""
+    order = np.argsort(labels.astype(np.min_scalar_type(labels.max(initial=0))), kind="stable")
+    runs = pairwise(run_offsets(labels[order]).tolist())
     compressor = zstandard.ZstdCompressor(level=1)
-    return {int(addresses[order[start]]): _pack(records.take(order[start:end], 1), compressor) for start, end in runs}
+    return {int(labels[order[start]]): _pack(records.take(order[start:end], 1), compressor) for start, end in runs}
 
 
-def unpack(parcels: Iterable[bytes | None], n_fields: int) -> np.ndarray:
-    """The records of all parcels."""
-    decompressor = zstandard.ZstdDecompressor()
-    parts = [np.empty((n_fields, 0), np.int64)]
-    for parcel in filter(None, parcels):
-        widths = parcel[:n_fields]
-        planes = iter(np.frombuffer(decompressor.decompress(parcel[n_fields:]), np.uint8).reshape(sum(widths), -1))
-        folded = np.stack([sum(next(planes).astype(np.uint64) << 8 * at for at in range(width)) for width in widths])
-        parts.append(np.cumsum((folded >> 1).view(np.int64) ^ -(folded & 1).view(np.int64), axis=1))
-    return np.concatenate(parts, axis=1)
+def unpack(parcels: Iterable[bytes], n_fields: int) -> np.ndarray:
+    """The records of all parcels, in an order that is the same for a task that is run again."""
+    return np.hstack([np.empty((n_fields, 0), np.int64), *map(_unpack, sorted(parcels))])
 
 
 def _pack(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
@@ -54,4 +100,11 @@ def _pack(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
     folded = ((steps << 1) ^ (steps >> 63)).view("<u8")
     widths = [max(1, (int(largest).bit_length() + 7) // 8) for largest in folded.max(axis=1)]
     planes = [field.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes() for field, width in zip(folded, widths)]
-    return bytes(widths) + compressor.compress(b"".join(planes))
+    return bytes([len(widths), *widths]) + compressor.compress(b"".join(planes))
+
+
+def _unpack(parcel: bytes) -> np.ndarray:
+    widths, compressed = parcel[1 : 1 + parcel[0]], parcel[1 + parcel[0] :]
+    planes = iter(np.frombuffer(zstandard.decompress(compressed), np.uint8).reshape(sum(widths), -1))
+    folded = np.stack([sum(next(planes).astype(np.uint64) << 8 * at for at in range(width)) for width in widths])
+    return np.cumsum((folded >> 1).view(np.int64) ^ -(folded & 1).view(np.int64), axis=1)

@@ -31,7 +31,7 @@ from neolake.llm.arrays import (
     scramble,
     segment_sums,
 )
-from neolake.llm.parcels import SENDER_BYTES, count_shards, deal, unpack
+from neolake.llm.parcels import PARCEL_COLUMNS, SENDER_BYTES, Shards, received
 from neolake.llm.tasks import Arrays, lists, map_texts, workspace
 from neolake.llm.words import Words, digests, window_hashes
 from neolake.scratch import materialize
@@ -71,17 +71,25 @@ def remove_repeated_spans(docs: DataFrame, window: int = 50) -> DataFrame:
 
 
 def _find_walks(texts: DataFrame, window: int) -> DataFrame:
-    n_shards = count_shards(texts)
+    shards = Shards.for_texts(texts)
+
+    def match_edges(parcels: pa.Table) -> pa.Table:
+        """Trace the edges of one shard, and send all walks on to the shards of their documents."""
+        traced, _ = _trace(received(parcels, "edges", _EDGE_FIELDS))
+        walks = np.hstack([traced, received(parcels, "walks", len(_WALK_FIELDS))])
+        return shards.send("walks", walks, scramble(walks[0]))
+
+    def chain_walks(parcels: pa.Table) -> pa.Table:
+        return pa.table(dict(zip(_WALK_FIELDS, _chain(received(parcels, "walks", len(_WALK_FIELDS))))))
+
     # The order fixes the slices, so that a task which is run again sends the same parcels.
     ordered = texts.sortWithinPartitions("doc_id", "text")
-    sent = map_texts(
-        ordered, partial(_send_edges, window, n_shards), "shard long, edges binary, walks binary", SENDER_BYTES
-    )
-    steps = sent.groupBy("shard").applyInArrow(lambda shard: _match_edges(shard, n_shards), "shard long, walks binary")
-    return steps.groupBy("shard").applyInArrow(_gather_walks, ", ".join(f"{name} long" for name in _WALK_FIELDS))
+    edges = map_texts(ordered, partial(_send_edges, window, shards), PARCEL_COLUMNS, SENDER_BYTES)
+    steps = shards.gather(edges).applyInArrow(match_edges, PARCEL_COLUMNS)
+    return shards.gather(steps).applyInArrow(chain_walks, ", ".join(f"{name} long" for name in _WALK_FIELDS))
 
 
-def _send_edges(window: int, n_shards: int, docs: pa.RecordBatch) -> Arrays:
+def _send_edges(window: int, shards: Shards, docs: pa.RecordBatch) -> Arrays:
     """Parcels of each distinct edge for the shard of its source node, and of the walks found within the slice."""
     words = Words(docs["text"])
     rows, starts = words.windows(window)
@@ -89,22 +97,8 @@ def _send_edges(window: int, n_shards: int, docs: pa.RecordBatch) -> Arrays:
     keys = nodes[starts] * MULTIPLIER + nodes[starts + 1]
     edges = np.stack([keys, docs["doc_id"].to_numpy()[rows], starts - words.offsets[rows]])
     walks, is_origin = _trace(edges)
-    edge_parcels = deal(edges.compress(is_origin, axis=1), nodes[starts[is_origin]] % n_shards)
-    walk_parcels = deal(walks, scramble(walks[0]) % n_shards)
-    shards = sorted({*edge_parcels, *walk_parcels})
-    return {"shard": shards, "edges": list(map(edge_parcels.get, shards)), "walks": list(map(walk_parcels.get, shards))}
-
-
-def _match_edges(parcels: pa.Table, n_shards: int) -> pa.Table:
-    """Trace the edges of one shard, and send all walks on to the shards of their documents."""
-    traced, _ = _trace(unpack(parcels["edges"].to_pylist(), _EDGE_FIELDS))
-    walks = np.hstack([traced, unpack(parcels["walks"].to_pylist(), len(_WALK_FIELDS))])
-    sent = deal(walks, scramble(walks[0]) % n_shards)
-    return pa.table({"shard": pa.array(sent, pa.int64()), "walks": pa.array(sent.values(), pa.binary())})
-
-
-def _gather_walks(parcels: pa.Table) -> pa.Table:
-    return pa.table(dict(zip(_WALK_FIELDS, _chain(unpack(parcels["walks"].to_pylist(), len(_WALK_FIELDS))))))
+    of_edges = shards.send("edges", edges.compress(is_origin, axis=1), nodes[starts[is_origin]])
+    return pa.concat_tables([of_edges, shards.send("walks", walks, scramble(walks[0]))]).to_pydict()
 
 
 def _trace(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -152,8 +146,9 @@ def _compact(walks: DataFrame) -> DataFrame:
     """For each origin as ``doc_id``, its ``unitigs``: the paths from one branching node to the next."""
     ends = walks.selectExpr("origin_id AS doc_id", "section", "explode(array(enters, leaves)) AS node")
     branches = ends.groupBy("doc_id", "section").agg(F.sort_array(F.collect_set("node")).alias("nodes"))
-    paths = "transform(slice(nodes, 2, size(nodes)), (node, i) -> struct(nodes[i] AS place, node - nodes[i] AS n_edges))"
-    return branches.groupBy("doc_id").agg(F.flatten(F.collect_list(F.expr(paths))).alias("unitigs"))
+    unitig = "struct(nodes[i] AS place, next_node - nodes[i] AS n_edges)"
+    paths = F.expr(f"transform(slice(nodes, 2, size(nodes)), (next_node, i) -> {unitig})")
+    return branches.groupBy("doc_id").agg(F.flatten(F.collect_list(paths)).alias("unitigs"))
 
 
 def _spell(origins: DataFrame, texts: DataFrame, window: int) -> DataFrame:

@@ -16,8 +16,10 @@ def empty_corpus(tmp_path_factory):
 
 
 @pytest.fixture
-def spread_out(configure):
-    """The plans that large tables get: many partitions, small batches and no broadcast but the bounded ones."""
+def spread_out(configure, monkeypatch):
+    """The plans that large tables get: many partitions and batches, relayed parcels and only bounded broadcasts."""
+    monkeypatch.setattr("neolake.llm.parcels.SHARD_BYTES", 3000)
+    monkeypatch.setattr("neolake.llm.parcels.MAX_FAN_OUT", 4)
     configure(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": "false",

@@ -34,7 +34,8 @@ def test_every_byte_of_a_long_word_counts():
 
 
 def test_folded_words_ignore_case_and_punctuation_in_any_script():
-    assert Words.folded(pa.array(["«ÉTÉ»—Привет, don't 42!"])).strings().to_pylist() == ["été", "привет", "don", "t", "42"]
+    words = Words.folded(pa.array(["«ÉTÉ»—Привет, don't 42!"]))
+    assert words.strings().to_pylist() == ["été", "привет", "don", "t", "42"]
 
 
 @patient
@@ -48,7 +49,7 @@ def test_slices_cover_all_texts_once(texts):
 def test_parcels_come_back_unchanged(rows):
     records = np.array(rows, np.int64).reshape(-1, 2).T
     for address, parcel in deal(records, records[1]).items():
-        assert list(zip(*unpack([parcel, None], 2).tolist())) == [row for row in rows if row[1] == address]
+        assert list(zip(*unpack([parcel], 2).tolist())) == [row for row in rows if row[1] == address]
 
 
 @patient
