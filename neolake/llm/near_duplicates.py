@@ -32,6 +32,8 @@ _SET_KEY = ["set_sum", "set_check"]
 # A document weighs this much more than its text, which also bounds the number of documents in a block.
 _DOCUMENT_BYTES = 1024
 
+_ENVOYS = 8
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -129,9 +131,15 @@ def _candidates(sets: DataFrame, texts: DataFrame, work: Workspace) -> DataFrame
 
 
 def _home_tiles(candidates: DataFrame, block_bytes: int, work: Workspace) -> DataFrame:
-    """A ``tile`` for each block of the documents with one home, which the home document visits too."""
+    """A ``tile`` for each block of the documents with one home.
+
+    The home visits all its blocks to link them up, and so do a few envoys, in case the home is an outsider itself.
+    """
     blocks = _in_blocks(candidates.selectExpr("doc_id", "weight", "home AS family"), block_bytes, work)
-    return blocks.selectExpr("block AS tile", "explode(array(doc_id, family)) AS doc_id").distinct()
+    is_envoy = F.pmod(F.xxhash64("family", "doc_id"), F.col("family_size")) < _ENVOYS
+    all_blocks = F.transform(F.sequence(F.lit(0), F.col("n_blocks") - 1), lambda number: F.xxhash64("family", number))
+    visits = blocks.withColumn("tile", F.explode(F.when(is_envoy, all_blocks).otherwise(F.array("block"))))
+    return visits.selectExpr("tile", "explode(array(doc_id, family)) AS doc_id").distinct()
 
 
 def _remaining_tiles(candidates: DataFrame, block_bytes: int, work: Workspace) -> DataFrame:
@@ -142,7 +150,7 @@ def _remaining_tiles(candidates: DataFrame, block_bytes: int, work: Workspace) -
     # A large group gets blocks of its own, which need not meet each other.
     family = F.when(F.col("group_weight") > block_bytes, F.xxhash64("group_id")).otherwise(F.col("home"))
     weighed = lookup(candidates.drop("text"), groups.drop("count"), ["group_id"], counts=groups)
-    blocks = _in_blocks(work.save(weighed.withColumn("family", family)), block_bytes, work)
+    blocks = work.save(_in_blocks(work.save(weighed.withColumn("family", family)), block_bytes, work))
 
     members = blocks.select("doc_id", "group_id", "group_weight", "block", F.explode("buckets").alias("bucket"))
     buckets = members.groupBy("bucket").agg(
@@ -164,11 +172,11 @@ def _remaining_tiles(candidates: DataFrame, block_bytes: int, work: Workspace) -
 
 
 def _in_blocks(docs: DataFrame, block_bytes: int, work: Workspace) -> DataFrame:
-    """Deal the documents of each ``family`` out to as many blocks as its ``weight`` takes, and add their ``block``."""
+    """Deal the documents of each ``family`` out to the ``n_blocks`` that its ``weight`` takes; add their ``block``."""
     n_blocks = F.ceil(F.sum("weight") / block_bytes).alias("n_blocks")
     families = work.save(docs.groupBy("family").agg(n_blocks, F.count("*").alias("count")))
-    block = F.xxhash64("family", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
-    return work.save(lookup(docs, families, ["family"], counts=families).select(*docs.columns, block.alias("block")))
+    sized = lookup(docs, families.withColumnRenamed("count", "family_size"), ["family"], counts=families)
+    return sized.withColumn("block", F.xxhash64("family", F.pmod(F.xxhash64("doc_id"), "n_blocks")))
 
 
 def _verified_links(visits: DataFrame, candidates: DataFrame, similarity: Similarity) -> DataFrame:

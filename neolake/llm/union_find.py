@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from neolake.llm.tasks import Arrays, map_groups
-from neolake.operators import join_on
 from neolake.scratch import Workspace, materialize_counting
 
 # The children of one node ask for its parent in up to so many tasks.
@@ -30,16 +29,23 @@ def find_roots(links: DataFrame, work: Workspace) -> DataFrame:
 
 
 def _halve_paths(forest: DataFrame) -> DataFrame:
+    """Children ask for their grandparent under a salt each, and a node answers once for each salt that asks."""
     children = forest.select("node", "parent", F.pmod(F.xxhash64("node"), F.lit(_SALTS)).alias("salt"))
-    least = forest.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("grandparent"))
-    answers = children.select("parent", "salt").distinct().join(least, "parent")
-    return join_on(children, answers, ["parent", "salt"]).selectExpr(
+    as_parents = forest.selectExpr("node AS parent", "parent AS grandparent")
+    answers = (
+        as_parents.unionByName(children.drop("node"), allowMissingColumns=True)
+        .groupBy("parent")
+        .agg(F.min("grandparent").alias("grandparent"), F.collect_set("salt").alias("salts"))
+        .where("grandparent IS NOT NULL")
+        .select("parent", "grandparent", F.explode("salts").alias("salt"))
+    )
+    return children.join(answers, ["parent", "salt"], "left").selectExpr(
         "node", "nvl(grandparent, parent) AS parent", "grandparent IS NOT NULL AS moved"
     )
 
 
 def _unite(links: pa.RecordBatch) -> Arrays:
-    """Union-find on a batch that holds all links of its nodes: hook greater roots under lesser ones, compress, repeat."""
+    """Union-find on a batch with all links of its nodes: hook greater roots under lesser ones, compress, repeat."""
     nodes, ends = np.unique([links["node"].to_numpy(), links["parent"].to_numpy()], return_inverse=True)
     ends = ends.reshape(2, -1)
     roots = np.arange(len(nodes))
