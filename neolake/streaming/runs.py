@@ -57,6 +57,8 @@ def watch_timeouts(
     def pair(batch: DataFrame) -> None:
         arrived = event_log.append(batch.distinct())
         days = _days_around(arrived, limit)
+        if not days.count:
+            return
         compact_when_due(event_log, lambda log: log.distinct(), days)
         with cached(event_log.read(days).where(within("event_day", days))) as nearby:
             started = nearby.where("run_start_ts IS NOT NULL").select(*RUN_START).distinct()
