@@ -141,9 +141,9 @@ class _Reader:
                 self._pop()
             self._push(self._element(tag, attributes))
         elif tag not in _VOID and tag != "html" and not attributes.endswith("/"):
-            # Other inline elements matter only if their text is to be left out.
+            # Other inline elements matter only if their text is to be left out. In a listing, names are only colours.
             element = self._element(tag, attributes)
-            if element.furniture or element.suspect:
+            if element.furniture or (element.suspect and not self._open["pre"]) or self._open[tag]:
                 self._push(element)
 
     def end_tag(self, tag: str) -> None:
