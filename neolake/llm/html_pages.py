@@ -54,7 +54,7 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-_STATE_NAME = re.compile(r"(?<!\S)(?:has|with|no|category|tag)[-_]\S+")
+_HARMLESS_NAME = re.compile(r"(?<!\S)(?:has|with|no|category|tag)[-_]\S+|(?:article|entry|post)[-_]+header")
 _SERIAL_NUMBER = re.compile(r"[-_]\d{3,}")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
@@ -83,6 +83,7 @@ class Block:
 
     text: str
     prose: int
+    n_links: int
     element: Element
     token: int
 
@@ -119,20 +120,21 @@ class _Reader:
         self._page = Page([self._current])
         self._open = Counter()
         self._pieces: list[str] = []
-        self._interrupted: list[tuple[list[str], int]] = []
+        self._interrupted: list[tuple[list[str], list[int]]] = []
         self._in_link = False
-        self._linked = 0
+        self._link_lengths: list[int] = []
 
     def add_text(self, text: str) -> None:
         if "&" in text:
-            text = html.unescape(_OVERLONG_REFERENCE.sub("�", text))
+            text = html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text))
         self._pieces.append(text)
         if self._in_link:
-            self._linked += len(text.strip())
+            self._link_lengths[-1] += len(text.strip())
 
     def start_tag(self, tag: str, attributes: str) -> None:
         if tag == "a":
             self._in_link = "href" in attributes.lower()
+            self._link_lengths.append(0)
         elif tag in ("br", "hr"):
             self._end_block()
         elif tag in _BLOCKS:
@@ -164,13 +166,15 @@ class _Reader:
 
     def _element(self, tag: str, attributes: str) -> Element:
         parent = self._current
-        furniture, suspect, name = tag in _FURNITURE_TAGS or tag in _WIDGET_TAGS, tag == "form", ""
+        heads_article = tag == "header" and self._open["article"] > 0
+        furniture = (tag in _FURNITURE_TAGS and not heads_article) or tag in _WIDGET_TAGS
+        suspect, name = tag == "form", ""
         if attributes and tag != "body":
             given = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
             names = f"{given.get('class', '')} {given.get('id', '')}"
             is_hidden = "hidden" in given or _HIDDEN_STYLE.search(given.get("style", "")) is not None
             furniture = furniture or is_hidden or given.get("role") in _FURNITURE_ROLES
-            name_words = _NAME_WORD.findall(_STATE_NAME.sub("", names))
+            name_words = _NAME_WORD.findall(_HARMLESS_NAME.sub("", names))
             suspect = suspect or not _FURNITURE_NAMES.isdisjoint(map(str.lower, name_words))
             name = _SERIAL_NUMBER.sub("", "".join(names.split()[:1]))
         # Containers without a name differ in role by their position.
@@ -182,8 +186,8 @@ class _Reader:
     def _push(self, element: Element) -> None:
         if element.tag not in _BLOCKS:
             # The block around an inline element goes on after it.
-            self._interrupted.append((self._pieces, self._linked))
-            self._pieces, self._linked = [], 0
+            self._interrupted.append((self._pieces, self._link_lengths))
+            self._pieces, self._link_lengths = [], [0]
         self._current = element
         self._open[element.tag] += 1
         self._page.elements.append(element)
@@ -196,7 +200,7 @@ class _Reader:
         self._open[element.tag] -= 1
         self._page.tokens.append(element.role + 2)
         if element.tag not in _BLOCKS:
-            self._pieces, self._linked = self._interrupted.pop()
+            self._pieces, self._link_lengths = self._interrupted.pop()
         return element
 
     def _end_block(self) -> None:
@@ -206,9 +210,10 @@ class _Reader:
         text = b" ".join("".join(self._pieces).encode().split()).decode()
         if text.strip():
             token = _token(text, self._current.role) + 1
-            self._page.blocks.append(Block(text, max(len(text) - self._linked, 0), self._current, token))
+            prose, n_links = max(len(text) - sum(self._link_lengths), 0), sum(map(bool, self._link_lengths))
+            self._page.blocks.append(Block(text, prose, n_links, self._current, token))
             self._page.tokens.append(token)
-        self._pieces, self._linked = [], 0
+        self._pieces, self._link_lengths = [], [0]
 
 
 def _token(text: str, role: int) -> int:

@@ -8,13 +8,13 @@ from neolake.llm.html_pages import CONTAINERS, HEADINGS, Block, Element, Page
 
 _LANDMARKS = ("article", "main")
 
-# Text in an <article> or <main> counts so many times.
-_LANDMARK_BONUS = 4
+# A slot's prose counts so many times for lying in a landmark, and again for holding the page's title.
+_CUE_FACTOR = 4
 
 # An element with this share of all prose may be a wrapper of the page, whatever its name.
 _WRAPPER_SHARE = 2 / 3
 
-# List items and cells with less than this share of their text outside links are a menu.
+# Blocks with less than this share of their text outside links are a menu.
 _MIN_PROSE_SHARE = 0.3
 
 
@@ -30,25 +30,36 @@ def main_text(page: Page, fixed_text: Container[int], usual_prose: Mapping[int,
     The host's template says which tokens are its ``fixed_text``, and how much other prose each slot has on average.
     The article is around the slot with the most prose, on this page and as a rule; without a template, on this page.
     """
-    slots, prose, landmarks = _slots(page), Counter(), {None: None}
-    for block in page.blocks:
-        if block.element in slots and block.token not in fixed_text:
-            prose[slots[block.element]] += block.prose
-    for element in slots:
-        landmarks[element] = element if element.tag in _LANDMARKS else landmarks[element.parent]
+    slots = _slots(page)
+    varying = [block for block in page.blocks if block.element in slots and block.token not in fixed_text]
+    prose = Counter()
+    for block in varying:
+        prose[slots[block.element]] += block.prose
+    title = next((block.element for block in reversed(varying) if block.element.tag == "h1"), None)
+    landmarks = _landmarks(slots, title)
 
     def promise(slot: Element) -> tuple[float, bool]:
-        amount = prose[slot] + usual_prose.get(slot.role, 0)
-        return amount * (_LANDMARK_BONUS if landmarks[slot] else 1), slot.tag == "article"
+        n_cues = (landmarks[slot] is not None) + (slot is slots.get(title))
+        return (prose[slot] + usual_prose.get(slot.role, 0)) * _CUE_FACTOR**n_cues, slot.tag == "article"
 
     best = max(slots, key=promise)
     is_declared = landmarks[best] is not None and landmarks[best].tag == "article"
     parts = [landmarks[best]] if is_declared else _parts_around(best, slots)
     stretch = page.blocks[min(part.first_block for part in parts) : max(part.end_block for part in parts)]
     blocks = [block for block in stretch if block.element in slots]
-    varying = [block for block in blocks if block.token not in fixed_text]
+    own_blocks = [block for block in blocks if block.token not in fixed_text]
     # An article that all pages of a host carry looks like a part of its template.
-    return _joined(blocks if is_declared and not varying else varying)
+    return _joined(blocks if is_declared and not own_blocks else own_blocks)
+
+
+def _landmarks(elements: Collection[Element], title: Element | None) -> dict[Element | None, Element | None]:
+    """The nearest <article> or <main> around each element. Of several articles, those without the title are teasers."""
+    n_with_tag, around_title = Counter(element.tag for element in elements), _ancestors(title)
+    landmarks = {None: None}
+    for element in elements:
+        counts = element.tag in _LANDMARKS and (n_with_tag[element.tag] == 1 or element in around_title)
+        landmarks[element] = element if counts else landmarks[element.parent]
+    return landmarks
 
 
 def _slots(page: Page) -> dict[Element, Element]:
@@ -103,15 +114,17 @@ def _parts_around(slot: Element, elements: Collection[Element]) -> list[Element]
 
 
 def _joined(blocks: list[Block]) -> str:
-    """The text of the blocks, without those whose role holds hardly anything but links."""
+    """The text of the blocks, without menus: rows of links, and roles that hold hardly anything but links."""
     surplus = Counter()
     for block in blocks:
         surplus[block.element.role] += block.prose - _MIN_PROSE_SHARE * len(block.text)
-    return "\n".join(
-        block.text
-        for block in blocks
-        if surplus[block.element.role] >= 0 or block.element.tag == "p" or block.element.tag in HEADINGS
-    )
+
+    def is_menu(block: Block) -> bool:
+        if block.element.tag == "p" or block.element.tag in HEADINGS:
+            return block.n_links > 1 and block.prose < _MIN_PROSE_SHARE * len(block.text)
+        return surplus[block.element.role] < 0
+
+    return "\n".join(block.text for block in blocks if not is_menu(block))
 
 
 def _descendants(page: Page, roots: set[Element]) -> set[Element]:

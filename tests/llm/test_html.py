@@ -26,6 +26,8 @@ SINGLE_PAGES = {
     '<div class="x"><p>first</p></div><h2>between</h2><div class="x"><p>the last</p></div>': "first\nbetween\nthe last",
     '<div class="sidebar-layout"><h1>Title</h1><p>text</p></div><div id="z"><p>c</p></div>': "Title\ntext",
     '<p>a <span class="ad"><span>b</span> c</span></p><pre>d <span class="comment"># e</span></pre>': "a\nd # e",
+    '<div id="x"><h1>T</h1><p>text</p></div>' + "<article><p>a teaser</p></article>" * 2: "T\ntext",
+    '<article><header><h1>T</h1></header><p>a<p><a href="/1">previous</a> | <a href="/3">next</a>': "T\na",
     '<div id="header"><h1>Site</h1></div><p>the text</p>': "the text",
     "<div>" * 20_000 + "deep" + "</span>" * 20_000 + "<p class='cut": "deep",
 }
