@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from neolake.llm.arrays import MULTIPLIER, covered, is_repeated, segment_sums
 from neolake.llm.kneser_ney import KneserNey, tokens_of, train_kneser_ney
-from neolake.llm.tasks import Arrays, per_text
+from neolake.llm.tasks import Arrays, per_text, workspace
 from neolake.llm.words import WORD_PATTERN, Words, window_hashes
 from neolake.operators import lookup
 from neolake.scratch import materialize
@@ -92,7 +92,8 @@ def _judge(docs: DataFrame, row: Column, rules: QualityRules, model: KneserNey |
     is_short = F.col("n_words") < rules.min_words
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
     measured = docs.select(row.alias("row"), "lang", measures.alias("measures")).select("row", "lang", "measures.*")
-    measured = materialize(measured.withColumn("base_failed", is_short | is_repetitive))
+    with workspace(docs.sparkSession):
+        measured = materialize(measured.withColumn("base_failed", is_short | is_repetitive))
 
     bands = materialize(
         measured.groupBy("lang").agg(

@@ -20,19 +20,26 @@ Arrays = Mapping[str, np.ndarray | pa.Array | list]
 
 SLICE_BYTES = 1 << 20
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_JOB_SETTINGS = {
+    # Each step ends in a saved table, so nothing reads its shuffle files afterwards.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over outside the heap: by Arrow, by the channel and by the worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 @contextmanager
 def workspace(spark: SparkSession) -> Iterator[Workspace]:
-    """A workspace for a job whose steps each end in a saved table, so that Spark may free their shuffle files."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP)
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    """A workspace for the steps of one operator, during which the session is set to be frugal with disk and memory."""
+    before = {name: spark.conf.get(name) for name in _JOB_SETTINGS}
     try:
+        for name, value in _JOB_SETTINGS.items():
+            spark.conf.set(name, value)
         with Workspace(spark) as work:
             yield work
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        for name, value in before.items():
+            spark.conf.set(name, value)
 
 
 def per_text(text: Column | str, measure: Callable[[pa.Array], Arrays], fields: str) -> Column:

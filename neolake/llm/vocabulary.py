@@ -1,7 +1,8 @@
 """Token streams and token counts, which the language models are built on."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 from typing import Self
 
 import numpy as np
@@ -10,13 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from neolake.llm.arrays import run_offsets
-from neolake.llm.tasks import Arrays, map_texts, slices
+from neolake.llm.tasks import slices
 
 # The hash that stands for the end of a text.
 END = 0
 
-# A task adds up the tokens of so much text before it hands their counts to Spark.
-_COUNTED_BYTES = 32 << 20
+# A task adds up the tokens of so many slices of text before it hands their counts to Spark.
+_COUNTED_SLICES = 32
 
 
 @dataclass(frozen=True)
@@ -41,13 +42,15 @@ class Tokens:
 def count_tokens(texts: DataFrame, tokenize: Callable[[pa.Array], Tokens]) -> DataFrame:
     """The ``count`` of every ``token`` in the column ``text``."""
 
-    def count_slice(rows: pa.RecordBatch) -> Arrays:
-        hashes = np.concatenate([tokenize(rows["text"][part]).hashes for part in slices(rows["text"])])
-        hashes.sort()
-        runs = run_offsets(hashes)
-        return {"token": hashes[runs[:-1]], "count": np.diff(runs)}
+    def count_in_task(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        streams = (tokenize(batch["text"][part]).hashes for batch in batches for part in slices(batch["text"]))
+        while gathered := list(islice(streams, _COUNTED_SLICES)):
+            gathered = np.concatenate(gathered)
+            gathered.sort()
+            runs = run_offsets(gathered)
+            yield pa.record_batch({"token": gathered[runs[:-1]], "count": np.diff(runs)})
 
-    partial_counts = map_texts(texts.select("text"), count_slice, "token long, count long", _COUNTED_BYTES)
+    partial_counts = texts.select("text").mapInArrow(count_in_task, "token long, count long")
     return partial_counts.groupBy("token").agg(F.sum("count").alias("count"))
 
 
