@@ -117,15 +117,16 @@ def train_maxent(docs: DataFrame, training: Training = Training()) -> MaxentMode
         for step in range(training.steps * training.epochs):
             texts = docs.where(share == step % training.steps).select("text").coalesce(n_tasks)
             observed, expected = _feature_counts(texts, softmax)
-            # The gradient, scaled by the curvature. All features of a token move at once, so each takes a part of a step.
+            # The gradient over the curvature. All features of a token move at once, so each takes a part of a step.
             newton = (observed - expected) / ((observed + expected) / 2 + _DAMPING)
             rate = 2 / (_N_FEATURES + step)
-            softmax = replace(softmax, weights=softmax.weights + rate * newton.T)
+            # Rows must stay contiguous, or every lookup would copy the table.
+            softmax = replace(softmax, weights=np.ascontiguousarray(softmax.weights + rate * newton.T))
     return MaxentModel(softmax, token_counts, n_tokens, n_types)
 
 
 def score_texts(docs: DataFrame, model: MaxentModel) -> DataFrame:
-    """For each row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score``.
+    """For each row of ``docs`` (``doc_id``, ``text``): ``doc_id``, ``n_tokens``, ``n_known`` and two scores.
 
     ``score`` is the log10 probability of the whole text under the model, and ``base_score`` that under the add-one
     unigram model. To both, all words that training has not seen are one outcome. A null text counts as empty, and has
@@ -184,9 +185,11 @@ def _count_features(softmax: Softmax, batches: Iterable[pa.RecordBatch]) -> Iter
         for rows, outcomes, probabilities in softmax.factors(tokens, softmax.words.find(tokens.hashes)):
             np.add.at(observed.reshape(-1), (outcomes * len(softmax.weights) + rows).ravel(), 1.0)
             for column, of_column in zip(expected, probabilities):
-                of_column = of_column.astype(np.float64)
+                # One column in single precision stays in the processor's cache while it is scattered into.
+                of_slice = np.zeros(len(column), np.float32)
                 for of_feature in rows:
-                    np.add.at(column, of_feature, of_column)
+                    np.add.at(of_slice, of_feature, of_column)
+                column += of_slice
     blocks = [block.astype(np.float32).tobytes() for block in counts.reshape(_GRADIENT_BLOCKS, -1)]
     yield pa.record_batch({"block": np.arange(_GRADIENT_BLOCKS), "counts": blocks})
 
