@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark import TaskContext
 
 from neolake.llm import repeated_spans
 from neolake.llm.repeated_spans import remove_repeated_spans
@@ -49,3 +50,17 @@ def test_edges_whose_hashes_collide_remove_nothing(spark, monkeypatch):
     monkeypatch.setattr(repeated_spans, "window_hashes", lambda hashes, places: np.zeros_like(hashes))
     found = remove_repeated_spans(documents(spark, [(1, "a b c d"), (2, "e f g h")]), window=3)
     assert values(found, "doc_id", "n_removed") == [(1, 0), (2, 0)]
+
+
+def test_tasks_that_are_run_again_on_rows_in_another_order_change_nothing(spark, spread_out):
+    def reversed_after_a_failure(batches):
+        batches = list(batches)
+        if TaskContext.get().attemptNumber() == 0:
+            yield from batches
+            raise OSError("executor lost")
+        yield from reversed(batches)
+
+    texts = {n: f"{prose(n, 20)} {prose(-(n % 7), 20)}" for n in range(100)}
+    docs = documents(spark, texts.items()).coalesce(2)
+    found = remove_repeated_spans(docs.mapInArrow(reversed_after_a_failure, docs.schema), window=5)
+    assert values(found, "doc_id", "n_removed") == [row[:2] for row in kept_words(texts, 5)]
