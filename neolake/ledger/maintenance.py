@@ -10,6 +10,7 @@ from neolake.functions import short_message, timestamp
 from neolake.ledger.reports import rows_per_run
 from neolake.operators import first_per_key, lookup, merge, table_order
 from neolake.schemas import CATALOG, DAILY, LEDGER, RUN_REPORT
+from neolake.session import together
 from neolake.storage.lake import Lake
 from neolake.storage.store import current_runs
 
@@ -42,10 +43,12 @@ def merge_reports(lake: Lake, reports: DataFrame) -> DataFrame:
         merged = merge(current_runs(log), closings, LEDGER.key, update_if=~F.col("new.ambiguous"), insert=False)
         return merged.withColumn("outcome", outcome)
 
-    runs = lake.table(LEDGER.name).rewrite(apply, remarks=["outcome"])
-    ambiguous = runs.where("outcome = 'ambiguous'").select(*LEDGER.key)
-    contradicting = lookup(reports.select(*RUN_REPORT), ambiguous, LEDGER.key, "left_semi")
-    lake.add_missing(AMBIGUOUS_REPORTS, contradicting.distinct(), list(RUN_REPORT))
+    def set_aside() -> None:
+        ambiguous = closings.where("ambiguous").join(lake.read(LEDGER), "run_id", "left_semi").select(*LEDGER.key)
+        contradicting = lookup(reports.select(*RUN_REPORT), ambiguous, LEDGER.key, "left_semi")
+        lake.add_missing(AMBIGUOUS_REPORTS, contradicting.distinct(), list(RUN_REPORT))
+
+    runs, _ = together(lake.spark, lambda: lake.table(LEDGER.name).rewrite(apply, remarks=["outcome"]), set_aside)
     return runs
 
 
