@@ -66,15 +66,22 @@ class SortedHashes:
     """A sorted array of distinct hashes. They are spread evenly, so their leading bits tell where to start a search."""
 
     def __init__(self, ordered: np.ndarray):
-        bits = len(ordered).bit_length() + 1
-        self._shift = 64 - bits
         self._hashes = np.append(ordered, np.iinfo(np.int64).max)
-        leading = np.arange(-(1 << bits - 1), 1 << bits - 1)
-        self._directory = np.searchsorted(ordered, leading << self._shift).astype(np.int32)
+        self._bits = len(self._hashes).bit_length()
+        sizes = np.zeros((1 << self._bits) + 1, np.int32)
+        np.add.at(sizes[1:], self._leading_bits(self._hashes), np.int32(1))
+        self._directory = np.cumsum(sizes, out=sizes)
+
+    def __reduce__(self) -> tuple:
+        """Only the hashes travel to the tasks; the directory is quickly made again."""
+        return type(self), (self._hashes[:-1],)
+
+    def _leading_bits(self, hashes: np.ndarray) -> np.ndarray:
+        return (hashes >> 64 - self._bits) + (1 << self._bits - 1)
 
     def find(self, hashes: np.ndarray) -> np.ndarray:
         """The index of each hash, or -1. So an array of values can keep its default in one more, last place."""
-        places = self._directory[(hashes >> self._shift) + len(self._directory) // 2].astype(np.int64)
+        places = self._directory[self._leading_bits(hashes)].astype(np.int64)
         behind = np.flatnonzero(self._hashes[places] < hashes)
         while len(behind):
             places[behind] += 1

@@ -6,6 +6,7 @@ tasks score with keeps the most frequent n-grams, in sorted hash arrays of bound
 goes to their context's back-off weight, so every distribution still sums to one.
 """
 
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from neolake.llm.arrays import SortedHashes, run_offsets, scramble
-from neolake.llm.parcels import PARCEL_COLUMNS, SENDER_BYTES, Shards, deal, received, unpack
+from neolake.llm.parcels import PARCEL_COLUMNS, SENDER_BYTES, Shards, collect_records, deal, received
 from neolake.llm.tasks import Arrays, map_texts, workspace
 from neolake.llm.vocabulary import END, Tokens, count_tokens, frequent_tokens, least_count
 from neolake.llm.words import Words
@@ -200,30 +201,33 @@ def _discounts(tally: DataFrame) -> np.ndarray:
     return np.append(0, np.where(estimates > 0, estimates, _FALLBACK_DISCOUNTS[1:]))
 
 
-def _frequent_records(tallies: dict[int, DataFrame], max_ngrams: int) -> list[np.ndarray]:
+def _frequent_records(tallies: dict[int, DataFrame], max_ngrams: int) -> Iterator[np.ndarray]:
     """By order, the records of the empty context, of all words and of the longer n-grams that fit in the model."""
     frequent = {order: tally.where("kind = 'frequent'") for order, tally in tallies.items()}
     spectrum = frequent[2].union(frequent[3]).groupBy("address").sum("size").orderBy(F.desc("address"))
     fits = F.col("address") >= least_count(spectrum.limit(max_ngrams + 1).collect(), max_ngrams)
-    chosen = [frequent[1], frequent[2].where(fits), frequent[3].where(fits)]
-    empty_context = _add_up(received(tallies[1].where("kind = 'ngrams'").toArrow(), "ngrams", _FIELDS))
-    return [empty_context, *[unpack(rows.select("parcel").toArrow()["parcel"].to_pylist(), _FIELDS) for rows in chosen]]
+    yield _add_up(collect_records(tallies[1].where("kind = 'ngrams'"), _FIELDS + 1)[:_FIELDS])
+    for rows in (frequent[1], frequent[2].where(fits), frequent[3].where(fits)):
+        yield collect_records(rows, _FIELDS)
 
 
-def _levels(records_by_order: list[np.ndarray], discounts: dict[int, np.ndarray]) -> list[Level]:
+def _levels(records_by_order: Iterable[np.ndarray], discounts: dict[int, np.ndarray]) -> list[Level]:
     """An n-gram's share is its discounted count over its context's total. What is not shared out backs off."""
     levels, context_totals = [], None
     for order, records in enumerate(records_by_order):
-        ngrams, counts, totals = records.take(np.argsort(scramble(records[0])), axis=1)
-        shares = np.zeros(len(ngrams) + 1)
+        by_hash = np.argsort(scramble(records[0]))
+        for field in records:
+            field[:] = field[by_hash]
+        ngrams, counts, totals = records
+        shares = np.zeros(len(ngrams) + 1, np.float32)
         if order:
             contexts = levels[-1].hashes.find(scramble(ngrams >> WORD_BITS))
-            seen = np.flatnonzero(counts > 0)
-            discounted = counts[seen] - discounts[order][np.minimum(counts[seen], 3)]
-            shares[seen] = discounted / context_totals[contexts[seen]]
-            levels[-1].back_offs[:-1] = 1 - np.bincount(contexts[seen], shares[seen], len(context_totals))
-        levels.append(Level(SortedHashes(scramble(ngrams)), np.float32(shares), np.ones_like(shares, np.float32)))
-        context_totals = totals
+            discounted = counts - discounts[order][np.minimum(counts, 3)]
+            discounted /= context_totals[contexts]
+            shares[:-1] = discounted
+            levels[-1].back_offs[:-1] = 1 - np.bincount(contexts, discounted, len(context_totals))
+        levels.append(Level(SortedHashes(scramble(ngrams)), shares, np.ones_like(shares)))
+        context_totals = totals.copy()
     return levels
 
 

@@ -6,7 +6,7 @@ shard. Records are the columns of an ``int64`` matrix. The number of shards grow
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Self
@@ -81,6 +81,18 @@ def received(parcels: pa.Table, kind: str, n_fields: int) -> np.ndarray:
     return unpack(parcels["parcel"].filter(pc.equal(parcels["kind"], kind)).to_pylist(), n_fields + 1)[:-1]
 
 
+def collect_records(parcels: DataFrame, n_fields: int) -> np.ndarray:
+    """The records, of bounded number, in the column ``parcel``. Tasks first merge their parcels, which may be tiny."""
+
+    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            records = unpack(batch["parcel"].to_pylist(), n_fields)
+            yield pa.record_batch({"parcel": [_pack(records, zstandard.ZstdCompressor())]})
+
+    merged = parcels.select("parcel").mapInArrow(merge, "parcel binary").collect()
+    return unpack([bytes(row.parcel) for row in merged], n_fields)
+
+
 def deal(records: np.ndarray, labels: np.ndarray) -> dict[int, bytes]:
     """One parcel for each label, which is not negative. Records keep their order, and pack best when sorted."""
     order = np.argsort(labels.astype(np.min_scalar_type(labels.max(initial=0))), kind="stable")

@@ -25,6 +25,8 @@ _JOB_SETTINGS = {
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
     # A batch is held several times over outside the heap: by Arrow, by the channel and by the worker.
     "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    # The application keeps a description of every step's plan, and the default one is many times as long.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 
