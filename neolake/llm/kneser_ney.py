@@ -1,13 +1,13 @@
-"""An interpolated modified Kneser-Ney trigram model (Chen and Goodman, 1998), counted by Spark.
+"""An interpolated modified Kneser-Ney trigram model (Chen and Goodman, 1998), counted and looked up by Spark.
 
 Every n-gram of the corpus is counted, one order after the other: trigrams by their occurrences, and lower orders by the
-number of different words before them. Discounts and context totals come from these complete counts. The model that
-tasks score with keeps the most frequent n-grams, in sorted hash arrays of bounded size. The probability of the others
-goes to their context's back-off weight, so every distribution still sums to one.
+number of different words before them. The model grows with the corpus, so no task holds it. Instead each slice of texts
+sends its distinct n-grams to their shards, which add up the counts and answer with the sums. Answers come in the order
+of the questions, so they need not repeat the n-grams.
 """
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, replace
 from functools import partial, reduce
 
 import numpy as np
@@ -15,185 +15,258 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from neolake.llm.arrays import SortedHashes, run_offsets, scramble
-from neolake.llm.parcels import PARCEL_COLUMNS, SENDER_BYTES, Shards, collect_records, deal, received
-from neolake.llm.tasks import Arrays, map_texts, workspace
-from neolake.llm.vocabulary import END, Tokens, count_tokens, frequent_tokens, least_count
+from neolake.llm.arrays import scramble
+from neolake.llm.numbering import BOUNDARY, UNKNOWN, Vocabulary, unpack_words
+from neolake.llm.parcels import PARCEL_COLUMNS, Shards, received
+from neolake.llm.tasks import Arrays, workspace
+from neolake.llm.vocabulary import Tokens
 from neolake.llm.words import Words
-from neolake.scratch import Workspace
+from neolake.scratch import Save, Workspace, materialize
 
 ORDER = 3
 
-# An n-gram is one integer, with so many bits for each word's number. Numbers from 2 on are words by falling frequency.
-WORD_BITS = 21
-BOUNDARY = 0
-UNKNOWN = 1
-
-# A record is (n-gram, count, total), where total sums the counts of the longer n-grams that it is the context of.
-_FIELDS = 3
+# A record is the slice that asks for it, the words of an n-gram, and so many values. Those of a count are the count and
+# the n-gram's further occurrences. Those of a context are how many n-grams that continue it have a count of 1, 2, and 3
+# or more, the sum of their counts beyond 3, and the sum of the counts that back off in full.
+_N_VALUES = {"counts": 2, "contexts": 5}
+_N_ANSWERED = {"counts": 1, "contexts": 5}
+_UNASKED = -1
 
 # The discounts for counts of 0, 1, 2, and 3 or more, where a corpus is too small to estimate them.
 _FALLBACK_DISCOUNTS = np.array([0.0, 0.5, 1.0, 1.5])
 
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """The number of each frequent word. All others are :data:`UNKNOWN`, and the corpus has ``n_rare`` of these."""
-
-    hashes: SortedHashes
-    numbers: np.ndarray
-    n_rare: int
-
-    def trigrams(self, tokens: Tokens) -> np.ndarray:
-        """The trigram that ends in each token. A text starts after two boundaries."""
-        words = self.numbers[self.hashes.find(tokens.hashes)].astype(np.int64)
-        words[tokens.offsets[1:] - 1] = BOUNDARY
-        previous = tokens.previous(words, BOUNDARY)
-        return (tokens.previous(previous, BOUNDARY) << WORD_BITS | previous) << WORD_BITS | words
-
-
-@dataclass(frozen=True)
-class Level:
-    """The n-grams of one order. The arrays of values end in the value for an n-gram that is not stored."""
-
-    hashes: SortedHashes
-    shares: np.ndarray
-    back_offs: np.ndarray
+# Makes a row for each text of its tokens' probabilities by order, given the offsets of the texts.
+Summarize = Callable[[list[np.ndarray], np.ndarray], Arrays]
 
 
 @dataclass(frozen=True)
 class KneserNey:
-    """``levels[n]`` holds the n-grams, from the empty context on."""
+    """The ``corpus`` as ``n_slices`` rows of word numbers, which take less room than its n-grams would."""
 
     vocabulary: Vocabulary
-    levels: list[Level]
-
-    def probabilities(self, trigrams: np.ndarray) -> list[np.ndarray]:
-        """The probability of each trigram's last word given none, one and both of the words before it.
-
-        The rare words and one unseen word share that of :data:`UNKNOWN`, or gibberish would be the likeliest text.
+    corpus: DataFrame
+    n_slices: int
+    shards: Shards
+    min_count: int
+    waves: int
+
+    def score(self, summarize: Summarize, columns: str, docs: DataFrame | None = None) -> DataFrame:
+        """A row for each distinct ``text`` of ``docs``, by default of the corpus: its ``text_key`` and ``columns``.
+
+        ``summarize`` gets the probability of each token given none, one and both of the words before it. The words
+        seen once and one unseen word share that of the unknown word, or gibberish would be the likeliest text.
+        Each call counts the corpus's n-grams, so score all texts in one.
         """
-        by_order = [np.float64(1 / (len(self.vocabulary.numbers) + 1))]
-        for order in range(1, ORDER + 1):
-            ngrams = _last_words(trigrams, order)
-            level, shorter = self.levels[order], self.levels[order - 1]
-            share = level.shares[level.hashes.find(scramble(ngrams))]
-            contexts = shorter.hashes.find(scramble(ngrams >> WORD_BITS)) if order > 1 else 0
-            by_order.append(share + shorter.back_offs[contexts] * by_order[-1])
-        n_sharing = np.where(_last_words(trigrams, 1) == UNKNOWN, self.vocabulary.n_rare + 1, 1)
-        return [probabilities / n_sharing for probabilities in by_order[1:]]
+        with workspace(self.corpus.sparkSession) as work:
+            slices, asking, shards = self.corpus, range(self.n_slices), self.shards
+            if docs is not None:
+                others, end = self.vocabulary.encode(docs, self.n_slices, self.waves, work.save)
+                slices, asking = slices.union(others), range(self.n_slices, end)
+                shards = Shards.at_least(len(shards) + len(Shards.for_texts(docs, self.waves)))
+            shards, homes = replace(shards, smooth=False), replace(Shards.at_least(len(asking)), smooth=False)
+            exchange = _Exchange(shards, homes, self.min_count, self.waves, range(self.n_slices), asking)
+            tallies = exchange.count(slices, work)
+
+            spectra = np.zeros((ORDER, 6))
+            for place, size in tallies.where("kind = 'spectrum'").groupBy("address").sum("size").collect():
+                spectra.flat[place] = size
+            score = partial(_score_slice, exchange, spectra, self.vocabulary.size, self.vocabulary.n_rare, summarize)
+            parts = exchange.deliver(slices, tallies, score, f"text_key binary, {columns}")
+            return materialize(reduce(DataFrame.union, map(work.save, parts)).dropDuplicates(["text_key"]))
 
 
 def tokenize(texts: pa.Array) -> Tokens:
-    """The model's tokens of some texts."""
-    words = Words(texts)
-    return tokens_of(words, words.hashes())
-
-
-def tokens_of(words: Words, hashes: np.ndarray) -> Tokens:
     """Words as they stand. Punctuation that stands alone joins the word before it, or it would pass for fluent text."""
+    words = Words(texts)
     leads = ~words.are_symbols()
     leads[words.offsets[:-1][words.counts > 0]] = True
     starts = np.flatnonzero(leads)
-    return Tokens.closed(np.add.reduceat(hashes, starts), np.searchsorted(starts, words.offsets))
+    return Tokens.closed(np.add.reduceat(words.hashes(), starts), np.searchsorted(starts, words.offsets))
 
 
 def train_kneser_ney(
-    docs: DataFrame, max_words: int = 400_000, max_ngrams: int = 800_000, min_count: int = 2, waves: int = 3
+    docs: DataFrame, max_words: int = 400_000, min_count: int = 2, waves: int = 3, save: Save = materialize
 ) -> KneserNey:
-    """Count every ``text`` of ``docs``; null counts as empty.
+    """The model of every ``text`` of ``docs``; null counts as empty. Without documents it is uniform.
 
-    The model tells up to ``max_words`` words apart and stores up to ``max_ngrams`` bigrams and trigrams that occur
-    ``min_count`` times or more, at about 30 bytes each. Without documents it is uniform.
+    Every bigram and trigram that occurs ``min_count`` times or more has its own share, in a corpus of any size. The
+    others count towards their context's back-off weight, so that a text is not found fluent on its own evidence alone.
 
-    The n-grams are counted in ``waves``, by their last word. Each reads the texts anew, and takes only its part of the
-    disk that all counts would. Their number has no effect on the model.
+    Tasks hold the numbers of up to ``max_words`` words, and all others are joined on. The n-grams are counted in
+    ``waves``, each of which takes only its part of the disk that all counts would. Neither has any effect on a score.
     """
-    if max_words + 2 > 1 << WORD_BITS:
-        raise ValueError(f"Word numbers have only {WORD_BITS} bits")
     texts = docs.select("text")
-    shards = Shards.for_texts(texts, waves)
-    tally = partial(_tally, shards=shards, min_count=min_count)
-    with workspace(docs.sparkSession) as work:
-        vocabulary = _vocabulary(texts, max_words, work)
-        of_waves = {3: [], 2: []}
-        for wave in range(waves):
-            send = partial(_send_trigrams, vocabulary, shards, wave, waves)
-            trigrams = work.save(tally(map_texts(texts, send, PARCEL_COLUMNS, SENDER_BYTES), 3))
-            of_waves[2].append(work.save(tally(trigrams.where("kind = 'ngrams'"), 2)))
-            of_waves[3].append(work.save(trigrams.where("kind != 'ngrams'")))
-            work.discard(trigrams)
-        tallies = {order: reduce(DataFrame.union, parts) for order, parts in of_waves.items()}
-        tallies[1] = work.save(tally(tallies[2].where("kind = 'ngrams'"), 1))
-        discounts = {order: _discounts(rows) for order, rows in tallies.items()}
-        return KneserNey(vocabulary, _levels(_frequent_records(tallies, max_ngrams), discounts))
-
+    with workspace(docs.sparkSession):
+        vocabulary = Vocabulary.of(texts, tokenize, max_words, save)
+        corpus, n_slices = vocabulary.encode(texts, 0, waves, save)
+    return KneserNey(vocabulary, corpus, n_slices, Shards.for_texts(texts, waves), min_count, waves)
 
-def _vocabulary(texts: DataFrame, max_words: int, work: Workspace) -> Vocabulary:
-    counts = work.save(count_tokens(texts, tokenize).where(F.col("token") != END))
-    hashes, frequencies = frequent_tokens(counts, max_words)
-    numbers = np.append(np.argsort(np.argsort(-frequencies, kind="stable")) + 2, UNKNOWN).astype(np.int32)
-    vocabulary = Vocabulary(SortedHashes(hashes), numbers, counts.count() - len(hashes))
-    work.discard(counts)
-    return vocabulary
 
+@dataclass(frozen=True)
+class _Exchange:
+    """The way from the ``counted`` and ``asking`` slices to the n-grams' ``shards``, and back to the slices' ``homes``.
 
-def _send_trigrams(vocabulary: Vocabulary, shards: Shards, wave: int, waves: int, docs: pa.RecordBatch) -> Arrays:
-    trigrams = vocabulary.trigrams(tokenize(docs["text"]))
-    trigrams, counts = np.unique(trigrams[_last_words(trigrams, 1) % waves == wave], return_counts=True)
-    return shards.send("ngrams", np.stack([trigrams, counts, np.zeros_like(counts)]), scramble(trigrams)).to_pydict()
-
-
-def _tally(parcels: DataFrame, order: int, shards: Shards, min_count: int) -> DataFrame:
-    """Add up the n-grams of each shard. The rows that come of it are of three kinds:
-
-    - ``spectrum``: ``size`` n-grams have the count ``address``, for the counts up to 4;
-    - ``frequent``: a parcel of the ``size`` n-grams that have the frequency ``address``, from ``min_count`` on;
-    - ``ngrams``: a parcel of records of the next lower order, on its way to their shards.
+    A wave has the trigrams of some middle words, and so all that count towards their first and their last two words.
+    Single words are counted in one more wave after these.
     """
 
-    def tally_shard(own: pa.Table) -> pa.Table:
-        records = _add_up(received(own, "ngrams", _FIELDS))
-        rows = [("spectrum", count, None, int((records[1] == count).sum())) for count in range(1, 5)]
-
-        # No n-gram is more frequent, in this sense, than its context or its last words. All words are kept.
-        frequencies = np.maximum(records[1], records[2])
-        repeats = (frequencies >= min_count) | (order == 1)
-        sizes = np.unique(frequencies[repeats], return_counts=True)[1].tolist()
-        frequent = deal(records.compress(repeats, axis=1), frequencies[repeats])
-        rows += [("frequent", frequency, parcel, size) for (frequency, parcel), size in zip(frequent.items(), sizes)]
-
-        kept = pa.table(list(map(list, zip(*rows))), names=["kind", "address", "parcel", "size"])
-        shorter = _add_up(_shorter_records(records, order))
-        return pa.concat_tables([kept, shards.send("ngrams", shorter, scramble(shorter[0]))], promote_options="default")
-
-    return shards.gather(parcels).applyInArrow(tally_shard, f"{PARCEL_COLUMNS}, size long")
-
-
-def _shorter_records(records: np.ndarray, order: int) -> np.ndarray:
-    """Each n-gram adds one to the count of its last words, and its own count to the total of its context."""
-    ngrams, counts, _ = records.compress(records[1] > 0, axis=1)
-    contexts, endings = ngrams >> WORD_BITS, _last_words(ngrams, order - 1)
-    as_ending = np.stack([endings, np.ones_like(counts), np.zeros_like(counts)])
-    if order < ORDER:
-        return np.hstack([as_ending, np.stack([contexts, np.zeros_like(counts), counts])])
-    # Two words are a context just as often as an ending, and texts start as often as they end. That saves half of the
-    # records, and keeps all of a bigram's in one wave.
-    is_end = _last_words(ngrams, 1) == BOUNDARY
-    as_ending[2] = np.where(is_end, 0, counts)
-    return np.hstack([as_ending, [[BOUNDARY], [0], [counts[is_end].sum()]]])
-
-
-def _add_up(records: np.ndarray) -> np.ndarray:
-    order = np.argsort(records[0])
-    ngrams = records[0, order]
-    starts = run_offsets(ngrams)[:-1]
-    return np.stack([ngrams[starts], *[np.add.reduceat(field[order], starts) for field in records[1:]]])
+    shards: Shards
+    homes: Shards
+    min_count: int
+    waves: int
+    counted: range
+    asking: range
+
+    def count(self, slices: DataFrame, work: Workspace) -> DataFrame:
+        """The answers to all questions, and rows of the kind ``spectrum``."""
+        is_record = F.col("kind").isin(*_N_VALUES)
+
+        def tally(kind: str, n_words: int, wave: int, *longer: DataFrame) -> DataFrame:
+            asked = slices.select("number", "words").mapInArrow(partial(self._ask, kind, n_words, wave), PARCEL_COLUMNS)
+            passed_on = [rows.where(F.col("kind") == kind).drop("size") for rows in longer]
+            gathered = self.shards.gather(reduce(DataFrame.union, passed_on, asked))
+            columns = f"{PARCEL_COLUMNS}, size long"
+            return work.save(gathered.applyInArrow(lambda own: self._tally(kind, n_words, wave, own), columns))
+
+        of_trigrams, of_pairs = [], []
+        for wave in range(self.waves):
+            trigrams = tally("counts", 3, wave)
+            of_pairs += [tally(kind, 2, wave, trigrams) for kind in _N_VALUES]
+            of_trigrams.append(work.save(trigrams.where(~is_record)))
+            work.discard(trigrams)
+        of_words = [tally(kind, 1, self.waves, *of_pairs) for kind in _N_VALUES]
+        return reduce(DataFrame.union, [*of_trigrams, *of_pairs, *of_words]).where(~is_record)
+
+    def deliver(
+        self, slices: DataFrame, tallies: DataFrame, derive: Callable[[pa.Table, pa.Table], pa.Table], columns: str
+    ) -> Iterator[DataFrame]:
+        """The rows that ``derive`` makes of each asking slice and its answers, in as many parts as there are waves."""
+        number = F.col("number")
+        for part in range(self.waves):
+            own = slices.where((number >= self.asking.start) & (number % self.homes.fan_out % self.waves == part))
+            answers = tallies.where(f"kind != 'spectrum' AND address % {self.waves} = {part}").drop("size")
+            at_home = own.withColumn("home", self.homes.address(number)).groupBy("home")
+            yield at_home.cogroup(self.homes.gather(answers)).applyInArrow(lambda row, got: derive(row, got), columns)
+
+    def questions(self, words: np.ndarray, n_words: int, wave: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+        """The places of a slice's tokens that are in the wave, and by kind the n-gram that each asks for."""
+        previous = np.roll(words, 1)
+        if n_words == 1:
+            return np.arange(len(words)), {"counts": words[None], "contexts": previous[None]}
+        places = np.flatnonzero(previous % self.waves == wave)
+        # A text starts after two boundaries.
+        first = np.where(previous[places] == BOUNDARY, BOUNDARY, previous[places - 1])
+        trigrams = np.stack([first, previous[places], words[places]])
+        return places, {"counts": trigrams} if n_words == ORDER else {"counts": trigrams[1:], "contexts": trigrams[:2]}
+
+    def answers(self, parcels: pa.Table, kind: str, wave: int, ngrams: np.ndarray) -> np.ndarray:
+        """The values of the n-grams of one of a slice's :meth:`questions`."""
+        distinct, which = _distinct(ngrams)
+        records = received(parcels, f"{kind} {len(ngrams)} {wave}", 1 + _N_ANSWERED[kind])
+        small = np.min_scalar_type(len(self.shards))
+        asked = np.argsort(self._shard_of(distinct).astype(small), kind="stable")
+        places = np.empty_like(asked)
+        places[asked] = np.argsort(records[0].astype(small), kind="stable")
+        return records[1:].take(places[which], axis=1)
+
+    def _shard_of(self, ngrams: np.ndarray) -> np.ndarray:
+        return reduce(lambda hashes, words: scramble(hashes + words), ngrams, 0) % len(self.shards)
+
+    def _send(self, kind: str, asker: int, ngrams: np.ndarray, values: list[np.ndarray]) -> pa.Table:
+        """Parcels of the distinct n-grams with the sums of their first ``values``. All further ones are 0."""
+        distinct, which = _distinct(ngrams)
+        zeros = np.zeros((_N_VALUES[kind] - len(values), distinct.shape[1]), np.int64)
+        records = np.vstack([np.full(distinct.shape[1], asker), distinct, *_sums(which, values), zeros])
+        return self.shards.send(kind, records, self._shard_of(distinct))
+
+    def _ask(self, kind: str, n_words: int, wave: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            asks, counts = row["number"] in self.asking, row["number"] in self.counted and n_words == ORDER
+            if asks or counts:
+                ngrams = self.questions(unpack_words(row["words"]), n_words, wave)[1][kind]
+                values = [np.ones(ngrams.shape[1])] if counts else []
+                yield from self._send(kind, row["number"] if asks else _UNASKED, ngrams, values).to_batches()
+
+    def _tally(self, kind: str, n_words: int, wave: int, parcels: pa.Table) -> pa.Table:
+        """Add up the records of one shard, answer those that ask, and pass counts on to the next lower order."""
+        records = received(parcels, kind, 1 + n_words + _N_VALUES[kind])
+        ngrams, which = _distinct(records[1 : 1 + n_words])
+        sums = np.stack(_sums(which, records[1 + n_words :]))
+        asks = records[0] != _UNASKED
+        askers = records[0, asks]
+        del records
+
+        rows = [pa.table({"size": pa.array([], pa.int64())})]
+        if kind == "counts":
+            shared = sums[0] * ((sums.sum(axis=0) >= self.min_count) | (n_words == 1))
+            seen = sums[0] > 0
+            rows += self._pass_on(ngrams.compress(seen, axis=1), sums[0, seen], shared[seen])
+            sums = shared[None]
+        answers = np.vstack([np.repeat(self._shard_of(ngrams[:, :1]), len(askers)), sums.take(which[asks], axis=1)])
+        rows.append(self.homes.send(f"{kind} {n_words} {wave}", answers, askers))
+        return pa.concat_tables(rows, promote_options="default")
+
+    def _pass_on(self, ngrams: np.ndarray, counts: np.ndarray, shared: np.ndarray) -> Iterator[pa.Table]:
+        """Each n-gram adds one to the count of its last words, and its own count to its context.
+
+        The spectrum of an order is the number of n-grams with each count up to 4, that of all, and their total count.
+        """
+        sizes = np.array([*[(counts == count).sum() for count in range(1, 5)], len(counts), counts.sum()])
+        places = (len(ngrams) - 1) * len(sizes) + np.arange(len(sizes))
+        yield pa.table({"kind": pa.repeat("spectrum", len(sizes)), "address": places, "size": sizes})
+        if len(ngrams) > 1:
+            # More occurrences than are needed to reach the least count would only take room.
+            further = [np.minimum(counts - 1, max(self.min_count - 1, 0))] if len(ngrams) == ORDER else []
+            yield self._send("counts", _UNASKED, ngrams[1:], [np.ones(len(counts)), *further])
+            continuing = [shared == 1, shared == 2, shared >= 3, np.maximum(shared - 3, 0), counts - shared]
+            yield self._send("contexts", _UNASKED, ngrams[:-1], continuing)
+
+
+def _score_slice(
+    exchange: _Exchange,
+    spectra: np.ndarray,
+    n_outcomes: int,
+    n_rare: int,
+    summarize: Summarize,
+    row: pa.Table,
+    parcels: pa.Table,
+) -> pa.Table:
+    words = unpack_words(row["words"][0].as_py())
+
+    def answers(n_words: int, wave: int) -> list[np.ndarray]:
+        places, questions = exchange.questions(words, n_words, wave)
+        return [places, *[exchange.answers(parcels, kind, wave, ngrams) for kind, ngrams in questions.items()]]
+
+    once, twice, _, _, n_seen, total = spectra[0]
+    more = n_seen - once - twice
+    no_context = np.array([[once], [twice], [more], [total - once - 2 * twice - 3 * more], [0]])
+    _, word_counts, word_contexts = answers(1, exchange.waves)
+    plain = _interpolate(word_counts[0], no_context, spectra[0], 1 / n_outcomes)
+    short, full = np.empty_like(plain), np.empty_like(plain)
+    for wave in range(exchange.waves):
+        places, pair_counts, pair_contexts = answers(2, wave)
+        short[places] = _interpolate(pair_counts[0], word_contexts.take(places, axis=1), spectra[1], plain[places])
+        full[places] = _interpolate(answers(3, wave)[1][0], pair_contexts, spectra[2], short[places])
+
+    n_sharing = np.where(words == UNKNOWN, n_rare + 1, 1)
+    offsets = np.append(0, np.flatnonzero(words == BOUNDARY) + 1)
+    summary = summarize([plain / n_sharing, short / n_sharing, full / n_sharing], offsets)
+    return pa.table({"text_key": row["keys"][0].values, **summary})
+
+
+def _interpolate(
+    counts: np.ndarray, contexts: np.ndarray, spectrum: np.ndarray, lower: np.ndarray | float
+) -> np.ndarray:
+    """An n-gram's share is its discounted count over its context's total. What is not shared out backs off."""
+    discounts = _discounts(spectrum[:4])
+    once, twice, more, beyond, unshared = contexts
+    totals = once + 2 * twice + 3 * more + beyond + unshared
+    freed = discounts[1] * once + discounts[2] * twice + discounts[3] * more + unshared
+    kept = counts - discounts[np.minimum(counts, 3)]
+    return np.where(totals > 0, (kept + freed * lower) / np.maximum(totals, 1), lower)
 
 
-def _discounts(tally: DataFrame) -> np.ndarray:
-    spectrum = dict(tally.where("kind = 'spectrum'").groupBy("address").sum("size").collect())
-    having = np.array([spectrum.get(count, 0) for count in range(1, 5)], float)
+def _discounts(having: np.ndarray) -> np.ndarray:
     if not having.all():
         return _FALLBACK_DISCOUNTS
     counts = np.arange(1, 4)
@@ -201,35 +274,28 @@ def _discounts(tally: DataFrame) -> np.ndarray:
     return np.append(0, np.where(estimates > 0, estimates, _FALLBACK_DISCOUNTS[1:]))
 
 
-def _frequent_records(tallies: dict[int, DataFrame], max_ngrams: int) -> Iterator[np.ndarray]:
-    """By order, the records of the empty context, of all words and of the longer n-grams that fit in the model."""
-    frequent = {order: tally.where("kind = 'frequent'") for order, tally in tallies.items()}
-    spectrum = frequent[2].union(frequent[3]).groupBy("address").sum("size").orderBy(F.desc("address"))
-    fits = F.col("address") >= least_count(spectrum.limit(max_ngrams + 1).collect(), max_ngrams)
-    yield _add_up(collect_records(tallies[1].where("kind = 'ngrams'"), _FIELDS + 1)[:_FIELDS])
-    for rows in (frequent[1], frequent[2].where(fits), frequent[3].where(fits)):
-        yield collect_records(rows, _FIELDS)
+def _distinct(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct columns in sorted order, and which of them each column is."""
+    which, radix = ngrams[0] if len(ngrams) > 1 else _ranks(ngrams[0]), ngrams.max(initial=0) + 1
+    for words in ngrams[1:]:
+        if (int(which.max(initial=0)) + 1) * int(radix) >= 1 << 63:
+            which = _ranks(which)
+        which = _ranks(which * radix + words)
+    places = np.empty(which.max(initial=-1) + 1, np.int64)
+    places[which] = np.arange(len(which))
+    return ngrams.take(places, axis=1), which
 
 
-def _levels(records_by_order: Iterable[np.ndarray], discounts: dict[int, np.ndarray]) -> list[Level]:
-    """An n-gram's share is its discounted count over its context's total. What is not shared out backs off."""
-    levels, context_totals = [], None
-    for order, records in enumerate(records_by_order):
-        by_hash = np.argsort(scramble(records[0]))
-        for field in records:
-            field[:] = field[by_hash]
-        ngrams, counts, totals = records
-        shares = np.zeros(len(ngrams) + 1, np.float32)
-        if order:
-            contexts = levels[-1].hashes.find(scramble(ngrams >> WORD_BITS))
-            discounted = counts - discounts[order][np.minimum(counts, 3)]
-            discounted /= context_totals[contexts]
-            shares[:-1] = discounted
-            levels[-1].back_offs[:-1] = 1 - np.bincount(contexts, discounted, len(context_totals))
-        levels.append(Level(SortedHashes(scramble(ngrams)), shares, np.ones_like(shares)))
-        context_totals = totals.copy()
-    return levels
-
-
-def _last_words(ngrams: np.ndarray, n_words: int) -> np.ndarray:
-    return ngrams & ((1 << WORD_BITS * n_words) - 1)
+def _ranks(keys: np.ndarray) -> np.ndarray:
+    """How many distinct keys are below each. Sorting keys with their places attached is faster than ``argsort``."""
+    bits = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + bits > 63:
+        return np.unique(keys, return_inverse=True)[1]
+    ordered = np.sort(keys << bits | np.arange(len(keys)))
+    ranks = np.zeros(len(keys), np.int64)
+    ranks[ordered[1:] & (1 << bits) - 1] = np.cumsum(ordered[1:] ^ ordered[:-1] >= 1 << bits)
+    return ranks
+
+
+def _sums(which: np.ndarray, values: Iterable[np.ndarray]) -> list[np.ndarray]:
+    return [np.bincount(which, field).astype(np.int64) for field in values]

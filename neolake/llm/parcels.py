@@ -6,7 +6,7 @@ shard. Records are the columns of an ``int64`` matrix. The number of shards grow
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import pairwise
 from typing import Self
@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from neolake.llm.arrays import run_offsets
@@ -29,26 +29,48 @@ SHARD_BYTES = 6 << 20
 # With more addresses than this for one sender, parcels would hold too few records to be worth packing.
 MAX_FAN_OUT = 1024
 
+# Added to the width of a field that is packed as it stands.
+_PLAIN = 16
+
 
 @dataclass(frozen=True)
 class Shards:
-    """``fan_out ** hops`` shards. Where they are too many for one shuffle, records get there digit by digit."""
+    """``fan_out ** hops`` shards. Where they are too many for one shuffle, records get there digit by digit.
+
+    In ``smooth`` records all fields lie close to those of their neighbours. In others, only the sorted fields do.
+    """
 
     fan_out: int
     hops: int
+    smooth: bool = True
 
     @classmethod
     def for_texts(cls, texts: DataFrame, waves: int = 1) -> Self:
         """Enough shards to keep the cluster busy, and for each to fit in a task if records come in so many waves."""
         n_bytes = texts.agg(F.zeroifnull(F.sum(F.octet_length("text")))).first()[0]
         n_partitions = min(int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")), MAX_FAN_OUT)
-        n_shards = max(n_bytes / SHARD_BYTES, n_partitions) / waves
+        return cls.at_least(max(n_bytes / SHARD_BYTES, n_partitions) / waves)
+
+    @classmethod
+    def at_least(cls, n_shards: float) -> Self:
+        """So many shards or more, in as few hops as possible."""
+        n_shards = max(n_shards, 1)
         hops = max(1, math.ceil(math.log(n_shards, MAX_FAN_OUT)))
         return cls(math.ceil(n_shards ** (1 / hops)), hops)
 
+    def __len__(self) -> int:
+        return self.fan_out**self.hops
+
+    def address(self, number: Column) -> Column:
+        """The address at which the records arrive that have this number, which is not negative, for a hash."""
+        address = F.lit(0).cast("long")
+        for hop in range(self.hops):
+            address = address * self.fan_out + F.floor(number / self.fan_out**hop) % self.fan_out
+        return address
+
     def send(self, kind: str, records: np.ndarray, hashes: np.ndarray) -> pa.Table:
         """Rows of ``PARCEL_COLUMNS`` that take each record to the shard of its hash."""
-        return self._onward(kind, 0, records, hashes % self.fan_out**self.hops)
+        return self._onward(kind, 0, records, hashes % len(self))
 
     def gather(self, parcels: DataFrame) -> GroupedData:
         """The parcels grouped by shard, to be opened with :func:`received`."""
@@ -66,7 +88,7 @@ class Shards:
     def _onward(self, kind: str, address: int, records: np.ndarray, digits: np.ndarray) -> pa.Table:
         """Move one more digit of each record's shard into the address. The others travel as a last field."""
         rest, digit = np.divmod(digits, self.fan_out)
-        parcels = deal(np.vstack([records, rest]), digit)
+        parcels = deal(np.vstack([records, rest]), digit, self.smooth)
         return pa.table(
             {
                 "kind": pa.repeat(kind, len(parcels)),
@@ -81,24 +103,13 @@ def received(parcels: pa.Table, kind: str, n_fields: int) -> np.ndarray:
     return unpack(parcels["parcel"].filter(pc.equal(parcels["kind"], kind)).to_pylist(), n_fields + 1)[:-1]
 
 
-def collect_records(parcels: DataFrame, n_fields: int) -> np.ndarray:
-    """The records, of bounded number, in the column ``parcel``. Tasks first merge their parcels, which may be tiny."""
-
-    def merge(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            records = unpack(batch["parcel"].to_pylist(), n_fields)
-            yield pa.record_batch({"parcel": [_pack(records, zstandard.ZstdCompressor())]})
-
-    merged = parcels.select("parcel").mapInArrow(merge, "parcel binary").collect()
-    return unpack([bytes(row.parcel) for row in merged], n_fields)
-
-
-def deal(records: np.ndarray, labels: np.ndarray) -> dict[int, bytes]:
+def deal(records: np.ndarray, labels: np.ndarray, smooth: bool = True) -> dict[int, bytes]:
     """One parcel for each label, which is not negative. Records keep their order, and pack best when sorted."""
     order = np.argsort(labels.astype(np.min_scalar_type(labels.max(initial=0))), kind="stable")
     runs = pairwise(run_offsets(labels[order]).tolist())
     compressor = zstandard.ZstdCompressor(level=1)
-    return {int(labels[order[start]]): _pack(records.take(order[start:end], 1), compressor) for start, end in runs}
+    parts = (order[start:end] for start, end in runs)
+    return {int(labels[part[0]]): _pack(records.take(part, 1), compressor, smooth) for part in parts}
 
 
 def unpack(parcels: Iterable[bytes], n_fields: int) -> np.ndarray:
@@ -106,17 +117,25 @@ def unpack(parcels: Iterable[bytes], n_fields: int) -> np.ndarray:
     return np.hstack([np.empty((n_fields, 0), np.int64), *map(_unpack, sorted(parcels))])
 
 
-def _pack(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
-    """Differences between neighbours, with the sign in the lowest bit, as one plane for each byte that is in use."""
+def _pack(records: np.ndarray, compressor: zstandard.ZstdCompressor, smooth: bool) -> bytes:
+    """Differences between neighbours, with the sign in the lowest bit, as one plane for each byte that is in use.
+
+    Unless the records are ``smooth``, fields that are not sorted stay as they are.
+    """
     steps = np.diff(records, axis=1, prepend=0)
+    plain = np.zeros(len(steps), bool) if smooth else steps[:, 1:].min(axis=1, initial=0) < 0
     folded = ((steps << 1) ^ (steps >> 63)).view("<u8")
+    folded[plain] = records[plain]
     widths = [max(1, (int(largest).bit_length() + 7) // 8) for largest in folded.max(axis=1)]
     planes = [field.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes() for field, width in zip(folded, widths)]
-    return bytes([len(widths), *widths]) + compressor.compress(b"".join(planes))
+    return bytes([len(widths), *(plain * _PLAIN + widths)]) + compressor.compress(b"".join(planes))
 
 
 def _unpack(parcel: bytes) -> np.ndarray:
-    widths, compressed = parcel[1 : 1 + parcel[0]], parcel[1 + parcel[0] :]
+    kinds, compressed = parcel[1 : 1 + parcel[0]], parcel[1 + parcel[0] :]
+    widths, stepped = [kind % _PLAIN for kind in kinds], np.array([kind < _PLAIN for kind in kinds])
     planes = iter(np.frombuffer(zstandard.decompress(compressed), np.uint8).reshape(sum(widths), -1))
-    folded = np.stack([sum(next(planes).astype(np.uint64) << 8 * at for at in range(width)) for width in widths])
-    return np.cumsum((folded >> 1).view(np.int64) ^ -(folded & 1).view(np.int64), axis=1)
+    fields = np.stack([sum(next(planes).astype(np.uint64) << 8 * at for at in range(width)) for width in widths])
+    records, folded = fields.view(np.int64), fields[stepped]
+    records[stepped] = np.cumsum((folded >> 1).view(np.int64) ^ -(folded & 1).view(np.int64), axis=1)
+    return records

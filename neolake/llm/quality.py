@@ -7,7 +7,6 @@ surprising if either score says so, and too predictable only if both do.
 """
 
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from neolake.llm.arrays import MULTIPLIER, covered, is_repeated, segment_sums
-from neolake.llm.kneser_ney import KneserNey, tokens_of, train_kneser_ney
+from neolake.llm.kneser_ney import KneserNey, train_kneser_ney
+from neolake.llm.numbering import text_key
 from neolake.llm.tasks import Arrays, per_text, workspace
 from neolake.llm.words import WORD_PATTERN, Words, window_hashes
 from neolake.operators import lookup
@@ -25,8 +25,10 @@ _SYMBOLS = bytes(code in b"#*$%&|<>" for code in range(256))
 _STARTS_CHARACTER = bytes(code & 0xC0 != 0x80 for code in range(256))
 _REPEAT_WINDOW = 3
 
+_MEASURES = "n_words long, word_chars long, n_symbols long, n_repeat_words long"
+
 # A surprise is a log10 perplexity; the plain one is that under the model's lowest order.
-_MEASURES = "n_words long, word_chars long, n_symbols long, n_repeat_words long, surprise double, plain_surprise double"
+_SURPRISES = "surprise double, plain_surprise double"
 
 # The quartiles of a normal distribution lie so many standard deviations apart.
 _QUARTILE_RANGE = 1.349
@@ -82,17 +84,27 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules(), model:
 def drop_low_quality(
     docs: DataFrame, rules: QualityRules = QualityRules(), model: KneserNey | None = None
 ) -> DataFrame:
-    """The rows that :func:`assess_quality` keeps, with all their columns. No text is shuffled."""
-    return _judge(docs, F.struct("*"), rules, model).where("reason IS NULL").select("row.*")
+    """The rows that :func:`assess_quality` keeps, with all their columns."""
+    key = ["text_key", "lang"]
+    judged = _judge(docs, F.struct("lang"), rules, model)
+    verdicts = materialize(judged.groupBy(*key).agg(F.max("reason").alias("reason"), F.count("*").alias("count")))
+    rows = docs.select(text_key().alias("text_key"), "lang", F.struct("*").alias("row"))
+    rejected = verdicts.where("reason IS NOT NULL")
+    return lookup(rows, rejected, key, "left_anti", counts=verdicts).select("row.*")
 
 
 def _judge(docs: DataFrame, row: Column, rules: QualityRules, model: KneserNey | None) -> DataFrame:
     """The measures of each text beside its ``row``, with the ``reason`` to reject it."""
-    measures = per_text("text", partial(_measure, model or train_kneser_ney(docs)), _MEASURES)
+    measures = per_text("text", _measure, _MEASURES).alias("measures")
     is_short = F.col("n_words") < rules.min_words
     is_repetitive = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
-    measured = docs.select(row.alias("row"), "lang", measures.alias("measures")).select("row", "lang", "measures.*")
-    with workspace(docs.sparkSession):
+    with workspace(docs.sparkSession) as work:
+        if model:
+            surprises = model.score(_surprises, _SURPRISES, docs)
+        else:
+            surprises = train_kneser_ney(docs, save=work.save).score(_surprises, _SURPRISES)
+        keyed = docs.select(row.alias("row"), "lang", text_key().alias("text_key"), measures)
+        measured = lookup(work.save(keyed.select("row", "lang", "text_key", "measures.*")), surprises, ["text_key"])
         measured = materialize(measured.withColumn("base_failed", is_short | is_repetitive))
 
     bands = materialize(
@@ -119,19 +131,22 @@ def _band(surprise: str, rules: QualityRules) -> Column:
     return F.struct(low.alias("low"), high.alias("high"))
 
 
-def _measure(model: KneserNey, texts: pa.Array) -> Arrays:
+def _surprises(by_order: list[np.ndarray], offsets: np.ndarray) -> Arrays:
+    plain, _, full = by_order
+    return {
+        "surprise": -segment_sums(np.log10(full), offsets) / np.diff(offsets),
+        "plain_surprise": -segment_sums(np.log10(plain), offsets) / np.diff(offsets),
+    }
+
+
+def _measure(texts: pa.Array) -> Arrays:
     words = Words(texts)
     hashes = words.hashes()
     rows, starts = words.windows(_REPEAT_WINDOW)
     repeats = is_repeated(window_hashes(hashes, range(_REPEAT_WINDOW))[starts] + rows * MULTIPLIER)
-
-    tokens = tokens_of(words, hashes)
-    plain, _, full = model.probabilities(model.vocabulary.trigrams(tokens))
     return {
         "n_words": words.counts,
         "word_chars": segment_sums(words.classify_bytes(_STARTS_CHARACTER) & words.in_word, words.byte_offsets),
         "n_symbols": segment_sums(words.classify_bytes(_SYMBOLS), words.byte_offsets),
         "n_repeat_words": segment_sums(covered(starts[repeats], _REPEAT_WINDOW, len(words)), words.offsets),
-        "surprise": -segment_sums(np.log10(full), tokens.offsets) / np.diff(tokens.offsets),
-        "plain_surprise": -segment_sums(np.log10(plain), tokens.offsets) / np.diff(tokens.offsets),
     }

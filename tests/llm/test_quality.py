@@ -4,18 +4,19 @@ import random
 from collections import Counter, defaultdict
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
-from neolake.llm.kneser_ney import UNKNOWN, WORD_BITS, tokenize, train_kneser_ney
+from neolake.llm.kneser_ney import train_kneser_ney
+from neolake.llm.numbering import text_key
 from neolake.llm.quality import QualityRules, assess_quality, drop_low_quality
+from neolake.llm.tasks import lists
 from tests.compare import values
 from tests.llm.corpus import documents, prose, words_of
 
 TEXTS = [None, "", *[prose(seed % 150, seed % 90) for seed in range(200)]]
 
 
-def textbook_probabilities(texts):
+def textbook_probabilities(texts, min_count=1):
     """Interpolated modified Kneser-Ney with dictionaries; the words seen once share one unknown word."""
     seen = Counter(word for text in texts for word in words_of(text))
     padded = [["|", "|", *[word if seen[word] > 1 else "?" for word in words_of(text)], "|"] for text in texts]
@@ -31,26 +32,57 @@ def textbook_probabilities(texts):
         followers = defaultdict(list)
         for ngram, count in counts[order].items():
             followers[ngram[:-1]].append(count)
-        freed = {context: sum(discounts[min(count, 3)] for count in own) for context, own in followers.items()}
+        occurrences = Counter(trigram[-order:] for trigram in trigrams)
+        shares, freed = Counter(), Counter()
+        for ngram, count in counts[order].items():
+            if order == 1 or occurrences[ngram] >= min_count:
+                shares[ngram] = count - discounts[min(count, 3)]
+            freed[ngram[:-1]] += count - shares[ngram]
         for place, ngram in enumerate(trigram[-order:] for trigram in trigrams):
-            kept = counts[order][ngram] - discounts[min(counts[order][ngram], 3)]
+            kept = shares[ngram]
             probabilities[place] = (kept + freed[ngram[:-1]] * probabilities[place]) / sum(followers[ngram[:-1]])
     return [value / (n_rare + 1 if trigram[2] == "?" else 1) for value, trigram in zip(probabilities, trigrams)]
 
 
-def test_an_unpruned_model_equals_the_textbook(spark, spread_out):
-    model = train_kneser_ney(documents(spark, enumerate(TEXTS)), min_count=1)
-    found = model.probabilities(model.vocabulary.trigrams(tokenize(pa.array(TEXTS))))[-1]
-    assert np.allclose(found, textbook_probabilities(TEXTS), rtol=1e-4)
+def token_probabilities(model, docs, are_corpus=False):
+    """For each document, by id, the probabilities of its tokens."""
+    scored = model.score(
+        lambda by_order, offsets: {"found": lists(by_order[-1], offsets)},
+        "found array<double>",
+        None if are_corpus else docs,
+    )
+    keyed = docs.select("doc_id", text_key().alias("text_key"))
+    return [row.found for row in keyed.join(scored, "text_key").orderBy("doc_id").collect()]
+
+
+def test_the_model_equals_the_textbook_though_tasks_hold_few_words(spark, spread_out):
+    docs = documents(spark, enumerate(TEXTS))
+    found = token_probabilities(train_kneser_ney(docs, max_words=200, min_count=1), docs, are_corpus=True)
+    assert np.allclose(np.concatenate(found), textbook_probabilities(TEXTS), rtol=1e-9, atol=0)
+
+
+def test_other_texts_are_scored_but_not_counted_and_all_next_words_sum_to_one(spark):
+    model = train_kneser_ney(documents(spark, enumerate(TEXTS)), max_words=200)
+    assert 100 < len(model.vocabulary.numbers) + 1 <= 202 < model.vocabulary.size
+    seen = Counter(word for text in TEXTS for word in words_of(text))
+    outcomes = ["unseen", "", *[word for word in seen if seen[word] > 1]]
+    words = f"{TEXTS[80]} never seen".split()
+    histories = [words[max(0, end - 2) : end] for end in range(len(words) + 1)]
+    texts = [*TEXTS, *[" ".join([*history, word]) for history in histories for word in outcomes]]
+    found = iter(token_probabilities(model, documents(spark, enumerate(texts))))
+    of_corpus = np.concatenate([next(found) for _ in TEXTS])
+    assert np.allclose(of_corpus, textbook_probabilities(TEXTS, min_count=2), rtol=1e-9, atol=0)
+    for history in histories:
+        unknown, *others = [next(found)[len(history)] for _ in outcomes]
+        assert sum(others) + unknown * (model.vocabulary.n_rare + 1) == pytest.approx(1, abs=1e-9)
 
 
-def test_a_pruned_model_keeps_its_bounds_and_still_sums_to_one(spark):
-    model = train_kneser_ney(documents(spark, enumerate(TEXTS)), max_words=200, max_ngrams=300)
-    n_outcomes = len(model.vocabulary.numbers) + 1
-    assert 100 < n_outcomes <= 202 and 100 < sum(len(level.shares) - 1 for level in model.levels[2:]) <= 300
-    for trigram in model.vocabulary.trigrams(tokenize(pa.array([f"{TEXTS[80]} never seen"]))):
-        probabilities = model.probabilities((trigram >> WORD_BITS << WORD_BITS) + np.arange(n_outcomes))[-1]
-        assert probabilities.sum() + probabilities[UNKNOWN] * model.vocabulary.n_rare == pytest.approx(1, abs=1e-4)
+def test_perplexities_do_not_depend_on_how_many_words_tasks_hold(spark):
+    docs = documents(spark, enumerate(TEXTS))
+    ends = np.cumsum([len(words_of(text)) + 1 for text in TEXTS])
+    logs = np.split(np.log10(textbook_probabilities(TEXTS, min_count=2)), ends[:-1])
+    found = assess_quality(docs, model=train_kneser_ney(docs, max_words=20)).orderBy("doc_id").collect()
+    assert [row.perplexity for row in found] == pytest.approx([10 ** -own.mean() for own in logs])
 
 
 def test_each_kind_of_text_gets_its_reason_by_the_band_of_its_language(spark):
