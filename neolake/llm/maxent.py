@@ -3,8 +3,8 @@
 ``P(word | history) = P(class | history) * P(word | class, history)``. Each factor is a softmax that starts from the
 add-one unigram distribution and adds one row of weights per feature of the history: the previous word, the previous
 two, and the words two and three places back. Features are hashed to the rows of a table of fixed size. The columns are
-the classes, or the *places* within a class. Frequent words have a place to themselves and rarer ones share one, so a
-softmax over any vocabulary is normalised exactly by a sum over a row.
+the classes, or the *places* within a class. The words that share a place are told apart by further factors of the same
+kind, one for each digit of their rank in it. So a softmax over any vocabulary is normalised exactly by sums over rows.
 
 Training takes synchronous gradient steps, each on its own share of the documents. Tasks compute the gradient of their
 texts, Spark adds these up, and only the sum, as large as the table, is collected.
@@ -13,13 +13,14 @@ texts, Spark adds these up, and only the sum, as large as the table, is collecte
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from neolake.llm.arrays import MULTIPLIER, SortedHashes, offsets_of, scramble, segment_sums
+from neolake.llm.arrays import MULTIPLIER, SortedHashes, offsets_of, run_offsets, scramble, segment_sums
 from neolake.llm.tasks import Arrays, lists, per_text, slices, workspace
 from neolake.llm.vocabulary import Tokens, count_tokens, frequent_tokens
 from neolake.llm.words import Words
@@ -38,12 +39,16 @@ _GRADIENT_BLOCKS = 256
 # Added to the curvature of every weight, so that a handful of observations moves it little.
 _DAMPING = 4.0
 
+# For some tokens: the rows in use, the true column, and all probabilities.
+Factor = tuple[np.ndarray, np.ndarray, np.ndarray]
+
 
 @dataclass(frozen=True)
 class Training:
     """``epochs`` passes over all texts, of ``steps`` steps each, for a table of ``2 ** hash_bits`` rows.
 
-    Tasks hold the counts of up to ``max_words`` frequent words. Those of all other words are joined on.
+    Tasks hold the counts of up to ``max_words`` frequent words. Those of all other words are joined on. These
+    count in a history like any word, but are predicted as one group, in which each keeps its unigram share.
     """
 
     hash_bits: int = 17
@@ -52,6 +57,18 @@ class Training:
     epochs: int = 1
 
 
+@dataclass(frozen=True)
+class Split:
+    """One digit of the ranks within cells. The words of a cell that agree in all higher digits make up a group.
+
+    A word's slot is ``group * WIDTH + digit``, or -1 if its cell is too small to need the digit.
+    ``prior[group, digit]`` is the unigram probability of the slot's words within their group.
+    """
+
+    slots: np.ndarray
+    prior: np.ndarray
+
+
 @dataclass(frozen=True)
 class Softmax:
     """The part of a model that tasks hold. Its size is bounded by the settings of :class:`Training`.
@@ -64,14 +81,12 @@ class Softmax:
     counts: np.ndarray
     cells: np.ndarray
     prior: np.ndarray
+    splits: list[Split]
     weights: np.ndarray
 
-    def factors(self, tokens: Tokens, numbers: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """For the class and then the place of each token: the rows in use, the true column, and all probabilities."""
-        one_back = tokens.previous(numbers, _START)
-        two_back = tokens.previous(one_back, _START)
-        features = np.stack([one_back, scramble(two_back) + one_back, two_back, tokens.previous(two_back, _START)])
-        features = scramble(features * _N_FEATURES + np.arange(_N_FEATURES)[:, None])
+    def factors(self, tokens: Tokens, numbers: np.ndarray) -> Iterator[Factor]:
+        """The factors for the class and then the place of each token."""
+        features = _features(tokens)
         classes, places = np.divmod(self.cells[numbers], WIDTH)
         # The last row of priors is that of the classes; the others are those within each class.
         priors = np.vstack([self.prior, self.prior.sum(axis=1)]).astype(np.float32)
@@ -79,6 +94,17 @@ class Softmax:
             rows = (features + given * MULTIPLIER >> 32) & (len(self.weights) - 1)
             yield rows, outcomes, self._softmax(rows, priors, given)
 
+    def word_factors(self, tokens: Tokens, numbers: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, Factor]]:
+        """For each split: the tokens that need it, the prior of their slots, and the factor."""
+        features = _features(tokens)
+        first_group = WIDTH + 1
+        for split in self.splits:
+            needing = np.flatnonzero(split.slots[numbers] >= 0)
+            groups, digits = np.divmod(split.slots[numbers[needing]].astype(np.int64), WIDTH)
+            rows = (features.take(needing, 1) + (first_group + groups) * MULTIPLIER >> 32) & (len(self.weights) - 1)
+            yield needing, split.prior[groups, digits], (rows, digits, self._softmax(rows, split.prior, groups))
+            first_group += len(split.prior)
+
     def _softmax(self, rows: np.ndarray, priors: np.ndarray, given: np.ndarray) -> np.ndarray:
         probabilities = np.empty((WIDTH, len(given)), np.float32)
         for start in range(0, len(given), _BATCH_TOKENS):
@@ -165,7 +191,31 @@ def _unigram_softmax(hashes: np.ndarray, counts: np.ndarray, total: int, trainin
         start = end
     prior[rare_cell] = total - reached[-1]
     weights = np.zeros((1 << training.hash_bits, WIDTH), np.float32)
-    return Softmax(SortedHashes(hashes), np.append(counts, 0), cells, prior.reshape(WIDTH, WIDTH) / total, weights)
+    prior, splits = prior.reshape(WIDTH, WIDTH) / total, list(_splits(by_frequency, cells, counts))
+    return Softmax(SortedHashes(hashes), np.append(counts, 0), cells, prior, splits, weights)
+
+
+def _splits(by_frequency: np.ndarray, cells: np.ndarray, counts: np.ndarray) -> Iterator[Split]:
+    """As many splits as it takes to tell all words of the largest cell apart."""
+    borders = run_offsets(cells[by_frequency])
+    sizes = np.diff(borders)
+    ranks, sizes = np.arange(len(by_frequency)) - np.repeat(borders[:-1], sizes), np.repeat(sizes, sizes)
+    unit = 1
+    while (needing := sizes > unit).any():
+        words, own = by_frequency[needing], ranks[needing]
+        groups = np.cumsum(own % (unit * WIDTH) == 0) - 1
+        slots = np.full(len(cells), -1, np.int32)
+        slots[words] = groups * WIDTH + own // unit % WIDTH
+        masses = np.bincount(slots[words], counts[words] + 1, (groups[-1] + 1) * WIDTH).reshape(-1, WIDTH)
+        yield Split(slots, (masses / masses.sum(axis=1, keepdims=True)).astype(np.float32))
+        unit *= WIDTH
+
+
+def _features(tokens: Tokens) -> np.ndarray:
+    one_back = tokens.previous(tokens.hashes, _START)
+    two_back = tokens.previous(one_back, _START)
+    features = np.stack([one_back, scramble(two_back) + one_back, two_back, tokens.previous(two_back, _START)])
+    return scramble(features * _N_FEATURES + np.arange(_N_FEATURES)[:, None])
 
 
 def _feature_counts(texts: DataFrame, softmax: Softmax) -> np.ndarray:
@@ -183,7 +233,9 @@ def _count_features(softmax: Softmax, batches: Iterable[pa.RecordBatch]) -> Iter
     observed, expected = counts = np.zeros((2, WIDTH, len(softmax.weights)))
     for texts in (batch["text"][part] for batch in batches for part in slices(batch["text"])):
         tokens = tokenize(texts)
-        for rows, outcomes, probabilities in softmax.factors(tokens, softmax.words.find(tokens.hashes)):
+        numbers = softmax.words.find(tokens.hashes)
+        of_words = (factor for _, _, factor in softmax.word_factors(tokens, numbers))
+        for rows, outcomes, probabilities in chain(softmax.factors(tokens, numbers), of_words):
             np.add.at(observed.reshape(-1), (outcomes * len(softmax.weights) + rows).ravel(), 1.0)
             for column, of_column in zip(expected, probabilities):
                 # One column in single precision stays in the processor's cache while it is scattered into.
@@ -206,10 +258,12 @@ def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _score(softmax: Softmax, texts: pa.Array) -> Arrays:
     tokens = tokenize(texts)
     numbers = softmax.words.find(tokens.hashes)
-    # Within its cell a word keeps its unigram share, so the model differs from the unigram by the cell's odds alone.
+    # The model differs from the unigram by the odds of each factor over its prior.
     odds = 1 / softmax.prior.ravel()[softmax.cells[numbers]]
     for _, outcomes, probabilities in softmax.factors(tokens, numbers):
         odds *= probabilities[outcomes, np.arange(len(outcomes))]
+    for needing, prior, (_, outcomes, probabilities) in softmax.word_factors(tokens, numbers):
+        odds[needing] *= probabilities[outcomes, np.arange(len(outcomes))] / prior
     return {
         "n_tokens": np.diff(tokens.offsets),
         "log_counts": segment_sums(np.log10(softmax.counts[numbers] + 1), tokens.offsets),

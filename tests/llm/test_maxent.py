@@ -63,3 +63,28 @@ def test_training_does_not_depend_on_how_texts_are_dealt_to_tasks(spark, spread_
     monkeypatch.setattr("neolake.llm.maxent._TOKENS_PER_TASK", 5000)
     again = train_maxent(documents(spark, enumerate(TEXTS)).repartition(4), SMALL)
     assert np.allclose(again.softmax.weights, model.softmax.weights, atol=1e-4)
+
+
+def test_the_history_tells_the_words_of_one_cell_apart_and_they_still_sum_to_one(spark):
+    texts = [f"ask{n} reply{n}" for n in range(3000)] * 10
+    model = train_maxent(documents(spark, enumerate(texts)))
+    softmax, tokens = model.softmax, tokenize(pa.array([f"ask0 {word}" for word in " ".join(texts[:3000]).split()]))
+    numbers = softmax.words.find(tokens.hashes)
+    cells = softmax.cells[numbers[1::3]]
+    mates = np.flatnonzero(cells == cells[1])
+    pairs = [f"ask0 reply{mate // 2}" for mate in mates if mate % 2]
+    (_, right), *wrong = values(score_texts(documents(spark, enumerate(pairs)), model), "doc_id", "score")
+    assert right > np.median([score for _, score in wrong]) + 0.3
+
+    in_cell = np.ones(len(numbers))
+    for needing, _, (_, digits, probabilities) in softmax.word_factors(tokens, numbers):
+        in_cell[needing] *= probabilities[digits, np.arange(len(digits))]
+    assert len(softmax.splits) > 1 and in_cell[1::3][mates].sum() == pytest.approx(1, abs=1e-4)
+
+
+def test_words_that_tasks_do_not_hold_differ_as_history(spark):
+    texts = [f"cue{n} {'odd' if n % 2 else 'even'}" for n in range(20)] * 30
+    model = train_maxent(documents(spark, enumerate(texts)), replace(SMALL, max_words=3))
+    scored = score_texts(documents(spark, enumerate(["cue1 odd", "cue2 odd"])), model)
+    (_, right), (_, wrong) = values(scored, "doc_id", "score")
+    assert right > wrong + 0.3
