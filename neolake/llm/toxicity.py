@@ -27,7 +27,6 @@ _FEATURES = {
 _PULL_TO_DEFAULTS = 0.5
 
 _STEM_LENGTHS = range(4, 9)
-_MAX_CANDIDATES = 5000
 
 # A candidate is so many times more common in toxic examples than in clean ones.
 _MIN_LIFT = 8
@@ -100,7 +99,6 @@ def _candidate_terms(examples: DataFrame) -> pa.Table:
         .fillna({"n_clean": 0})
         .where(F.size("examples").cast("long") * n_clean > _MIN_LIFT * n_toxic * F.greatest("n_clean", F.lit(0.5)))
         .orderBy(F.desc(F.size("examples") - F.col("n_clean")), F.desc(F.length("term")), "term")
-        .limit(_MAX_CANDIDATES)
         .toArrow()
     )
 

@@ -1,5 +1,8 @@
 """The grammar on clauses of each kind, and learning from labels. The insults and threats are made up for the tests."""
 
+import random
+import string
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -67,3 +70,15 @@ def test_the_stem_of_unknown_insults_is_learned_but_not_the_words_of_a_copied_te
     unseen = [f"zorblig {prose(1, 50)} Zorblé", f"harmless rarity {prose(2, 50)}", "you are not a zorblig"]
     scored = score_toxicity(documents(spark, enumerate(unseen)), model)
     assert values(scored.selectExpr("doc_id", "score >= 0.3 AS toxic")) == [(0, True), (1, False), (2, False)]
+
+
+def test_an_insult_is_learned_however_many_terms_rank_above_it(spark):
+    # Made up for the test: a much-copied text whose random words give over 7,000 terms, and a rarer insult.
+    dice = random.Random(1)
+    copied = " ".join("".join(dice.choices(string.ascii_lowercase, k=8)) for _ in range(1200))
+    toxic = [*[f"{copied} {n}" for n in range(15)], *[f"{n} zorb" for n in range(20, 28)]]
+    texts = [*toxic, *[prose(n, 50) for n in range(200)]]
+    labels = [(n, None, int(n < len(toxic))) for n in range(len(texts))]
+    model = train_toxicity(documents(spark, enumerate(texts)), table(spark, LABELS, labels))
+    assert "zorb*" in model.lexicon[Symbol.INSULT]
+    assert score_toxicity(documents(spark, [(1, "you zorb")]), model).first().score >= 0.3
