@@ -8,9 +8,10 @@ The benchmark is not broadcast. Tasks get a bit filter of its seeds, of fixed si
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 from itertools import combinations
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
@@ -43,14 +44,18 @@ class Mask:
 class Overlap:
     """A document overlaps an item where ``window`` consecutive words agree but for at most ``substitutions``.
 
-    An item with fewer words must occur whole and unchanged. One with fewer than ``min_words`` is too short to prove
-    anything, and matches nothing.
+    An item with fewer words must occur whole, with at most one of these substitutions. One with fewer than
+    ``min_words`` is too short to prove anything, and matches nothing.
     """
 
     window: int = 13
     substitutions: int = 2
     min_words: int = 8
 
+    def shortened(self, n_words: int) -> Self:
+        """The rule for an item of so many words, which are fewer than a window's."""
+        return replace(self, window=n_words, substitutions=min(self.substitutions, 1, (n_words - 1) // 2))
+
     def masks(self) -> list[Mask]:
         """Places are dealt out to twice as many combs as there may be substitutions; a mask ignores half of them."""
         if not 0 <= 2 * self.substitutions < self.window:
@@ -89,7 +94,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, overlap: Overlap =
 
 def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFrame:
     """The ``overlaps`` of each id and text that has any."""
-    masks = [*overlap.masks(), *_masks_of_short_items(benchmark, overlap)]
+    rules = [overlap, *_rules_of_short_items(benchmark, overlap)]
+    masks = [mask for rule in rules for mask in rule.masks()]
     with workspace(docs.sparkSession) as work:
         tests = work.save(
             _seeds(benchmark, "item_id", masks)
@@ -100,16 +106,16 @@ def _overlaps(docs: DataFrame, benchmark: DataFrame, overlap: Overlap) -> DataFr
         hits = work.save(_seeds(docs, "doc_id", masks, _seed_filter(tests)).withColumnRenamed("id", "doc_id"))
 
         substituted = F.expr("size(filter(zip_with(words, item_words, (a, b) -> a != b), differs -> differs))")
-        allowed = F.when(F.size("words") == overlap.window, overlap.substitutions).otherwise(0)
+        allowed = F.coalesce(*[F.when(F.size("words") == rule.window, rule.substitutions) for rule in rules])
         windows = _salted_join(hits, tests).where(substituted <= allowed)
         return materialize(_merge_windows(windows.withColumn("end", F.col("start") + F.size("words"))))
 
 
-def _masks_of_short_items(benchmark: DataFrame, overlap: Overlap) -> list[Mask]:
+def _rules_of_short_items(benchmark: DataFrame, overlap: Overlap) -> list[Overlap]:
     counted = per_text(F.make_valid_utf8("text"), lambda texts: {"n_words": Words.folded(texts).counts}, "n_words long")
     sizes = benchmark.select(counted["n_words"].alias("n_words"))
     short = sizes.where(F.col("n_words").between(max(1, overlap.min_words), overlap.window - 1)).distinct()
-    return [Mask(n_words, tuple(range(n_words))) for (n_words,) in sorted(short.collect())]
+    return [overlap.shortened(n_words) for (n_words,) in sorted(short.collect())]
 
 
 def _seeds(rows: DataFrame, id_column: str, masks: Sequence[Mask], cells: np.ndarray | None = None) -> DataFrame:

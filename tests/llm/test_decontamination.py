@@ -40,16 +40,28 @@ def test_the_contaminated_documents_are_those_of_brute_force(spark, spread_out,
 def test_overlaps_are_located_across_case_punctuation_and_substitutions(spark):
     short = "one two three four five six seven eight nine"
     disguised = edited(ITEM, 9, 20).upper().replace(" ", ", ")
-    rows = [(1, f"«Intro»: {disguised}. {short}"), (2, edited(short, 4)), (3, "hi")]
+    rows = [(1, f"«Intro»: {disguised}. {short}"), (2, edited(short, 4)), (3, "hi"), (4, edited(short, 2, 4))]
     benchmark = table(spark, BENCHMARK, [(7, ITEM), (7, ITEM), (None, short), (9, "hi"), (10, None)])
     found = find_contamination(documents(spark, rows), benchmark).collect()
     assert {row.doc_id: list(map(tuple, row.overlaps)) for row in found} == {
         1: [(1, 30, 7, 0), (31, 9, None, 0)],
-        2: [],
+        2: [(0, 9, None, 0)],
         3: [],
+        4: [],
     }
 
 
+@pytest.mark.parametrize(("overlap", "allowed"), [(Overlap(), 1), (Overlap(substitutions=0), 0)])
+def test_a_short_item_is_found_whichever_one_word_is_changed(spark, overlap, allowed):
+    # The items and their altered quotes are made up for the test.
+    items = {size: " ".join(f"item{size}word{n}" for n in range(size)) for size in range(8, 13)}
+    edits = [(size, places) for size in items for n in range(3) for places in combinations(range(size), n)]
+    texts = [f"before {edited(items[size], *places)} after" for size, places in edits]
+    found = find_contamination(documents(spark, enumerate(texts)), table(spark, BENCHMARK, items.items()), overlap)
+    expected = [n for n, (_, places) in enumerate(edits) if len(places) <= allowed]
+    assert column(found.where("contaminated"), "doc_id") == expected
+
+
 def test_each_row_is_dropped_for_its_own_text(spark):
     docs = documents(spark, [(1, ITEM), (1, ITEM), (1, "clean"), (None, ITEM), (None, None), (2, ""), (2, "")])
     kept = drop_contaminated(docs, table(spark, BENCHMARK, [(1, ITEM)]))
