@@ -2,35 +2,24 @@
 
 Every n-gram of the corpus is counted, one order after the other: trigrams by their occurrences, and lower orders by the
 number of different words before them. The model grows with the corpus, so no task holds it. Instead each slice of texts
-sends its distinct n-grams to their shards, which add up the counts and answer with the sums. Answers come in the order
-of the questions, so they need not repeat the n-grams.
+is sent the counts of its own n-grams; see :mod:`neolake.llm.ngram_counts`.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from neolake.llm.arrays import scramble
+from neolake.llm.ngram_counts import Census, Exchange
 from neolake.llm.numbering import BOUNDARY, UNKNOWN, Vocabulary, unpack_words
-from neolake.llm.parcels import PARCEL_COLUMNS, Shards, received
+from neolake.llm.parcels import Shards
 from neolake.llm.tasks import Arrays, workspace
 from neolake.llm.vocabulary import Tokens
 from neolake.llm.words import Words
-from neolake.scratch import Save, Workspace, materialize
-
-ORDER = 3
-
-# A record is the slice that asks for it, the words of an n-gram, and so many values. Those of a count are the count and
-# the n-gram's further occurrences. Those of a context are how many n-grams that continue it have a count of 1, 2, and 3
-# or more, the sum of their counts beyond 3, and the sum of the counts that back off in full.
-_N_VALUES = {"counts": 2, "contexts": 5}
-_N_ANSWERED = {"counts": 1, "contexts": 5}
-_UNASKED = -1
+from neolake.scratch import Save, materialize
 
 # The discounts for counts of 0, 1, 2, and 3 or more, where a corpus is too small to estimate them.
 _FALLBACK_DISCOUNTS = np.array([0.0, 0.5, 1.0, 1.5])
@@ -63,15 +52,11 @@ class KneserNey:
                 others, end = self.vocabulary.encode(docs, self.n_slices, self.waves, work.save)
                 slices, asking = slices.union(others), range(self.n_slices, end)
                 shards = Shards.at_least(len(shards) + len(Shards.for_texts(docs, self.waves)))
-            shards, homes = replace(shards, smooth=False), replace(Shards.at_least(len(asking)), smooth=False)
-            exchange = _Exchange(shards, homes, self.min_count, self.waves, range(self.n_slices), asking)
-            tallies = exchange.count(slices, work)
-
-            spectra = np.zeros((ORDER, 6))
-            for place, size in tallies.where("kind = 'spectrum'").groupBy("address").sum("size").collect():
-                spectra.flat[place] = size
+            census = Census(range(self.n_slices), asking, self.vocabulary.size, self.min_count)
+            exchange = Exchange.of(slices, census, len(shards), self.waves)
+            tallies, sums, spectra = exchange.count(slices, work)
             score = partial(_score_slice, exchange, spectra, self.vocabulary.size, self.vocabulary.n_rare, summarize)
-            parts = exchange.deliver(slices, tallies, score, f"text_key binary, {columns}")
+            parts = exchange.deliver(slices, tallies, sums, score, f"text_key binary, {columns}")
             return materialize(reduce(DataFrame.union, map(work.save, parts)).dropDuplicates(["text_key"]))
 
 
@@ -102,128 +87,8 @@ def train_kneser_ney(
     return KneserNey(vocabulary, corpus, n_slices, Shards.for_texts(texts, waves), min_count, waves)
 
 
-@dataclass(frozen=True)
-class _Exchange:
-    """The way from the ``counted`` and ``asking`` slices to the n-grams' ``shards``, and back to the slices' ``homes``.
-
-    A wave has the trigrams of some middle words, and so all that count towards their first and their last two words.
-    Single words are counted in one more wave after these.
-    """
-
-    shards: Shards
-    homes: Shards
-    min_count: int
-    waves: int
-    counted: range
-    asking: range
-
-    def count(self, slices: DataFrame, work: Workspace) -> DataFrame:
-        """The answers to all questions, and rows of the kind ``spectrum``."""
-        is_record = F.col("kind").isin(*_N_VALUES)
-
-        def tally(kind: str, n_words: int, wave: int, *longer: DataFrame) -> DataFrame:
-            asked = slices.select("number", "words").mapInArrow(partial(self._ask, kind, n_words, wave), PARCEL_COLUMNS)
-            passed_on = [rows.where(F.col("kind") == kind).drop("size") for rows in longer]
-            gathered = self.shards.gather(reduce(DataFrame.union, passed_on, asked))
-            columns = f"{PARCEL_COLUMNS}, size long"
-            return work.save(gathered.applyInArrow(lambda own: self._tally(kind, n_words, wave, own), columns))
-
-        of_trigrams, of_pairs = [], []
-        for wave in range(self.waves):
-            trigrams = tally("counts", 3, wave)
-            of_pairs += [tally(kind, 2, wave, trigrams) for kind in _N_VALUES]
-            of_trigrams.append(work.save(trigrams.where(~is_record)))
-            work.discard(trigrams)
-        of_words = [tally(kind, 1, self.waves, *of_pairs) for kind in _N_VALUES]
-        return reduce(DataFrame.union, [*of_trigrams, *of_pairs, *of_words]).where(~is_record)
-
-    def deliver(
-        self, slices: DataFrame, tallies: DataFrame, derive: Callable[[pa.Table, pa.Table], pa.Table], columns: str
-    ) -> Iterator[DataFrame]:
-        """The rows that ``derive`` makes of each asking slice and its answers, in as many parts as there are waves."""
-        number = F.col("number")
-        for part in range(self.waves):
-            own = slices.where((number >= self.asking.start) & (number % self.homes.fan_out % self.waves == part))
-            answers = tallies.where(f"kind != 'spectrum' AND address % {self.waves} = {part}").drop("size")
-            at_home = own.withColumn("home", self.homes.address(number)).groupBy("home")
-            yield at_home.cogroup(self.homes.gather(answers)).applyInArrow(lambda row, got: derive(row, got), columns)
-
-    def questions(self, words: np.ndarray, n_words: int, wave: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-        """The places of a slice's tokens that are in the wave, and by kind the n-gram that each asks for."""
-        previous = np.roll(words, 1)
-        if n_words == 1:
-            return np.arange(len(words)), {"counts": words[None], "contexts": previous[None]}
-        places = np.flatnonzero(previous % self.waves == wave)
-        # A text starts after two boundaries.
-        first = np.where(previous[places] == BOUNDARY, BOUNDARY, previous[places - 1])
-        trigrams = np.stack([first, previous[places], words[places]])
-        return places, {"counts": trigrams} if n_words == ORDER else {"counts": trigrams[1:], "contexts": trigrams[:2]}
-
-    def answers(self, parcels: pa.Table, kind: str, wave: int, ngrams: np.ndarray) -> np.ndarray:
-        """The values of the n-grams of one of a slice's :meth:`questions`."""
-        distinct, which = _distinct(ngrams)
-        records = received(parcels, f"{kind} {len(ngrams)} {wave}", 1 + _N_ANSWERED[kind])
-        small = np.min_scalar_type(len(self.shards))
-        asked = np.argsort(self._shard_of(distinct).astype(small), kind="stable")
-        places = np.empty_like(asked)
-        places[asked] = np.argsort(records[0].astype(small), kind="stable")
-        return records[1:].take(places[which], axis=1)
-
-    def _shard_of(self, ngrams: np.ndarray) -> np.ndarray:
-        return reduce(lambda hashes, words: scramble(hashes + words), ngrams, 0) % len(self.shards)
-
-    def _send(self, kind: str, asker: int, ngrams: np.ndarray, values: list[np.ndarray]) -> pa.Table:
-        """Parcels of the distinct n-grams with the sums of their first ``values``. All further ones are 0."""
-        distinct, which = _distinct(ngrams)
-        zeros = np.zeros((_N_VALUES[kind] - len(values), distinct.shape[1]), np.int64)
-        records = np.vstack([np.full(distinct.shape[1], asker), distinct, *_sums(which, values), zeros])
-        return self.shards.send(kind, records, self._shard_of(distinct))
-
-    def _ask(self, kind: str, n_words: int, wave: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (row for batch in batches for row in batch.to_pylist()):
-            asks, counts = row["number"] in self.asking, row["number"] in self.counted and n_words == ORDER
-            if asks or counts:
-                ngrams = self.questions(unpack_words(row["words"]), n_words, wave)[1][kind]
-                values = [np.ones(ngrams.shape[1])] if counts else []
-                yield from self._send(kind, row["number"] if asks else _UNASKED, ngrams, values).to_batches()
-
-    def _tally(self, kind: str, n_words: int, wave: int, parcels: pa.Table) -> pa.Table:
-        """Add up the records of one shard, answer those that ask, and pass counts on to the next lower order."""
-        records = received(parcels, kind, 1 + n_words + _N_VALUES[kind])
-        ngrams, which = _distinct(records[1 : 1 + n_words])
-        sums = np.stack(_sums(which, records[1 + n_words :]))
-        asks = records[0] != _UNASKED
-        askers = records[0, asks]
-        del records
-
-        rows = [pa.table({"size": pa.array([], pa.int64())})]
-        if kind == "counts":
-            shared = sums[0] * ((sums.sum(axis=0) >= self.min_count) | (n_words == 1))
-            seen = sums[0] > 0
-            rows += self._pass_on(ngrams.compress(seen, axis=1), sums[0, seen], shared[seen])
-            sums = shared[None]
-        answers = np.vstack([np.repeat(self._shard_of(ngrams[:, :1]), len(askers)), sums.take(which[asks], axis=1)])
-        rows.append(self.homes.send(f"{kind} {n_words} {wave}", answers, askers))
-        return pa.concat_tables(rows, promote_options="default")
-
-    def _pass_on(self, ngrams: np.ndarray, counts: np.ndarray, shared: np.ndarray) -> Iterator[pa.Table]:
-        """Each n-gram adds one to the count of its last words, and its own count to its context.
-
-        The spectrum of an order is the number of n-grams with each count up to 4, that of all, and their total count.
-        """
-        sizes = np.array([*[(counts == count).sum() for count in range(1, 5)], len(counts), counts.sum()])
-        places = (len(ngrams) - 1) * len(sizes) + np.arange(len(sizes))
-        yield pa.table({"kind": pa.repeat("spectrum", len(sizes)), "address": places, "size": sizes})
-        if len(ngrams) > 1:
-            # More occurrences than are needed to reach the least count would only take room.
-            further = [np.minimum(counts - 1, max(self.min_count - 1, 0))] if len(ngrams) == ORDER else []
-            yield self._send("counts", _UNASKED, ngrams[1:], [np.ones(len(counts)), *further])
-            continuing = [shared == 1, shared == 2, shared >= 3, np.maximum(shared - 3, 0), counts - shared]
-            yield self._send("contexts", _UNASKED, ngrams[:-1], continuing)
-
-
 def _score_slice(
-    exchange: _Exchange,
+    exchange: Exchange,
     spectra: np.ndarray,
     n_outcomes: int,
     n_rare: int,
@@ -232,21 +97,17 @@ def _score_slice(
     parcels: pa.Table,
 ) -> pa.Table:
     words = unpack_words(row["words"][0].as_py())
-
-    def answers(n_words: int, wave: int) -> list[np.ndarray]:
-        places, questions = exchange.questions(words, n_words, wave)
-        return [places, *[exchange.answers(parcels, kind, wave, ngrams) for kind, ngrams in questions.items()]]
-
     once, twice, _, _, n_seen, total = spectra[0]
     more = n_seen - once - twice
     no_context = np.array([[once], [twice], [more], [total - once - 2 * twice - 3 * more], [0]])
-    _, word_counts, word_contexts = answers(1, exchange.waves)
-    plain = _interpolate(word_counts[0], no_context, spectra[0], 1 / n_outcomes)
+    word_counts, word_contexts, word = exchange.words.found(words, parcels)
+    plain = _Order(no_context, spectra[0]).interpolate(word_counts, 0, 1 / n_outcomes)[word]
+    pairs = _Order(word_contexts, spectra[1])
     short, full = np.empty_like(plain), np.empty_like(plain)
-    for wave in range(exchange.waves):
-        places, pair_counts, pair_contexts = answers(2, wave)
-        short[places] = _interpolate(pair_counts[0], word_contexts.take(places, axis=1), spectra[1], plain[places])
-        full[places] = _interpolate(answers(3, wave)[1][0], pair_contexts, spectra[2], short[places])
+    for wave in exchange.waves:
+        found = wave.found(words, parcels)
+        short[found.places] = lower = pairs.interpolate(found.pair, word[found.places - 1], plain[found.places])
+        full[found.places] = _Order(found.contexts, spectra[2]).interpolate(found.trigram, found.which, lower)
 
     n_sharing = np.where(words == UNKNOWN, n_rare + 1, 1)
     offsets = np.append(0, np.flatnonzero(words == BOUNDARY) + 1)
@@ -254,16 +115,20 @@ def _score_slice(
     return pa.table({"text_key": row["keys"][0].values, **summary})
 
 
-def _interpolate(
-    counts: np.ndarray, contexts: np.ndarray, spectrum: np.ndarray, lower: np.ndarray | float
-) -> np.ndarray:
-    """An n-gram's share is its discounted count over its context's total. What is not shared out backs off."""
-    discounts = _discounts(spectrum[:4])
-    once, twice, more, beyond, unshared = contexts
-    totals = once + 2 * twice + 3 * more + beyond + unshared
-    freed = discounts[1] * once + discounts[2] * twice + discounts[3] * more + unshared
-    kept = counts - discounts[np.minimum(counts, 3)]
-    return np.where(totals > 0, (kept + freed * lower) / np.maximum(totals, 1), lower)
+class _Order:
+    """Some contexts of one order. An unseen context backs off in full."""
+
+    def __init__(self, contexts: np.ndarray, spectrum: np.ndarray):
+        self._discounts = discounts = _discounts(spectrum[:4])
+        once, twice, more, beyond, unshared = contexts
+        totals = once + 2 * twice + 3 * more + beyond + unshared
+        self._freed = discounts[1] * once + discounts[2] * twice + discounts[3] * more + unshared + (totals == 0)
+        self._totals = np.maximum(totals, 1)
+
+    def interpolate(self, counts: np.ndarray, which: np.ndarray | int, lower: np.ndarray | float) -> np.ndarray:
+        """An n-gram's share is its discounted count over its context's total. What is not shared out backs off."""
+        kept = counts - self._discounts[np.minimum(counts, 3)]
+        return (kept + self._freed[which] * lower) / self._totals[which]
 
 
 def _discounts(having: np.ndarray) -> np.ndarray:
@@ -272,30 +137,3 @@ def _discounts(having: np.ndarray) -> np.ndarray:
     counts = np.arange(1, 4)
     estimates = counts - (counts + 1) * having[0] / (having[0] + 2 * having[1]) * having[1:] / having[:-1]
     return np.append(0, np.where(estimates > 0, estimates, _FALLBACK_DISCOUNTS[1:]))
-
-
-def _distinct(ngrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct columns in sorted order, and which of them each column is."""
-    which, radix = ngrams[0] if len(ngrams) > 1 else _ranks(ngrams[0]), ngrams.max(initial=0) + 1
-    for words in ngrams[1:]:
-        if (int(which.max(initial=0)) + 1) * int(radix) >= 1 << 63:
-            which = _ranks(which)
-        which = _ranks(which * radix + words)
-    places = np.empty(which.max(initial=-1) + 1, np.int64)
-    places[which] = np.arange(len(which))
-    return ngrams.take(places, axis=1), which
-
-
-def _ranks(keys: np.ndarray) -> np.ndarray:
-    """How many distinct keys are below each. Sorting keys with their places attached is faster than ``argsort``."""
-    bits = len(keys).bit_length()
-    if int(keys.max(initial=0)).bit_length() + bits > 63:
-        return np.unique(keys, return_inverse=True)[1]
-    ordered = np.sort(keys << bits | np.arange(len(keys)))
-    ranks = np.zeros(len(keys), np.int64)
-    ranks[ordered[1:] & (1 << bits) - 1] = np.cumsum(ordered[1:] ^ ordered[:-1] >= 1 << bits)
-    return ranks
-
-
-def _sums(which: np.ndarray, values: Iterable[np.ndarray]) -> list[np.ndarray]:
-    return [np.bincount(which, field).astype(np.int64) for field in values]

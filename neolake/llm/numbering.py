@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from neolake.llm.arrays import SortedHashes, offsets_of
-from neolake.llm.parcels import SENDER_BYTES
+from neolake.llm.parcels import SENDER_BYTES, byte_planes, fill_planes
 from neolake.llm.tasks import Arrays, lists, map_texts
 from neolake.llm.vocabulary import END, Tokens, count_tokens, frequent_tokens
 from neolake.scratch import Save, Workspace
@@ -24,6 +24,10 @@ BOUNDARY = 0
 UNKNOWN = 1
 _FIRST_WORD = 2
 
+# Slices are shuffled when the disk is fullest, so in smaller parts than the waves. A few slices are not worth a job.
+_PARTS_PER_WAVE = 3
+_LEAST_PART_SLICES = 26
+
 Tokenize = Callable[[pa.Array], Tokens]
 
 
@@ -57,7 +61,8 @@ class Vocabulary:
         """A row for each slice of texts, and the first number that no slice has.
 
         A slice has a ``number`` from ``first`` on, the ``keys`` of its texts, and ``words`` for :func:`unpack_words`.
-        The slices are joined to their other words in ``waves``, so that only a part of them is shuffled at a time.
+        The slices are joined to their other words one ``part`` at a time, which is the remainder of their number by
+        :func:`count_parts`. Each part can be read without the others.
         """
         encode = partial(_encode_frequent, self.tokenize, self.frequent, self.numbers)
         columns = "keys array<binary>, words binary"
@@ -68,12 +73,19 @@ class Vocabulary:
             missing = drafts.select("number", F.posexplode("missing").alias("place", "token"))
             found = missing.join(self.others.withColumnRenamed("number", "word"), "token")
             found = work.save(found.groupBy("number").agg(F.expr("collect_list(struct(place, word)) AS found")))
-            in_waves = [F.col("number") % waves == wave for wave in range(waves)]
-            joined = [drafts.drop("missing").where(own).join(found.where(own), "number", "left") for own in in_waves]
+            n_parts = count_parts(end - first, waves)
+            in_parts = [F.col("number") % n_parts == part for part in range(n_parts)]
+            joined = [drafts.drop("missing").where(own).join(found.where(own), "number", "left") for own in in_parts]
             parts = [save(rows.mapInArrow(_encode_others, f"number long, {columns}")) for rows in joined]
+            parts = [rows.withColumn("part", F.lit(part)) for part, rows in enumerate(parts)]
             return reduce(DataFrame.union, parts), end
 
 
+def count_parts(n_slices: int, waves: int) -> int:
+    """In how many parts so many slices are shuffled."""
+    return max(1, min(waves * _PARTS_PER_WAVE, n_slices // _LEAST_PART_SLICES))
+
+
 def text_key() -> Column:
     """A digest of the column ``text``, in which null counts as empty."""
     return F.unhex(F.sha2(F.coalesce("text", F.lit("")), 256))
@@ -81,11 +93,15 @@ def text_key() -> Column:
 
 def unpack_words(packed: bytes) -> np.ndarray:
     """The word numbers of a slice, with a :data:`BOUNDARY` after each text."""
-    return np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(8, -1).T.copy().view("<i8").ravel()
+    planes = np.frombuffer(zstandard.decompress(packed[1:]), np.uint8).reshape(packed[0], -1)
+    words = np.zeros(planes.shape[1], "<i8")
+    fill_planes(words, planes)
+    return words
 
 
 def _pack_words(words: np.ndarray) -> bytes:
-    return zstandard.compress(words.astype("<i8").view(np.uint8).reshape(-1, 8).T.tobytes(), 1)
+    planes = byte_planes(words) or [words.astype(np.uint8)]
+    return bytes([len(planes)]) + zstandard.compress(b"".join(planes), 1)
 
 
 def _numbered(rows: DataFrame, first: int, save: Save) -> tuple[DataFrame, int]:

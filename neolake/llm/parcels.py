@@ -6,9 +6,9 @@ shard. Records are the columns of an ``int64`` matrix. The number of shards grow
 """
 
 import math
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import pairwise
+from itertools import islice, pairwise
 from typing import Self
 
 import numpy as np
@@ -32,6 +32,12 @@ MAX_FAN_OUT = 1024
 # Added to the width of a field that is packed as it stands.
 _PLAIN = 16
 
+# Short matches in a plane of bytes are mostly chance, and take more room than the bytes would.
+_FEW_MATCHES = {"strategy": zstandard.STRATEGY_FAST, "min_match": 7, "hash_log": 6, "window_log": 17}
+
+# A matrix, or its rows: one array for each field.
+Records = np.ndarray | Sequence[np.ndarray]
+
 
 @dataclass(frozen=True)
 class Shards:
@@ -68,7 +74,7 @@ class Shards:
             address = address * self.fan_out + F.floor(number / self.fan_out**hop) % self.fan_out
         return address
 
-    def send(self, kind: str, records: np.ndarray, hashes: np.ndarray) -> pa.Table:
+    def send(self, kind: str, records: Records, hashes: np.ndarray) -> pa.Table:
         """Rows of ``PARCEL_COLUMNS`` that take each record to the shard of its hash."""
         return self._onward(kind, 0, records, hashes % len(self))
 
@@ -82,13 +88,13 @@ class Shards:
         return parcels.groupBy("address")
 
     def _relay(self, parcels: pa.Table) -> pa.Table:
-        records = np.hstack([_unpack(parcel) for parcel in sorted(parcels["parcel"].to_pylist())])
+        records = _unpack_all(sorted(parcels["parcel"].to_pylist()))
         return self._onward(parcels["kind"][0].as_py(), parcels["address"][0].as_py(), records[:-1], records[-1])
 
-    def _onward(self, kind: str, address: int, records: np.ndarray, digits: np.ndarray) -> pa.Table:
+    def _onward(self, kind: str, address: int, records: Records, digits: np.ndarray) -> pa.Table:
         """Move one more digit of each record's shard into the address. The others travel as a last field."""
-        rest, digit = np.divmod(digits, self.fan_out)
-        parcels = deal(np.vstack([records, rest]), digit, self.smooth)
+        rest, digit = np.divmod(digits, self.fan_out) if self.hops > 1 else (np.broadcast_to(0, len(digits)), digits)
+        parcels = deal([*records, rest], digit, self.smooth)
         return pa.table(
             {
                 "kind": pa.repeat(kind, len(parcels)),
@@ -103,39 +109,101 @@ def received(parcels: pa.Table, kind: str, n_fields: int) -> np.ndarray:
     return unpack(parcels["parcel"].filter(pc.equal(parcels["kind"], kind)).to_pylist(), n_fields + 1)[:-1]
 
 
-def deal(records: np.ndarray, labels: np.ndarray, smooth: bool = True) -> dict[int, bytes]:
+def deal(records: Records, labels: np.ndarray, smooth: bool = True) -> dict[int, bytes]:
     """One parcel for each label, which is not negative. Records keep their order, and pack best when sorted."""
     order = np.argsort(labels.astype(np.min_scalar_type(labels.max(initial=0))), kind="stable")
-    runs = pairwise(run_offsets(labels[order]).tolist())
-    compressor = zstandard.ZstdCompressor(level=1)
-    parts = (order[start:end] for start, end in runs)
-    return {int(labels[part[0]]): _pack(records.take(part, 1), compressor, smooth) for part in parts}
+    offsets = run_offsets(labels[order])
+    if smooth:
+        records, compressor = np.asarray(records), zstandard.ZstdCompressor(level=1)
+        parcels = (_pack(records.take(order[start:end], 1), compressor) for start, end in pairwise(offsets.tolist()))
+    else:
+        parcels = _pack_rough(records, order, offsets)
+    return dict(zip(labels[order[offsets[:-1]]].tolist(), parcels))
 
 
 def unpack(parcels: Iterable[bytes], n_fields: int) -> np.ndarray:
     """The records of all parcels, in an order that is the same for a task that is run again."""
-    return np.hstack([np.empty((n_fields, 0), np.int64), *map(_unpack, sorted(parcels))])
+    parcels = sorted(parcels)
+    return _unpack_all(parcels) if parcels else np.empty((n_fields, 0), np.int64)
 
 
-def _pack(records: np.ndarray, compressor: zstandard.ZstdCompressor, smooth: bool) -> bytes:
-    """Differences between neighbours, with the sign in the lowest bit, as one plane for each byte that is in use.
+def byte_planes(values: np.ndarray) -> list[np.ndarray]:
+    """The lowest byte of all values, then the next, for as many bytes as are in use."""
+    values = np.ascontiguousarray(values, "<i8")
+    width = (int(values.view("<u8").max(initial=0)).bit_length() + 7) // 8
+    return [values.view(np.uint8)[at::8].copy() for at in range(width)]
 
-    Unless the records are ``smooth``, fields that are not sorted stay as they are.
-    """
+
+def fill_planes(zeros: np.ndarray, planes: Iterable[np.ndarray]) -> None:
+    """Turn 64-bit zeros into the values that have these :func:`byte_planes`."""
+    for at, plane in enumerate(planes):
+        zeros.view(np.uint8)[at::8] = plane
+
+
+def _unpack_all(parcels: list[bytes]) -> np.ndarray:
+    # A smooth parcel starts with its number of fields, and any other with a zero.
+    return np.hstack([_unpack(parcel) for parcel in parcels]) if parcels[0][0] else _unpack_rough(parcels)
+
+
+def _pack(records: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
+    """Differences between neighbours, with the sign in the lowest bit, as one plane for each byte that is in use."""
     steps = np.diff(records, axis=1, prepend=0)
-    plain = np.zeros(len(steps), bool) if smooth else steps[:, 1:].min(axis=1, initial=0) < 0
     folded = ((steps << 1) ^ (steps >> 63)).view("<u8")
-    folded[plain] = records[plain]
     widths = [max(1, (int(largest).bit_length() + 7) // 8) for largest in folded.max(axis=1)]
     planes = [field.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes() for field, width in zip(folded, widths)]
-    return bytes([len(widths), *(plain * _PLAIN + widths)]) + compressor.compress(b"".join(planes))
+    return bytes([len(widths), *widths]) + compressor.compress(b"".join(planes))
 
 
 def _unpack(parcel: bytes) -> np.ndarray:
-    kinds, compressed = parcel[1 : 1 + parcel[0]], parcel[1 + parcel[0] :]
-    widths, stepped = [kind % _PLAIN for kind in kinds], np.array([kind < _PLAIN for kind in kinds])
+    widths, compressed = parcel[1 : 1 + parcel[0]], parcel[1 + parcel[0] :]
     planes = iter(np.frombuffer(zstandard.decompress(compressed), np.uint8).reshape(sum(widths), -1))
-    fields = np.stack([sum(next(planes).astype(np.uint64) << 8 * at for at in range(width)) for width in widths])
-    records, folded = fields.view(np.int64), fields[stepped]
-    records[stepped] = np.cumsum((folded >> 1).view(np.int64) ^ -(folded & 1).view(np.int64), axis=1)
+    folded = np.stack([sum(next(planes).astype(np.uint64) << 8 * at for at in range(width)) for width in widths])
+    return np.cumsum((folded >> 1).view(np.int64) ^ -(folded & 1).view(np.int64), axis=1)
+
+
+def _pack_rough(records: Records, order: np.ndarray, offsets: np.ndarray) -> Iterator[bytes]:
+    """For each run in that order: its length, its first record, and planes of bytes that each have their own code.
+
+    Sorted fields are packed as differences between neighbours, so a constant one has no plane at all.
+    """
+    kinds, planes, heads = [], [], [np.diff(offsets)]
+    for field in records:
+        if field.strides == (0,):
+            kinds.append(0)
+            heads.append(field[offsets[:-1]])
+            continue
+        field = field.take(order)
+        steps = np.empty(len(field), np.int64)
+        np.subtract(field[1:], field[:-1], out=steps[1:])
+        steps[offsets[:-1]] = 0
+        plain = bool(steps.min(initial=0) < 0)
+        own = byte_planes(field if plain else steps)
+        kinds.append(plain * _PLAIN + len(own))
+        planes += own
+        heads.append(field[offsets[:-1]])
+    compressor = zstandard.ZstdCompressor(compression_params=zstandard.ZstdCompressionParameters(**_FEW_MATCHES))
+    for head, (start, end) in zip(np.stack(heads, axis=1).astype("<i8"), pairwise(offsets.tolist())):
+        stream = compressor.compressobj(len(planes) * (end - start))
+        parts = [bytes([0, len(kinds), *kinds]), head.tobytes()]
+        for plane in planes:
+            parts += [stream.compress(plane[start:end]), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)]
+        yield b"".join([*parts, stream.flush()])
+
+
+def _unpack_rough(parcels: list[bytes]) -> np.ndarray:
+    """Each parcel is opened straight into its place, so that the records are held only once."""
+    n_fields, decompressor = parcels[0][1], zstandard.ZstdDecompressor()
+    heads = [np.frombuffer(parcel, "<i8", 1 + n_fields, 2 + n_fields).tolist() for parcel in parcels]
+    records, start = np.zeros((n_fields, sum(head[0] for head in heads)), "<i8"), 0
+    for parcel, (size, *firsts) in zip(parcels, heads):
+        compressed = parcel[2 + n_fields + 8 * (1 + n_fields) :]
+        planes = iter(np.frombuffer(decompressor.decompress(compressed), np.uint8).reshape(-1, size))
+        for field, kind, first in zip(records[:, start : start + size], parcel[2 : 2 + n_fields], firsts):
+            fill_planes(field, islice(planes, kind % _PLAIN))
+            if 0 < kind < _PLAIN:
+                field[0] = first
+                field.cumsum(out=field)
+            elif not kind and first:
+                field.fill(first)
+        start += size
     return records

@@ -1,10 +1,13 @@
 """The Kneser-Ney model against the textbook formula, and the quality rules on texts of each kind."""
 
 import random
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
+from pyspark.sql import GroupedData
 
 from neolake.llm.kneser_ney import train_kneser_ney
 from neolake.llm.numbering import text_key
@@ -85,6 +88,40 @@ def test_perplexities_do_not_depend_on_how_many_words_tasks_hold(spark):
     assert [row.perplexity for row in found] == pytest.approx([10 ** -own.mean() for own in logs])
 
 
+def test_common_words_and_copies_are_counted_exactly_over_many_slices(spark, monkeypatch):
+    monkeypatch.setattr("neolake.llm.numbering.SENDER_BYTES", 1000)
+    monkeypatch.setattr("neolake.llm.parcels.SHARD_BYTES", 3000)
+    # Made up for the test: one pair of words that is in every other place, and many copies of one text.
+    texts = [*TEXTS, *[" of the ".join(prose(seed, 20).split()) for seed in range(60)], *[prose(7, 10)] * 100]
+    docs = documents(spark, enumerate(texts))
+    model = train_kneser_ney(docs)
+    assert model.corpus.select("part").distinct().count() > 1
+    found = token_probabilities(model, docs, are_corpus=True)
+    assert np.allclose(np.concatenate(found), textbook_probabilities(texts, min_count=2), rtol=1e-9, atol=0)
+
+
+def test_a_shard_is_counted_in_under_200_bytes_a_token(spark, configure, monkeypatch):
+    peaks, apply_in_arrow = spark.sparkContext.accumulator([], AddingAccumulatorParam([])), GroupedData.applyInArrow
+
+    def apply_traced(groups, derive, columns):
+        def traced(parcels):
+            tracemalloc.start()
+            rows = derive(parcels)
+            peaks.add([tracemalloc.get_traced_memory()[1]])
+            tracemalloc.stop()
+            return rows
+
+        return apply_in_arrow(groups, traced, columns)
+
+    monkeypatch.setattr(GroupedData, "applyInArrow", apply_traced)
+    configure({"spark.sql.shuffle.partitions": "1"})
+    words = np.random.default_rng(0).integers(20_000, size=(200, 1000))
+    docs = documents(spark, enumerate(" ".join(map(str, text)) for text in words))
+    found = token_probabilities(train_kneser_ney(docs, waves=1), docs, are_corpus=True)
+    assert [len(own) for own in found] == [1001] * 200
+    assert max(peaks.value) / words.size < 200
+
+
 def test_each_kind_of_text_gets_its_reason_by_the_band_of_its_language(spark):
     def gibberish(seed):
         return " ".join(map(hex, random.Random(seed).sample(range(10**9), 80)))
